@@ -1,0 +1,107 @@
+"""A model version and a batch's metrics, as immutable values."""
+
+from dataclasses import asdict, dataclass, field, replace
+
+from riskstream.operators.features import FeatureState
+
+DEFAULT_PENALTY = 1e-4
+
+VERSION_SCHEMA = """model_id bigint, batch_id bigint, saved_at timestamp, rows_seen bigint,
+    vocabularies array<array<string>>, means array<double>, stddevs array<double>,
+    weights array<double>, intercept double"""
+
+METRICS_SCHEMA = """batch_id bigint, model_id bigint, accuracy double,
+    n_rows bigint, n_used bigint, n_correct bigint"""
+
+
+@dataclass(frozen=True)
+class Coefficients:
+    """One weight per slot, and the intercept."""
+
+    weights: list[float] = field(default_factory=list)
+    intercept: float = 0.0
+
+    @classmethod
+    def zeros(cls, width: int) -> "Coefficients":
+        return cls([0.0] * width)
+
+
+@dataclass(frozen=True)
+class BatchMetrics:
+    """How a model did on the batch that it has just learned from."""
+
+    batch_id: int
+    model_id: int
+    accuracy: float
+    n_rows: int
+    n_used: int
+    n_correct: int
+
+
+@dataclass(frozen=True)
+class Model:
+    """Everything needed to score with a model or to go on training it; untrained by default.
+
+    ``stream_id`` names the stream in whose numbering ``batch_id`` counts. ``resting_effects``
+    holds, per category, what was learned about values that the current features lack.
+    """
+
+    features: FeatureState | None = None
+    coefficients: Coefficients = field(default_factory=Coefficients)
+    model_id: int = 0
+    batch_id: int | None = None
+    rows_seen: int = 0
+    stream_id: str | None = None
+    resting_effects: list[dict[str, float]] = field(default_factory=list)
+
+    def category_effects(self) -> list[dict[str, float]]:
+        """Per category, what each value adds to the margin. The last has no slot and adds 0."""
+        weights = iter(self.coefficients.weights)
+        return [
+            {value: next(weights) for value in values[:-1]} | {values[-1]: 0.0}
+            for values in self.features.vocabularies
+        ]
+
+    def number_weights(self) -> list[float]:
+        return self.coefficients.weights[-len(self.features.means) :]
+
+    def with_features(self, features: FeatureState) -> "Model":
+        """The model laid out for other features, each weight following its category value.
+
+        A weight is an effect relative to the category's last value. When another value comes
+        last, its effect moves into the intercept and the others shift by as much, so that no
+        margin changes. Numbers keep their weight per standard deviation.
+        """
+        if self.features is None:
+            return replace(self, features=features, coefficients=Coefficients.zeros(features.width))
+        weights, intercept, resting = [], self.coefficients.intercept, []
+        was_resting = self.resting_effects or [{} for _ in features.vocabularies]
+        for values, active, idle in zip(features.vocabularies, self.category_effects(), was_resting):
+            known = dict.fromkeys(values, 0.0) | idle | active
+            base = known[values[-1]]
+            intercept += base
+            weights += [known.pop(value) - base for value in values][:-1]
+            resting.append({value: effect - base for value, effect in known.items()})
+        coefficients = Coefficients(weights + self.number_weights(), intercept)
+        return replace(self, features=features, coefficients=coefficients, resting_effects=resting)
+
+    def to_document(self) -> dict:
+        """A flat mapping that holds the columns of ``VERSION_SCHEMA``, but for the time."""
+        document = asdict(self)
+        features, coefficients = document.pop("features"), document.pop("coefficients")
+        return document | (features or {}) | coefficients
+
+    @classmethod
+    def from_document(cls, document: dict) -> "Model":
+        features = None
+        if document.get("vocabularies"):
+            features = FeatureState(document["vocabularies"], document["means"], document["stddevs"])
+        return cls(
+            features=features,
+            coefficients=Coefficients(document["weights"], document["intercept"]),
+            model_id=document["model_id"],
+            batch_id=document["batch_id"],
+            rows_seen=document["rows_seen"],
+            stream_id=document.get("stream_id"),
+            resting_effects=document.get("resting_effects", []),
+        )
