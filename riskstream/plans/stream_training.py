@@ -19,7 +19,7 @@ from riskstream.sources.files import fresh_path
 from riskstream.sources.model_store import ModelStore
 from riskstream.sources.tables import MESSAGES, REQUESTS, read_saved_versions
 from riskstream.sources.topics import FolderTopic
-from riskstream.streaming.runs import replay_of, run_first_trigger
+from riskstream.streaming.runs import has_triggered, replay_of, run_live
 from riskstream.streaming.training import rehearse_recovery, train_on_replay, training_writer
 
 
@@ -73,8 +73,8 @@ def live_topic_training(
     store = _store(spark, output_dir)
     topic = FolderTopic(MESSAGES.path(data_dir))
     trainer = IncrementalTrainer(store, FEATURES, refit_features=True)
-    writer = training_writer(topic.subscribe(spark), store.folder.path("checkpoint"), trainer)
-    run_first_trigger(writer, f"{TRIGGER_SECONDS} seconds")
+    writer = training_writer(topic.subscribe(spark), store.folder.path("checkpoints/train"), trainer)
+    run_live(writer, f"{TRIGGER_SECONDS} seconds", until=has_triggered)
     return _history(store, "n_rows", "n_used")
 
 

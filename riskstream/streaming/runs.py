@@ -1,10 +1,10 @@
-"""Ways to run a stream: over what is there, or on a table that is played back piece by piece."""
+"""Ways to run a stream: live, over a backlog, or on a table that is played back part by part."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskstream.functions import draws
 from riskstream.sources.batches import write_parts
@@ -12,24 +12,29 @@ from riskstream.sources.files import Folder, temporary_folder
 
 WriterFactory = Callable[[DataFrame, str], DataStreamWriter]
 
+POLL_SECONDS = 0.1
+
 
 def run_available(writer: DataStreamWriter) -> None:
     """Process everything that the source holds now, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    try:
+    with _running(writer.trigger(availableNow=True)) as query:
         query.awaitTermination()
-    finally:
-        query.stop()
 
 
-def run_first_trigger(writer: DataStreamWriter, interval: str) -> None:
-    """Start a live query, and stop it once its first trigger has dealt with the backlog."""
-    query = writer.trigger(processingTime=interval).start()
-    try:
-        while query.isActive and query.lastProgress is None:
-            query.awaitTermination(0.05)
-    finally:
-        query.stop()
+def run_live(
+    writer: DataStreamWriter,
+    interval: str,
+    until: Callable[[StreamingQuery], bool] = lambda query: False,
+) -> None:
+    """Process what has arrived every ``interval``, until told to stop, interrupted or failed."""
+    with _running(writer.trigger(processingTime=interval)) as query:
+        while not (query.awaitTermination(POLL_SECONDS) or until(query)):
+            continue
+
+
+def has_triggered(query: StreamingQuery) -> bool:
+    """Whether a query has finished its first trigger, which takes the source's whole backlog."""
+    return query.lastProgress is not None
 
 
 class Replay:
@@ -55,15 +60,12 @@ class Replay:
         """
         reader = self._folder.spark.readStream.schema(self._schema)
         stream = reader.parquet(self._folder.make("inbox"), recursiveFileLookup=True)
-        query = make_writer(stream, self._folder.path("checkpoint")).start()
-        try:
+        with _running(make_writer(stream, self._folder.path("checkpoint"))) as query:
             query.processAllAvailable()
             for part in self._parts[self._n_delivered : until]:
                 self._folder.move(part, f"inbox/{self._n_delivered}")
                 self._n_delivered += 1
                 query.processAllAvailable()
-        finally:
-            query.stop()
 
 
 @contextmanager
@@ -78,3 +80,12 @@ def play_with_restart(rows: DataFrame, id_column: str, make_writer: WriterFactor
     with replay_of(rows, draws.integer_between(id_column, "half", 0, 1)) as replay:
         replay.play(make_writer, until=1)
         replay.play(make_writer)
+
+
+@contextmanager
+def _running(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+    query = writer.start()
+    try:
+        yield query
+    finally:
+        query.stop()
