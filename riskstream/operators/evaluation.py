@@ -117,12 +117,11 @@ def estimate_approval_cutoffs(scored: DataFrame, percents: Sequence[int]) -> Dat
     """Per percentage: the default probability up to which that share of applicants lies."""
     shares = [percent / 100 for percent in percents]
     summary = scored.agg(
-        F.lit(list(percents)).alias("approval_percent"),
         F.count("probability").alias("n_scored"),
-        F.percentile_approx("probability", shares, QUANTILE_ACCURACY).alias("cutoff"),
+        F.percentile_approx("probability", shares, QUANTILE_ACCURACY).alias("cutoffs"),
     )
-    rows = summary.selectExpr("n_scored", "inline(arrays_zip(approval_percent, cutoff))")
-    return rows.select("approval_percent", "n_scored", "cutoff")
+    rows = summary.select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent"))
+    return rows.selectExpr("percent AS approval_percent", "n_scored", "cutoffs[place] AS cutoff")
 
 
 def compare_with_scorecard(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
