@@ -1,4 +1,4 @@
-"""Nested constants."""
+"""Nested constants, such as a model's weights, as columns."""
 
 import json
 
@@ -12,3 +12,12 @@ def typed_literal(value: list | tuple | dict, data_type: str) -> Column:
     The value crosses to the JVM as one JSON text, which Catalyst folds while planning.
     """
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def parameter(value: list | tuple | dict, data_type: str) -> Column:
+    """A constant that changes from one batch to the next. Select it as a column of its own.
+
+    The numbers of a literal are written into the generated code, so each new value would have to
+    be compiled and warmed up again. Those that come out of a generator are data to that code.
+    """
+    return F.explode(typed_literal([value], f"array<{data_type}>"))

@@ -1,8 +1,13 @@
 """Numeric tests, ratios and aggregates that stay defined on dirty input."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An estimated quantile's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 5_000
+
 
 def is_finite(*numbers: str) -> Column:
     """True when none of the numbers is null, NaN or infinite; never null itself."""
@@ -50,3 +55,8 @@ def sample_deviation(number: str) -> Column:
     """
     is_constant = f"count({number}) > 1 AND min({number}) = max({number})"
     return F.expr(f"if({is_constant}, 0D, stddev_samp({number}))")
+
+
+def estimated_quantiles(number: str, shares: Iterable[float]) -> Column:
+    """Aggregate: one of the values for each share, from a mergeable sketch; null without values."""
+    return F.percentile_approx(number, list(shares), QUANTILE_ACCURACY)

@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from riskstream.learning.models import DEFAULT_PENALTY, Coefficients
+from riskstream.models import DEFAULT_PENALTY, Coefficients
 
 # With one label only the best intercept is infinite. This one leaves a loss below 1e-13.
 _CERTAIN = 30.0

@@ -10,8 +10,8 @@ from riskstream.functions import logistic
 from riskstream.functions.literals import typed_literal
 from riskstream.functions.numbers import is_binary
 from riskstream.functions.vectors import densify, dot, is_finite_vector
-from riskstream.learning.models import Coefficients
-from riskstream.operators.features import FeatureSpec, FeatureState, encode
+from riskstream.models import Coefficients, FeatureSpec, FeatureState
+from riskstream.operators.features import encode
 
 
 @dataclass(frozen=True)

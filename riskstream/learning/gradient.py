@@ -10,7 +10,7 @@ from riskstream.functions import logistic
 from riskstream.functions.literals import typed_literal
 from riskstream.functions.vectors import MAX_UNROLLED_WIDTH
 from riskstream.learning.examples import aggregate_per_candidate, with_margins
-from riskstream.learning.models import DEFAULT_PENALTY, Coefficients
+from riskstream.models import DEFAULT_PENALTY, Coefficients
 from riskstream.sources.batches import cached
 
 INTERCEPT_SLOT = -1

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskstream.learning.models import DEFAULT_PENALTY, Coefficients
+from riskstream.models import DEFAULT_PENALTY, Coefficients
 
 
 @dataclass(frozen=True)

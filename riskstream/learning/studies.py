@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from riskstream.learning.converged import count_labels, fit_converged
 from riskstream.learning.examples import Evaluation, evaluate
 from riskstream.learning.gradient import INTERCEPT_SLOT, GradientSteps
-from riskstream.learning.models import DEFAULT_PENALTY, Coefficients
 from riskstream.learning.sgd import OnePassSgd
+from riskstream.models import DEFAULT_PENALTY, Coefficients
 from riskstream.sources.batches import cached_batch, each_batch
 from riskstream.sources.tables import small_table
 

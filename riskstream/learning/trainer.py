@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from riskstream.functions.numbers import is_binary, is_finite
 from riskstream.learning.converged import fit_converged
-from riskstream.learning.examples import Evaluation, evaluate, to_examples
-from riskstream.learning.models import BatchMetrics, Coefficients, Model
+from riskstream.learning.examples import to_examples
 from riskstream.learning.sgd import OnePassSgd
-from riskstream.operators.features import FeatureSpec, fit_state
-from riskstream.operators.vocabularies import Vocabularies
+from riskstream.models import BatchMetrics, Coefficients, FeatureSpec, Model, Vocabularies
+from riskstream.operators.evaluation import count_correct
+from riskstream.operators.features import fit_state
+from riskstream.operators.scoring import score
 from riskstream.sources.batches import cached_batch, each_batch
 from riskstream.sources.model_store import ModelStore
 
@@ -50,21 +51,15 @@ class IncrementalTrainer:
                 return model
             if self.strict:
                 self._refuse_bad_records(batch, batch_id)
-            model, result = self._learn(model, batch)
-
-        version = replace(
-            model,
-            model_id=model.model_id + 1,
-            batch_id=batch_id,
-            rows_seen=model.rows_seen + result.n_used,
-        )
-        metrics = BatchMetrics(
-            batch_id, version.model_id, result.accuracy, n_rows, result.n_used, result.n_correct
-        )
+            learned, n_used, n_correct = self._learn(model, batch)
+
+        model_id, rows_seen = model.model_id + 1, model.rows_seen + n_used
+        version = replace(learned, model_id=model_id, batch_id=batch_id, rows_seen=rows_seen)
+        metrics = BatchMetrics(batch_id, model_id, n_rows, n_used, n_correct)
         # The version is written last: once it exists, the batch counts as done.
         self.store.save_metrics(metrics)
         self.store.save_model(version)
-        log.info("saved %s", metrics)
+        log.info("saved %s, accuracy %.4f", metrics, metrics.accuracy)
         return version
 
     def backfill(self, records: DataFrame) -> Model:
@@ -77,20 +72,21 @@ class IncrementalTrainer:
             model = self.train(model, batch, batch_id)
         return model
 
-    def _learn(self, model: Model, batch: DataFrame) -> tuple[Model, Evaluation]:
-        fitted = model
+    def _learn(self, model: Model, batch: DataFrame) -> tuple[Model, int, int]:
+        """The updated model, the number of records it used, and how many of them it gets right."""
+        prepared = model
         if self.refit_features or model.features is None:
             features = fit_state(batch, self.spec, self.vocabularies)
             if features is None:
-                return model, Evaluation()
-            fitted = model.with_features(features)
-
-        examples = to_examples(batch, self.spec, fitted.features)
-        coefficients = self.solver.update(examples, fitted.coefficients)
-        (result,) = evaluate(examples, [coefficients])
-        if self.refit_features and not result.n_used:
-            return model, result
-        return replace(fitted, coefficients=coefficients), result
+                return model, 0, 0
+            prepared = model.with_features(features)
+
+        examples = to_examples(batch, self.spec, prepared.features)
+        coefficients = self.solver.update(examples, prepared.coefficients)
+        learned = replace(prepared, coefficients=coefficients)
+        n_used, n_correct = count_correct(score(batch, self.spec, learned)).first()
+        # A refit that nothing was learned with would only rearrange the model.
+        return model if self.refit_features and not n_used else learned, n_used, n_correct
 
     def _refuse_bad_records(self, batch: DataFrame, batch_id: int) -> None:
         is_sound = is_finite(*self.spec.numbers) & is_binary("label")

@@ -1,7 +1,7 @@
 """The loan application: its fields, their roles and ranges, and the rules that label it."""
 
-from riskstream.operators.features import FeatureSpec
-from riskstream.operators.scorecards import Rule, Scorecard
+from riskstream.models import FeatureSpec
+from riskstream.rules import Rule, Scorecard
 
 HOME = "person_home_ownership"
 INTENT = "loan_intent"

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from riskstream.functions import logistic
 from riskstream.functions.literals import typed_literal
-from riskstream.functions.numbers import is_binary
-from riskstream.learning.models import Model
-from riskstream.operators.features import FeatureSpec
+from riskstream.functions.numbers import estimated_quantiles, is_binary
+from riskstream.models import FeatureSpec, Model
 from riskstream.operators.lookups import apply_in_pages
 from riskstream.operators.ordering import with_running_totals
-from riskstream.operators.record_audits import QUANTILE_ACCURACY
-from riskstream.operators.scorecards import Scorecard
-from riskstream.operators.scoring import SCORER_TYPE, as_scorer, margin
+from riskstream.operators.scoring import as_scorer, margin, scorer_type
 from riskstream.operators.versions import iterate_models
+from riskstream.rules import Scorecard
 
 VERSIONS_PER_PASS = 256
 
@@ -30,6 +28,14 @@ def used(scored: DataFrame) -> DataFrame:
     return scored.where(F.isnotnull("margin") & is_binary("label"))
 
 
+def count_correct(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``by`` group, even one without a used record: ``n_used`` and ``n_correct``."""
+    return scored.groupBy(*by).agg(
+        F.expr("count_if(prediction IS NOT NULL AND label IN (0, 1)) AS n_used"),
+        F.expr("count_if(prediction = label) AS n_correct"),
+    )
+
+
 def confusion_by_batch(scored: DataFrame) -> DataFrame:
     """Per batch: skipped records, the four kinds of outcome, accuracy and log loss."""
     return (
@@ -118,7 +124,7 @@ def estimate_approval_cutoffs(scored: DataFrame, percents: Sequence[int]) -> Dat
     shares = [percent / 100 for percent in percents]
     summary = scored.agg(
         F.count("probability").alias("n_scored"),
-        F.percentile_approx("probability", shares, QUANTILE_ACCURACY).alias("cutoffs"),
+        estimated_quantiles("probability", shares).alias("cutoffs"),
     )
     rows = summary.select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent"))
     return rows.selectExpr("percent AS approval_percent", "n_scored", "cutoffs[place] AS cutoff")
@@ -141,16 +147,11 @@ def accuracy_of_versions(records: DataFrame, spec: FeatureSpec, versions: DataFr
     """
 
     def count_page(models: Sequence[Model]) -> DataFrame:
-        scorers = typed_literal([as_scorer(model) for model in models], f"array<{SCORER_TYPE}>")
-        return (
-            records.withColumn("scorer", F.explode(scorers))
-            .withColumn("margin", F.when(is_binary("label"), margin("scorer", spec)))
-            .groupBy("scorer.model_id", "batch_id")
-            .agg(
-                F.count("margin").alias("n_used"),
-                F.count_if(logistic.prediction("margin") == F.col("label")).alias("n_correct"),
-            )
-        )
+        scorers = [as_scorer(model, spec) for model in models]
+        scored = records.withColumn(
+            "scorer", F.explode(typed_literal(scorers, f"array<{scorer_type(spec)}>"))
+        ).withColumn("prediction", (margin("scorer", spec) > 0).cast("int"))
+        return count_correct(scored, by=["scorer.model_id", "batch_id"])
 
     models = iterate_models(versions, VERSIONS_PER_PASS)
     best_first = Window.partitionBy("batch_id").orderBy(F.desc("accuracy"), F.desc("model_id"))
@@ -166,8 +167,8 @@ def count_flips(records: DataFrame, spec: FeatureSpec, versions: DataFrame) -> D
 
     def count_page(pairs: Sequence[tuple[Model, Model]]) -> DataFrame:
         changes = typed_literal(
-            [{"older": as_scorer(older), "newer": as_scorer(newer)} for older, newer in pairs],
-            f"array<struct<older: {SCORER_TYPE}, newer: {SCORER_TYPE}>>",
+            [{"older": as_scorer(old, spec), "newer": as_scorer(new, spec)} for old, new in pairs],
+            f"array<struct<older: {scorer_type(spec)}, newer: {scorer_type(spec)}>>",
         )
         # A blank record, which no version can score, gives every change a row even on no data.
         blank = records.sparkSession.range(0, 1, 1, 1).select()

@@ -1,23 +1,22 @@
 """Fitting the feature preparation and turning records into vectors.
 
-A vector holds, category by category, one flag per known value except the last, and then each
-number's standard score. The result equals a chain of MLlib's ``StringIndexer``,
-``OneHotEncoder``, ``StandardScaler`` and ``VectorAssembler``, but takes two aggregates to fit
-instead of one job per column, and one projection to apply.
+The vectors equal those of a chain of MLlib's ``StringIndexer``, ``OneHotEncoder``,
+``StandardScaler`` and ``VectorAssembler``. Fitting takes two aggregates instead of one job per
+column: :func:`fitted_categories` and :func:`number_moments`. Their results can stay tables of any
+size, or be collected into the :class:`~riskstream.models.FeatureState` of a model.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskstream.functions.literals import typed_literal
+from riskstream.functions.literals import parameter
 from riskstream.functions.numbers import is_finite, sample_deviation, standard_score
 from riskstream.functions.vectors import one_hot
+from riskstream.models import MAX_MODEL_VALUES, FeatureSpec, FeatureState, Vocabularies
 from riskstream.operators.lookups import broadcast_if_small
 from riskstream.operators.vocabularies import (
-    Vocabularies,
     by_frequency,
     count_categories,
     fetch_vocabularies,
@@ -27,51 +26,35 @@ from riskstream.operators.vocabularies import (
     rank_categories,
 )
 
-# A feature state travels with its model as one document, which bounds its category values.
-MAX_STATE_VALUES = 100_000
+_SCALING_TYPE = "struct<means: array<double>, stddevs: array<double>>"
 
 
-@dataclass(frozen=True)
-class FeatureSpec:
-    """Which columns are categories and which are numbers, each in slot order."""
-
-    categories: tuple[str, ...]
-    numbers: tuple[str, ...]
-
-    def __post_init__(self):
-        if not (self.categories and self.numbers and all(map(str.isidentifier, self.columns))):
-            raise ValueError(f"need categories and numbers with plain column names, got {self}")
-
-    @property
-    def columns(self) -> tuple[str, ...]:
-        return (*self.categories, *self.numbers)
-
-    def has_categories(self) -> Column:
-        """True when no category is null."""
-        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.categories))
-
-    def is_complete(self) -> Column:
-        """True when no category is null and every number is finite."""
-        return self.has_categories() & is_finite(*self.numbers)
-
+def fitted_categories(records: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()) -> DataFrame:
+    """The vocabulary table of a fit, which leaves out records whose numbers aren't all finite."""
+    return count_categories(records.where(is_finite(*spec.numbers)), spec.categories, by)
 
-@dataclass(frozen=True)
-class FeatureState:
-    """What a fit has learned: each category's values, and each number's mean and deviation."""
 
-    vocabularies: Vocabularies
-    means: list[float]
-    stddevs: list[float]
+def number_moments(records: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``by`` group: ``n_complete`` records, and their numbers' ``means`` and ``stddevs``.
 
-    @property
-    def width(self) -> int:
-        return sum(len(values) - 1 for values in self.vocabularies) + len(self.means)
+    The deviation is the sample one, and 0 where that is undefined. Works on streams too.
+    """
+    deviations = (F.zeroifnull(sample_deviation(name)) for name in spec.numbers)
+    return (
+        records.where(spec.is_complete())
+        .groupBy(*by)
+        .agg(
+            F.expr("count(*) AS n_complete"),
+            F.array(*map(F.avg, spec.numbers)).alias("means"),
+            F.array(*deviations).alias("stddevs"),
+        )
+    )
 
 
 def fit_state(
     records: DataFrame, spec: FeatureSpec, declared: Vocabularies | None = None
 ) -> FeatureState | None:
-    """Fit on the records, or return None if not one of them is complete.
+    """Fit a model's features on the records, or return None if not one of them is complete.
 
     ``declared`` vocabularies are taken as they are, so that the width doesn't depend on the data.
     """
@@ -79,12 +62,12 @@ def fit_state(
     if not moments.n_complete:
         return None
     vocabularies = declared or fetch_vocabularies(
-        fitted_categories(records, spec), spec.categories, by_frequency(), MAX_STATE_VALUES
+        fitted_categories(records, spec), spec.categories, by_frequency(), MAX_MODEL_VALUES
     )
     if vocabularies is None:
         raise ValueError(
-            f"{', '.join(spec.categories)} have over {MAX_STATE_VALUES} values;"
-            " declare the vocabularies instead of learning them"
+            f"{', '.join(spec.categories)} have over {MAX_MODEL_VALUES} values, each of which"
+            " would need a weight; declare the vocabularies instead of learning them"
         )
     return FeatureState(vocabularies, moments.means, moments.stddevs)
 
@@ -97,24 +80,31 @@ def encode(records: DataFrame, spec: FeatureSpec, state: FeatureState) -> DataFr
     return prepared.select(*records.columns, _feature_vector(spec))
 
 
-def fit_and_encode(records: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add ``features`` to the complete records, from a fit of any size on the records themselves."""
-    moments = number_moments(records, spec).first()
-    complete, counts = records.where(spec.is_complete()), fitted_categories(records, spec)
-    indexed = index_categories(complete, spec.categories, counts, by_frequency())
-    prepared = _with_scaling(indexed, moments.means, moments.stddevs)
+def encode_by_tables(
+    records: DataFrame, spec: FeatureSpec, categories: DataFrame, moments: DataFrame
+) -> DataFrame:
+    """Like :func:`encode`, for a fit kept as its two tables, with any number of category values."""
+    finite, scaling = records.where(is_finite(*spec.numbers)), moments.first()
+    indexed = index_categories(finite, spec.categories, categories, by_frequency())
+    prepared = _with_scaling(indexed, scaling.means, scaling.stddevs)
     return prepared.select(*records.columns, _feature_vector(spec))
 
 
+def fit_and_encode(records: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Add ``features`` to the complete records, from a fit on the records themselves."""
+    categories, moments = fitted_categories(records, spec), number_moments(records, spec)
+    return encode_by_tables(records, spec, categories, moments)
+
+
 def fit_and_encode_groups(records: DataFrame, spec: FeatureSpec, by: Sequence[str]) -> DataFrame:
     """Add ``features`` from a separate fit on each ``by`` group, for all groups at once.
 
-    The fitted state stays in tables that are joined back, so neither the number of groups nor
-    the number of category values is limited.
+    The fits stay in tables that are joined back, so the number of groups isn't limited either.
     """
     ranked = rank_categories(fitted_categories(records, spec, by), by_frequency(), by)
-    scaling = number_moments(records, spec, by).selectExpr(*by, "struct(means, stddevs) _scaling")
     indexed = index_by_join(records.where(spec.is_complete()), spec.categories, ranked, by)
+    moments = number_moments(records, spec, by)
+    scaling = moments.select(*by, F.struct("means", "stddevs").alias("_scaling"))
     prepared = indexed.join(broadcast_if_small(scaling), list(by))
     return prepared.select(*records.columns, _feature_vector(spec))
 
@@ -127,32 +117,8 @@ def standardize(records: DataFrame, spec: FeatureSpec) -> DataFrame:
     return prepared.withColumns(dict(zip(names, _standard_scores(spec)))).drop("_scaling")
 
 
-def fitted_categories(records: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()) -> DataFrame:
-    """The vocabulary table of a fit, which leaves out records whose numbers aren't all finite."""
-    return count_categories(records.where(is_finite(*spec.numbers)), spec.categories, by)
-
-
-def number_moments(records: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()) -> DataFrame:
-    """Per ``by`` group: ``n_complete`` records, and their numbers' ``means`` and ``stddevs``.
-
-    The deviation is the sample one, and 0 where that is undefined. Works on streams too.
-    """
-    deviations = (F.zeroifnull(sample_deviation(name)) for name in spec.numbers)
-    return (
-        records.where(spec.is_complete())
-        .groupBy(*by)
-        .agg(
-            F.expr("count(*) AS n_complete"),
-            F.array(*map(F.avg, spec.numbers)).alias("means"),
-            F.array(*deviations).alias("stddevs"),
-        )
-    )
-
-
 def _with_scaling(rows: DataFrame, means: list[float], stddevs: list[float]) -> DataFrame:
-    scaling = typed_literal(
-        {"means": means, "stddevs": stddevs}, "means array<double>, stddevs array<double>"
-    )
+    scaling = parameter({"means": means, "stddevs": stddevs}, _SCALING_TYPE)
     return rows.withColumn("_scaling", scaling)
 
 

@@ -6,18 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskstream.functions.literals import typed_literal
-from riskstream.functions.numbers import finite_or_null, is_binary, is_finite, sample_deviation
+from riskstream.functions.numbers import (
+    estimated_quantiles,
+    finite_or_null,
+    is_binary,
+    is_finite,
+    sample_deviation,
+)
+from riskstream.models import FeatureSpec, FeatureState
 from riskstream.operators.aggregates import aggregate_each
-from riskstream.operators.features import FeatureSpec, FeatureState, fitted_categories
+from riskstream.operators.features import fitted_categories
 from riskstream.operators.ordering import with_previous, with_running_totals
 from riskstream.operators.vocabularies import by_frequency, mask_after_first_null
 from riskstream.sources.files import materialize
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-# An estimated quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5_000
-
 
 def count_valid_values(records: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
     """Per batch and field: values that are null, that pass the field's test, and that don't."""
@@ -89,11 +93,10 @@ def measure_drift(records: DataFrame, spec: FeatureSpec, state: FeatureState) ->
 
 def estimate_quantiles(records: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Per batch and number with a finite value: the count and five estimated quantiles."""
-    shares = F.lit(list(QUANTILES.values()))
     per_number = {
         name: [
             F.expr(f"count({name}) AS n_values"),
-            F.percentile_approx(name, shares, QUANTILE_ACCURACY).alias("quantiles"),
+            estimated_quantiles(name, QUANTILES.values()).alias("quantiles"),
         ]
         for name in numbers
     }

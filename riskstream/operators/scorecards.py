@@ -1,69 +1,20 @@
-"""Additive rule scorecards: scoring, labelling, and how well the rules describe the labels."""
+"""Trying out scorecards on records, and measuring how well their rules describe the labels."""
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from riskstream.functions import draws
 from riskstream.functions.numbers import is_binary
+from riskstream.models import FeatureSpec
 from riskstream.operators.aggregates import aggregate_each
-from riskstream.operators.features import FeatureSpec
 from riskstream.operators.lookups import apply_in_pages, iterate_rows
+from riskstream.rules import Rule, Scorecard
 
 RULES_PER_PASS = 64
 
 
-@dataclass(frozen=True)
-class Rule:
-    """Points for a field that is above (``gt``) or below (``lt``) a number, or ``in`` a list."""
-
-    name: str
-    field: str
-    comparison: str
-    operand: float | Sequence[str] | None
-    points: int
-
-    def fires(self) -> Column:
-        """Never null. Null or NaN on either side doesn't fire, nor does an unknown comparison."""
-        if self.operand is None or self.comparison not in ("gt", "lt", "in"):
-            return F.lit(False)
-        if self.comparison == "in":
-            return F.col(self.field).isin(list(self.operand)).eqNullSafe(True)
-        if math.isnan(self.operand):
-            return F.lit(False)
-        # Spark orders NaN above every number, so it has to be taken out before comparing.
-        number = F.expr(f"nanvl(double({self.field}), NULL)")
-        holds = number > self.operand if self.comparison == "gt" else number < self.operand
-        return holds.eqNullSafe(True)
-
-
-@dataclass(frozen=True)
-class Scorecard:
-    """Rules whose points add up to a risk score; a score above ``cutoff`` is a high risk.
-
-    ``noise`` is the chance that a record defaults although it isn't a high risk.
-    """
-
-    rules: tuple[Rule, ...]
-    cutoff: int
-    noise: float = 0.0
-
-    def score(self, records: DataFrame) -> DataFrame:
-        """Add ``risk_score`` and ``is_high_risk``."""
-        points = (rule.fires().cast("int") * rule.points for rule in self.rules)
-        scored = records.withColumn("risk_score", sum(points, F.lit(0)))
-        return scored.withColumn("is_high_risk", F.col("risk_score") > self.cutoff)
-
-    def label(self, records: DataFrame, key: str) -> DataFrame:
-        """Score the records and add ``label``. The noise follows from the key, so reruns agree."""
-        defaults = F.col("is_high_risk") | draws.chance(key, "label noise", self.noise)
-        return self.score(records).withColumn("label", defaults.cast("int"))
-
-
 def count_rule_hits(records: DataFrame, scorecard: Scorecard) -> DataFrame:
     """Per rule: the labelled records on which it fires or not, and the default rate of each."""
     hits = {f"hit_{place}": rule for place, rule in enumerate(scorecard.rules)}

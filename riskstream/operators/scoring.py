@@ -1,7 +1,8 @@
 """Applying saved models to records, on tables and on streams.
 
-Scoring never builds a feature vector. A model is rearranged as a *scorer*, in which each category
-value maps straight to its effect on the margin, and the margin is then one compiled expression.
+Scoring never builds a feature vector. A model is rearranged as a *scorer*: a struct that holds,
+under each category's name, a map from value to its effect on the margin, and under each number's
+name its ``mean`` and the ``slope`` per unit. The margin is then one short compiled expression.
 It is null for a record with an unknown category or a number that isn't finite.
 """
 
@@ -9,55 +10,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskstream.functions import logistic
-from riskstream.functions.literals import typed_literal
-from riskstream.functions.numbers import is_finite, standard_score
-from riskstream.learning.models import Model
-from riskstream.operators.features import FeatureSpec
+from riskstream.functions.literals import parameter
+from riskstream.functions.numbers import is_finite
+from riskstream.models import FeatureSpec, Model
 from riskstream.operators.lookups import join_periods
 from riskstream.operators.versions import current_periods, first_slot
 
-SCORER_TYPE = """struct<
-    model_id: bigint, intercept: double, effects: array<map<string, double>>,
-    slopes: array<double>, means: array<double>, stddevs: array<double>>"""
-
-
-def as_scorer(model: Model) -> dict:
-    """A model as a value of ``SCORER_TYPE``."""
-    if model.features is None:
-        raise ValueError("the model has no features yet; train it before scoring with it")
-    return {
-        "model_id": model.model_id,
-        "intercept": model.coefficients.intercept,
-        "effects": model.category_effects(),
-        "slopes": model.number_weights(),
-        "means": model.features.means,
-        "stddevs": model.features.stddevs,
-    }
-
-
-def margin(scorer: str, spec: FeatureSpec) -> Column:
-    """A record's margin under the scorer in the named column."""
-    total = F.expr(f"{scorer}.intercept + {_category_effects(scorer, spec)}")
-    for place, name in enumerate(spec.numbers):
-        scaled = standard_score(name, f"{scorer}.means[{place}]", f"{scorer}.stddevs[{place}]")
-        total += F.expr(f"{scorer}.slopes[{place}]") * scaled
-    return F.when(is_finite(*spec.numbers), total)
-
 
 def score(records: DataFrame, spec: FeatureSpec, model: Model) -> DataFrame:
     """Add ``model_id``, ``margin``, ``probability`` and ``prediction`` to every record."""
-    return _decide(_with_scorer(records, model), spec)
+    return _decide(_with_scorer(records, spec, model), spec)
 
 
 def score_with_status(records: DataFrame, spec: FeatureSpec, model: Model) -> DataFrame:
     """Like :func:`score`, with a ``status`` that is 'scored' or says why the record wasn't."""
+    terms = _margin_terms("_scorer", spec)
+    is_unseen = F.expr(" OR ".join(f"{terms[name]} IS NULL" for name in spec.categories))
     status = (
         F.when(~spec.has_categories(), "missing_category")
-        .when(F.expr(f"{_category_effects('_scorer', spec)} IS NULL"), "unseen_category")
+        .when(is_unseen, "unseen_category")
         .when(~is_finite(*spec.numbers), "bad_number")
         .otherwise("scored")
     )
-    return _decide(_with_scorer(records, model).withColumn("status", status), spec)
+    return _decide(_with_scorer(records, spec, model).withColumn("status", status), spec)
 
 
 def score_as_of(records: DataFrame, time: str, spec: FeatureSpec, versions: DataFrame) -> DataFrame:
@@ -66,26 +41,57 @@ def score_as_of(records: DataFrame, time: str, spec: FeatureSpec, versions: Data
     return _decide(join_periods(records, time, periods), spec)
 
 
-def _with_scorer(records: DataFrame, model: Model) -> DataFrame:
-    return records.withColumn("_scorer", typed_literal(as_scorer(model), SCORER_TYPE))
+def margin(scorer: str, spec: FeatureSpec) -> Column:
+    """A record's margin under the scorer in the named column."""
+    total = " + ".join([f"{scorer}.intercept", *_margin_terms(scorer, spec).values()])
+    return F.when(is_finite(*spec.numbers), F.expr(total))
+
+
+def scorer_type(spec: FeatureSpec) -> str:
+    """The DDL type of a scorer."""
+    fields = ["model_id: bigint", "intercept: double"]
+    fields += [f"{name}: map<string, double>" for name in spec.categories]
+    fields += [f"{name}: struct<mean: double, slope: double>" for name in spec.numbers]
+    return f"struct<{', '.join(fields)}>"
+
+
+def as_scorer(model: Model, spec: FeatureSpec) -> dict:
+    """A model as a value of :func:`scorer_type`."""
+    if model.features is None:
+        raise ValueError("the model has no features yet; train it before scoring with it")
+    scorer = {"model_id": model.model_id, "intercept": model.coefficients.intercept}
+    scorer |= zip(spec.categories, model.category_effects())
+    for name, weight, mean, stddev in zip(
+        spec.numbers, model.number_weights(), model.features.means, model.features.stddevs
+    ):
+        scorer[name] = {"mean": mean, "slope": weight / stddev if stddev else 0.0}
+    return scorer
 
 
 def _scorer_of_row(spec: FeatureSpec) -> Column:
     """What :func:`as_scorer` does, for each row of a table of versions."""
-    effects = []
-    for place in range(len(spec.categories)):
+    fields = ["model_id", "intercept"]
+    for place, name in enumerate(spec.categories):
         values = f"vocabularies[{place}]"
         flags = f"slice(weights, {first_slot(place)} + 1, size({values}) - 1)"
-        effects.append(f"map_from_arrays({values}, array_append({flags}, 0D))")
-    slopes = f"slice(weights, {first_slot(len(spec.categories))} + 1, {len(spec.numbers)})"
-    return F.expr(f"""
-        struct(model_id, intercept, array({", ".join(effects)}) AS effects,
-               {slopes} AS slopes, means, stddevs) AS _scorer""")
+        fields.append(f"map_from_arrays({values}, array_append({flags}, 0D)) AS {name}")
+    for place, name in enumerate(spec.numbers):
+        weight = f"weights[{first_slot(len(spec.categories))} + {place}]"
+        slope = f"coalesce(try_divide({weight}, stddevs[{place}]), 0D)"
+        fields.append(f"struct(means[{place}] AS mean, {slope} AS slope) AS {name}")
+    return F.expr(f"struct({', '.join(fields)}) AS _scorer")
+
+
+def _margin_terms(scorer: str, spec: FeatureSpec) -> dict[str, str]:
+    """Per field, SQL for what it adds to the margin."""
+    effects = {name: f"{scorer}.{name}[{name}]" for name in spec.categories}
+    return effects | {
+        name: f"({name} - {scorer}.{name}.mean) * {scorer}.{name}.slope" for name in spec.numbers
+    }
 
 
-def _category_effects(scorer: str, spec: FeatureSpec) -> str:
-    lookups = (f"{scorer}.effects[{place}][{name}]" for place, name in enumerate(spec.categories))
-    return " + ".join(lookups)
+def _with_scorer(records: DataFrame, spec: FeatureSpec, model: Model) -> DataFrame:
+    return records.withColumn("_scorer", parameter(as_scorer(model, spec), scorer_type(spec)))
 
 
 def _decide(records: DataFrame, spec: FeatureSpec) -> DataFrame:

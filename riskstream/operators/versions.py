@@ -5,8 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskstream.learning.models import Model
-from riskstream.operators.features import FeatureSpec
+from riskstream.models import FeatureSpec, Model
 from riskstream.operators.lookups import iterate_rows, join_periods
 
 

@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskstream.functions.literals import typed_literal
+from riskstream.functions.literals import parameter
+from riskstream.models import Vocabularies
 from riskstream.operators.lookups import broadcast_if_small
 from riskstream.operators.ordering import Ordering, with_running_totals
 
-Vocabularies = list[list[str]]
-
 # Up to this many values are searched as constants of the plan; more are looked up by a join.
 MAX_INLINE_VALUES = 256
 
@@ -87,7 +86,7 @@ def index_by_lists(rows: DataFrame, fields: Sequence[str], vocabularies: Vocabul
         added.append(f"int(array_position(_lists[{place}], {name})) - 1 AS {name}_index")
         added.append(f"size(_lists[{place}]) AS {name}_size")
     return (
-        rows.withColumn("_lists", typed_literal(vocabularies, "array<array<string>>"))
+        rows.withColumn("_lists", parameter(vocabularies, "array<array<string>>"))
         .selectExpr("* EXCEPT (_lists)", *added)
         .where(" AND ".join(f"{name}_index >= 0" for name in fields))
     )

@@ -17,9 +17,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.learning.models import METRICS_SCHEMA, VERSION_SCHEMA, BatchMetrics, Model
+from riskstream.models import BatchMetrics, Model
 from riskstream.sources.files import Folder
 
+VERSION_SCHEMA = """model_id bigint, batch_id bigint, saved_at timestamp, rows_seen bigint,
+    vocabularies array<array<string>>, means array<double>, stddevs array<double>,
+    weights array<double>, intercept double"""
+
+METRICS_SCHEMA = """batch_id bigint, model_id bigint, accuracy double,
+    n_rows bigint, n_used bigint, n_correct bigint"""
+
 _METRICS_NAME = "batch_%d_metrics.json"
 _MODEL_NAME = "model_%d_batch_%d.json"
 _MODEL_NAME_PATTERN = re.compile(r"model_(-?\d+)_batch_-?\d+\.json")
@@ -33,7 +40,8 @@ class ModelStore:
 
     def save_metrics(self, metrics: BatchMetrics) -> None:
         name = _METRICS_NAME % metrics.batch_id
-        self.folder.write_text(f"metrics/{name}", json.dumps(asdict(metrics)))
+        document = asdict(metrics) | {"accuracy": metrics.accuracy}
+        self.folder.write_text(f"metrics/{name}", json.dumps(document))
 
     def save_model(self, model: Model) -> None:
         name = _MODEL_NAME % (model.model_id, model.batch_id)
