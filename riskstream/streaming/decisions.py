@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskstream.learning.models import Model
 from riskstream.loans import FEATURES
+from riskstream.models import Model
 from riskstream.operators.messages import decode_messages
 from riskstream.operators.scoring import score
 from riskstream.sources.keyed_table import KeyedTable

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskstream.learning.models import Model
 from riskstream.learning.trainer import IncrementalTrainer
+from riskstream.models import Model
 from riskstream.operators.messages import decode_messages
 from riskstream.sources.files import Folder
 from riskstream.sources.model_store import ModelStore
