@@ -21,7 +21,7 @@ from riskstream.sources.model_store import ModelStore
 from riskstream.sources.tables import REQUESTS
 from riskstream.sources.topics import FolderTopic, KafkaTopic, Topic
 from riskstream.streaming.archive import archive_writer
-from riskstream.streaming.decisions import log_writer
+from riskstream.streaming.decisions import DecisionLog, log_writer
 from riskstream.streaming.runs import run_available, run_live
 from riskstream.streaming.training import training_writer
 
@@ -68,10 +68,11 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def score(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Append a decision on every message, by the newest model at the time of starting."""
-    model = ModelStore(spark, options.output_dir).load_model()
-    messages, path = _topic(options).subscribe(spark), f"{options.output_dir}/decisions"
-    _run_stream(log_writer(messages, _checkpoint(options), model, path), options)
+    """Append a decision on every message, by the output folder's newest model at that moment."""
+    store = ModelStore(spark, options.output_dir)
+    log = DecisionLog(spark, f"{options.output_dir}/decisions")
+    messages = _topic(options).subscribe(spark)
+    _run_stream(log_writer(messages, _checkpoint(options), store.load_model, log), options)
 
 
 def archive(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The middle of every id drawn here, with the UUID's version and variant digits.
+UUID_MARK = "-7a6e-4d1c-9e05-"
+
 _DOUBLE_BITS = 53
 
 
@@ -42,32 +45,9 @@ def chance(key: str, salt: str, probability: float) -> Column:
 def uuid(key: str, salt: str, attempt: int = 0) -> Column:
     """An id in UUID version 4 form; another ``attempt`` gives the same key another id.
 
-    Half of the digits are a 64-bit hash of the key, which is one-to-one on 64-bit integers, so
-    two such keys never share an id.
+    The eight digits at either end are a hash of the key that is one-to-one on 64-bit integers,
+    so two such keys never share an id.
     """
-    return _uuid_around(_hex_digits(F.xxhash64(F.lit(salt), key)), attempt)
-
-
-def is_first_attempt_uuid(text: str) -> Column:
-    """True for the ids that :func:`uuid` gives at attempt 0, whatever their key and salt."""
-    key_digits = F.expr(f"substr({text}, 1, 8) || substr({text}, 29, 8)")
-    return F.expr(text) == _uuid_around(key_digits, 0)
-
-
-def _hex_digits(number: Column) -> Column:
-    return F.lpad(F.lower(F.hex(number)), 16, "0")
-
-
-def _uuid_around(key_digits: Column, attempt: int) -> Column:
-    """Put sixteen digits at the two ends of a UUID and fill the middle with their checksum."""
-    checksum = F.xxhash64(key_digits, F.lit(attempt))
-    middle = _hex_digits(checksum)
-    variant = F.lower(F.hex(checksum.bitwiseAND(3) + 8))
-    return F.concat_ws(
-        "-",
-        key_digits.substr(1, 8),
-        middle.substr(1, 4),
-        F.concat(F.lit("4"), middle.substr(5, 3)),
-        F.concat(variant, middle.substr(8, 3)),
-        F.concat(middle.substr(11, 4), key_digits.substr(9, 8)),
-    )
+    bits = F.xxhash64(F.lit(salt), key)
+    high, low = F.shiftright(bits, 32).cast("int"), bits.bitwiseAND(2**32 - 1)
+    return F.format_string(f"%08x{UUID_MARK}{attempt:04x}%08x", high, low)

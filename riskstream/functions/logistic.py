@@ -14,6 +14,11 @@ def prediction(margin: str) -> Column:
     return F.expr(f"int({margin} > 0)")
 
 
+def residual(margin: str, label: str) -> Column:
+    """The chance of label 1 minus the label, which is the loss's derivative by the margin."""
+    return F.expr(f"1 / (1 + exp(-({margin}))) - {label}")
+
+
 def log_loss(margin: str, label: str) -> Column:
     """Logistic loss in natural logarithms, in a form that cannot overflow and needs no clipping."""
     against_label = f"if({label} = 1, -({margin}), {margin})"

@@ -3,10 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to this width, per-slot expressions are written out so that they compile into the stage.
-# Wider vectors would outgrow a JVM method and use Spark's interpreted array functions instead.
-MAX_UNROLLED_WIDTH = 48
-
 
 def one_hot(index: str, n_values: str) -> Column:
     """``n_values - 1`` flags with a 1 at the zero-based index; the last index gives all zeros."""
@@ -16,11 +12,21 @@ def one_hot(index: str, n_values: str) -> Column:
                array_repeat(0D, {n_values} - 2 - {index}))""")
 
 
-def densify(size: str, indices: str, values: str) -> Column:
-    """Expand a sparse vector into all its slots; with null indices it is dense already."""
-    stored = f"get({values}, int(array_position({indices}, slot)) - 1)"
-    expanded = f"transform(array_repeat(0D, {size}), (zero, slot) -> coalesce({stored}, zero))"
-    return F.expr(f"if({indices} IS NULL, {values}, {expanded})")
+def densify(size: str, indices: str, values: str, usual_size: int) -> Column:
+    """Expand a sparse vector into all its slots; with null indices it is dense already.
+
+    The slots of a vector of ``usual_size`` are spelled out, because Spark compiles those but
+    interprets the lambda that any other size needs.
+    """
+
+    def value_at(slot: int | str) -> str:
+        return f"coalesce(get({values}, int(array_position({indices}, {slot})) - 1), 0D)"
+
+    return F.expr(f"""
+        CASE WHEN {indices} IS NULL THEN {values}
+             WHEN {size} = {usual_size} THEN array({", ".join(map(value_at, range(usual_size)))})
+             ELSE transform(array_repeat(0, {size}), (zero, slot) -> {value_at("slot")})
+        END""")
 
 
 def is_finite_vector(vector: str, width: int) -> Column:
@@ -28,11 +34,3 @@ def is_finite_vector(vector: str, width: int) -> Column:
     return F.expr(f"""
         size({vector}) = {width}
         AND array_min({vector}) > double('-inf') AND array_max({vector}) < double('inf')""")
-
-
-def dot(left: str, right: str, width: int) -> Column:
-    """The dot product of two vectors of ``width`` slots."""
-    if 0 < width <= MAX_UNROLLED_WIDTH:
-        return F.expr(" + ".join(f"{left}[{slot}] * {right}[{slot}]" for slot in range(width)))
-    products = f"zip_with({left}, {right}, (x, y) -> x * y)"
-    return F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)")

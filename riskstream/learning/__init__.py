@@ -1,7 +1,6 @@
 """Logistic regression that continues from batch to batch.
 
-*Examples* are rows with ``features`` (an array of finite doubles) and a ``label`` of 0 or 1. All
-solvers lower the same objective: mean logistic loss plus ``penalty / 2`` times the sum of squared
-weights, with a free intercept. Examples stay on the executors; only sums as large as the model
-are collected.
+All solvers lower the same objective: mean logistic loss plus ``penalty / 2`` times the sum of
+squared weights, with a free intercept. Examples stay on the executors; only sums as large as the
+model are collected.
 """

@@ -1,23 +1,44 @@
-"""The objective's minimum over all examples, found by MLlib."""
+"""The objective's minimum over all examples at once, found by MLlib."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskstream.models import DEFAULT_PENALTY, Coefficients
+from riskstream.functions.numbers import is_binary
+from riskstream.models import DEFAULT_PENALTY, Coefficients, FeatureSpec, Model
+from riskstream.operators.features import encode, fit_state
+from riskstream.sources.model_store import ModelStore
 
 # With one label only the best intercept is infinite. This one leaves a loss below 1e-13.
 _CERTAIN = 30.0
 
 
-def count_labels(examples: DataFrame) -> tuple[int, int]:
-    """The numbers of examples with label 0 and with label 1."""
-    return tuple(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+def fit_converged(vectors: DataFrame, penalty: float = DEFAULT_PENALTY) -> Coefficients:
+    """Minimise the objective over at least one row of ``features`` and ``label``.
 
-
-def fit_converged(examples: DataFrame, penalty: float = DEFAULT_PENALTY) -> Coefficients:
-    """Minimise the objective over at least one example, with the penalty on the slots as given."""
+    The penalty applies to the slots as they are given, not to rescaled ones.
+    """
     regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-9, maxIter=500)
-    fitted = regression.fit(examples.select(array_to_vector("features").alias("features"), "label"))
+    fitted = regression.fit(vectors.select(array_to_vector("features").alias("features"), "label"))
     intercept = min(max(fitted.intercept, -_CERTAIN), _CERTAIN)
     return Coefficients(fitted.coefficients.toArray().tolist(), intercept)
+
+
+def retrain(records: DataFrame, spec: FeatureSpec, store: ModelStore) -> None:
+    """Fit features and a converged model on all records, and save them as the next version.
+
+    Nothing is saved if there is no complete record to fit the features on.
+    """
+    features = fit_state(records, spec)
+    if features is None:
+        return
+    n_used, last_batch_id = records.agg(
+        F.count_if(spec.is_complete() & is_binary("label")), F.max("batch_id")
+    ).first()
+    if n_used:
+        coefficients = fit_converged(encode(records.where(is_binary("label")), spec, features))
+    else:
+        coefficients = Coefficients.zeros(features.width)
+    model_id = store.load_model().model_id + 1
+    store.save_model(Model(features, coefficients, model_id, last_batch_id, rows_seen=n_used))

@@ -1,7 +1,15 @@
-"""Making examples, and measuring models on them."""
+"""Making examples, and measuring models on them.
+
+An *example* is a ``label`` of 0 or 1 beside a feature vector in compact form:
+
+* ``flag_0``, ``flag_1``, ...: for each category the one slot that is set, or ``NO_SLOT``;
+* ``number_0``, ``number_1``, ...: the finite values of the vector's last slots.
+
+Its size, and the work that a solver spends on it, so don't grow with the vocabularies.
+"""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,44 +17,39 @@ from pyspark.sql import functions as F
 from riskstream.functions import logistic
 from riskstream.functions.literals import typed_literal
 from riskstream.functions.numbers import is_binary
-from riskstream.functions.vectors import densify, dot, is_finite_vector
-from riskstream.models import Coefficients, FeatureSpec, FeatureState
-from riskstream.operators.features import encode
-
-
-@dataclass(frozen=True)
-class Evaluation:
-    """A model's results on some examples."""
-
-    n_used: int = 0
-    n_correct: int = 0
-    total_loss: float = 0.0
+from riskstream.functions.vectors import densify, is_finite_vector
+from riskstream.models import Coefficients, Evaluation, FeatureSpec, FeatureState
+from riskstream.operators.features import index_and_scale
 
-    @property
-    def accuracy(self) -> float:
-        return self.n_correct / self.n_used if self.n_used else 0.0
+# The flag of a category's last value, which sets none of the slots.
+NO_SLOT = -1
 
-    @property
-    def log_loss(self) -> float | None:
-        return self.total_loss / self.n_used if self.n_used else None
 
-    def __add__(self, other: "Evaluation") -> "Evaluation":
-        return Evaluation(
-            self.n_used + other.n_used,
-            self.n_correct + other.n_correct,
-            self.total_loss + other.total_loss,
-        )
+def examples_from_records(
+    records: DataFrame, spec: FeatureSpec, state: FeatureState, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The records that have a feature vector and a label of 0 or 1, as examples."""
+    columns, first_slot = [], "0"
+    for place, name in enumerate(spec.categories):
+        index, n_slots = f"{name}_index", f"{name}_size - 1"
+        slot = f"if({index} < {n_slots}, {first_slot} + {index}, {NO_SLOT})"
+        columns.append(f"{slot} AS flag_{place}")
+        first_slot += f" + {n_slots}"
+    columns += [f"{name}_scaled AS number_{place}" for place, name in enumerate(spec.numbers)]
+    labelled = records.where(is_binary("label"))
+    return index_and_scale(labelled, spec, state).selectExpr(*keep, "label", *columns)
 
 
-def to_examples(records: DataFrame, spec: FeatureSpec, state: FeatureState) -> DataFrame:
-    """The records that have a vector and a label of 0 or 1, as examples."""
-    return encode(records.where(is_binary("label")), spec, state).select("features", "label")
+def examples_from_vectors(rows: DataFrame, width: int) -> DataFrame:
+    """Replace the ``features`` array by one number per slot, and keep the other columns."""
+    numbers = (f"get(features, {slot}) AS number_{slot}" for slot in range(width))
+    return rows.selectExpr("* EXCEPT (features)", *numbers)
 
 
 def expand_vectors(rows: DataFrame, width: int) -> DataFrame:
     """Replace stored sparse or dense vectors by ``features``, and say which row ``is_usable``."""
     # A generator, so that a later filter on ``is_usable`` doesn't expand each vector again.
-    features = F.explode(F.array(densify("vec_size", "vec_indices", "vec_values")))
+    features = F.explode(F.array(densify("vec_size", "vec_indices", "vec_values", width)))
     return (
         rows.withColumn("features", features)
         .withColumn("is_usable", is_finite_vector("features", width) & is_binary("label"))
@@ -54,20 +57,34 @@ def expand_vectors(rows: DataFrame, width: int) -> DataFrame:
     )
 
 
+def flag_columns(examples: DataFrame) -> list[str]:
+    """The names of the examples' flags."""
+    return [name for name in examples.columns if name.startswith("flag_")]
+
+
+def number_columns(examples: DataFrame) -> list[str]:
+    """The names of the examples' numbers, in slot order."""
+    return [name for name in examples.columns if name.startswith("number_")]
+
+
 def with_margins(examples: DataFrame, candidates: Sequence[Coefficients]) -> DataFrame:
     """Each example once per model, with the model's place as ``candidate`` and its ``margin``.
 
     The weights enter as a generated column rather than as constants in the expression. The
     generated code is then the same for every step of a solver and is compiled only once.
     """
+    numbers = number_columns(examples)
+    terms = [f"coalesce(get(weights, {name}), 0D)" for name in flag_columns(examples)]
+    terms += [
+        f"element_at(weights, {from_end}) * {name}"
+        for from_end, name in enumerate(numbers, start=-len(numbers))
+    ]
     models = typed_literal(
-        [asdict(candidate) for candidate in candidates],
-        "array<struct<weights: array<double>, intercept: double>>",
-    )
-    weighted = dot("features", "model.weights", len(candidates[0].weights))
-    return examples.select("*", F.posexplode(models).alias("candidate", "model")).withColumn(
-        "margin", F.expr("model.intercept") + weighted
+        [{"candidate": place, **asdict(model)} for place, model in enumerate(candidates)],
+        "array<struct<candidate: int, weights: array<double>, intercept: double>>",
     )
+    paired = examples.select("*", F.inline(models))
+    return paired.selectExpr("*", f"intercept + {' + '.join(terms)} AS margin")
 
 
 def aggregate_per_candidate(
@@ -86,7 +103,7 @@ def evaluate(examples: DataFrame, candidates: Sequence[Coefficients]) -> list[Ev
         len(candidates),
         [],
         F.expr("count(*)"),
-        F.count_if(logistic.prediction("margin") == F.col("label")),
+        F.expr("count_if(int(margin > 0) = label)"),
         F.sum(logistic.log_loss("margin", "label")),
     )
     found = {place: Evaluation(*sums) for place, *sums in totals.collect() if sums[0]}

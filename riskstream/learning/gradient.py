@@ -3,17 +3,23 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskstream.functions import logistic
 from riskstream.functions.literals import typed_literal
-from riskstream.functions.vectors import MAX_UNROLLED_WIDTH
-from riskstream.learning.examples import aggregate_per_candidate, with_margins
-from riskstream.models import DEFAULT_PENALTY, Coefficients
+from riskstream.learning.examples import (
+    NO_SLOT,
+    aggregate_per_candidate,
+    flag_columns,
+    number_columns,
+    with_margins,
+)
+from riskstream.models import DEFAULT_PENALTY, INTERCEPT_SLOT, Coefficients
 from riskstream.sources.batches import cached
 
-INTERCEPT_SLOT = -1
+# Up to this many slots get a sum each. Wider models are summed by grouping on the slot.
+MAX_SEPARATE_SUMS = 48
 
 
 @dataclass(frozen=True)
@@ -25,6 +31,7 @@ class GradientSteps:
     step_size: float = 1.0
 
     def update(self, examples: DataFrame, start: Coefficients) -> Coefficients:
+        """Continue from ``start`` on the examples; without any, return it unchanged."""
         with cached(examples):
             return self.descend(examples, [start], [self.penalty])[0]
 
@@ -34,48 +41,75 @@ class GradientSteps:
         """Update several models, each with its own penalty, in shared passes over cached rows."""
         models = list(starts)
         for _ in range(self.n_steps):
-            rows = _loss_gradients(examples, models).collect()
-            slopes = {(row.candidate, row.slot): row.gradient for row in rows if row.n_used}
-            if not slopes:
+            totals = [row for row in _residual_sums(examples, models).collect() if row.n_used]
+            if not totals:
                 break
-            for place, (model, penalty) in enumerate(zip(models, penalties)):
-                weights = [
-                    weight - self.step_size * (slopes[place, slot] + penalty * weight)
-                    for slot, weight in enumerate(model.weights)
-                ]
-                intercept = model.intercept - self.step_size * slopes[place, INTERCEPT_SLOT]
-                models[place] = Coefficients(weights, intercept)
+            for row in totals:
+                place = row.candidate
+                models[place] = self._step(models[place], row, penalties[place])
         return models
 
+    def _step(self, model: Coefficients, totals: Row, penalty: float) -> Coefficients:
+        slopes = {slot: total / totals.n_used for slot, total in totals.sums.items()}
+        weights = [
+            weight - self.step_size * (slopes.get(slot, 0.0) + penalty * weight)
+            for slot, weight in enumerate(model.weights)
+        ]
+        return Coefficients(weights, model.intercept - self.step_size * slopes[INTERCEPT_SLOT])
+
 
 def objective_gradients(
     examples: DataFrame, model: Coefficients, by: Sequence[str], penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
     """Per ``by`` group and slot: ``n_used`` and the penalised objective's partial derivative."""
-    shrinkage = typed_literal([penalty * weight for weight in model.weights], "array<double>")
-    gradient = F.col("gradient") + F.zeroifnull(F.get(shrinkage, "slot"))
-    loss = _loss_gradients(examples, [model], by)
-    return loss.select(*by, "slot", "n_used", gradient.alias("gradient"))
+    penalised = enumerate([0.0, *model.weights], start=INTERCEPT_SLOT)
+    slots = typed_literal(
+        [{"slot": slot, "shrinkage": penalty * weight} for slot, weight in penalised],
+        "array<struct<slot: int, shrinkage: double>>",
+    )
+    per_slot = _residual_sums(examples, [model], by).select("*", F.inline(slots))
+    return per_slot.selectExpr(
+        *by, "slot", "n_used", "coalesce(sums[slot], 0D) / n_used + shrinkage AS gradient"
+    )
 
 
-def _loss_gradients(
+def _residual_sums(
     examples: DataFrame, candidates: Sequence[Coefficients], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per candidate, group and slot: ``n_used`` and the mean loss's ``gradient``."""
+    """Per candidate and group: ``n_used``, and the ``sums`` of residual times value by slot.
+
+    The intercept is a slot whose value is always 1. A slot that no example sets may be missing.
+    """
     width = len(candidates[0].weights)
+    flags, numbers = flag_columns(examples), number_columns(examples)
+    n_flag_slots = width - len(numbers)
+    terms = {slot: f"residual * {name}" for slot, name in enumerate(numbers, start=n_flag_slots)}
+    terms[INTERCEPT_SLOT] = "residual"
     residuals = with_margins(examples, candidates).withColumn(
-        "residual", logistic.probability("margin") - F.expr("label")
+        "residual", logistic.residual("margin", "label")
     )
-    keys = ["candidate", *by]
-    if width > MAX_UNROLLED_WIDTH:
-        terms = residuals.selectExpr(*keys, "residual", "posexplode(array_prepend(features, 1D))")
-        means = F.expr("count(*) AS n_used"), F.expr("avg(residual * col) AS gradient")
-        per_slot = aggregate_per_candidate(terms, len(candidates), [*by, "pos"], *means)
-        return per_slot.selectExpr(*keys, "pos - 1 AS slot", "n_used", "gradient")
-
-    sums = ["sum(residual)", *(f"sum(residual * features[{slot}])" for slot in range(width))]
-    totals = F.expr("count(*) AS n_used"), F.expr(f"posexplode(array({', '.join(sums)}))")
-    per_slot = aggregate_per_candidate(residuals, len(candidates), by, *totals)
-    return per_slot.selectExpr(
-        *keys, "pos - 1 AS slot", "n_used", "try_divide(col, n_used) AS gradient"
+    if width > MAX_SEPARATE_SUMS:
+        terms |= {f"nullif({name}, {NO_SLOT})": "residual" for name in flags}
+        return _sum_by_slot(residuals, ["candidate", *by], terms)
+
+    for slot in range(n_flag_slots):
+        terms[slot] = f"if({slot} IN ({', '.join(flags)}), residual, 0D)"
+    sums = ", ".join(f"{slot}, sum({term})" for slot, term in terms.items())
+    totals = F.expr("count(*) AS n_used"), F.expr(f"map({sums}) AS sums")
+    return aggregate_per_candidate(residuals, len(candidates), by, *totals)
+
+
+def _sum_by_slot(rows: DataFrame, keys: Sequence[str], terms: dict[int | str, str]) -> DataFrame:
+    """Add up each row's few ``terms`` under their slots, which may differ from row to row."""
+    entries = ", ".join(f"struct({slot} AS slot, {term} AS term)" for slot, term in terms.items())
+    return (
+        rows.selectExpr(*keys, f"inline(array({entries}))")
+        .where("slot IS NOT NULL")
+        .groupBy(*keys, "slot")
+        .agg(F.expr("count(*) AS n_terms"), F.expr("sum(term) AS total"))
+        .groupBy(*keys)
+        .agg(
+            F.expr("max(n_terms) AS n_used"),
+            F.expr("map_from_entries(collect_list(struct(slot, total))) AS sums"),
+        )
     )

@@ -4,6 +4,7 @@ Each task continues the model on its own rows, and the results are averaged by r
 (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010). No row changes partition.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskstream.learning.examples import NO_SLOT, flag_columns, number_columns
 from riskstream.models import DEFAULT_PENALTY, Coefficients
 
+ArrowBatches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class OnePassSgd:
@@ -30,39 +34,57 @@ class OnePassSgd:
     seed: int = 0
 
     def update(self, examples: DataFrame, start: Coefficients) -> Coefficients:
+        """Continue from ``start`` on the examples; without any, return it unchanged."""
+        task = self._make_task(start, flag_columns(examples), number_columns(examples))
         averaged = (
-            examples.select("features", "label")
-            .sortWithinPartitions(F.rand(self.seed))
-            .mapInArrow(self._task_from(start), "slot bigint, value double, n_rows bigint")
+            examples.sortWithinPartitions(F.rand(self.seed))
+            .mapInArrow(task, "slot bigint, value double, n_rows bigint")
             .groupBy("slot")
             .agg(F.expr("sum(value * n_rows) / sum(n_rows)"))
         )
         values = [value for _, value in sorted(averaged.collect())]
         return Coefficients(values[:-1], values[-1]) if values else start
 
-    def _task_from(self, start: Coefficients):
-        # The task refers only to plain values, so executors need not have this package.
+    def _make_task(
+        self, start: Coefficients, flags: list[str], numbers: list[str]
+    ) -> Callable[[ArrowBatches], ArrowBatches]:
+        """One partition's descent. It holds only plain values, so executors need no package."""
         penalty, growth = self.penalty, self.growth
         min_rows, max_rows = self.min_rows, self.max_rows
         initial = np.array([*start.weights, start.intercept], dtype=float)
         shrinkage = np.append(np.full(len(start.weights), penalty), 0.0)
+        fixed_slots = np.arange(len(start.weights) - len(numbers), len(initial))
+
+        def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Each example's slots, the values there, and its label; the intercept comes last."""
+            flagged = [batch[name].to_numpy() for name in flags]
+            slots = [np.maximum(slot, 0) for slot in flagged]
+            slots.append(np.tile(fixed_slots, (batch.num_rows, 1)))
+            values = [slot != NO_SLOT for slot in flagged]
+            values += [batch[name].to_numpy() for name in numbers]
+            values.append(np.ones(batch.num_rows))
+            return np.column_stack(slots), np.column_stack(values), batch["label"].to_numpy()
+
+        def summed_step(model, slots, values, labels) -> np.ndarray:
+            """The gradients of a mini-batch's examples, added up and divided by its curvature."""
+            margins = (model[slots] * values).sum(axis=1)
+            residuals = (1 + np.tanh(margins / 2)) / 2 - labels
+            slopes = np.bincount(slots.ravel(), (values * residuals[:, None]).ravel(), len(model))
+            curvature = np.square(values).sum() / (4 * len(labels)) + penalty
+            return (slopes + len(labels) * shrinkage * model) / curvature
 
-        def descend(arrow_batches):
+        def descend(batches: ArrowBatches) -> ArrowBatches:
             model, n_seen = initial.copy(), 0
-            for arrow_batch in arrow_batches:
-                labels = arrow_batch["label"].to_numpy()
-                slots = arrow_batch["features"].flatten().to_numpy().reshape(len(labels), -1)
-                inputs = np.column_stack([slots, np.ones(len(labels))])
-                begin = 0
-                while begin < len(labels):
-                    size = min(max(int(n_seen * growth), min_rows), max_rows)
-                    x, y = inputs[begin : begin + size], labels[begin : begin + size]
-                    residuals = (1 + np.tanh(x @ model / 2)) / 2 - y
-                    curvature = np.vdot(x, x) / (4 * len(y)) + penalty
-                    model -= (residuals @ x + len(y) * shrinkage * model) / (size * curvature)
-                    begin, n_seen = begin + size, n_seen + len(y)
+            for batch in batches:
+                arrays, begin = unpack(batch), 0
+                while begin < batch.num_rows:
+                    size = min(max(int((n_seen + begin) * growth), min_rows), max_rows)
+                    mini_batch = (array[begin : begin + size] for array in arrays)
+                    model -= summed_step(model, *mini_batch) / size
+                    begin += size
+                n_seen += batch.num_rows
             if n_seen:
-                columns = np.arange(len(model)), model, np.full(len(model), n_seen)
-                yield pa.record_batch(list(columns), names=["slot", "value", "n_rows"])
+                columns = [np.arange(len(model)), model, np.full(len(model), n_seen)]
+                yield pa.record_batch(columns, names=["slot", "value", "n_rows"])
 
         return descend

@@ -9,11 +9,11 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskstream.learning.converged import count_labels, fit_converged
-from riskstream.learning.examples import Evaluation, evaluate
-from riskstream.learning.gradient import INTERCEPT_SLOT, GradientSteps
+from riskstream.learning.converged import fit_converged
+from riskstream.learning.examples import evaluate, examples_from_vectors
+from riskstream.learning.gradient import GradientSteps
 from riskstream.learning.sgd import OnePassSgd
-from riskstream.models import DEFAULT_PENALTY, Coefficients
+from riskstream.models import DEFAULT_PENALTY, INTERCEPT_SLOT, Coefficients, Evaluation
 from riskstream.sources.batches import cached_batch, each_batch
 from riskstream.sources.tables import small_table
 
@@ -21,7 +21,7 @@ from riskstream.sources.tables import small_table
 def trace_one_pass(rows: DataFrame, width: int, solver: OnePassSgd = OnePassSgd()) -> DataFrame:
     """Per batch: the model after one pass over it, and that model's accuracy on it."""
     model, rows_seen, trace = Coefficients.zeros(width), 0, []
-    for batch_id, examples in _batches(rows):
+    for batch_id, examples in _batches(rows, width):
         model = solver.update(examples, model)
         (result,) = evaluate(examples, [model])
         rows_seen += result.n_used
@@ -33,10 +33,12 @@ def trace_one_pass(rows: DataFrame, width: int, solver: OnePassSgd = OnePassSgd(
     return small_table(rows.sparkSession, trace, schema)
 
 
-def trace_weights(rows: DataFrame, width: int, solver: GradientSteps = GradientSteps()) -> DataFrame:
+def trace_weights(
+    rows: DataFrame, width: int, solver: GradientSteps = GradientSteps()
+) -> DataFrame:
     """Per batch and slot: the weight after that batch's gradient steps."""
     model, trace = Coefficients.zeros(width), []
-    for batch_id, examples in _batches(rows):
+    for batch_id, examples in _batches(rows, width):
         (model,) = solver.descend(examples, [model], [solver.penalty])
         slots = enumerate([model.intercept, *model.weights], start=INTERCEPT_SLOT)
         trace += [(batch_id, slot, weight) for slot, weight in slots]
@@ -48,7 +50,7 @@ def compare_before_and_after(
 ) -> DataFrame:
     """Per batch with examples: accuracy and loss on it before and after learning from it."""
     model, trace = Coefficients.zeros(width), []
-    for batch_id, examples in _batches(rows):
+    for batch_id, examples in _batches(rows, width):
         (updated,) = solver.descend(examples, [model], [solver.penalty])
         old, new = evaluate(examples, [model, updated])
         model = updated
@@ -67,7 +69,7 @@ def sweep_penalties(
     """Per penalty: the mean loss on batches not yet learned from. All share the same passes."""
     models = [Coefficients.zeros(width) for _ in penalties]
     totals = [Evaluation() for _ in penalties]
-    for _, examples in _batches(rows):
+    for _, examples in _batches(rows, width):
         totals = [total + result for total, result in zip(totals, evaluate(examples, models))]
         models = solver.descend(examples, models, penalties)
     _, best = min((total.total_loss, penalty) for total, penalty in zip(totals, penalties))
@@ -79,21 +81,22 @@ def sweep_penalties(
     return small_table(rows.sparkSession, results, schema)
 
 
-def find_minimum(rows: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+def find_minimum(rows: DataFrame, width: int, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """One row with the objective's minimum over all batches; nulls unless both labels occur."""
-    with cached_batch(rows.where("is_usable").select("features", "label")) as (examples, n_used):
+    with cached_batch(rows.where("is_usable").select("features", "label")) as (vectors, n_used):
         result = (n_used, None, None, None)
-        if all(count_labels(examples)):
-            model = fit_converged(examples, penalty)
-            (fit,) = evaluate(examples, [model])
+        if 0 < vectors.where("label = 1").count() < n_used:
+            model = fit_converged(vectors, penalty)
+            (fit,) = evaluate(examples_from_vectors(vectors, width), [model])
             objective = fit.log_loss + penalty / 2 * math.hypot(*model.weights) ** 2
             result = (n_used, objective, model.weights, model.intercept)
     schema = "n_used bigint, objective double, weights array<double>, intercept double"
     return small_table(rows.sparkSession, [result], schema)
 
 
-def _batches(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+def _batches(rows: DataFrame, width: int) -> Iterator[tuple[int, DataFrame]]:
     """Every batch's usable examples, cached while it is that batch's turn."""
-    for batch_id, batch in each_batch(rows.select("batch_id", "features", "label", "is_usable")):
-        with cached_batch(batch.where("is_usable").select("features", "label")) as (examples, _):
+    needed = rows.select("batch_id", "features", "label", "is_usable")
+    for batch_id, batch in each_batch(examples_from_vectors(needed, width)):
+        with cached_batch(batch.where("is_usable")) as (examples, _):
             yield batch_id, examples

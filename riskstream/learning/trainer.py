@@ -5,16 +5,12 @@ from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskstream.functions.numbers import is_binary, is_finite
-from riskstream.learning.converged import fit_converged
-from riskstream.learning.examples import to_examples
+from riskstream.learning.examples import evaluate, examples_from_records
 from riskstream.learning.sgd import OnePassSgd
-from riskstream.models import BatchMetrics, Coefficients, FeatureSpec, Model, Vocabularies
-from riskstream.operators.evaluation import count_correct
+from riskstream.models import Coefficients, Evaluation, FeatureSpec, Model, Vocabularies
 from riskstream.operators.features import fit_state
-from riskstream.operators.scoring import score
 from riskstream.sources.batches import cached_batch, each_batch
 from riskstream.sources.model_store import ModelStore
 
@@ -22,6 +18,8 @@ log = logging.getLogger(__name__)
 
 
 class Solver(Protocol):
+    """An update rule for a model's coefficients."""
+
     def update(self, examples: DataFrame, start: Coefficients) -> Coefficients:
         """Continue from ``start`` on the examples; without any, return it unchanged."""
 
@@ -51,15 +49,14 @@ class IncrementalTrainer:
                 return model
             if self.strict:
                 self._refuse_bad_records(batch, batch_id)
-            learned, n_used, n_correct = self._learn(model, batch)
+            learned, result = self._learn(model, batch)
 
-        model_id, rows_seen = model.model_id + 1, model.rows_seen + n_used
+        model_id, rows_seen = model.model_id + 1, model.rows_seen + result.n_used
         version = replace(learned, model_id=model_id, batch_id=batch_id, rows_seen=rows_seen)
-        metrics = BatchMetrics(batch_id, model_id, n_rows, n_used, n_correct)
         # The version is written last: once it exists, the batch counts as done.
-        self.store.save_metrics(metrics)
+        self.store.save_metrics(version, n_rows, result)
         self.store.save_model(version)
-        log.info("saved %s, accuracy %.4f", metrics, metrics.accuracy)
+        log.info("batch %d gave model %d, accuracy %.4f", batch_id, model_id, result.accuracy)
         return version
 
     def backfill(self, records: DataFrame) -> Model:
@@ -72,44 +69,25 @@ class IncrementalTrainer:
             model = self.train(model, batch, batch_id)
         return model
 
-    def _learn(self, model: Model, batch: DataFrame) -> tuple[Model, int, int]:
-        """The updated model, the number of records it used, and how many of them it gets right."""
+    def _learn(self, model: Model, batch: DataFrame) -> tuple[Model, Evaluation]:
+        """The updated model, and its results on the records that it learned from."""
         prepared = model
         if self.refit_features or model.features is None:
             features = fit_state(batch, self.spec, self.vocabularies)
             if features is None:
-                return model, 0, 0
+                return model, Evaluation()
             prepared = model.with_features(features)
 
-        examples = to_examples(batch, self.spec, prepared.features)
+        examples = examples_from_records(batch, self.spec, prepared.features)
         coefficients = self.solver.update(examples, prepared.coefficients)
-        learned = replace(prepared, coefficients=coefficients)
-        n_used, n_correct = count_correct(score(batch, self.spec, learned)).first()
-        # A refit that nothing was learned with would only rearrange the model.
-        return model if self.refit_features and not n_used else learned, n_used, n_correct
+        (result,) = evaluate(examples, [coefficients])
+        if self.refit_features and not result.n_used:
+            # A refit that nothing was learned with would only rearrange the model.
+            return model, result
+        return replace(prepared, coefficients=coefficients), result
 
     def _refuse_bad_records(self, batch: DataFrame, batch_id: int) -> None:
         is_sound = is_finite(*self.spec.numbers) & is_binary("label")
         n_bad = batch.where(self.spec.has_categories() & ~is_sound).count()
         if n_bad:
             raise ValueError(f"batch {batch_id} has {n_bad} records with a bad number or label")
-
-
-def retrain(records: DataFrame, spec: FeatureSpec, store: ModelStore) -> Model | None:
-    """Fit features and a converged model on all records, and save them as the next version.
-
-    Returns None, and saves nothing, if there is no complete record to fit the features on.
-    """
-    features = fit_state(records, spec)
-    if features is None:
-        return None
-    n_used, last_batch_id = records.agg(
-        F.count_if(spec.is_complete() & is_binary("label")), F.max("batch_id")
-    ).first()
-    if n_used:
-        coefficients = fit_converged(to_examples(records, spec, features))
-    else:
-        coefficients = Coefficients.zeros(features.width)
-    version = Model(features, coefficients, store.load_model().model_id + 1, last_batch_id, n_used)
-    store.save_model(version)
-    return version

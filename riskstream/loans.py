@@ -28,6 +28,9 @@ MESSAGE_FIELDS = {
 # The column that holds each field in a table. Only the time text is named differently.
 RECORD_COLUMNS = {name: name for name in MESSAGE_FIELDS} | {"timestamp": "timestamp_text"}
 
+# What an applicant states in a request; the publisher adds the other fields.
+REQUEST_ATTRIBUTES = (INCOME, HOME, AMOUNT, INTENT, RATE, PRIOR_DEFAULT)
+
 FEATURES = FeatureSpec(
     categories=(HOME, INTENT, PRIOR_DEFAULT),
     numbers=(INCOME, AMOUNT, RATE, RATIO),

@@ -18,6 +18,9 @@ Effects = dict[str, float]
 # The strength of the L2 penalty, unless a solver is given another.
 DEFAULT_PENALTY = 1e-4
 
+# Where weights are listed by slot, the intercept is listed under this one.
+INTERCEPT_SLOT = -1
+
 # A model is saved as one document and sent to every task, which bounds its category values.
 MAX_MODEL_VALUES = 100_000
 
@@ -35,6 +38,7 @@ class FeatureSpec:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """The categories, then the numbers."""
         return (*self.categories, *self.numbers)
 
     def has_categories(self) -> Column:
@@ -69,23 +73,35 @@ class Coefficients:
 
     @classmethod
     def zeros(cls, width: int) -> Self:
+        """The coefficients that training starts from."""
         return cls([0.0] * width)
 
 
 @dataclass(frozen=True)
-class BatchMetrics:
-    """How a model did on the batch that it has just learned from."""
+class Evaluation:
+    """A model's results on some examples; results on different examples can be added."""
 
-    batch_id: int
-    model_id: int
-    n_rows: int
-    n_used: int
-    n_correct: int
+    n_used: int = 0
+    n_correct: int = 0
+    total_loss: float = 0.0
 
     @property
     def accuracy(self) -> float:
+        """The share predicted rightly; 0 without examples."""
         return self.n_correct / self.n_used if self.n_used else 0.0
 
+    @property
+    def log_loss(self) -> float | None:
+        """The mean logistic loss; None without examples."""
+        return self.total_loss / self.n_used if self.n_used else None
+
+    def __add__(self, other: Self) -> Self:
+        return type(self)(
+            self.n_used + other.n_used,
+            self.n_correct + other.n_correct,
+            self.total_loss + other.total_loss,
+        )
+
 
 @dataclass(frozen=True)
 class Model:

@@ -7,7 +7,7 @@ A record is *used* if the model could score it and its label is 0 or 1.
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskstream.functions import logistic
@@ -19,7 +19,9 @@ from riskstream.operators.ordering import with_running_totals
 from riskstream.operators.scoring import as_scorer, margin, scorer_type
 from riskstream.operators.versions import iterate_models
 from riskstream.rules import Scorecard
+from riskstream.sources.files import materialize
 
+# How many model versions one scan of the records serves.
 VERSIONS_PER_PASS = 256
 
 
@@ -104,9 +106,7 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 
 def calibration(scored: DataFrame, n_bands: int) -> DataFrame:
     """Per band of equal width in probability: mean probability against observed default rate."""
-    banded = used(scored).selectExpr(
-        f"least(int(probability * {n_bands}), {n_bands - 1}) AS band", "probability", "label"
-    )
+    banded = used(scored).select(_probability_band(n_bands).alias("band"), "probability", "label")
     empty_bands = scored.sparkSession.range(0, n_bands, 1, 1).selectExpr("int(id) AS band")
     return (
         banded.unionByName(empty_bands, allowMissingColumns=True)
@@ -119,6 +119,28 @@ def calibration(scored: DataFrame, n_bands: int) -> DataFrame:
     )
 
 
+def stability_by_batch(scored: DataFrame, n_bands: int) -> DataFrame:
+    """Per batch with scored records: the population stability index against the first of them.
+
+    Every band of probability counts half a record more than it holds, so that none is empty.
+    """
+    shares = ", ".join(
+        f"(count_if(band = {band}) + 0.5D) / (count(*) + {n_bands} / 2)" for band in range(n_bands)
+    )
+    per_batch = materialize(
+        scored.where("probability IS NOT NULL")
+        .withColumn("band", _probability_band(n_bands))
+        .groupBy("batch_id")
+        .agg(F.expr("count(*) AS n_scored"), F.expr(f"array({shares}) AS shares"))
+    )
+    first_shares = per_batch.select(F.min_by("shares", "batch_id")).scalar()
+    terms = F.zip_with("shares", "first_shares", lambda now, then: (now - then) * F.ln(now / then))
+    index = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return per_batch.withColumn("first_shares", first_shares).select(
+        "batch_id", "n_scored", index.alias("stability_index")
+    )
+
+
 def estimate_approval_cutoffs(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per percentage: the default probability up to which that share of applicants lies."""
     shares = [percent / 100 for percent in percents]
@@ -193,3 +215,8 @@ def count_flips(records: DataFrame, spec: FeatureSpec, versions: DataFrame) -> D
 
     pairs = pairwise(iterate_models(versions, VERSIONS_PER_PASS))
     return apply_in_pages(pairs, VERSIONS_PER_PASS, count_page)
+
+
+def _probability_band(n_bands: int) -> Column:
+    """The band of equal width, from 0, that a probability lies in; 1 belongs to the last."""
+    return F.expr(f"least(int(probability * {n_bands}), {n_bands - 1})")

@@ -58,7 +58,7 @@ def fit_state(
 
     ``declared`` vocabularies are taken as they are, so that the width doesn't depend on the data.
     """
-    moments = number_moments(records, spec).first()
+    (moments,) = number_moments(records, spec).collect()
     if not moments.n_complete:
         return None
     vocabularies = declared or fetch_vocabularies(
@@ -72,12 +72,19 @@ def fit_state(
     return FeatureState(vocabularies, moments.means, moments.stddevs)
 
 
-def encode(records: DataFrame, spec: FeatureSpec, state: FeatureState) -> DataFrame:
-    """Add ``features``, dropping records with an unknown category or a number that isn't finite."""
+def index_and_scale(records: DataFrame, spec: FeatureSpec, state: FeatureState) -> DataFrame:
+    """Add each ``<category>_index`` and ``<category>_size``, and each ``<number>_scaled``.
+
+    Records with an unknown category or a number that isn't finite are dropped.
+    """
     finite = records.where(is_finite(*spec.numbers))
     indexed = index_by_lists(finite, spec.categories, state.vocabularies)
-    prepared = _with_scaling(indexed, state.means, state.stddevs)
-    return prepared.select(*records.columns, _feature_vector(spec))
+    return _scale_by(indexed, spec, state.means, state.stddevs)
+
+
+def encode(records: DataFrame, spec: FeatureSpec, state: FeatureState) -> DataFrame:
+    """Add ``features`` to the records that :func:`index_and_scale` keeps."""
+    return index_and_scale(records, spec, state).select(*records.columns, _feature_vector(spec))
 
 
 def encode_by_tables(
@@ -86,8 +93,8 @@ def encode_by_tables(
     """Like :func:`encode`, for a fit kept as its two tables, with any number of category values."""
     finite, scaling = records.where(is_finite(*spec.numbers)), moments.first()
     indexed = index_categories(finite, spec.categories, categories, by_frequency())
-    prepared = _with_scaling(indexed, scaling.means, scaling.stddevs)
-    return prepared.select(*records.columns, _feature_vector(spec))
+    scaled = _scale_by(indexed, spec, scaling.means, scaling.stddevs)
+    return scaled.select(*records.columns, _feature_vector(spec))
 
 
 def fit_and_encode(records: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -105,30 +112,33 @@ def fit_and_encode_groups(records: DataFrame, spec: FeatureSpec, by: Sequence[st
     indexed = index_by_join(records.where(spec.is_complete()), spec.categories, ranked, by)
     moments = number_moments(records, spec, by)
     scaling = moments.select(*by, F.struct("means", "stddevs").alias("_scaling"))
-    prepared = indexed.join(broadcast_if_small(scaling), list(by))
-    return prepared.select(*records.columns, _feature_vector(spec))
+    scaled = _scale(indexed.join(broadcast_if_small(scaling), list(by)), spec)
+    return scaled.select(*records.columns, _feature_vector(spec))
 
 
 def standardize(records: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add ``<number>_scaled`` to the complete records, by their own means and deviations."""
     moments = number_moments(records, spec).first()
-    prepared = _with_scaling(records.where(spec.is_complete()), moments.means, moments.stddevs)
-    names = (f"{name}_scaled" for name in spec.numbers)
-    return prepared.withColumns(dict(zip(names, _standard_scores(spec)))).drop("_scaling")
+    return _scale_by(records.where(spec.is_complete()), spec, moments.means, moments.stddevs)
 
 
-def _with_scaling(rows: DataFrame, means: list[float], stddevs: list[float]) -> DataFrame:
+def _scale_by(
+    rows: DataFrame, spec: FeatureSpec, means: list[float], stddevs: list[float]
+) -> DataFrame:
     scaling = parameter({"means": means, "stddevs": stddevs}, _SCALING_TYPE)
-    return rows.withColumn("_scaling", scaling)
+    return _scale(rows.withColumn("_scaling", scaling), spec)
 
 
-def _standard_scores(spec: FeatureSpec) -> list[Column]:
-    return [
-        standard_score(name, f"_scaling.means[{place}]", f"_scaling.stddevs[{place}]")
-        for place, name in enumerate(spec.numbers)
-    ]
+def _scale(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Replace each row's ``_scaling`` by the standard scores that it gives."""
+    scores = {
+        f"{name}_scaled": standard_score(name, f"_scaling.means[{at}]", f"_scaling.stddevs[{at}]")
+        for at, name in enumerate(spec.numbers)
+    }
+    return rows.withColumns(scores).drop("_scaling")
 
 
 def _feature_vector(spec: FeatureSpec) -> Column:
     flags = (one_hot(f"{name}_index", f"{name}_size") for name in spec.categories)
-    return F.concat(*flags, F.array(*_standard_scores(spec))).alias("features")
+    numbers = F.array(*(f"{name}_scaled" for name in spec.numbers))
+    return F.concat(*flags, numbers).alias("features")

@@ -2,8 +2,8 @@
 
 ``from_json`` alone ignores whatever follows the first object, and reports a cut-off text and a
 wrongly typed field in the same way. So a payload is parsed inside an envelope that only closes
-properly around one whole object, and the few flawed payloads are parsed a second time with
-every field as text, which can fail only on syntax.
+properly around one whole object. The few payloads that close it but are flawed all the same are
+parsed a second time with every field as text, which can fail only on syntax.
 """
 
 from collections.abc import Mapping
@@ -23,7 +23,8 @@ def parse_objects(rows: DataFrame, payload: str, fields: Mapping[str, str]) -> D
     """
 
     def both_readings(typed: Column) -> Column:
-        as_text = _read_envelope(typed["flawed_text"], _struct(dict.fromkeys(fields, "string")))
+        in_doubt = F.when(typed["closed"], typed["flawed_text"])
+        as_text = _read_envelope(in_doubt, _struct(dict.fromkeys(fields, "string")))
         return F.struct(typed.alias("_typed"), as_text.alias("_text"))
 
     # Catalyst copies a projection into the filters above it, which would parse the payload once
@@ -44,8 +45,10 @@ def parse_objects(rows: DataFrame, payload: str, fields: Mapping[str, str]) -> D
 
 def field_names(payload: str) -> Column:
     """The distinct top-level names of a payload that is a JSON object."""
-    members = F.from_json(F.expr(f"string({payload})"), "map<string, string>", _OPTIONS)
-    return F.array_distinct(F.map_keys(members))
+    text = F.expr(f"string({payload})")
+    # ``json_object_keys`` skips the values and is quicker, but it refuses a bare NaN or Infinity.
+    members = F.from_json(text, "map<string, string>", _OPTIONS)
+    return F.array_distinct(F.coalesce(F.json_object_keys(text), F.map_keys(members)))
 
 
 def _enveloped(payload: str) -> Column:

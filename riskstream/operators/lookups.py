@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import chain, islice
+from itertools import batched, chain
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Row
@@ -69,9 +69,8 @@ def apply_in_pages(
     When one page holds them all, its lazy result is returned as it is. Otherwise each page's
     result is stored before the next page is compiled, and ``merge`` combines their union.
     """
-    remaining = iter(items)
-    pages = iter(lambda: list(islice(remaining, page_size)), [])
-    first, second = next(pages, []), next(pages, [])
+    pages = batched(items, page_size)
+    first, second = next(pages, ()), next(pages, ())
     if not second:
         return apply(first)
     stored = (materialize(apply(page)) for page in chain([first, second], pages))

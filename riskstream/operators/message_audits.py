@@ -59,21 +59,37 @@ def audit_keys(messages: DataFrame) -> DataFrame:
 def find_repeats(messages: DataFrame) -> DataFrame:
     """Application ids with several messages, and whether their copies differ.
 
-    Values are compared by their SHA-256, so no payload is shuffled. Spark first spreads the
-    distinct counts by id and digest, so an id on a third of the topic doesn't end in one task.
+    Values are compared by their SHA-256, so no payload is shuffled. An id's messages are first
+    reduced to one row per version and one per batch. Both steps combine rows before they shuffle,
+    so an id on a third of the topic doesn't end in one task.
     """
-    return (
+    versions_and_batches = (
         decode_messages(messages, ["application_id", "label"])
         .where("application_id != ''")
         .withColumn("digest", F.expr("unhex(sha2(msg_value, 256))"))
-        .groupBy("application_id")
+        .groupingSets(
+            [["application_id", "digest"], ["application_id", "batch_id"]],
+            "application_id",
+            "digest",
+            "batch_id",
+        )
         .agg(
             F.expr("count(*) AS n_messages"),
-            F.expr("count(DISTINCT digest) AS n_versions"),
-            F.expr("count(DISTINCT batch_id) AS n_batches"),
             F.expr("min(msg_offset) AS first_offset"),
             F.expr("max(msg_offset) AS last_offset"),
-            F.expr("bool_or(label <=> 0) AND bool_or(label <=> 1) AS labels_conflict"),
+            F.expr("bool_or(label <=> 0) AS has_0"),
+            F.expr("bool_or(label <=> 1) AS has_1"),
+        )
+    )
+    return (
+        versions_and_batches.groupBy("application_id")
+        .agg(
+            F.expr("sum(n_messages) FILTER (WHERE digest IS NOT NULL) AS n_messages"),
+            F.expr("count(digest) AS n_versions"),
+            F.expr("count(batch_id) AS n_batches"),
+            F.expr("min(first_offset) AS first_offset"),
+            F.expr("max(last_offset) AS last_offset"),
+            F.expr("bool_or(has_0) AND bool_or(has_1) AS labels_conflict"),
         )
         .where("n_messages > 1")
     )

@@ -143,7 +143,7 @@ def check_batches(records: DataFrame, spec: FeatureSpec, width: int) -> DataFram
 
 
 def compare_slot_layouts(records: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """What each slot means when every batch is fitted alone, beside its meaning one batch before."""
+    """What each slot means when every batch is fitted alone, and what it meant a batch before."""
     counts = materialize(fitted_categories(records, spec, ["batch_id"]))
     # A batch can be fitted if and only if a value of the last category was counted in it.
     fitted = counts.where(F.col("field_name") == spec.categories[-1]).select("batch_id").distinct()

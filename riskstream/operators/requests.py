@@ -32,23 +32,23 @@ def fill_application_ids(requests: DataFrame) -> DataFrame:
     """Give requests with a null or empty application id a new one, and add ``id_is_new``.
 
     New ids follow from ``request_id``, so reruns agree and no two requests share one. An id that
-    was handed out earlier can come back on another request, though. Such ids are recognisable,
-    so only a table that holds one pays for the join that finds the clashes and draws again.
+    was handed out earlier can come back on another request, though. Such ids carry a mark, so only
+    a table that holds one pays for the join that finds the clashes and draws again.
     """
-    kept = requests.select("application_id").where("application_id != ''")
-    filled = _draw_ids(
-        requests.selectExpr("*", "coalesce(application_id, '') = '' AS id_is_new"), "id_is_new", 0
-    )
-    if kept.where(draws.is_first_attempt_uuid("application_id")).isEmpty():
+    flagged = requests.selectExpr("*", "coalesce(application_id, '') = '' AS id_is_new")
+    filled = _draw_ids(flagged, "id_is_new", attempt=0)
+    handed_out = requests.where(F.col("application_id").contains(draws.UUID_MARK))
+    if handed_out.isEmpty():
         return filled
 
-    taken = kept.distinct().selectExpr("application_id", "true AS _is_taken")
-    new, old = filled.where("id_is_new"), filled.where("NOT id_is_new")
+    taken = handed_out.selectExpr("application_id", "true AS _is_taken").distinct()
+    new, kept = filled.where("id_is_new"), filled.where("NOT id_is_new")
     for attempt in count(1):
         checked = new.join(taken, "application_id", "left")
         if checked.where("_is_taken").isEmpty():
-            return old.unionByName(new)
+            break
         new = _draw_ids(checked, "_is_taken", attempt).drop("_is_taken")
+    return kept.unionByName(new)
 
 
 def draw_requests(arrivals: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from riskstream.operators.aggregates import aggregate_each
 from riskstream.operators.lookups import apply_in_pages, iterate_rows
 from riskstream.rules import Rule, Scorecard
 
+# How many rules of a rule table become expressions of one scan.
 RULES_PER_PASS = 64
 
 

@@ -6,6 +6,8 @@ name its ``mean`` and the ``slope`` per unit. The margin is then one short compi
 It is null for a record with an unknown category or a number that isn't finite.
 """
 
+from statistics import fmean
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,36 @@ def score_as_of(records: DataFrame, time: str, spec: FeatureSpec, versions: Data
     return _decide(join_periods(records, time, periods), spec)
 
 
+def explain_defaults(
+    records: DataFrame, spec: FeatureSpec, model: Model, n_reasons: int
+) -> DataFrame:
+    """Each record predicted to default, once for each of its ``n_reasons`` most adverse fields.
+
+    A field's ``contribution`` is what it adds to the margin beyond a number's mean, or beyond the
+    mean effect of a category's values. Only positive ones are reasons. ``reason_rank`` is from 1.
+    """
+    scorer = as_scorer(model, spec)
+    terms = _margin_terms("_scorer", spec)
+    usual = {name: fmean(scorer[name].values()) for name in spec.categories if name in scorer}
+    reasons = (
+        F.struct((F.expr(term) - usual.get(name, 0.0)).alias("adds"), F.lit(name).alias("field"))
+        for name, term in terms.items()
+    )
+    strongest = F.slice(F.sort_array(F.array(*reasons), asc=False), 1, n_reasons)
+    return (
+        _with_scorer(records, spec, model)
+        .where(margin("_scorer", spec) > 0)
+        .select("*", F.posexplode(strongest).alias("_place", "_reason"))
+        .where("_reason.adds > 0")
+        .selectExpr(
+            *records.columns,
+            "_place + 1 AS reason_rank",
+            "_reason.field AS field_name",
+            "_reason.adds AS contribution",
+        )
+    )
+
+
 def margin(scorer: str, spec: FeatureSpec) -> Column:
     """A record's margin under the scorer in the named column."""
     total = " + ".join([f"{scorer}.intercept", *_margin_terms(scorer, spec).values()])
@@ -56,9 +88,9 @@ def scorer_type(spec: FeatureSpec) -> str:
 
 
 def as_scorer(model: Model, spec: FeatureSpec) -> dict:
-    """A model as a value of :func:`scorer_type`."""
+    """A model as a value of :func:`scorer_type`. One without features yet scores nothing."""
     if model.features is None:
-        raise ValueError("the model has no features yet; train it before scoring with it")
+        return {}
     scorer = {"model_id": model.model_id, "intercept": model.coefficients.intercept}
     scorer |= zip(spec.categories, model.category_effects())
     for name, weight, mean, stddev in zip(

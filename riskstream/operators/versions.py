@@ -9,14 +9,6 @@ from riskstream.models import FeatureSpec, Model
 from riskstream.operators.lookups import iterate_rows, join_periods
 
 
-def newest_model(versions: DataFrame) -> Model:
-    """The version with the highest model id."""
-    newest = versions.orderBy(F.desc("model_id")).first()
-    if newest is None:
-        raise LookupError("there is no complete model version")
-    return Model.from_document(newest.asDict())
-
-
 def iterate_models(versions: DataFrame, usually_at_most: int) -> Iterator[Model]:
     """All versions by ascending model id."""
     rows = iterate_rows(versions.orderBy("model_id"), usually_at_most)

@@ -14,10 +14,13 @@ from riskstream.functions.literals import parameter
 from riskstream.models import Vocabularies
 from riskstream.operators.lookups import broadcast_if_small
 from riskstream.operators.ordering import Ordering, with_running_totals
+from riskstream.sources.tables import small_table
 
 # Up to this many values are searched as constants of the plan; more are looked up by a join.
 MAX_INLINE_VALUES = 256
 
+_RANKED_SCHEMA = "field_name string, category string, category_index int, n_categories int"
+
 
 def by_frequency() -> Ordering:
     """The order of a learned vocabulary: falling count, then ascending code points."""
@@ -50,7 +53,7 @@ def count_categories(rows: DataFrame, fields: Sequence[str], by: Sequence[str] =
 
 
 def rank_categories(table: DataFrame, order: Ordering, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``category_index``, from 0, and the field's ``n_categories``, for any number of values."""
+    """Add ``category_index``, from 0, and the field's ``n_categories``, however many they are."""
     ones = table.withColumn("one", F.lit(1))
     return with_running_totals(ones, [*by, "field_name"], order, ["one"]).selectExpr(
         *table.columns,
@@ -80,7 +83,15 @@ def index_categories(
 
 
 def index_by_lists(rows: DataFrame, fields: Sequence[str], vocabularies: Vocabularies) -> DataFrame:
-    """Index the rows against one list per field, without a shuffle; works on streams too."""
+    """Index the rows against one list per field; works on streams too."""
+    if sum(map(len, vocabularies)) > MAX_INLINE_VALUES:
+        ranked = [
+            (name, value, index, len(values))
+            for name, values in zip(fields, vocabularies)
+            for index, value in enumerate(values)
+        ]
+        return index_by_join(rows, fields, small_table(rows.sparkSession, ranked, _RANKED_SCHEMA))
+
     added = []
     for place, name in enumerate(fields):
         added.append(f"int(array_position(_lists[{place}], {name})) - 1 AS {name}_index")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from riskstream.functions.numbers import is_binary
 from riskstream.loans import AMOUNT, FEATURES, FULL_WIDTH, INCOME, NUMBER_RANGES, RATIO
 from riskstream.operators import record_audits
-from riskstream.operators.versions import newest_model
-from riskstream.sources.tables import APPLICATIONS, CATEGORY_LEVELS, read_complete_versions
+from riskstream.sources.tables import APPLICATIONS, CATEGORY_LEVELS, read_newest_model
 
 # Half a hundredth for the rounding of a stated ratio, and a little for floating point.
 RATIO_TOLERANCE = 0.00501
@@ -41,11 +40,11 @@ def approx_number_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each batch's means and deviations with those the newest model scales by."""
-    state = newest_model(read_complete_versions(spark, data_dir)).features
+    state = read_newest_model(spark, data_dir).features
     return record_audits.measure_drift(APPLICATIONS.read(spark, data_dir), FEATURES, state)
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the category values for which the newest model has to skip records."""
-    state = newest_model(read_complete_versions(spark, data_dir)).features
+    state = read_newest_model(spark, data_dir).features
     return record_audits.find_unseen_categories(APPLICATIONS.read(spark, data_dir), FEATURES, state)

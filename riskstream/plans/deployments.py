@@ -1,5 +1,7 @@
 """Looking after deployments: their saved versions, their metrics and their restarts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from riskstream.sources.tables import (
     read_saved_versions,
 )
 from riskstream.streaming.metrics import metrics_table, metrics_writer
-from riskstream.streaming.runs import play_with_restart
+from riskstream.streaming.replay import play_with_restart
 
 
 def model_to_load_at_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +41,14 @@ def metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each batch's last readable metrics in a table as documents stream in, across a restart."""
+    """Keep each batch's last readable metrics in a table as documents stream in, across a restart.
+
+    An unreadable document replaces nothing; it goes to a quarantine beside the table.
+    """
     root = fresh_path(spark, "metrics")
     table, quarantine = metrics_table(spark, f"{root}/table"), Folder(spark, f"{root}/quarantine")
-    play_with_restart(
-        OUTPUT_FILES.read(spark, data_dir),
-        "write_id",
-        lambda log, checkpoint: metrics_writer(log, checkpoint, table, quarantine),
-    )
+    make_writer = partial(metrics_writer, table=table, quarantine=quarantine)
+    play_with_restart(spark, OUTPUT_FILES, data_dir, make_writer)
     return table.read()
 
 

@@ -1,16 +1,21 @@
-"""How the saved models do on the archive."""
+"""How the saved models do on the archive.
+
+Unless a job says otherwise, it uses the records that the model can score and that have a label of
+0 or 1. Repeated records count each time, as they do in training.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.functions.numbers import is_binary
+from riskstream.learning.examples import examples_from_records
 from riskstream.learning.gradient import objective_gradients
 from riskstream.loans import FEATURES, SCORECARD
 from riskstream.operators import evaluation
-from riskstream.operators.features import encode
 from riskstream.operators.scoring import score
-from riskstream.operators.versions import newest_model
-from riskstream.sources.tables import APPLICATIONS, read_complete_versions
+from riskstream.sources.tables import APPLICATIONS, read_complete_versions, read_newest_model
+
+PROBABILITY_BANDS = 10
+APPROVAL_PERCENTS = range(10, 100, 10)
 
 
 def saved_model_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +30,24 @@ def accuracy_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check in ten bands whether the newest model's probabilities come true."""
-    return evaluation.calibration(_scored_archive(spark, data_dir), n_bands=10)
+    return evaluation.calibration(_scored_archive(spark, data_dir), PROBABILITY_BANDS)
+
+
+def score_stability_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each batch's default probabilities have moved from the first batch's.
+
+    The population stability index needs no labels, so it warns long before defaults are known.
+    By custom, less than 0.1 is stable and more than 0.25 calls for retraining.
+    """
+    return evaluation.stability_by_batch(_scored_archive(spark, data_dir), PROBABILITY_BANDS)
 
 
 def approx_approval_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the probability cutoffs that would approve 10%, 20% and so on of applicants."""
-    return evaluation.estimate_approval_cutoffs(_scored_archive(spark, data_dir), range(10, 100, 10))
+    """Estimate the probability cutoffs that would approve 10%, 20% and so on of applicants.
+
+    Unlabelled records count too. A cutoff is off by less than a thousandth of the applicants.
+    """
+    return evaluation.estimate_approval_cutoffs(_scored_archive(spark, data_dir), APPROVAL_PERCENTS)
 
 
 def model_versus_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +57,18 @@ def model_versus_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the newest model's exact AUC and Kolmogorov-Smirnov distance over the archive."""
-    model = newest_model(read_complete_versions(spark, data_dir))
+    model = read_newest_model(spark, data_dir)
     quality = evaluation.ranking_quality(score(APPLICATIONS.read(spark, data_dir), FEATURES, model))
     return quality.select(F.lit(model.model_id).cast("bigint").alias("model_id"), "*")
 
 
 def batch_loss_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which direction each batch would move each of the newest model's weights."""
-    model = newest_model(read_complete_versions(spark, data_dir))
-    labelled = APPLICATIONS.read(spark, data_dir).where(is_binary("label"))
-    examples = encode(labelled, FEATURES, model.features)
+    """Show in which direction each batch would move each of the newest model's weights.
+
+    Training moves a weight against its ``gradient``. Slot -1 is the intercept.
+    """
+    records, model = APPLICATIONS.read(spark, data_dir), read_newest_model(spark, data_dir)
+    examples = examples_from_records(records, FEATURES, model.features, keep=["batch_id"])
     return objective_gradients(examples, model.coefficients, by=["batch_id"])
 
 
@@ -60,11 +79,13 @@ def version_accuracy_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_flips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the decisions that each version reverses, gains or loses against the one before."""
+    """Count the decisions that each version reverses, gains or loses against the one before.
+
+    Unlabelled records count too. A decision is gained or lost if only one of the two can score.
+    """
     records, versions = APPLICATIONS.read(spark, data_dir), read_complete_versions(spark, data_dir)
     return evaluation.count_flips(records, FEATURES, versions)
 
 
 def _scored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = newest_model(read_complete_versions(spark, data_dir))
-    return score(APPLICATIONS.read(spark, data_dir), FEATURES, model)
+    return score(APPLICATIONS.read(spark, data_dir), FEATURES, read_newest_model(spark, data_dir))

@@ -35,6 +35,18 @@ SELECT band::INTEGER AS band, count(label) AS n_used, avg(probability) AS mean_p
 FROM range(10) bands(band) LEFT JOIN used ON band = least(floor(probability * 10), 9)
 GROUP BY band"""
 
+SCORE_STABILITY_BY_BATCH = f"""
+WITH {NEWEST_MODEL}, {SCORED_ARCHIVE},
+shares AS (
+    SELECT batch_id, band, count(*) AS n_scored,
+           (count(*) FILTER (band = least(floor(probability * 10), 9)) + 5e-1) / (n_scored + 5)
+               AS share
+    FROM (SELECT *, unnest(range(10)) AS band FROM scored WHERE margin IS NOT NULL)
+    GROUP BY batch_id, band)
+SELECT batch_id, n_scored, sum((share - first_share) * ln(share / first_share)) AS stability_index
+FROM (SELECT *, first(share) OVER (PARTITION BY band ORDER BY batch_id) AS first_share FROM shares)
+GROUP BY batch_id, n_scored"""
+
 MODEL_VERSUS_SCORECARD = f"""
 WITH {NEWEST_MODEL}, {SCORED_ARCHIVE}
 SELECT margin > 0 AS model_flag, {RISK_SCORE} > 60 AS rule_flag,
@@ -76,7 +88,8 @@ FROM counts"""
 
 PREDICTION_FLIPS = f"""
 WITH {COMPLETE_MODELS}, {SCORED_ARCHIVE},
-changes AS (SELECT model_id, lag(model_id) OVER (ORDER BY model_id) AS previous_model_id FROM models),
+changes AS (
+    SELECT model_id, lag(model_id) OVER (ORDER BY model_id) AS previous_model_id FROM models),
 decisions AS (
     SELECT model_id, prediction AS newer,
            lag(prediction) OVER (PARTITION BY record_id ORDER BY model_id) AS older

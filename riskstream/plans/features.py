@@ -1,8 +1,5 @@
 """The feature preparation on the archive, step by step and as a whole."""
 
-import json
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +7,8 @@ from riskstream.functions.vectors import one_hot
 from riskstream.learning.examples import expand_vectors
 from riskstream.loans import FEATURES, FULL_WIDTH
 from riskstream.operators import features, vocabularies
-from riskstream.sources.files import Folder, fresh_path
-from riskstream.sources.tables import APPLICATIONS, CATEGORY_LEVELS, LEARNER_ROWS, small_table
+from riskstream.sources.files import fresh_path, write_and_read
+from riskstream.sources.tables import APPLICATIONS, CATEGORY_LEVELS, LEARNER_ROWS
 
 
 def category_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,18 +62,18 @@ def features_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_feature_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit on the first usable batch, save the state, and encode all batches with the saved one."""
-    records = APPLICATIONS.read(spark, data_dir)
-    (first_id,) = records.where(FEATURES.is_complete()).agg(F.min("batch_id")).first()
-    if first_id is None:
-        return small_table(spark, [], "record_id bigint, batch_id bigint, features array<double>")
+    """Fit on the first usable batch, save the fit, and encode all batches with the saved one.
 
-    fitted = features.fit_state(records.where(F.col("batch_id") == first_id), FEATURES)
-    folder = Folder(spark, output_dir or fresh_path(spark, "features"))
-    folder.write_text("feature_state.json", json.dumps(asdict(fitted)))
-
-    saved = features.FeatureState(**json.loads(folder.read_text("feature_state.json")))
-    return features.encode(records, FEATURES, saved).select("record_id", "batch_id", "features")
+    The fit is saved as the tables ``categories`` and ``moments``. A record with a category value
+    that the first batch lacked is dropped.
+    """
+    records, root = APPLICATIONS.read(spark, data_dir), output_dir or fresh_path(spark, "features")
+    (first_id,) = records.where(FEATURES.is_complete()).agg(F.min("batch_id")).first()
+    first = records.where(F.col("batch_id") == F.lit(first_id))
+    categories = write_and_read(features.fitted_categories(first, FEATURES), f"{root}/categories")
+    moments = write_and_read(features.number_moments(first, FEATURES), f"{root}/moments")
+    encoded = features.encode_by_tables(records, FEATURES, categories, moments)
+    return encoded.select("record_id", "batch_id", "features")
 
 
 def densify_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

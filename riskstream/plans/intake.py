@@ -1,15 +1,17 @@
 """Taking messages in: parsing, quarantine, archiving, and audits of what arrived."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskstream.loans import RECORD_COLUMNS, TRIGGER_SECONDS
 from riskstream.operators import message_audits
 from riskstream.operators.messages import decode_messages, triage_messages
-from riskstream.sources.files import fresh_path
-from riskstream.sources.tables import MESSAGES
+from riskstream.sources.files import fresh_path, write_and_read
+from riskstream.sources.tables import MESSAGES, PAYLOADS
 from riskstream.streaming.archive import archive_writer, read_archive
-from riskstream.streaming.runs import play_with_restart
+from riskstream.streaming.replay import play_with_restart
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,19 +30,14 @@ def quarantine_messages(
     """
     path = output_dir or fresh_path(spark, "triage")
     triaged = triage_messages(MESSAGES.read(spark, data_dir))
-    triaged.write.partitionBy("verdict").parquet(path)
-    quarantine = spark.read.schema(triaged.schema).parquet(path).where("verdict = 'refused'")
-    return quarantine.select("msg_offset", "batch_id", "reason")
+    stored = write_and_read(triaged, path, partition_by=["verdict"])
+    return stored.where("verdict = 'refused'").select("msg_offset", "batch_id", "reason")
 
 
 def stream_dump_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the message stream in a folder per batch, across a restart, and sum each one up."""
     path = fresh_path(spark, "archive")
-    play_with_restart(
-        MESSAGES.read(spark, data_dir),
-        "msg_offset",
-        lambda messages, checkpoint: archive_writer(messages, checkpoint, path),
-    )
+    play_with_restart(spark, PAYLOADS, data_dir, partial(archive_writer, path=path))
     is_blank = " AND ".join(f"{column} IS NULL" for column in RECORD_COLUMNS.values())
     return (
         read_archive(spark, path)

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskstream.loans import INTENT, TRIGGER_SECONDS
 from riskstream.operators.vocabularies import by_frequency, rank_categories
 from riskstream.sources.files import Folder, fresh_path
-from riskstream.sources.tables import MESSAGES
+from riskstream.sources.tables import MESSAGES, PAYLOADS
 from riskstream.streaming import monitors
-from riskstream.streaming.runs import replay_of, run_available
+from riskstream.streaming.replay import replay_of
+from riskstream.streaming.runs import run_available
 from riskstream.streaming.sinks import AggregateTable, snapshot_writer
 
 FLOODING_SHARE = 0.01
@@ -44,17 +44,18 @@ def stream_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record after each micro-batch the numbers' means and deviations over the stream so far."""
-    messages = MESSAGES.read(spark, data_dir).select("batch_id", "msg_value")
     folder = Folder(spark, fresh_path(spark, "moments"))
-    with replay_of(messages, F.col("batch_id")) as replay:
+    with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
 
         def make_writer(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
             moments = monitors.running_moments(stream)
-            return snapshot_writer(moments, folder, checkpoint, lambda epoch: replay.keys[epoch])
+            return snapshot_writer(moments, folder, checkpoint, replay.key_of)
 
         replay.play(make_writer)
-    schema = "batch_id bigint, field_name string, n_rows bigint, mean_value double, stddev_value double"
-    return spark.read.schema(schema).parquet(folder.make()).selectExpr("batch_id", "* EXCEPT (batch_id)")
+    snapshots = folder.read_table(
+        "field_name string, n_rows bigint, mean_value double, stddev_value double, batch_id bigint"
+    )
+    return snapshots.selectExpr("batch_id", "* EXCEPT (batch_id)")
 
 
 def _run_into_table(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:

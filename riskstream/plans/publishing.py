@@ -4,61 +4,96 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskstream.loans import AMOUNT, HOME, INCOME, INTENT, PRIOR_DEFAULT, RATE, RATIO, RECORD_COLUMNS
+from riskstream.loans import RATIO, RECORD_COLUMNS, REQUEST_ATTRIBUTES
 from riskstream.operators import requests
 from riskstream.operators.json_objects import field_names
 from riskstream.operators.messages import decode_messages, encode_messages
 from riskstream.sources.files import fresh_path
-from riskstream.sources.tables import APPLICATIONS, REQUESTS, read_arrivals
+from riskstream.sources.tables import APPLICATIONS, EVENTS, REQUESTS
 from riskstream.sources.topics import FolderTopic
-from riskstream.streaming.runs import play_with_restart
+from riskstream.streaming.replay import play_with_restart
+from riskstream.streaming.runs import run_available
+
+_KEY_TEXT = "string(msg_key) AS key_text"
+_VALUE_TEXT = "string(msg_value) AS value_text"
 
 
 def income_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each request its loan-to-income ratio, rounded as a published record states it."""
+    """Give each request its loan-to-income ratio, rounded as a published record states it.
+
+    The ratio has two places. It is null if an input is missing or the income is 0.
+    """
     return requests.with_ratio(REQUESTS.read(spark, data_dir)).select("request_id", RATIO)
 
 
 def stamp_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each distinct request its time text and, where it has none, a new application id."""
+    """Give each distinct request its time text and, where it has none, a new application id.
+
+    New ids are UUIDs that differ from all other ids in the table and are the same in every run.
+    """
     received = REQUESTS.read(spark, data_dir).select("request_id", "received_at", "application_id")
     stamped = requests.with_time_text(requests.fill_application_ids(received.distinct()))
     return stamped.select("request_id", "timestamp_text", "application_id", "id_is_new")
 
 
 def synthetic_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw one random application per event; an event gets the same draws in every run."""
-    drawn = requests.with_time_text(requests.draw_requests(read_arrivals(spark, data_dir)))
-    attributes = INCOME, HOME, AMOUNT, INTENT, RATE, PRIOR_DEFAULT
-    return drawn.selectExpr("request_id AS event_id", "timestamp_text", "application_id", *attributes)
+    """Draw one random application per distinct event, as trial data of any size.
+
+    An application is dated by its event's earliest time, and gets the same draws in every run.
+    """
+    events = EVENTS.read(spark, data_dir).groupBy("event_id").agg(F.min("ts"))
+    drawn = requests.draw_requests(events.toDF("request_id", "received_at"))
+    return requests.with_time_text(drawn).selectExpr(
+        "request_id AS event_id", "timestamp_text", "application_id", *REQUEST_ATTRIBUTES
+    )
+
+
+def stream_generate_applications(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Feed a topic with trial traffic: one random, labelled application per streamed event.
+
+    Returns the published messages. With the same ``output_dir``, a later call publishes only
+    for the event files that were added since.
+    """
+    root = output_dir or fresh_path(spark, "generated")
+    topic = FolderTopic(f"{root}/topic")
+    arrivals = EVENTS.read_stream(spark, data_dir).toDF("request_id", "received_at")
+    records = requests.to_records(requests.draw_requests(arrivals))
+    messages = encode_messages(records, F.col("request_id").alias("event_id"))
+    run_available(topic.stream_writer(messages, f"{root}/checkpoint"))
+    return topic.read(spark, messages.schema).selectExpr("event_id", _KEY_TEXT, _VALUE_TEXT)
 
 
 def publish_labelled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every request, publish it as a keyed JSON message, and return what was published."""
+    """Label every request, publish it as a keyed JSON message, and return what was published.
+
+    The three fields that publishing adds to a request are also stored beside the message.
+    """
+    added = "timestamp_text", RATIO, "label"
+    records = requests.to_records(REQUESTS.read(spark, data_dir))
+    messages = encode_messages(records, "request_id", *added)
     topic = FolderTopic(fresh_path(spark, "topic"))
-    topic.publish(encode_messages(requests.to_records(REQUESTS.read(spark, data_dir)), "request_id"))
-    published = topic.read(spark, carried="request_id bigint")
-    return decode_messages(published, ["timestamp", RATIO, "label"]).selectExpr(
-        "request_id",
-        "string(msg_key) AS key_text",
-        "string(msg_value) AS value_text",
-        "timestamp_text",
-        RATIO,
-        "label",
-    )
+    topic.publish(messages)
+    published = topic.read(spark, messages.schema)
+    return published.selectExpr("request_id", _KEY_TEXT, _VALUE_TEXT, *added)
 
 
 def stream_republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archive back onto a topic, across a restart, and decode what arrived there."""
+    """Stream the archive back onto a topic, across a restart, and decode what arrived there.
+
+    Every record arrives once and unchanged, so the result can be compared with the archive.
+    """
     topic = FolderTopic(fresh_path(spark, "topic"))
 
     def make_writer(records: DataFrame, checkpoint: str) -> DataStreamWriter:
         return topic.stream_writer(encode_messages(records, "record_id"), checkpoint)
 
-    play_with_restart(APPLICATIONS.read(spark, data_dir), "record_id", make_writer)
-    return decode_messages(topic.read(spark, carried="record_id bigint")).select(
+    play_with_restart(spark, APPLICATIONS, data_dir, make_writer)
+    published = topic.read(spark, "record_id bigint, msg_key binary, msg_value binary")
+    return decode_messages(published).select(
         "record_id",
-        F.expr("string(msg_key) AS key_text"),
+        F.expr(_KEY_TEXT),
         F.size(field_names("msg_value")).alias("n_fields"),
         *RECORD_COLUMNS.values(),
     )

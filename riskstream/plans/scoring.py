@@ -1,4 +1,10 @@
-"""Decisions by saved models, on the archive, on raw requests and on the stream."""
+"""Decisions by saved models, on the archive, on raw requests and on the stream.
+
+The newest model is the complete version with the highest id. It can score a record whose category
+values it knows and whose numbers are finite, and predicts a default if the margin is positive.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,37 +14,61 @@ from riskstream.operators import scoring
 from riskstream.operators.messages import decode_messages
 from riskstream.operators.ordering import top_per_group
 from riskstream.operators.requests import with_ratio
-from riskstream.operators.versions import newest_model
-from riskstream.sources.files import fresh_path
-from riskstream.sources.tables import APPLICATIONS, MESSAGES, REQUESTS, read_complete_versions
+from riskstream.sources.files import fresh_path, write_and_read
+from riskstream.sources.tables import (
+    APPLICATIONS,
+    MESSAGES,
+    PAYLOADS,
+    REQUESTS,
+    read_complete_versions,
+    read_newest_model,
+)
 from riskstream.streaming import decisions
-from riskstream.streaming.runs import play_with_restart
+from riskstream.streaming.replay import play_with_restart
 
 RISKIEST_PER_INTENT = 100
+REASONS_PER_DECISION = 3
 
 
-def predict_defaults(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_defaults(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a table of the newest model's predictions for all archived records it can score."""
-    model = newest_model(read_complete_versions(spark, data_dir))
+    model = read_newest_model(spark, data_dir)
     predictions = (
         scoring.score(APPLICATIONS.read(spark, data_dir), FEATURES, model)
         .where("margin IS NOT NULL")
         .select("record_id", "model_id", "margin", "probability", "prediction")
     )
-    path = output_dir or fresh_path(spark, "predictions")
-    predictions.write.parquet(path)
-    return spark.read.schema(predictions.schema).parquet(path)
+    return write_and_read(predictions, output_dir or fresh_path(spark, "predictions"))
+
+
+def decision_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the three fields that speak most against each record that is predicted to default.
+
+    A lender has to tell a refused applicant why. ``contribution`` is what the field adds to the
+    margin, compared with an average value.
+    """
+    records, model = APPLICATIONS.read(spark, data_dir), read_newest_model(spark, data_dir)
+    reasons = scoring.explain_defaults(records, FEATURES, model, REASONS_PER_DECISION)
+    return reasons.select("record_id", "reason_rank", "field_name", "contribution")
 
 
 def score_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide on each distinct raw request with the newest model, or say why it cannot."""
-    model = newest_model(read_complete_versions(spark, data_dir))
+    """Decide on each distinct raw request with the newest model, or say why it cannot.
+
+    ``status`` is 'missing_category', 'unseen_category', 'bad_number' or 'scored'.
+    """
+    model = read_newest_model(spark, data_dir)
     scored = scoring.score_with_status(with_ratio(REQUESTS.read(spark, data_dir)), FEATURES, model)
     return scored.select("request_id", "status", "margin", "prediction").distinct()
 
 
 def score_with_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct past decisions: score each message with the version current at its arrival."""
+    """Reconstruct past decisions: score each message with the version current at its arrival.
+
+    A message from before the first save has no model, and no other version stands in for it.
+    """
     records = decode_messages(MESSAGES.read(spark, data_dir), FEATURES.columns)
     versions = read_complete_versions(spark, data_dir)
     scored = scoring.score_as_of(records, "broker_time", FEATURES, versions)
@@ -47,7 +77,7 @@ def score_with_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for each loan intent, the hundred records that the newest model finds riskiest."""
-    model = newest_model(read_complete_versions(spark, data_dir))
+    model = read_newest_model(spark, data_dir)
     scored = scoring.score(APPLICATIONS.read(spark, data_dir), FEATURES, model)
     riskiest = top_per_group(
         scored.where("margin IS NOT NULL"),
@@ -60,24 +90,24 @@ def top_risk_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the newest model's decision on every arriving message to a table, across a restart."""
-    model = newest_model(read_complete_versions(spark, data_dir))
-    path = fresh_path(spark, "decision-log")
-    play_with_restart(
-        MESSAGES.read(spark, data_dir).select("msg_offset", "msg_value"),
-        "msg_offset",
-        lambda messages, checkpoint: decisions.log_writer(messages, checkpoint, model, path),
-    )
-    return decisions.read_log(spark, path)
+    """Append the newest model's decision on every arriving message to a table, across a restart.
+
+    Each offset gets exactly one row. Its decision is null if the model cannot score the record.
+    """
+    model = read_newest_model(spark, data_dir)
+    log = decisions.DecisionLog(spark, fresh_path(spark, "decision-log"))
+    make_writer = partial(decisions.log_writer, current_model=lambda: model, log=log)
+    play_with_restart(spark, PAYLOADS, data_dir, make_writer)
+    return log.read().drop("batch_id")
 
 
 def stream_upsert_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each application's current decision in a table as its messages arrive in any order."""
-    model = newest_model(read_complete_versions(spark, data_dir))
+    """Keep each application's current decision in a table as its messages arrive in any order.
+
+    The message with the highest offset decides, even if the model cannot score it.
+    """
+    model = read_newest_model(spark, data_dir)
     table = decisions.current_table(spark, fresh_path(spark, "decisions"))
-    play_with_restart(
-        MESSAGES.read(spark, data_dir).select("msg_offset", "msg_value"),
-        "msg_offset",
-        lambda messages, checkpoint: decisions.upsert_writer(messages, checkpoint, model, table),
-    )
+    make_writer = partial(decisions.upsert_writer, model=model, table=table)
+    play_with_restart(spark, PAYLOADS, data_dir, make_writer)
     return table.read()

@@ -1,5 +1,6 @@
 """What the scoring jobs return, in DuckDB's SQL."""
 
+from riskstream.loans import FEATURES, HOME, INTENT, PRIOR_DEFAULT
 from riskstream.plans.shared_sql import (
     ALL_FINITE,
     COMPLETE_MODELS,
@@ -10,6 +11,7 @@ from riskstream.plans.shared_sql import (
     PARSED_MESSAGES,
     REQUESTS_WITH_RATIO,
     SCORED_ARCHIVE,
+    VECTOR,
 )
 
 _PROBABILITY = "1 / (1 + exp(-margin)) AS probability"
@@ -19,6 +21,28 @@ PREDICT_DEFAULTS = f"""
 WITH {NEWEST_MODEL}, {SCORED_ARCHIVE}
 SELECT record_id, model_id, margin, probability, prediction FROM scored WHERE margin IS NOT NULL"""
 
+_FIELD_OF_SLOT = f"""
+    repeat(['{HOME}'], len(home_values) - 1) || repeat(['{INTENT}'], len(intent_values) - 1)
+    || repeat(['{PRIOR_DEFAULT}'], len(prior_values) - 1) || {list(FEATURES.numbers)}"""
+
+DECISION_REASONS = f"""
+WITH {NEWEST_MODEL}, {SCORED_ARCHIVE},
+slots AS (
+    SELECT *, unnest({_FIELD_OF_SLOT}) AS field_name,
+           unnest({VECTOR}) AS value, unnest(weights) AS weight
+    FROM scored WHERE margin > 0),
+fields AS (
+    SELECT record_id, field_name,
+           sum(weight * (value - CASE field_name WHEN '{HOME}' THEN 1 / len(home_values)
+                                                 WHEN '{INTENT}' THEN 1 / len(intent_values)
+                                                 WHEN '{PRIOR_DEFAULT}' THEN 1 / len(prior_values)
+                                                 ELSE 0 END)) AS contribution
+    FROM slots GROUP BY record_id, field_name)
+SELECT record_id, (row_number() OVER strongest)::INTEGER AS reason_rank, field_name, contribution
+FROM fields WHERE contribution > 0
+WINDOW strongest AS (PARTITION BY record_id ORDER BY contribution DESC, field_name DESC)
+QUALIFY reason_rank <= 3"""
+
 SCORE_NEW_REQUESTS = f"""
 WITH {NEWEST_MODEL}, {REQUESTS_WITH_RATIO}
 SELECT DISTINCT request_id,

@@ -1,10 +1,13 @@
 """The streaming trainer in its variants, fed from stored tables.
 
 Each job writes one metrics document and one model version per micro-batch, and continues the
-model that it finds in ``output_dir``. ``python -m riskstream train`` runs the same trainer on a
-live topic, with folder, source and trigger interval taken from the environment.
+model that it finds in ``output_dir``. A batch's ``accuracy`` is measured on the records that the
+model has just learned from. ``python -m riskstream train`` runs the same trainer on a live topic,
+with folder, source and trigger interval taken from the environment.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,20 +18,27 @@ from riskstream.learning.trainer import IncrementalTrainer
 from riskstream.loans import FEATURES, TRIGGER_SECONDS
 from riskstream.operators.messages import encode_messages
 from riskstream.operators.requests import to_records
-from riskstream.sources.files import fresh_path
+from riskstream.sources.files import Folder, fresh_path
 from riskstream.sources.model_store import ModelStore
-from riskstream.sources.tables import MESSAGES, REQUESTS, read_saved_versions
+from riskstream.sources.tables import MESSAGES, PAYLOADS, REQUESTS, read_saved_versions
 from riskstream.sources.topics import FolderTopic
-from riskstream.streaming.runs import has_triggered, replay_of, run_live
-from riskstream.streaming.training import rehearse_recovery, train_on_replay, training_writer
+from riskstream.streaming.decisions import DecisionLog
+from riskstream.streaming.drills import rehearse_recovery
+from riskstream.streaming.replay import Replay, replay_of
+from riskstream.streaming.runs import has_triggered, run_live
+from riskstream.streaming.training import score_then_train_writer, train_on_replay, training_writer
 
 
 def stream_train_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update one default classifier on each micro-batch of messages, refitting its features."""
+    """Update one default classifier on each micro-batch of messages, refitting its features.
+
+    Returns a row per batch with its message and example counts, its accuracy, and the weights in
+    that batch's slot order. When a refit reorders the slots, weights follow their category value.
+    """
     store = _store(spark, output_dir)
-    with replay_of(MESSAGES.read(spark, data_dir), F.col("batch_id")) as replay:
+    with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
         train_on_replay(replay, IncrementalTrainer(store, FEATURES, refit_features=True))
     return _history(store, "n_rows", "n_used")
 
@@ -36,18 +46,25 @@ def stream_train_classifier(
 def stream_train_frozen_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train on the stream with features fitted once, so that each weight keeps its slot."""
+    """Train on the stream with features fitted once, so that each weight keeps its slot.
+
+    The first batch with a complete record sets the features. ``n_skipped`` counts a batch's
+    damaged and unlabelled messages, and those with a category value that came only later.
+    """
     store = _store(spark, output_dir)
-    with replay_of(MESSAGES.read(spark, data_dir), F.col("batch_id")) as replay:
+    with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
         train_on_replay(replay, IncrementalTrainer(store, FEATURES))
     return _history(store, "n_used", "n_rows - n_used AS n_skipped")
 
 
 def stream_train_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over the saved versions, and go on training the newest complete one on the stream."""
+    """Take over the saved versions, and go on training the newest complete one on the stream.
+
+    Its features stay as they are, and ``model_id`` and ``rows_seen`` count on from its own.
+    """
     store = _store(spark)
     store.import_versions(read_saved_versions(spark, data_dir))
-    with replay_of(MESSAGES.read(spark, data_dir), F.col("batch_id")) as replay:
+    with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
         train_on_replay(replay, IncrementalTrainer(store, FEATURES))
     return _history(store, "n_used", "rows_seen")
 
@@ -55,13 +72,31 @@ def stream_train_from_saved_model(spark: SparkSession, data_dir: str) -> DataFra
 def stream_train_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rehearse recovery: stop and crash the trainer, and still get an unbroken run's models."""
+    """Rehearse recovery: stop and crash the trainer, and still get an unbroken run's models.
+
+    It trains by whole-batch gradient steps, whose result is the same in every run.
+    """
     store = _store(spark, output_dir)
-    with replay_of(MESSAGES.read(spark, data_dir), F.col("batch_id")) as replay:
+    with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
         rehearse_recovery(replay, IncrementalTrainer(store, FEATURES, GradientSteps()))
     return _history(store, "rows_seen")
 
 
+def stream_score_then_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide on each micro-batch's messages with the model so far, and then learn from them.
+
+    Returns one decision per message, made before the model saw its label, as in production.
+    """
+    store = _store(spark)
+    trainer = IncrementalTrainer(store, FEATURES)
+    log = DecisionLog(spark, store.folder.path("decisions"))
+    with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
+        replay.play(
+            partial(score_then_train_writer, trainer=trainer, log=log, batch_id_of=replay.key_of)
+        )
+    return log.read()
+
+
 def live_topic_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -71,24 +106,27 @@ def live_topic_training(
     the same ``output_dir``, a later call learns only from files added to the table since.
     """
     store = _store(spark, output_dir)
-    topic = FolderTopic(MESSAGES.path(data_dir))
+    messages = FolderTopic(MESSAGES.path(data_dir)).subscribe(spark)
     trainer = IncrementalTrainer(store, FEATURES, refit_features=True)
-    writer = training_writer(topic.subscribe(spark), store.folder.path("checkpoints/train"), trainer)
+    writer = training_writer(messages, store.folder.path("checkpoints/train"), trainer)
     run_live(writer, f"{TRIGGER_SECONDS} seconds", until=has_triggered)
     return _history(store, "n_rows", "n_used")
 
 
 def publish_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole system: label and publish the requests, then train on each day's messages."""
-    topic, store = FolderTopic(fresh_path(spark, "topic")), _store(spark)
+    """Run the whole system: label and publish the requests, then train on each day's messages.
+
+    Days are those of receipt in UTC. Requests without a time come last, with a null ``batch_day``.
+    """
     records = to_records(REQUESTS.read(spark, data_dir))
-    topic.publish(encode_messages(records, utc_day_number("received_at").alias("day")))
+    messages = encode_messages(records, utc_day_number("received_at").alias("day"))
+    topic = Replay(messages, "day", Folder(spark, fresh_path(spark, "topic")))
 
+    store = _store(spark)
     trainer = IncrementalTrainer(store, FEATURES, refit_features=True)
-    with replay_of(topic.read(spark, carried="day int"), F.col("day")) as replay:
-        replay.play(lambda messages, checkpoint: training_writer(messages, checkpoint, trainer))
+    topic.play(partial(training_writer, trainer=trainer))
 
-    day = F.get(typed_literal(replay.keys, "array<int>"), F.expr("int(batch_id)"))
+    day = F.get(typed_literal(topic.keys, "array<int>"), F.expr("int(batch_id)"))
     return store.metrics().select(
         "model_id", F.date_from_unix_date(day).alias("batch_day"), "n_rows", "n_used", "accuracy"
     )

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from riskstream.functions.numbers import is_binary
 from riskstream.learning import studies
+from riskstream.learning.converged import retrain
 from riskstream.learning.examples import expand_vectors
 from riskstream.learning.gradient import GradientSteps
-from riskstream.learning.trainer import IncrementalTrainer, retrain
+from riskstream.learning.trainer import IncrementalTrainer
 from riskstream.loans import FEATURES, FULL_WIDTH
 from riskstream.operators.scoring import score
 from riskstream.sources.files import fresh_path
 from riskstream.sources.model_store import ModelStore
-from riskstream.sources.tables import APPLICATIONS, LEARNER_ROWS, small_table
+from riskstream.sources.tables import APPLICATIONS, LEARNER_ROWS
 
 TRIAL_PENALTIES = (1e-5, 1e-4, 1e-3, 1e-2, 1e-1)
 
@@ -22,8 +23,11 @@ def backfill_train_batches(
 ) -> DataFrame:
     """Rebuild every batch's model version and metrics from the archive; reruns replace them."""
     store = ModelStore(spark, output_dir or fresh_path(spark, "backfill"))
-    IncrementalTrainer(store, FEATURES, GradientSteps()).backfill(APPLICATIONS.read(spark, data_dir))
-    return store.metrics().select("batch_id", "model_id", "n_rows", "n_used", "n_correct", "accuracy")
+    trainer = IncrementalTrainer(store, FEATURES, GradientSteps())
+    trainer.backfill(APPLICATIONS.read(spark, data_dir))
+    return store.metrics().select(
+        "batch_id", "model_id", "n_rows", "n_used", "n_correct", "accuracy"
+    )
 
 
 def retrain_full_history(
@@ -32,9 +36,7 @@ def retrain_full_history(
     """Train a new version on the whole archive, and score all complete records with it as saved."""
     records = APPLICATIONS.read(spark, data_dir)
     store = ModelStore(spark, output_dir or fresh_path(spark, "retrained"))
-    if retrain(records, FEATURES, store) is None:
-        schema = "record_id bigint, was_trained_on boolean, probability double, prediction int"
-        return small_table(spark, [], schema)
+    retrain(records, FEATURES, store)
     return score(records.where(FEATURES.is_complete()), FEATURES, store.load_model()).select(
         "record_id",
         is_binary("label").alias("was_trained_on"),
@@ -65,7 +67,7 @@ def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def converged_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all encoded examples to convergence: the best that incremental training could reach."""
-    return studies.find_minimum(_encoded_examples(spark, data_dir))
+    return studies.find_minimum(_encoded_examples(spark, data_dir), FULL_WIDTH)
 
 
 def _encoded_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,23 +4,32 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from riskstream.sources.files import Folder, temporary_folder
 
 # A pass over cached rows is so quick that smaller tasks would spend their time on scheduling.
 ROWS_PER_TASK = 100_000
 
+# A task reads whole row groups. With small ones, a batch that lies in one file keeps many busy.
+ROW_GROUP_BYTES = 2 * 2**20
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_parts(rows: DataFrame, key: Column, folder: Folder) -> dict[int | None, str]:
-    """Store the rows in one subfolder per value of an integer key.
+def splittable_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Parquet files that several tasks can read at once."""
+    return rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+
+
+def write_parts(rows: DataFrame, by: str, folder: Folder) -> dict[int | None, str]:
+    """Store the rows in one subfolder per value of an integer column.
 
-    Returns each key's subfolder, by ascending key with null last. There is no shuffle: every
+    Returns each value's subfolder, by ascending value with null last. There is no shuffle: every
     task writes its own share of each part, so a huge part stays spread over many files.
     """
-    rows.withColumn("part", key).write.partitionBy("part").parquet(folder.path("parts"))
+    writer = splittable_writer(rows.withColumn("part", rows[by]))
+    writer.partitionBy("part").parquet(folder.path("parts"))
     parts = {}
     for name in folder.names("parts"):
         value = name.removeprefix("part=")
@@ -36,7 +45,7 @@ def each_batch(rows: DataFrame, by: str = "batch_id") -> Iterator[tuple[int, Dat
     """
     spark = rows.sparkSession
     with temporary_folder(spark, "batches") as folder:
-        for batch_id, part in write_parts(rows, rows[by], folder).items():
+        for batch_id, part in write_parts(rows, by, folder).items():
             yield batch_id, spark.read.schema(rows.schema).parquet(folder.path(part))
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +31,14 @@ class Folder:
         return f"{self.root}/{name}" if name else self.root
 
     def exists(self, name: str = "") -> bool:
+        """Whether there is such an entry, or the folder itself."""
         return self._fs.exists(self._entry(name))
 
     def is_file(self, name: str = "") -> bool:
+        """Whether an existing entry, or the root itself, is a file."""
         return self._fs.getFileStatus(self._entry(name)).isFile()
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = "") -> int:
         """Bytes stored in a file, or in all files below a subfolder."""
         return self._fs.getContentSummary(self._entry(name)).getLength()
 
@@ -73,6 +75,7 @@ class Folder:
             raise FileExistsError(self.path(target))
 
     def read_text(self, name: str) -> str:
+        """Read a small document."""
         stream = self._fs.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -97,6 +100,10 @@ class Folder:
             self.move(draft, name)
             self._made.add(name)
 
+    def read_table(self, schema: str) -> DataFrame:
+        """The finished ``<column>=<value>`` subfolders as one table; empty if there are none."""
+        return self.spark.read.schema(schema).parquet(self.make())
+
     def discard_own(self, name: str) -> None:
         """Remove a subfolder if this very object created it; leave anything else alone."""
         if name and name in self._made:
@@ -157,6 +164,12 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
         shared.discard_own(name)
 
 
+def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the rows as a new Parquet table, and return that table as it is stored."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
     shared_root(rows.sparkSession)

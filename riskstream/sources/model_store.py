@@ -3,7 +3,7 @@
 ::
 
     models/model_<model id>_batch_<batch id>.json    weights, counters and feature state
-    metrics/batch_<batch id>_metrics.json            accuracy and row counts
+    metrics/batch_<batch id>_metrics.json            accuracy, loss and row counts
 
 A document gets its name only once it is whole, so a save that breaks off is never read. Names
 follow from the ids, so saving again leaves one copy.
@@ -11,20 +11,19 @@ follow from the ids, so saving again leaves one copy.
 
 import json
 import re
-from dataclasses import asdict
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.models import BatchMetrics, Model
+from riskstream.models import Evaluation, Model
 from riskstream.sources.files import Folder
 
 VERSION_SCHEMA = """model_id bigint, batch_id bigint, saved_at timestamp, rows_seen bigint,
     vocabularies array<array<string>>, means array<double>, stddevs array<double>,
     weights array<double>, intercept double"""
 
-METRICS_SCHEMA = """batch_id bigint, model_id bigint, accuracy double,
+METRICS_SCHEMA = """batch_id bigint, model_id bigint, accuracy double, log_loss double,
     n_rows bigint, n_used bigint, n_correct bigint"""
 
 _METRICS_NAME = "batch_%d_metrics.json"
@@ -38,12 +37,21 @@ class ModelStore:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.folder = Folder(spark, output_dir)
 
-    def save_metrics(self, metrics: BatchMetrics) -> None:
-        name = _METRICS_NAME % metrics.batch_id
-        document = asdict(metrics) | {"accuracy": metrics.accuracy}
-        self.folder.write_text(f"metrics/{name}", json.dumps(document))
+    def save_metrics(self, model: Model, n_rows: int, result: Evaluation) -> None:
+        """Record how a version did on its own batch of ``n_rows``, replacing an earlier record."""
+        document = {
+            "batch_id": model.batch_id,
+            "model_id": model.model_id,
+            "accuracy": result.accuracy,
+            "log_loss": result.log_loss,
+            "n_rows": n_rows,
+            "n_used": result.n_used,
+            "n_correct": result.n_correct,
+        }
+        self.folder.write_text(f"metrics/{_METRICS_NAME % model.batch_id}", json.dumps(document))
 
     def save_model(self, model: Model) -> None:
+        """Add a version under its model and batch id; all other versions stay."""
         name = _MODEL_NAME % (model.model_id, model.batch_id)
         document = model.to_document() | {"saved_at": datetime.now(UTC).isoformat()}
         self.folder.write_text(f"models/{name}", json.dumps(document))

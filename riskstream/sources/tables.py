@@ -5,14 +5,14 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskstream.models import Model
 from riskstream.sources.files import watch_parquet
 
-# A table read as a stream is cut into micro-batches of about this much input.
-BYTES_PER_MICRO_BATCH = 256 * 2**30
+# A table read as a stream is cut into micro-batches of at most this much input.
+MAX_MICRO_BATCH_BYTES = 256 * 2**30
 
 
 @dataclass(frozen=True)
@@ -23,15 +23,19 @@ class Table:
     schema: str
 
     def path(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The whole table."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table as a stream over its own files, without copying it."""
-        path = self.path(data_dir)
-        return watch_parquet(spark, path, self.schema, maxBytesPerTrigger=BYTES_PER_MICRO_BATCH)
+    def read_stream(
+        self, spark: SparkSession, data_dir: str, batch_bytes: int = MAX_MICRO_BATCH_BYTES
+    ) -> DataFrame:
+        """The table as a stream over its own files, at least one of them per micro-batch."""
+        limit = min(max(batch_bytes, 1), MAX_MICRO_BATCH_BYTES)
+        return watch_parquet(spark, self.path(data_dir), self.schema, maxBytesPerTrigger=limit)
 
 
 MESSAGES = Table(
@@ -39,6 +43,9 @@ MESSAGES = Table(
     "msg_offset bigint, batch_id bigint, broker_time timestamp, msg_key binary, msg_value binary",
 )
 
+# The messages without key and broker time, for streams that only decode them.
+PAYLOADS = Table(MESSAGES.name, "msg_offset bigint, batch_id bigint, msg_value binary")
+
 APPLICATIONS = Table(
     "loan_applications",
     """record_id bigint, batch_id bigint, timestamp_text string, application_id string,
@@ -85,11 +92,17 @@ SCORECARD_RULES = Table(
 
 EVENTS = Table("events", "event_id bigint, ts timestamp")
 
-
-def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct event as the arrival of a request: ``request_id`` and ``received_at``."""
-    events = EVENTS.read(spark, data_dir).withColumnRenamed("event_id", "request_id")
-    return events.groupBy("request_id").agg(F.min("ts").alias("received_at"))
+ALL_TABLES = (
+    MESSAGES,
+    APPLICATIONS,
+    REQUESTS,
+    LEARNER_ROWS,
+    OUTPUT_FILES,
+    SAVED_MODELS,
+    CATEGORY_LEVELS,
+    SCORECARD_RULES,
+    EVENTS,
+)
 
 
 def read_saved_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +126,14 @@ def read_complete_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_saved_versions(spark, data_dir).where("is_complete")
 
 
+def read_newest_model(spark: SparkSession, data_dir: str) -> Model:
+    """The complete saved model with the highest model id."""
+    newest = read_complete_versions(spark, data_dir).orderBy("model_id", ascending=False).first()
+    if newest is None:
+        raise LookupError(f"{SAVED_MODELS.path(data_dir)} holds no complete model version")
+    return Model.from_document(newest.asDict())
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed rows as a DataFrame. Going through Arrow starts no Python workers."""
     columns = StructType.fromDDL(schema)

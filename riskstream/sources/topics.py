@@ -8,7 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from riskstream.sources.batches import splittable_writer
 from riskstream.sources.files import Folder, watch_parquet
 
 _DELIVERED = "msg_offset bigint, broker_time timestamp, msg_key binary, msg_value binary"
@@ -22,16 +24,22 @@ class KafkaTopic:
     name: str
     max_offsets_per_trigger: int | None = None
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def source_options(self, n_tasks: int) -> dict[str, str | int]:
+        """The options of Spark's Kafka source for reading the topic with ``n_tasks`` or more."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             # Without this, a topic with one partition would be read and parsed by one task.
-            "minPartitions": spark.sparkContext.defaultParallelism,
+            "minPartitions": n_tasks,
         }
         if self.max_offsets_per_trigger is not None:
             options["maxOffsetsPerTrigger"] = self.max_offsets_per_trigger
+        return options
+
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The stream of messages; offsets count within each ``msg_partition``."""
+        options = self.source_options(spark.sparkContext.defaultParallelism)
         return spark.readStream.load(format="kafka", **options).selectExpr(
             "partition AS msg_partition",
             "offset AS msg_offset",
@@ -41,6 +49,7 @@ class KafkaTopic:
         )
 
     def publish(self, messages: DataFrame) -> None:
+        """Send a table of messages."""
         self._outgoing(messages).write.save(format="kafka", **self._sink_options())
 
     def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
@@ -67,19 +76,21 @@ class FolderTopic:
     path: str
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The stream of messages. A subscriber may start before anything is published."""
         return watch_parquet(spark, Folder(spark, self.path).make(), _DELIVERED)
 
     def publish(self, messages: DataFrame) -> None:
-        messages.write.mode("append").parquet(self.path)
+        """Add a table of messages."""
+        splittable_writer(messages).mode("append").parquet(self.path)
 
     def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that stores a stream of messages exactly once, also across restarts."""
         writer = messages.writeStream.format("parquet")
         return writer.options(path=self.path, checkpointLocation=checkpoint)
 
-    def read(self, spark: SparkSession, carried: str) -> DataFrame:
-        """Everything published so far, with the ``carried`` columns (DDL) stored beside it."""
-        return spark.read.schema(f"{carried}, msg_key binary, msg_value binary").parquet(self.path)
+    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        """Everything published so far, under the schema that it was published with."""
+        return spark.read.schema(schema).parquet(self.path)
 
 
 Topic = KafkaTopic | FolderTopic

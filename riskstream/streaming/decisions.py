@@ -1,5 +1,7 @@
 """Scoring the message stream: a log of all decisions, or a table of each application's latest."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,26 +10,47 @@ from riskstream.loans import FEATURES
 from riskstream.models import Model
 from riskstream.operators.messages import decode_messages
 from riskstream.operators.scoring import score
+from riskstream.sources.files import Folder
 from riskstream.sources.keyed_table import KeyedTable
-from riskstream.streaming.sinks import append_writer, batch_writer
+from riskstream.streaming.sinks import batch_writer
 
 _LOG_SCHEMA = """msg_offset bigint, application_id string, model_id bigint,
-    probability double, prediction int"""
+    probability double, prediction int, batch_id bigint"""
 _CURRENT_SCHEMA = """application_id string, n_messages bigint, msg_offset bigint,
     margin double, prediction int"""
 
 
-def log_writer(messages: DataFrame, checkpoint: str, model: Model, path: str) -> DataStreamWriter:
-    """Append one decision per message; it is null where the model cannot score the record."""
-    decisions = _score_messages(messages, model).select(
-        "msg_offset", "application_id", "model_id", "probability", "prediction"
-    )
-    return append_writer(decisions, path, checkpoint)
+class DecisionLog:
+    """A Parquet table with one decision per message, in one partition per micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def add(self, records: DataFrame, model: Model, batch_id: int) -> None:
+        """Append a batch's decisions. Those of a batch that comes again stay as they were made."""
+        decisions = score(records, FEATURES, model).select(
+            "msg_offset", "application_id", "model_id", "probability", "prediction"
+        )
+        self._folder.write_table_once(f"batch_id={batch_id}", decisions)
+
+    def read(self) -> DataFrame:
+        """All decisions so far; they are null where the model could not score the record."""
+        return self._folder.read_table(_LOG_SCHEMA)
+
+
+def log_writer(
+    messages: DataFrame, checkpoint: str, current_model: Callable[[], Model], log: DecisionLog
+) -> DataStreamWriter:
+    """Log a decision on every message.
+
+    ``current_model`` is asked before each micro-batch, so a store's ``load_model`` makes the
+    stream follow a trainer that runs beside it.
+    """
 
+    def decide(records: DataFrame, epoch: int) -> None:
+        log.add(records, current_model(), epoch)
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The decisions that completed micro-batches have appended."""
-    return spark.read.schema(_LOG_SCHEMA).parquet(path)
+    return batch_writer(_decode(messages), decide, checkpoint)
 
 
 def current_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -48,13 +71,13 @@ def upsert_writer(
     messages: DataFrame, checkpoint: str, model: Model, table: KeyedTable
 ) -> DataStreamWriter:
     """Merge the decisions on messages with an application id into a :func:`current_table`."""
-    decisions = (
-        _score_messages(messages, model)
-        .where("application_id != ''")
-        .selectExpr("application_id", "1L AS n_messages", "msg_offset", "margin", "prediction")
+    identified = _decode(messages).where("application_id != ''")
+    decisions = score(identified, FEATURES, model).selectExpr(
+        "application_id", "1L AS n_messages", "msg_offset", "margin", "prediction"
     )
     return batch_writer(decisions, table.merge, checkpoint)
 
 
-def _score_messages(messages: DataFrame, model: Model) -> DataFrame:
-    return score(decode_messages(messages, ["application_id", *FEATURES.columns]), FEATURES, model)
+def _decode(messages: DataFrame) -> DataFrame:
+    fields = ["application_id", *FEATURES.columns]
+    return decode_messages(messages, fields).select("msg_offset", *fields)

@@ -1,23 +1,16 @@
-"""Ways to run a stream: live, over a backlog, or on a table that is played back part by part."""
+"""Ways to run a stream: once over a backlog, or live on a trigger."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskstream.functions import draws
-from riskstream.sources.batches import write_parts
-from riskstream.sources.files import Folder, temporary_folder
-
-WriterFactory = Callable[[DataFrame, str], DataStreamWriter]
-
 POLL_SECONDS = 0.1
 
 
 def run_available(writer: DataStreamWriter) -> None:
     """Process everything that the source holds now, then stop."""
-    with _running(writer.trigger(availableNow=True)) as query:
+    with running(writer.trigger(availableNow=True)) as query:
         query.awaitTermination()
 
 
@@ -27,63 +20,19 @@ def run_live(
     until: Callable[[StreamingQuery], bool] = lambda query: False,
 ) -> None:
     """Process what has arrived every ``interval``, until told to stop, interrupted or failed."""
-    with _running(writer.trigger(processingTime=interval)) as query:
+    with running(writer.trigger(processingTime=interval)) as query:
         while not (query.awaitTermination(POLL_SECONDS) or until(query)):
             continue
 
 
 def has_triggered(query: StreamingQuery) -> bool:
-    """Whether a query has finished its first trigger, which takes the source's whole backlog."""
+    """Whether a query has finished its first trigger, which fires as soon as it starts."""
     return query.lastProgress is not None
 
 
-class Replay:
-    """A table played back as a file stream, with one micro-batch per value of an integer key.
-
-    The parts are staged once and then moved into the watched folder one at a time, each after
-    the one before has been processed. Epoch ``n`` of the stream therefore holds ``keys[n]``.
-    """
-
-    def __init__(self, rows: DataFrame, key: Column, folder: Folder):
-        parts = write_parts(rows, key, folder)
-        self.keys = list(parts)
-        self._parts = list(parts.values())
-        self._n_delivered = 0
-        self._schema = rows.schema
-        self._folder = folder
-
-    def play(self, make_writer: WriterFactory, until: int | None = None) -> None:
-        """Start a query, feed it the parts before number ``until`` (default all), and stop it.
-
-        ``make_writer`` gets the stream and a checkpoint folder. All calls share that checkpoint,
-        so a later call is a restart, which first finishes a micro-batch that had failed.
-        """
-        reader = self._folder.spark.readStream.schema(self._schema)
-        stream = reader.parquet(self._folder.make("inbox"), recursiveFileLookup=True)
-        with _running(make_writer(stream, self._folder.path("checkpoint"))) as query:
-            query.processAllAvailable()
-            for part in self._parts[self._n_delivered : until]:
-                self._folder.move(part, f"inbox/{self._n_delivered}")
-                self._n_delivered += 1
-                query.processAllAvailable()
-
-
-@contextmanager
-def replay_of(rows: DataFrame, key: Column) -> Iterator[Replay]:
-    """A replay whose staged copy and checkpoint are removed when the block ends."""
-    with temporary_folder(rows.sparkSession, "replay") as folder:
-        yield Replay(rows, key, folder)
-
-
-def play_with_restart(rows: DataFrame, id_column: str, make_writer: WriterFactory) -> None:
-    """Stream a table in two arbitrary halves, with a stop and a restart between them."""
-    with replay_of(rows, draws.integer_between(id_column, "half", 0, 1)) as replay:
-        replay.play(make_writer, until=1)
-        replay.play(make_writer)
-
-
 @contextmanager
-def _running(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+def running(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+    """A started query that is stopped when the block ends, however it ends."""
     query = writer.start()
     try:
         yield query

@@ -1,90 +1,90 @@
 """Training on a stream of messages, with every micro-batch applied exactly once."""
 
-import json
 import uuid
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskstream.learning.trainer import IncrementalTrainer
-from riskstream.models import Model
 from riskstream.operators.messages import decode_messages
+from riskstream.sources.batches import cached
 from riskstream.sources.files import Folder
-from riskstream.sources.model_store import ModelStore
-from riskstream.streaming.runs import Replay
+from riskstream.streaming.decisions import DecisionLog
+from riskstream.streaming.replay import Replay
 from riskstream.streaming.sinks import batch_writer
 
 
+class StreamLearner:
+    """One stream's model, which goes on from the newest version in the trainer's store.
+
+    Weights, counters and feature state come from storage alone. Each version records the stream
+    and batch it came from, so a batch that is delivered again after a crash is recognised and
+    skipped, while the batches of a new checkpoint, which count from 0 again, are not.
+    """
+
+    def __init__(self, trainer: IncrementalTrainer, checkpoint: str):
+        self._trainer = trainer
+        self.model = trainer.store.load_model()
+        stream_id = _stream_id(Folder(trainer.store.folder.spark, checkpoint))
+        if self.model.stream_id != stream_id:
+            self.model = replace(self.model, stream_id=stream_id, batch_id=None)
+
+    def learn(self, records: DataFrame, batch_id: int) -> None:
+        """Train on a batch and save the new version, unless the model has seen the batch."""
+        if self.model.batch_id is None or batch_id > self.model.batch_id:
+            self.model = self._trainer.train(self.model, records, batch_id)
+
+
 def training_writer(
     messages: DataFrame,
     checkpoint: str,
     trainer: IncrementalTrainer,
     batch_id_of: Callable[[int], int] = lambda epoch: epoch,
 ) -> DataStreamWriter:
-    """Decode the messages and update the store's newest model on each micro-batch.
-
-    Weights, counters and feature state come from storage alone. Each version records the stream
-    and batch it came from, so a batch that is delivered again after a crash is recognised and
-    skipped, while the batches of a new checkpoint, which count from 0 again, are not.
-    """
-    stream_id = _stream_id(messages.sparkSession, checkpoint)
-    model = trainer.store.load_model()
-    if model.stream_id != stream_id:
-        model = replace(model, stream_id=stream_id, batch_id=None)
+    """Decode the messages and update the store's newest model on each micro-batch."""
+    learner = StreamLearner(trainer, checkpoint)
 
     def learn(records: DataFrame, epoch: int) -> None:
-        nonlocal model
-        batch_id = batch_id_of(epoch)
-        if model.batch_id is None or batch_id > model.batch_id:
-            model = trainer.train(model, records, batch_id)
+        learner.learn(records, batch_id_of(epoch))
 
     fields = [*trainer.spec.columns, "label"]
     records = decode_messages(messages, ["timestamp", *fields]).select("event_timestamp", *fields)
     return batch_writer(records, learn, checkpoint)
 
 
-def train_on_replay(replay: Replay, trainer: IncrementalTrainer, until: int | None = None) -> None:
-    """Train on replayed messages, with the replay's keys as batch ids."""
-
-    def make_writer(messages: DataFrame, checkpoint: str) -> DataStreamWriter:
-        return training_writer(messages, checkpoint, trainer, lambda epoch: replay.keys[epoch])
-
-    replay.play(make_writer, until)
-
+def score_then_train_writer(
+    messages: DataFrame,
+    checkpoint: str,
+    trainer: IncrementalTrainer,
+    log: DecisionLog,
+    batch_id_of: Callable[[int], int] = lambda epoch: epoch,
+) -> DataStreamWriter:
+    """Log the current model's decisions on each micro-batch, and only then learn from it."""
+    learner = StreamLearner(trainer, checkpoint)
 
-def rehearse_recovery(replay: Replay, trainer: IncrementalTrainer) -> None:
-    """Train on a replay in three lives: one is stopped, one crashes, and the third finishes.
+    def decide_and_learn(records: DataFrame, epoch: int) -> None:
+        with cached(records):
+            log.add(records, learner.model, batch_id_of(epoch))
+            learner.learn(records, batch_id_of(epoch))
 
-    The crash comes at the worst moment, after a batch's metrics and halfway through its model.
-    """
-    train_on_replay(replay, trainer, until=len(replay.keys) // 2)
-    failing = _FailingStore(trainer.store.folder.spark, trainer.store.folder.root)
-    try:
-        train_on_replay(replay, replace(trainer, store=failing))
-    except StreamingQueryException:
-        if not failing.has_failed:
-            raise
-    train_on_replay(replay, trainer)
+    fields = ["application_id", *trainer.spec.columns, "label"]
+    records = decode_messages(messages, fields).select("msg_offset", *fields)
+    return batch_writer(records, decide_and_learn, checkpoint)
 
 
-class _FailingStore(ModelStore):
-    """A store whose model saves break off halfway."""
+def train_on_replay(replay: Replay, trainer: IncrementalTrainer, until: int | None = None) -> None:
+    """Train on replayed messages, with the replay's keys as batch ids."""
 
-    has_failed = False
+    def make_writer(messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        return training_writer(messages, checkpoint, trainer, replay.key_of)
 
-    def save_model(self, model: Model) -> None:
-        text = json.dumps(model.to_document())
-        self.folder.write_text(self.folder.draft_name(), text[: len(text) // 2])
-        self.has_failed = True
-        raise OSError("rehearsed failure while saving a model")
+    replay.play(make_writer, until)
 
 
-def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+def _stream_id(checkpoint: Folder) -> str:
     """An id that lasts exactly as long as the checkpoint, and so as its batch numbering."""
-    folder = Folder(spark, checkpoint)
-    if not folder.exists("stream_id"):
-        folder.write_text("stream_id", uuid.uuid4().hex)
-    return folder.read_text("stream_id")
+    if not checkpoint.exists("stream_id"):
+        checkpoint.write_text("stream_id", uuid.uuid4().hex)
+    return checkpoint.read_text("stream_id")

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from riskstream import loans
-from riskstream.sources import tables
+from riskstream.sources.tables import ALL_TABLES
 
 # Shortly before 02:00 on a night when North American clocks skip that hour.
 START = datetime(2025, 3, 9, 1, 30, tzinfo=UTC)
@@ -57,7 +57,7 @@ def build() -> dict[str, list[dict]]:
 
 def write(folder: Path, contents: dict[str, list[dict]], n_files: int = 3) -> str:
     """Store the tables in a data folder and return its path."""
-    schemas = {t.name: t.schema for t in vars(tables).values() if isinstance(t, tables.Table)}
+    schemas = {table.name: table.schema for table in ALL_TABLES}
     for name, rows in contents.items():
         columns = map(str.split, schemas[name].split(","))
         schema = pa.schema([(column, _ARROW_TYPES[data_type]) for column, data_type in columns])

@@ -8,6 +8,9 @@ from tests import awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+# On so few rows the optimising compiler costs far more time than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -63,7 +67,8 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Only the tables that must have rows have some."""
     required = ("saved_models", "category_levels")
-    tables = {name: rows if name in required else [] for name, rows in awkward_tables.build().items()}
+    filled = awkward_tables.build()
+    tables = {name: rows if name in required else [] for name, rows in filled.items()}
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), tables)
 
 

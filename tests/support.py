@@ -8,13 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from riskstream.sources import tables
+from riskstream.sources.tables import ALL_TABLES
 
 
 def duckdb_table(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in vars(tables).values():
-            if isinstance(table, tables.Table) and (path := Path(table.path(data_dir))).exists():
+        for table in ALL_TABLES:
+            if (path := Path(table.path(data_dir))).exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(table.name)
         return connection.sql(sql).to_arrow_table()
