@@ -10,16 +10,23 @@ from riskstream.models import DEFAULT_PENALTY, Coefficients, FeatureSpec, Model
 from riskstream.operators.features import encode, fit_state
 from riskstream.sources.model_store import ModelStore
 
+MAX_ITERATIONS = 500
+
 # With one label only the best intercept is infinite. This one leaves a loss below 1e-13.
 _CERTAIN = 30.0
 
 
-def fit_converged(vectors: DataFrame, penalty: float = DEFAULT_PENALTY) -> Coefficients:
+def fit_converged(
+    vectors: DataFrame, penalty: float = DEFAULT_PENALTY, tolerance: float = 1e-6
+) -> Coefficients:
     """Minimise the objective over at least one row of ``features`` and ``label``.
 
-    The penalty applies to the slots as they are given, not to rescaled ones.
+    The penalty applies to the slots as they are given, not to rescaled ones. The default
+    ``tolerance`` settles the predictions; settling every single weight takes a smaller one.
     """
-    regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-9, maxIter=500)
+    regression = LogisticRegression(
+        regParam=penalty, standardization=False, tol=tolerance, maxIter=MAX_ITERATIONS
+    )
     fitted = regression.fit(vectors.select(array_to_vector("features").alias("features"), "label"))
     intercept = min(max(fitted.intercept, -_CERTAIN), _CERTAIN)
     return Coefficients(fitted.coefficients.toArray().tolist(), intercept)

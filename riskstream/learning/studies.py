@@ -86,7 +86,7 @@ def find_minimum(rows: DataFrame, width: int, penalty: float = DEFAULT_PENALTY)
     with cached_batch(rows.where("is_usable").select("features", "label")) as (vectors, n_used):
         result = (n_used, None, None, None)
         if 0 < vectors.where("label = 1").count() < n_used:
-            model = fit_converged(vectors, penalty)
+            model = fit_converged(vectors, penalty, tolerance=1e-9)
             (fit,) = evaluate(examples_from_vectors(vectors, width), [model])
             objective = fit.log_loss + penalty / 2 * math.hypot(*model.weights) ** 2
             result = (n_used, objective, model.weights, model.intercept)

@@ -13,7 +13,9 @@ _VALID = {
     "person_income": "person_income BETWEEN 12000 AND 72000",
     "loan_amnt": "loan_amnt BETWEEN 1000 AND 35000",
     "loan_int_rate": "loan_int_rate BETWEEN 10 AND 20",
-    "loan_percent_income": "abs(loan_percent_income - loan_amnt / nullif(person_income, 0)) <= 501e-5",
+    "loan_percent_income": (
+        "abs(loan_percent_income - loan_amnt / nullif(person_income, 0)) <= 501e-5"
+    ),
     "label": "label IN (0, 1)",
 } | {
     name: f"{name} IN (SELECT category FROM category_levels l WHERE l.field_name = '{name}')"

@@ -11,7 +11,8 @@ from riskstream.plans.shared_sql import (
 _WRITES = rf"""
 writes AS (SELECT DISTINCT * FROM output_files),
 documents AS (
-    SELECT *, {json_integer("model_id", "BIGINT")} AS stated_id, {json_double("accuracy")} AS stated,
+    SELECT *, {json_integer("model_id", "BIGINT")} AS stated_id,
+           {json_double("accuracy")} AS stated,
            stated_id IS NOT NULL AND coalesce(isfinite(stated), false) AS is_readable
     FROM (SELECT *, {json_object_or_null("file_text")} AS doc FROM writes)
     WHERE regexp_full_match(file_path, 'metrics/batch_[0-9]+_metrics\.json')),

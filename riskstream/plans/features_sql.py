@@ -57,7 +57,8 @@ DENSIFY_VECTORS = """
 WITH expanded AS (
     SELECT row_id,
            if(vec_indices IS NULL, vec_values, list_transform(
-               range(vec_size), lambda slot: coalesce(vec_values[list_position(vec_indices, slot)], 0)
+               range(vec_size),
+               lambda slot: coalesce(vec_values[list_position(vec_indices, slot)], 0)
            )) AS features,
            label
     FROM learner_rows)

@@ -6,7 +6,8 @@ from riskstream.plans.shared_sql import ALL_FINITE, HAS_CATEGORIES, PARSED_MESSA
 _RECORD = ", ".join(RECORD_COLUMNS.values())
 _IS_BLANK = " AND ".join(f"{column} IS NULL" for column in RECORD_COLUMNS.values())
 _LOST_TO_TYPE = " OR ".join(
-    f"(json_type(doc, '{name}') != 'NULL' AND {name} IS NULL)" for name in (*FEATURES.numbers, "label")
+    f"(json_type(doc, '{name}') != 'NULL' AND {name} IS NULL)"
+    for name in (*FEATURES.numbers, "label")
 )
 _IS_KEPT = " ".join(
     f"WHEN '{name}' THEN {column} IS NOT NULL" for name, column in RECORD_COLUMNS.items()

@@ -46,7 +46,11 @@ class Folder:
         """The visible entries of a subfolder, sorted; none if it doesn't exist."""
         if not self.exists(subfolder):
             return []
-        found = (entry.getPath().getName() for entry in self._fs.listStatus(self._entry(subfolder)))
+        # Joined in the JVM, because fetching thousands of entries one by one would take seconds.
+        entries = self._fs.listStatus(self._entry(subfolder))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def make(self, subfolder: str = "") -> str:

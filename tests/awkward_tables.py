@@ -85,6 +85,12 @@ def clean_record(rng: random.Random) -> dict:
     }
 
 
+def clean_records(n_records: int) -> list[dict]:
+    """Always the same clean records, numbered by ``record_id``."""
+    rng = random.Random(3)
+    return [clean_record(rng) | {"record_id": number} for number in range(n_records)]
+
+
 def _moment(rng):
     return START + timedelta(seconds=rng.randrange(7200), microseconds=rng.choice([0, 120000, 7]))
 
@@ -107,14 +113,15 @@ def _batched_records(rng):
     constant = clean_record(rng) | {loans.RATE: 14.3, loans.RATIO: 0.1}
     for batch_id, size in BATCH_SIZES.items():
         for _ in range(size):
-            record = {SINGLE: clean_record(rng), CONSTANT: constant}.get(batch_id, _dirty_record(rng))
+            special = {SINGLE: clean_record(rng), CONSTANT: constant}
+            record = special.get(batch_id, _dirty_record(rng))
             lacking = {UNUSABLE: {loans.INTENT: None}, UNLABELLED: {"label": None}}
             yield batch_id, record | lacking.get(batch_id, {})
 
 
 def _applications(rng):
     return [
-        record | {"record_id": 7 * n - 50, "batch_id": batch_id, "timestamp_text": record["timestamp"]}
+        dict(record, record_id=7 * n - 50, batch_id=batch_id, timestamp_text=record["timestamp"])
         for n, (batch_id, record) in enumerate(_batched_records(rng))
     ]
 
@@ -175,7 +182,10 @@ def _output_files(rng):
         batch, model = rng.randrange(25), rng.randrange(3)
         document = {"batch_id": 99, "model_id": model, "accuracy": rng.choice([0, 0.5, 0.75])}
         text = rng.choice([json.dumps(document, indent=2)] * 4 + [rng.choice(unreadable)])
-        paths = [f"metrics/batch_{batch:02}_metrics.json", f"models/model_{model}_batch_{batch}.bin"]
+        paths = [
+            f"metrics/batch_{batch:02}_metrics.json",
+            f"models/model_{model}_batch_{batch}.bin",
+        ]
         rows.append(
             {
                 "write_id": write_id,

@@ -1,14 +1,40 @@
 """Reading expected results from DuckDB, and comparing results regardless of row order."""
 
+import importlib
+import importlib.util
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from riskstream.sources.tables import ALL_TABLES
+from riskstream.plans import JOBS
+from riskstream.sources.tables import ALL_TABLES, APPLICATIONS, small_table
+
+
+def statement_of(name: str) -> str | None:
+    """The SQL that stands beside a job's module under the job's name, if there is any."""
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
+def records_table(spark: SparkSession, records: list[dict]) -> DataFrame:
+    """The records with the archive's columns; what a record lacks is null."""
+    columns = [column.split()[0] for column in APPLICATIONS.schema.split(",")]
+    rows = [tuple(map(record.get, columns)) for record in records]
+    return small_table(spark, rows, APPLICATIONS.schema)
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
 
 
 def duckdb_table(data_dir: str, sql: str) -> pa.Table:

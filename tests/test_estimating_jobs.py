@@ -24,7 +24,9 @@ def assert_is_quantile(estimate: float, ascending: list[float], share: float) ->
 def test_number_quantiles(spark, data_dir):
     rows = spark_rows(audits.approx_number_quantiles(spark, data_dir))
     finite = {
-        (batch_id, name): sorted(r[name] for r in batch if r[name] is not None and math.isfinite(r[name]))
+        (batch_id, name): sorted(
+            r[name] for r in batch if r[name] is not None and math.isfinite(r[name])
+        )
         for batch_id, batch in in_batches(duckdb_rows(data_dir, "FROM loan_applications")).items()
         for name in FEATURES.numbers
     }

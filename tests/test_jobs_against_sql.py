@@ -1,19 +1,9 @@
 """Every job that has a statement in SQL returns what DuckDB computes from it."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from riskstream.plans import JOBS
-from tests.support import assert_same_rows, duckdb_rows, spark_rows
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
+from tests.support import assert_same_rows, duckdb_rows, spark_rows, statement_of
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])

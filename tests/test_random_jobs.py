@@ -81,7 +81,8 @@ def test_stamping_keeps_given_ids_and_makes_distinct_new_ones(spark, data_dir, r
 
 def test_every_event_gets_one_application(spark, data_dir):
     rows = spark_rows(publishing.synthetic_applications(spark, data_dir), "event_id")
-    events = duckdb_rows(data_dir, "SELECT event_id, min(ts) AS ts FROM events GROUP BY 1 ORDER BY 1")
+    first_times = "SELECT event_id, min(ts) AS ts FROM events GROUP BY event_id ORDER BY event_id"
+    events = duckdb_rows(data_dir, first_times)
 
     assert [(row["event_id"], row["timestamp_text"]) for row in rows] == [
         (event["event_id"], iso_text(event["ts"])) for event in events
@@ -90,6 +91,25 @@ def test_every_event_gets_one_application(spark, data_dir):
     assert len(ids) == len(rows) and all(map(UUID_4.fullmatch, ids))
 
 
+def test_every_streamed_event_is_published_once_as_its_application(spark, data_dir, tmp_path):
+    publishing.stream_generate_applications(spark, data_dir, str(tmp_path))
+    rows = spark_rows(publishing.stream_generate_applications(spark, data_dir, str(tmp_path)))
+    drawn = in_batches(spark_rows(publishing.synthetic_applications(spark, data_dir)), "event_id")
+    events = duckdb_rows(data_dir, "SELECT event_id, ts FROM events")
+
+    messages = [row | json.loads(row["value_text"]) for row in rows]
+    assert Counter((m["event_id"], m["timestamp"]) for m in messages) == Counter(
+        (event["event_id"], iso_text(event["ts"])) for event in events
+    )
+    for message in messages:
+        (application,) = drawn[message["event_id"]]
+        assert message["key_text"] == message["application_id"] == application["application_id"]
+        assert all(message[name] == application[name] for name in loans.REQUEST_ATTRIBUTES)
+        assert message[loans.RATIO] == round(message[loans.AMOUNT] / message[loans.INCOME], 2)
+        is_certain = message[loans.PRIOR_DEFAULT] == "Yes" and message[loans.RATIO] > 0.4
+        assert message["label"] in ((1,) if is_certain else (0, 1))
+
+
 def test_drawn_attributes_are_uniform_and_independent(spark, sample_dir):
     rows = spark_rows(publishing.synthetic_applications(spark, sample_dir))
     five_errors = 5 / math.sqrt(len(rows))

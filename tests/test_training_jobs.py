@@ -58,7 +58,8 @@ def assert_reports_its_own_models(history: list[dict], batches: list[Examples],
 
 def assert_near_converged(history: list[dict], everything: Examples) -> None:
     if everything:
-        reached = np.average([r["accuracy"] for r in history], weights=[r["n_used"] for r in history])
+        sizes = [row["n_used"] for row in history]
+        reached = np.average([row["accuracy"] for row in history], weights=sizes)
         assert reached >= everything.accuracy(everything.minimum()) - ACCURACY_SLACK
 
 
@@ -110,6 +111,26 @@ def test_stop_and_crash_leave_the_models_of_an_unbroken_run(spark, data_dir, mes
     assert len(visible_files(tmp_path)) == 2 * len(history)
 
 
+def test_messages_are_decided_before_their_labels_are_learned(spark, data_dir, messages):
+    rows = spark_rows(stream_training.stream_score_then_train(spark, data_dir))
+    decisions = {row["msg_offset"]: row for row in rows}
+
+    assert len(rows) == len(messages)
+    frozen, outcomes = None, []
+    for n_earlier, (batch_id, batch) in enumerate(in_batches(messages).items()):
+        for message in batch:
+            decision = decisions[message["msg_offset"]]
+            is_scorable = bool(frozen and frozen.vector(message))
+            assert decision["batch_id"] == batch_id
+            assert decision["model_id"] == (n_earlier if frozen else None)
+            assert (decision["prediction"] is not None) == is_scorable
+            if is_scorable and message["label"] in (0, 1):
+                is_right = decision["prediction"] == message["label"]
+                outcomes.append({"n_used": 1, "accuracy": is_right})
+        frozen = frozen or fit(batch)
+    assert_near_converged(outcomes, examples_of(messages, frozen))
+
+
 def test_live_training_learns_from_the_backlog_once(spark, data_dir, messages, tmp_path):
     history = spark_rows(stream_training.live_topic_training(spark, data_dir, str(tmp_path)))
     again = spark_rows(stream_training.live_topic_training(spark, data_dir, str(tmp_path)))
@@ -125,7 +146,7 @@ def test_published_requests_are_learned_day_by_day(spark, data_dir):
     requests = duckdb_rows(data_dir, "FROM loan_requests")
     days = {r["request_id"]: r["received_at"] and r["received_at"].date() for r in requests}
     records = [
-        json.loads(row["value_text"], object_hook=_with_float_rate) | {"day": days[row["request_id"]]}
+        _with_float_rate(json.loads(row["value_text"])) | {"day": days[row["request_id"]]}
         for row in spark_rows(publishing.publish_labelled_applications(spark, data_dir))
     ]
 
@@ -212,7 +233,7 @@ def test_penalties_are_judged_on_unseen_batches(spark, data_dir, learner_rows):
             point = examples.after_five_steps(point, alpha)
         log_loss = total / sum(map(len, batches)) if batches else None
         norm = math.hypot(*point[:-1])
-        expected.append({"alpha": alpha, "log_loss": log_loss, "weight_norm": norm, "is_best": False})
+        expected.append(dict(alpha=alpha, log_loss=log_loss, weight_norm=norm, is_best=False))
     min(expected, key=lambda row: row["log_loss"] or 0)["is_best"] = True
 
     assert_same_rows(spark_rows(training.penalty_sweep(spark, data_dir)), expected)
