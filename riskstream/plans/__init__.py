@@ -37,6 +37,7 @@ _MODULES = (
     deployments,
 )
 
+# Every public function of those modules, by name.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in _MODULES

@@ -13,7 +13,11 @@ RATIO_TOLERANCE = 0.00501
 
 
 def value_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per batch and field the nulls and the values that the publisher cannot have sent."""
+    """Count per batch and field the nulls and the values that the publisher cannot have sent.
+
+    A category is valid if it is declared, a number if it lies in the publisher's range, and the
+    ratio if it agrees with the record's own amount and income.
+    """
     records, levels = APPLICATIONS.read(spark, data_dir), CATEGORY_LEVELS.read(spark, data_dir)
     tests = {name: F.col(name).between(*bounds) for name, bounds in NUMBER_RANGES.items()}
     tests[RATIO] = F.abs(F.col(RATIO) - F.try_divide(AMOUNT, INCOME)) <= RATIO_TOLERANCE
@@ -24,12 +28,20 @@ def value_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which batches are free of bad numbers and labels and have the full feature width."""
+    """Tell which batches are free of bad numbers and labels and have the full feature width.
+
+    A trainer without tolerance would stop at any other batch. Records with a null category don't
+    count against a batch, since fitting drops them anyway.
+    """
     return record_audits.check_batches(APPLICATIONS.read(spark, data_dir), FEATURES, FULL_WIDTH)
 
 
 def slot_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name every feature slot under a per-batch fit, and mark where its meaning changes."""
+    """Name every feature slot under a per-batch fit, and mark where its meaning changes.
+
+    Slots follow the order of frequency, so a refit can swap them. A weight that stayed in its slot
+    would then apply to another value.
+    """
     return record_audits.compare_slot_layouts(APPLICATIONS.read(spark, data_dir), FEATURES)
 
 
@@ -39,12 +51,19 @@ def approx_number_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each batch's means and deviations with those the newest model scales by."""
+    """Compare each batch's means and deviations with those the newest model scales by.
+
+    ``mean_shift`` is in units of the model's deviation, and ``spread_ratio`` is 1 if the spread is
+    unchanged.
+    """
     state = read_newest_model(spark, data_dir).features
     return record_audits.measure_drift(APPLICATIONS.read(spark, data_dir), FEATURES, state)
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the category values for which the newest model has to skip records."""
+    """List the category values for which the newest model has to skip records.
+
+    Text is compared exactly, so values that differ only in case or padding show up here too.
+    """
     state = read_newest_model(spark, data_dir).features
     return record_audits.find_unseen_categories(APPLICATIONS.read(spark, data_dir), FEATURES, state)

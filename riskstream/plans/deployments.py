@@ -20,7 +20,11 @@ from riskstream.streaming.replay import play_with_restart
 
 
 def model_to_load_at_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which version a trainer would have loaded had it started with each batch."""
+    """Tell which version a trainer would have loaded had it started with each batch.
+
+    That is the newest complete version saved by the time of the batch's first message, or else an
+    untrained model of zero weights.
+    """
     messages, saved = MESSAGES.read(spark, data_dir), read_complete_versions(spark, data_dir)
     starts = messages.groupBy("batch_id").agg(F.min("broker_time").alias("started_at"))
     return versions.with_model_as_of(starts, "started_at", saved, FULL_WIDTH)
@@ -29,14 +33,20 @@ def model_to_load_at_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_store_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Put the saved versions into a model store, and list the slots of those that load again."""
+    """Put the saved versions into a model store, and list the slots of those that load again.
+
+    Versions whose save broke off stay unfinished in the store and don't come back.
+    """
     store = ModelStore(spark, output_dir or fresh_path(spark, "models"))
     store.import_versions(read_saved_versions(spark, data_dir))
     return versions.list_slots(store.versions(), FEATURES)
 
 
 def metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather all deployments' metrics documents, as their last overwrites left them."""
+    """Gather all deployments' metrics documents, as their last overwrites left them.
+
+    The last write counts even if it is unreadable; ``model_id`` and ``accuracy`` are null then.
+    """
     return deployments.final_metrics(OUTPUT_FILES.read(spark, data_dir))
 
 
@@ -58,10 +68,17 @@ def run_accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_restart_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the restarts that reset a deployment's model counter, and where it then resumed."""
+    """Find the restarts that reset a deployment's model counter, and where it then resumed.
+
+    ``kind`` is 'went_on' with a later batch, 'replayed' the same one, or 'rewound' to an earlier
+    one.
+    """
     return deployments.find_restarts(OUTPUT_FILES.read(spark, data_dir))
 
 
 def unpaired_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find batches that a crash left with metrics but no matching model, or the reverse."""
+    """Find batches that a crash left with metrics but no matching model, or the reverse.
+
+    ``problem`` is 'no_metrics', 'unreadable_metrics', 'no_model' or 'other_model'.
+    """
     return deployments.find_unpaired(OUTPUT_FILES.read(spark, data_dir))

@@ -12,7 +12,11 @@ from riskstream.sources.tables import APPLICATIONS, CATEGORY_LEVELS, LEARNER_ROW
 
 
 def category_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each category's values in the archive and number them, most frequent first."""
+    """Count each category's values in the archive and number them, most frequent first.
+
+    Ties go by code point. Categories are fitted in turn, and a record with a null in one of them
+    doesn't count for the later ones.
+    """
     counts = vocabularies.count_categories(APPLICATIONS.read(spark, data_dir), FEATURES.categories)
     return vocabularies.rank_categories(counts, vocabularies.by_frequency()).drop("n_categories")
 
@@ -28,7 +32,11 @@ def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declared_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-hot encode against the declared category values, so the data cannot change the width."""
+    """One-hot encode against the declared category values, so the data cannot change the width.
+
+    A list of k values gives k - 1 flags, all 0 for its last value. A record with a null or
+    undeclared value is dropped.
+    """
     records, levels = APPLICATIONS.read(spark, data_dir), CATEGORY_LEVELS.read(spark, data_dir)
     fields = FEATURES.categories
     indexed = vocabularies.index_categories(records, fields, levels, ["level_index", "level_id"])
@@ -47,7 +55,11 @@ def standardize_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the features on the whole archive and give every complete record its vector."""
+    """Fit the features on the whole archive and give every complete record its vector.
+
+    A record is complete if no category is null and every number is finite. Its label is copied as
+    it is.
+    """
     encoded = features.fit_and_encode(APPLICATIONS.read(spark, data_dir), FEATURES)
     return encoded.select("record_id", "features", "label")
 
@@ -77,6 +89,9 @@ def frozen_feature_vectors(
 
 
 def densify_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand stored sparse and dense vectors to plain arrays, and flag those fit to learn from."""
+    """Expand stored sparse and dense vectors to plain arrays, and flag those fit to learn from.
+
+    No row is dropped. One is usable if it has the full width, finite slots and a label of 0 or 1.
+    """
     expanded = expand_vectors(LEARNER_ROWS.read(spark, data_dir), FULL_WIDTH)
     return expanded.select("row_id", "features", "label", "is_usable")

@@ -15,7 +15,11 @@ from riskstream.streaming.replay import play_with_restart
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every message into the ten record fields and its event time; damage gives nulls."""
+    """Decode every message into the ten record fields and its event time; damage gives nulls.
+
+    A wrongly typed field is null and spares the others. A value that isn't one whole JSON object
+    gives ten nulls, and its row stays.
+    """
     records = decode_messages(MESSAGES.read(spark, data_dir))
     return records.select("msg_offset", "batch_id", *RECORD_COLUMNS.values(), "event_timestamp")
 
@@ -35,7 +39,11 @@ def quarantine_messages(
 
 
 def stream_dump_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the message stream in a folder per batch, across a restart, and sum each one up."""
+    """Archive the message stream in a folder per batch, across a restart, and sum each one up.
+
+    Unreadable, late and resent messages are stored too, each offset once. The summary is computed
+    from the stored records.
+    """
     path = fresh_path(spark, "archive")
     play_with_restart(spark, PAYLOADS, data_dir, partial(archive_writer, path=path))
     is_blank = " AND ".join(f"{column} IS NULL" for column in RECORD_COLUMNS.values())
@@ -55,7 +63,10 @@ def stream_dump_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the JSON names that senders use in each batch, and the values that parsing keeps."""
+    """Count the JSON names that senders use in each batch, and the values that parsing keeps.
+
+    Where ``n_kept`` is below ``n_present``, senders use nulls, wrong types or an undeclared name.
+    """
     return message_audits.profile_fields(MESSAGES.read(spark, data_dir))
 
 
@@ -65,12 +76,19 @@ def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the applications that arrive more than once and so weigh more in training."""
+    """List the applications that arrive more than once and so weigh more in training.
+
+    ``n_versions`` counts their different payloads, and ``labels_conflict`` says whether they came
+    both as a default and as none.
+    """
     return message_audits.find_repeats(MESSAGES.read(spark, data_dir))
 
 
 def approx_distinct_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different applications in each batch, and in all batches up to it."""
+    """Estimate the different applications in each batch, and in all batches up to it.
+
+    The estimates have a standard error below 1%. Null and empty ids are left out.
+    """
     return message_audits.estimate_distinct_ids(MESSAGES.read(spark, data_dir))
 
 

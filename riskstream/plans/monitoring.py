@@ -37,13 +37,20 @@ def stream_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the keys on more than 1% of keyed messages, from a sketch of fixed size."""
+    """Report the keys on more than 1% of keyed messages, from a sketch of fixed size.
+
+    Counts err upwards by less than 0.1% of those messages, so a key just below the line may be
+    reported too.
+    """
     sketch = _run_into_table(monitors.key_sketch(MESSAGES.read_stream(spark, data_dir)), keys=[])
     return monitors.frequent_keys(sketch, FLOODING_SHARE)
 
 
 def stream_running_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record after each micro-batch the numbers' means and deviations over the stream so far."""
+    """Record after each micro-batch the numbers' means and deviations over the stream so far.
+
+    They cover the complete records, and are what a scaler fitted at that point would use.
+    """
     folder = Folder(spark, fresh_path(spark, "moments"))
     with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
 

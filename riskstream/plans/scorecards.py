@@ -21,7 +21,11 @@ def noisy_default_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_table_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every archived record under each trial scorecard of the analysts' rule table."""
+    """Score every archived record under each trial scorecard of the analysts' rule table.
+
+    Every record gets a row per scorecard, with a score of 0 if no rule fires. A rule that makes no
+    sense for its field never fires.
+    """
     records, rules = APPLICATIONS.read(spark, data_dir), SCORECARD_RULES.read(spark, data_dir)
     return scorecards.score_by_rule_table(records, "record_id", rules, FEATURES)
 
@@ -37,5 +41,9 @@ def scorecard_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per batch the labels that contradict the scorecard, and measure the label noise."""
+    """Count per batch the labels that contradict the scorecard, and measure the label noise.
+
+    A high risk must be labelled 1. Among the others, ``noise_rate`` should be near the publisher's
+    15%.
+    """
     return scorecards.audit_labels(APPLICATIONS.read(spark, data_dir), SCORECARD)

@@ -21,7 +21,11 @@ TRIAL_PENALTIES = (1e-5, 1e-4, 1e-3, 1e-2, 1e-1)
 def backfill_train_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild every batch's model version and metrics from the archive; reruns replace them."""
+    """Rebuild every batch's model version and metrics from the archive; reruns replace them.
+
+    Features come from the first usable batch, and each batch takes five whole-batch gradient steps,
+    so the result doesn't depend on row order.
+    """
     store = ModelStore(spark, output_dir or fresh_path(spark, "backfill"))
     trainer = IncrementalTrainer(store, FEATURES, GradientSteps())
     trainer.backfill(APPLICATIONS.read(spark, data_dir))
@@ -33,7 +37,10 @@ def backfill_train_batches(
 def retrain_full_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train a new version on the whole archive, and score all complete records with it as saved."""
+    """Train a new version on the whole archive, and score all complete records with it as saved.
+
+    Records without a label of 0 or 1 shape the features and are scored, but aren't trained on.
+    """
     records = APPLICATIONS.read(spark, data_dir)
     store = ModelStore(spark, output_dir or fresh_path(spark, "retrained"))
     retrain(records, FEATURES, store)
@@ -46,12 +53,19 @@ def retrain_full_history(
 
 
 def one_pass_incremental_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow a model that reads each batch of encoded examples once."""
+    """Follow a model that reads each batch of encoded examples once.
+
+    Each row holds the weights after a batch and their accuracy on it. Earlier batches are never
+    revisited.
+    """
     return studies.trace_one_pass(_encoded_examples(spark, data_dir), FULL_WIDTH)
 
 
 def incremental_gradient_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the weights after each batch under whole-batch steps, which no row order affects."""
+    """List the weights after each batch under whole-batch steps, which no row order affects.
+
+    Each batch takes five steps from where the one before ended. Slot -1 is the intercept.
+    """
     return studies.trace_weights(_encoded_examples(spark, data_dir), FULL_WIDTH)
 
 
