@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskstream.learning import converged
 from riskstream.learning.gradient import GradientSteps
 from riskstream.learning.sgd import OnePassSgd
 from riskstream.learning.trainer import IncrementalTrainer
@@ -20,7 +21,7 @@ from riskstream.session import build_session
 from riskstream.sources.model_store import ModelStore
 from riskstream.sources.tables import REQUESTS
 from riskstream.sources.topics import FolderTopic, KafkaTopic, Topic
-from riskstream.streaming.archive import archive_writer
+from riskstream.streaming.archive import archive_writer, read_archive
 from riskstream.streaming.decisions import DecisionLog, log_writer
 from riskstream.streaming.runs import run_available, run_live
 from riskstream.streaming.training import training_writer
@@ -29,6 +30,7 @@ SOLVERS = {"sgd": OnePassSgd, "gradient": GradientSteps}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, by default those of this process."""
     options = build_parser().parse_args(arguments)
     if options.command == "jobs":
         for name, job in JOBS.items():
@@ -81,6 +83,12 @@ def archive(spark: SparkSession, options: argparse.Namespace) -> None:
     _run_stream(archive_writer(messages, _checkpoint(options), path), options)
 
 
+def retrain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit the next model version on the whole archive. Stop the trainer meanwhile."""
+    records = read_archive(spark, f"{options.output_dir}/archive")
+    converged.retrain(records, FEATURES, ModelStore(spark, options.output_dir))
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder, and show or save its result."""
     job, outputs = JOBS[options.job], {}
@@ -103,8 +111,10 @@ def build_parser() -> argparse.ArgumentParser:
     _add_setting(topic, "MAX_OFFSETS_PER_TRIGGER", "most Kafka messages per micro-batch", type=int)
     _add_setting(topic, "TOPIC_DIR", "a folder to use as the topic instead of Kafka")
 
-    stream = argparse.ArgumentParser(add_help=False, parents=[topic])
-    _add_setting(stream, "OUTPUT_DIR", "where outputs and checkpoints go", required=True)
+    output = argparse.ArgumentParser(add_help=False)
+    _add_setting(output, "OUTPUT_DIR", "where outputs and checkpoints go", required=True)
+
+    stream = argparse.ArgumentParser(add_help=False, parents=[topic, output])
     _add_setting(stream, "BATCH_INTERVAL", "trigger interval", default=f"{TRIGGER_SECONDS} seconds")
     consumer = argparse.ArgumentParser(add_help=False, parents=[stream])
     consumer.add_argument("--once", action="store_true", help="stop when the backlog is done")
@@ -128,6 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add_command(score, consumer)
     add_command(archive, consumer)
+    add_command(retrain, output)
 
     running = add_command(run)
     running.add_argument("job", choices=JOBS, metavar="job", help="one that 'jobs' lists")

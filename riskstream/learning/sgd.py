@@ -67,10 +67,13 @@ class OnePassSgd:
 
         def summed_step(model, slots, values, labels) -> np.ndarray:
             """The gradients of a mini-batch's examples, added up and divided by its curvature."""
+            with np.errstate(over="ignore"):
+                curvature = np.square(values).sum() / (4 * len(labels)) + penalty
+            if np.isinf(curvature):
+                return np.zeros(len(model))
             margins = (model[slots] * values).sum(axis=1)
             residuals = (1 + np.tanh(margins / 2)) / 2 - labels
             slopes = np.bincount(slots.ravel(), (values * residuals[:, None]).ravel(), len(model))
-            curvature = np.square(values).sum() / (4 * len(labels)) + penalty
             return (slopes + len(labels) * shrinkage * model) / curvature
 
         def descend(batches: ArrowBatches) -> ArrowBatches:

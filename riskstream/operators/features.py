@@ -37,17 +37,18 @@ def fitted_categories(records: DataFrame, spec: FeatureSpec, by: Sequence[str] =
 def number_moments(records: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()) -> DataFrame:
     """Per ``by`` group: ``n_complete`` records, and their numbers' ``means`` and ``stddevs``.
 
-    The deviation is the sample one, and 0 where that is undefined. Works on streams too.
+    The deviation is the sample one, and 0 where that is undefined or overflows. Works on streams.
     """
-    deviations = (F.zeroifnull(sample_deviation(name)) for name in spec.numbers)
+    means = ", ".join(f"avg({name})" for name in spec.numbers)
     return (
         records.where(spec.is_complete())
         .groupBy(*by)
         .agg(
             F.expr("count(*) AS n_complete"),
-            F.array(*map(F.avg, spec.numbers)).alias("means"),
-            F.array(*deviations).alias("stddevs"),
+            F.expr(f"array({means}) AS means"),
+            F.array(*map(sample_deviation, spec.numbers)).alias("stddevs"),
         )
+        .withColumn("stddevs", F.expr("transform(stddevs, s -> if(s < double('inf'), s, 0D))"))
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from riskstream.loans import MESSAGE_FIELDS, RECORD_COLUMNS
 from riskstream.operators.json_objects import field_names
 from riskstream.operators.messages import decode_messages, message_key
-from riskstream.operators.ordering import with_running_totals
+from riskstream.operators.ordering import exact_medians, with_running_totals
+from riskstream.sources.files import materialize
 
 # 2**14 registers give a standard error below 1%.
 SKETCH_PRECISION = 14
@@ -17,15 +18,16 @@ def profile_fields(messages: DataFrame) -> DataFrame:
     kept = ", ".join(
         f"if({column} IS NULL, NULL, '{name}')" for name, column in RECORD_COLUMNS.items()
     )
+    # With all fields kept and no comma to spare, an object has no other name to be parsed for.
+    has_all_fields = " AND ".join(f"{column} IS NOT NULL" for column in RECORD_COLUMNS.values())
+    n_commas = "octet_length(msg_value) - octet_length(replace(string(msg_value), ','))"
+    is_plain = F.expr(f"{has_all_fields} AND {n_commas} = {len(MESSAGE_FIELDS) - 1}")
+    present = F.when(is_plain, F.lit(list(MESSAGE_FIELDS))).otherwise(field_names("msg_value"))
     # Most messages have the same shape, so shapes are counted first and exploded afterwards.
     shapes = (
         decode_messages(messages)
         .where("is_object")
-        .select(
-            "batch_id",
-            field_names("msg_value").alias("present"),
-            F.expr(f"array({kept}) AS kept"),
-        )
+        .select("batch_id", present.alias("present"), F.expr(f"array({kept}) AS kept"))
         .groupBy("batch_id", "present", "kept")
         .agg(F.expr("count(*) AS n_messages"))
     )
@@ -118,26 +120,20 @@ def estimate_distinct_ids(messages: DataFrame) -> DataFrame:
 
 
 def measure_lag(messages: DataFrame, late_after_seconds: int) -> DataFrame:
-    """Per batch: how long after their event time the messages reached the broker.
-
-    The median is exact. Spark's ``median`` would gather a batch's lags in one task, so it is
-    read off a running count instead.
-    """
-    lag_counts = (
-        decode_messages(messages, ["timestamp"])
-        .selectExpr("batch_id", "unix_micros(broker_time) - unix_micros(event_timestamp) AS lag")
-        .groupBy("batch_id", "lag")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("count(lag) AS n_timed"))
-    )
-    return (
-        with_running_totals(lag_counts, ["batch_id"], ["lag"], ["n_timed"])
-        .groupBy("batch_id")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(n_rows - n_timed) AS n_untimed"),
-            F.expr("sum(if(lag < 0, n_timed, 0)) AS n_ahead"),
-            F.expr(f"sum(if(lag > {late_after_seconds * 1_000_000}, n_timed, 0)) AS n_late"),
-            F.expr("min(if(2 * running_n_timed >= total_n_timed, lag, NULL)) AS median_lag_us"),
-            F.expr("max(lag) AS max_lag_us"),
+    """Per batch: how long after their event time the messages reached the broker."""
+    # The exact median needs a second pass, so the lags are stored instead of parsed again.
+    lags = materialize(
+        decode_messages(messages, ["timestamp"]).selectExpr(
+            "batch_id", "unix_micros(broker_time) - unix_micros(event_timestamp) AS lag"
         )
     )
+    counts = lags.groupBy("batch_id").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(lag IS NULL) AS n_untimed"),
+        F.expr("count_if(lag < 0) AS n_ahead"),
+        F.expr(f"count_if(lag > {late_after_seconds * 1_000_000}) AS n_late"),
+        F.expr("max(lag) AS highest"),
+    )
+    return counts.join(exact_medians(lags, ["batch_id"], "lag"), "batch_id", "left").selectExpr(
+        "* EXCEPT (median, highest)", "median AS median_lag_us", "highest AS max_lag_us"
+    )

@@ -13,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskstream.functions.numbers import QUANTILE_ACCURACY, estimated_quantiles
+from riskstream.operators.lookups import broadcast_if_small
 from riskstream.sources.files import materialize
 
 Ordering = Sequence[Column | str]
@@ -20,6 +22,9 @@ Ordering = Sequence[Column | str]
 # How many tasks share one group's candidates before its best rows are picked.
 TOP_FAN_IN = 256
 
+# A quantile sketch holds doubles, which miss a 64-bit integer by less than this.
+_DOUBLE_ROUNDING = 1024
+
 
 def with_running_totals(
     rows: DataFrame,
@@ -69,6 +74,35 @@ def with_previous(
     return _add_after_carried(ranged, carried, added)
 
 
+def exact_medians(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
+    """Per group with a value: the ``median`` of an integer column, the lower one of two.
+
+    Spark's ``median`` would gather a group's values in one task. Here a sketch first finds a
+    narrow bracket that must hold the median. Moving the values outside it onto its ends leaves the
+    median as it is, and leaves about a thousandth of the distinct values to be shuffled and
+    counted through. The rows are read twice, and their groups must not be null.
+    """
+    slack = 3 / QUANTILE_ACCURACY
+    values = rows.where(F.isnotnull(column))
+    brackets = values.groupBy(*groups).agg(
+        estimated_quantiles(column, [0.5 - slack, 0.5 + slack]).alias("_ends")
+    )
+    # An end that overflows is null, which ``least`` and ``greatest`` skip.
+    low = F.expr(f"try_subtract(_ends[0], {_DOUBLE_ROUNDING})")
+    high = F.expr(f"try_add(_ends[1], {_DOUBLE_ROUNDING})")
+    counts = (
+        values.join(broadcast_if_small(brackets), list(groups))
+        .groupBy(*groups, F.least(F.greatest(column, low), high).alias("value"))
+        .count()
+    )
+    return (
+        with_running_totals(counts, groups, ["value"], ["count"])
+        .where("2 * running_count >= total_count")
+        .groupBy(*groups)
+        .agg(F.min("value").alias("median"))
+    )
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Ordering, k: int, rank: str
 ) -> DataFrame:

@@ -18,6 +18,9 @@ from riskstream.models import FeatureSpec, Model
 from riskstream.operators.lookups import join_periods
 from riskstream.operators.versions import current_periods, first_slot
 
+# What a scorer holds for a number that has no deviation to be scaled by.
+_WITHOUT_EFFECT = {"mean": 0.0, "slope": 0.0}
+
 
 def score(records: DataFrame, spec: FeatureSpec, model: Model) -> DataFrame:
     """Add ``model_id``, ``margin``, ``probability`` and ``prediction`` to every record."""
@@ -96,7 +99,7 @@ def as_scorer(model: Model, spec: FeatureSpec) -> dict:
     for name, weight, mean, stddev in zip(
         spec.numbers, model.number_weights(), model.features.means, model.features.stddevs
     ):
-        scorer[name] = {"mean": mean, "slope": weight / stddev if stddev else 0.0}
+        scorer[name] = {"mean": mean, "slope": weight / stddev} if stddev else _WITHOUT_EFFECT
     return scorer
 
 

@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.driver.memory", "2g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

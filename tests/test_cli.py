@@ -35,6 +35,20 @@ def test_the_scorer_follows_the_trainer_from_run_to_run(spark, awkward_dir, tmp_
     assert read_archive(spark, f"{tmp_path}/out/archive").count() == 2 * n_requests
 
 
+def test_the_trainer_goes_on_from_a_version_retrained_on_the_archive(spark, awkward_dir, tmp_path):
+    store = ModelStore(spark, f"{tmp_path}/out")
+    for arguments in (["publish", awkward_dir], ["archive", "--once"], ["retrain"]):
+        cli.main(arguments)
+    retrained = store.load_model()
+
+    cli.main(["train", "--once", "--freeze-features"])
+
+    continued = store.load_model()
+    assert (retrained.model_id, continued.model_id) == (1, 2)
+    assert continued.features == retrained.features
+    assert continued.rows_seen == 2 * retrained.rows_seen > 0
+
+
 def test_generated_messages_are_all_fit_for_training(spark, monkeypatch, tmp_path):
     def has_published(query) -> bool:
         return any(progress["numInputRows"] for progress in query.recentProgress)

@@ -1,10 +1,18 @@
 """Windows over a group that holds most of the rows give what a plain window would."""
 
+from statistics import median_low
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskstream.operators.ordering import top_per_group, with_previous, with_running_totals
+from riskstream.operators.ordering import (
+    exact_medians,
+    top_per_group,
+    with_previous,
+    with_running_totals,
+)
+from tests.brute_force import in_batches
 from tests.support import spark_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -49,6 +57,19 @@ def test_previous_values_cross_range_boundaries(rows):
     assert spark_rows(actual, "id") == spark_rows(expected, "id")
 
 
+def test_medians_are_exact_beyond_the_sketch_and_beyond_doubles(spark):
+    rows = spark.range(0, 60_000, numPartitions=5).selectExpr(
+        "if(id < 12, id DIV 5, 10 + id % 3) AS team",
+        """CASE id % 3 WHEN 0 THEN xxhash64(id) WHEN 1 THEN 9223372036854775807 - id
+                       ELSE nullif(id % 5, 0) * 5000 END AS points""",
+    )
+    teams = in_batches(spark_rows(rows.dropna()), "team")
+
+    medians = dict(exact_medians(rows, ["team"], "points").collect())
+
+    assert medians == {team: median_low(r["points"] for r in own) for team, own in teams.items()}
+
+
 def test_top_rows(rows):
     order = [F.desc("points"), "id"]
     place = F.row_number().over(Window.partitionBy("team").orderBy(*order))

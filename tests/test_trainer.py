@@ -6,9 +6,11 @@ from dataclasses import replace
 import pytest
 
 from riskstream.learning.gradient import GradientSteps
+from riskstream.learning.sgd import OnePassSgd
 from riskstream.learning.trainer import IncrementalTrainer
-from riskstream.loans import CATEGORY_VALUES, FEATURES, FULL_WIDTH, HOME, RATE
+from riskstream.loans import CATEGORY_VALUES, FEATURES, FULL_WIDTH, HOME, RATE, RATIO
 from riskstream.models import Model
+from riskstream.operators.scoring import score
 from riskstream.sources.model_store import ModelStore
 from riskstream.streaming.training import StreamLearner
 from tests.awkward_tables import clean_records
@@ -48,6 +50,20 @@ def test_a_strict_trainer_stops_before_it_writes(spark, trainer, tmp_path, flaw)
     assert visible_files(tmp_path) == []
 
 
+@pytest.mark.parametrize("refit_features", [True, False])
+def test_numbers_that_overflow_do_not_poison_the_model(spark, trainer, refit_features):
+    trainer = replace(trainer, solver=OnePassSgd(), refit_features=refit_features)
+    rows = clean_records(200)
+    absurd = [row | {RATE: 1e200, RATIO: 1.7e308} for row in rows[:2]]
+
+    model = trainer.train(Model(), records_table(spark, rows), batch_id=0)
+    trainer.train(model, records_table(spark, rows + absurd), batch_id=1)
+
+    scored = score(records_table(spark, rows), FEATURES, trainer.store.load_model())
+    assert all(math.isfinite(row.margin) for row in scored.collect())
+    assert trainer.store.history().count() == 2
+
+
 def test_a_second_backfill_replaces_its_outputs(spark, trainer, tmp_path):
     rows = [row | {"batch_id": 5 * (row["record_id"] % 2)} for row in clean_records(40)]
 
