@@ -1,10 +1,12 @@
-"""The same aggregates for several subjects, in one pass."""
+"""Aggregating several subjects in one pass, and sketching inputs of very many partitions."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_PARTIAL_SKETCHES = 20_000
+
 
 def aggregate_each(
     rows: DataFrame,
@@ -20,3 +22,12 @@ def aggregate_each(
     results = [F.struct(F.lit(key).alias(subject), *parts) for key, parts in aggregates.items()]
     wide = rows.groupBy(*by).agg(F.array(*results).alias("_results"))
     return wide.select(*by, F.inline("_results"))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """All the rows, without a shuffle, in a bounded number of partitions.
+
+    Each partition sends one sketch per group to the single task that merges that group. A sketch
+    is small, but a million of them would not be.
+    """
+    return rows.coalesce(MAX_PARTIAL_SKETCHES)

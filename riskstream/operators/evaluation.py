@@ -14,6 +14,7 @@ from riskstream.functions import logistic
 from riskstream.functions.literals import typed_literal
 from riskstream.functions.numbers import estimated_quantiles, is_binary
 from riskstream.models import FeatureSpec, Model
+from riskstream.operators.aggregates import for_sketching
 from riskstream.operators.lookups import apply_in_pages
 from riskstream.operators.ordering import with_running_totals
 from riskstream.operators.scoring import as_scorer, margin, scorer_type
@@ -144,7 +145,7 @@ def stability_by_batch(scored: DataFrame, n_bands: int) -> DataFrame:
 def estimate_approval_cutoffs(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per percentage: the default probability up to which that share of applicants lies."""
     shares = [percent / 100 for percent in percents]
-    summary = scored.agg(
+    summary = for_sketching(scored).agg(
         F.count("probability").alias("n_scored"),
         estimated_quantiles("probability", shares).alias("cutoffs"),
     )

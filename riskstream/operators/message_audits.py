@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskstream.loans import MESSAGE_FIELDS, RECORD_COLUMNS
+from riskstream.operators.aggregates import for_sketching
 from riskstream.operators.json_objects import field_names
 from riskstream.operators.messages import decode_messages, message_key
 from riskstream.operators.ordering import exact_medians, with_running_totals
@@ -103,7 +104,7 @@ def estimate_distinct_ids(messages: DataFrame) -> DataFrame:
     One pass builds a HyperLogLog sketch per batch; the running figure merges sketches, not rows.
     """
     sketches = (
-        decode_messages(messages, ["application_id"])
+        for_sketching(decode_messages(messages, ["application_id"]))
         .selectExpr("batch_id", "nullif(application_id, '') AS id")
         .groupBy("batch_id")
         .agg(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskstream.functions.numbers import QUANTILE_ACCURACY, estimated_quantiles
+from riskstream.operators.aggregates import for_sketching
 from riskstream.operators.lookups import broadcast_if_small
 from riskstream.sources.files import materialize
 
@@ -84,9 +85,8 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], column: str) -> DataFr
     """
     slack = 3 / QUANTILE_ACCURACY
     values = rows.where(F.isnotnull(column))
-    brackets = values.groupBy(*groups).agg(
-        estimated_quantiles(column, [0.5 - slack, 0.5 + slack]).alias("_ends")
-    )
+    ends = estimated_quantiles(column, [0.5 - slack, 0.5 + slack])
+    brackets = for_sketching(values).groupBy(*groups).agg(ends.alias("_ends"))
     # An end that overflows is null, which ``least`` and ``greatest`` skip.
     low = F.expr(f"try_subtract(_ends[0], {_DOUBLE_ROUNDING})")
     high = F.expr(f"try_add(_ends[1], {_DOUBLE_ROUNDING})")

@@ -14,7 +14,7 @@ from riskstream.functions.numbers import (
     sample_deviation,
 )
 from riskstream.models import FeatureSpec, FeatureState
-from riskstream.operators.aggregates import aggregate_each
+from riskstream.operators.aggregates import aggregate_each, for_sketching
 from riskstream.operators.features import fitted_categories
 from riskstream.operators.ordering import with_previous, with_running_totals
 from riskstream.operators.vocabularies import by_frequency, mask_after_first_null
@@ -101,8 +101,9 @@ def estimate_quantiles(records: DataFrame, numbers: Sequence[str]) -> DataFrame:
         for name in numbers
     }
     named = (f"quantiles[{place}] AS {name}" for place, name in enumerate(QUANTILES))
+    finite = for_sketching(_finite_numbers(records, numbers))
     return (
-        aggregate_each(_finite_numbers(records, numbers), ["batch_id"], "field_name", per_number)
+        aggregate_each(finite, ["batch_id"], "field_name", per_number)
         .where("n_values > 0")
         .selectExpr("* EXCEPT (quantiles)", *named)
     )

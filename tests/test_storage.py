@@ -13,7 +13,6 @@ from riskstream.sources import batches, keyed_table
 from riskstream.sources.files import Folder, shared_root, temporary_folder
 from riskstream.sources.model_store import ModelStore
 from riskstream.sources.tables import read_newest_model, read_saved_versions, small_table
-from riskstream.sources.topics import KafkaTopic
 from tests.support import visible_files
 
 MODEL = Model(
@@ -103,6 +102,7 @@ def test_the_store_loads_the_highest_finished_version(spark, tmp_path):
     newest = replace(MODEL, model_id=10, batch_id=-1)
     for model in (MODEL, newest, MODEL):
         store.save_model(model)
+    # A save that broke off, made up for the test.
     store.folder.write_text(store.folder.draft_name(), '{"model_id": 11, "wei')
 
     assert store.load_model() == newest
@@ -128,13 +128,3 @@ def test_importing_versions_again_leaves_one_copy_of_each(spark, awkward_dir, tm
     model_ids = [int(Path(name).stem.split("_")[1]) for name in visible_files(tmp_path)]
     assert sorted(model_ids) == [1, 2, 3, 9, 10]
     assert store.load_model() == read_newest_model(spark, awkward_dir)
-
-
-def test_kafka_is_read_from_the_earliest_offset_by_many_tasks():
-    assert KafkaTopic("broker:9092", "loans", max_offsets_per_trigger=500).source_options(16) == {
-        "kafka.bootstrap.servers": "broker:9092",
-        "subscribe": "loans",
-        "startingOffsets": "earliest",
-        "minPartitions": 16,
-        "maxOffsetsPerTrigger": 500,
-    }

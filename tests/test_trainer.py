@@ -64,6 +64,20 @@ def test_numbers_that_overflow_do_not_poison_the_model(spark, trainer, refit_fea
     assert trainer.store.history().count() == 2
 
 
+def test_losing_every_cached_block_changes_no_weight(spark, trainer):
+    class AfterCacheLoss(OnePassSgd):
+        def update(self, examples, start):
+            spark.catalog.clearCache()
+            return super().update(examples, start)
+
+    records = records_table(spark, clean_records(200))
+
+    undisturbed = replace(trainer, solver=OnePassSgd()).train(Model(), records, batch_id=0)
+    recomputed = replace(trainer, solver=AfterCacheLoss()).train(Model(), records, batch_id=0)
+
+    assert recomputed == undisturbed
+
+
 def test_a_second_backfill_replaces_its_outputs(spark, trainer, tmp_path):
     rows = [row | {"batch_id": 5 * (row["record_id"] % 2)} for row in clean_records(40)]
 
