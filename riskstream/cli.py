@@ -4,7 +4,10 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+import signal
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Event
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -179,5 +182,19 @@ def _checkpoint(options: argparse.Namespace) -> str:
 def _run_stream(writer: DataStreamWriter, options: argparse.Namespace) -> None:
     if options.once:
         run_available(writer)
-    else:
-        run_live(writer, options.batch_interval)
+        return
+    with _stop_requests() as stop:
+        run_live(writer, options.batch_interval, until=lambda query: stop.is_set())
+
+
+@contextmanager
+def _stop_requests() -> Iterator[Event]:
+    """An event that Ctrl-C or a termination request sets, instead of breaking into a Spark call."""
+    stop = Event()
+    numbers = signal.SIGINT, signal.SIGTERM
+    replaced = {number: signal.signal(number, lambda *_: stop.set()) for number in numbers}
+    try:
+        yield stop
+    finally:
+        for number, handler in replaced.items():
+            signal.signal(number, handler)

@@ -1,5 +1,7 @@
 """The command line, with a folder as the topic and its settings in the environment."""
 
+import signal
+
 import pytest
 
 from riskstream import cli
@@ -49,14 +51,20 @@ def test_the_trainer_goes_on_from_a_version_retrained_on_the_archive(spark, awkw
     assert continued.rows_seen == 2 * retrained.rows_seen > 0
 
 
-def test_generated_messages_are_all_fit_for_training(spark, monkeypatch, tmp_path):
-    def has_published(query) -> bool:
-        return any(progress["numInputRows"] for progress in query.recentProgress)
+def test_the_generator_sends_sound_messages_until_interrupted(spark, monkeypatch, tmp_path):
+    def run_and_interrupt(writer, interval, until):
+        def interrupt_after_first_rows(query) -> bool:
+            if any(progress["numInputRows"] for progress in query.recentProgress):
+                signal.raise_signal(signal.SIGINT)
+            return until(query)
+
+        runs.run_live(writer, interval, interrupt_after_first_rows)
 
-    monkeypatch.setattr(cli, "run_live", lambda *stream: runs.run_live(*stream, has_published))
+    monkeypatch.setattr(cli, "run_live", run_and_interrupt)
 
     cli.main(["generate", "--rows-per-second", "50", "--batch-interval", "1 second"])
 
+    assert spark.streams.active == []
     triaged = triage_messages(spark.read.parquet(f"{tmp_path}/topic")).collect()
     assert {row.verdict for row in triaged} == {"accepted"}
     assert len({row.application_id for row in triaged}) == len(triaged)
