@@ -1,9 +1,13 @@
 """Reading JSON objects against declared fields, and telling what was wrong with them.
 
 ``from_json`` alone ignores whatever follows the first object, and reports a cut-off text and a
-wrongly typed field in the same way. So a payload is parsed inside an envelope that only closes
-properly around one whole object. The few payloads that close it but are flawed all the same are
-parsed a second time with every field as text, which can fail only on syntax.
+wrongly typed field in the same way. So a payload is parsed inside an envelope::
+
+    {"items": [<payload>], "closed": true}
+
+A whole object is the only item, and lets the parser reach ``closed``. The few payloads that get
+there but are flawed all the same are parsed a second time with every field as text, which can fail
+only on syntax.
 """
 
 from collections.abc import Mapping
@@ -24,17 +28,18 @@ def parse_objects(rows: DataFrame, payload: str, fields: Mapping[str, str]) -> D
 
     def both_readings(typed: Column) -> Column:
         in_doubt = F.when(typed["closed"], typed["flawed_text"])
-        as_text = _read_envelope(in_doubt, _struct(dict.fromkeys(fields, "string")))
-        return F.struct(typed.alias("_typed"), as_text.alias("_text"))
+        as_text = _read_envelope(in_doubt, dict.fromkeys(fields, "string"))
+        is_whole = typed["closed"] & (F.size(typed["items"]) == 1)
+        return F.struct(F.when(is_whole, typed["items"][0]).alias("_typed"), as_text.alias("_text"))
 
     # Catalyst copies a projection into the filters above it, which would parse the payload once
     # for each mention of a field. It cannot do that to the output of a generator.
-    reading = _read_envelope(_enveloped(payload), _struct(fields))
+    reading = _read_envelope(_enveloped(payload), fields)
     parsed = rows.select("*", F.inline(F.transform(F.array(reading), both_readings)))
 
-    is_object = "_typed.body IS NOT NULL AND _typed.closed <=> true AND _text.flawed_text IS NULL"
+    is_object = "_typed IS NOT NULL AND _text.flawed_text IS NULL"
     values = {name: _last_value(name, data_type) for name, data_type in fields.items()}
-    lost = (f"(_text.body.`{name}` IS NOT NULL AND {values[name]} IS NULL)" for name in fields)
+    lost = (f"({_last_text(name)} IS NOT NULL AND {values[name]} IS NULL)" for name in fields)
     return parsed.selectExpr(
         *(f"`{name}`" for name in rows.columns),
         *(f"if({is_object}, {value}, NULL) AS `{name}`" for name, value in values.items()),
@@ -53,21 +58,24 @@ def field_names(payload: str) -> Column:
 
 def _enveloped(payload: str) -> Column:
     text = f"try_validate_utf8(string({payload}))"
-    return F.expr(f"""concat('{{"body":', {text}, ',"closed":true}}')""")
+    return F.expr(f"""concat('{{"items":[', {text}, '],"closed":true}}')""")
 
 
-def _read_envelope(text: Column, body_type: str) -> Column:
-    return F.from_json(text, f"body {body_type}, closed boolean, flawed_text string", _OPTIONS)
+def _read_envelope(text: Column, fields: Mapping[str, str]) -> Column:
+    item = ", ".join(f"`{name}`: {data_type}" for name, data_type in fields.items())
+    schema = f"items array<struct<{item}>>, closed boolean, flawed_text string"
+    return F.from_json(text, schema, _OPTIONS)
 
 
-def _struct(fields: Mapping[str, str]) -> str:
-    return f"struct<{', '.join(f'`{name}`: {data_type}' for name, data_type in fields.items())}>"
+def _last_text(name: str) -> str:
+    """A field's last value in the text reading; null if the payload needed no such reading."""
+    return f"get(_text.items, 0).`{name}`"
 
 
 def _last_value(name: str, data_type: str) -> str:
     """The typed value, unless the text reading shows that a later, wrongly typed one follows."""
-    typed = f"_typed.body.`{name}`"
+    typed = f"_typed.`{name}`"
     if data_type == "string":
         return typed
-    last = f"""try_cast(btrim(_text.body.`{name}`, '"') AS {data_type})"""
+    last = f"""try_cast(btrim({_last_text(name)}, '"') AS {data_type})"""
     return f"if(_text IS NULL OR {last} = {typed}, {typed}, NULL)"

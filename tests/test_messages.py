@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pytest
 
@@ -45,6 +46,8 @@ NOT_OBJECTS = [
     b'{"a": 1, "b": "x',
     b'{"a": 1, "more": {"k": 1}',
     b'{"a": 1} {"a": 2}',
+    b'{"a": 1}, {"a": 2}',
+    b'{"a": 1}, "b": "x"',
     b'{"a": 1}}',
     b'{"a": 1,}',
     b"{'a': 1}",
@@ -83,6 +86,29 @@ def test_anything_but_one_whole_object_gives_nulls(parsed, payload):
     assert parsed[payload] == {"payload": payload} | dict.fromkeys(FIELDS) | verdicts
 
 
+def test_randomly_damaged_objects_are_judged_as_python_judges_them(spark):
+    rng = random.Random(5)
+    pieces = ["", *'{}[]",:\\ 0.e-', "null", "NaN", '"a":', ',"a":3', ',"k":{}', ',"closed":true']
+    texts = []
+    for _ in range(20_000):
+        text = rng.choice(list(OBJECTS)).decode()
+        for _ in range(rng.randint(1, 3)):
+            cut = rng.randint(0, len(text))
+            text = text[:cut] + rng.choice(pieces) + text[cut + rng.randrange(2) :]
+        texts.append((text,))
+
+    rows = spark_rows(parse_objects(small_table(spark, texts, "text string"), "text", FIELDS))
+
+    def judge(text: str) -> tuple[bool, int | None]:
+        try:
+            number = json.loads(text).get("a")
+        except (ValueError, AttributeError):
+            return False, None
+        return True, number if type(number) is int and -(2**31) <= number < 2**31 else None
+
+    assert [row for row in rows if (row["is_object"], row["a"]) != judge(row["text"])] == []
+
+
 def test_field_names_are_distinct_and_top_level(spark):
     texts = [('{"a": 1, "A": null, "a": {"b": 2}}',), ('{"a": NaN, "": [1], "a": 2}',), ("{}",)]
     names = small_table(spark, texts, "text string").select(field_names("text"))
