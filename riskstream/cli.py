@@ -29,7 +29,11 @@ from riskstream.streaming.decisions import DecisionLog, log_writer
 from riskstream.streaming.runs import run_available, run_live
 from riskstream.streaming.training import training_writer
 
-SOLVERS = {"sgd": OnePassSgd, "gradient": GradientSteps}
+SOLVERS = {
+    "sgd": OnePassSgd(),
+    "forgetful": OnePassSgd(forgetful=True),
+    "gradient": GradientSteps(),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -63,7 +67,7 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
     trainer = IncrementalTrainer(
         ModelStore(spark, options.output_dir),
         FEATURES,
-        solver=SOLVERS[options.solver](),
+        solver=SOLVERS[options.solver],
         refit_features=not options.freeze_features,
         vocabularies=declared if options.declared_categories else None,
         strict=options.strict,

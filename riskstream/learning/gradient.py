@@ -30,8 +30,8 @@ class GradientSteps:
     n_steps: int = 5
     step_size: float = 1.0
 
-    def update(self, examples: DataFrame, start: Coefficients) -> Coefficients:
-        """Continue from ``start`` on the examples; without any, return it unchanged."""
+    def update(self, examples: DataFrame, start: Coefficients, rows_seen: int = 0) -> Coefficients:
+        """Continue from ``start``, with steps of the same size whatever the ``rows_seen``."""
         with cached(examples):
             return self.descend(examples, [start], [self.penalty])[0]
 

@@ -22,20 +22,24 @@ ArrowBatches = Iterator[pa.RecordBatch]
 class OnePassSgd:
     """A solver that reads every example once, in shuffled mini-batches.
 
-    Mini-batches begin with ``min_rows``, so that the model adapts quickly, and grow with the rows
-    a task has seen up to ``max_rows``, which damps the noise as a falling step size would. Each
-    step is sized by a bound on its mini-batch's curvature, so outliers cannot make it overshoot.
+    Mini-batches begin with ``min_rows``, so that a new model learns quickly. They grow with the
+    rows it has seen up to ``max_rows``, which acts as a falling step size: a small or one-sided
+    batch cannot undo what many rows have taught. A ``forgetful`` solver begins every batch with
+    ``min_rows`` again, and so follows a changed population at once. Each step is sized by a bound
+    on its mini-batch's curvature, so outliers cannot make it overshoot.
     """
 
     penalty: float = DEFAULT_PENALTY
     min_rows: int = 8
     max_rows: int = 1024
     growth: float = 1 / 32
+    forgetful: bool = False
     seed: int = 0
 
-    def update(self, examples: DataFrame, start: Coefficients) -> Coefficients:
-        """Continue from ``start`` on the examples; without any, return it unchanged."""
-        task = self._make_task(start, flag_columns(examples), number_columns(examples))
+    def update(self, examples: DataFrame, start: Coefficients, rows_seen: int = 0) -> Coefficients:
+        """Continue from ``start``, which ``rows_seen`` earlier examples have led to."""
+        n_earlier = 0 if self.forgetful else rows_seen
+        task = self._make_task(start, n_earlier, flag_columns(examples), number_columns(examples))
         averaged = (
             examples.sortWithinPartitions(F.rand(self.seed))
             .mapInArrow(task, "slot bigint, value double, n_rows bigint")
@@ -46,7 +50,7 @@ class OnePassSgd:
         return Coefficients(values[:-1], values[-1]) if values else start
 
     def _make_task(
-        self, start: Coefficients, flags: list[str], numbers: list[str]
+        self, start: Coefficients, n_earlier: int, flags: list[str], numbers: list[str]
     ) -> Callable[[ArrowBatches], ArrowBatches]:
         """One partition's descent. It holds only plain values, so executors need no package."""
         penalty, growth = self.penalty, self.growth
@@ -81,7 +85,7 @@ class OnePassSgd:
             for batch in batches:
                 arrays, begin = unpack(batch), 0
                 while begin < batch.num_rows:
-                    size = min(max(int((n_seen + begin) * growth), min_rows), max_rows)
+                    size = min(max(int((n_earlier + n_seen + begin) * growth), min_rows), max_rows)
                     mini_batch = (array[begin : begin + size] for array in arrays)
                     model -= summed_step(model, *mini_batch) / size
                     begin += size

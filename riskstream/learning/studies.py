@@ -22,7 +22,7 @@ def trace_one_pass(rows: DataFrame, width: int, solver: OnePassSgd = OnePassSgd(
     """Per batch: the model after one pass over it, and that model's accuracy on it."""
     model, rows_seen, trace = Coefficients.zeros(width), 0, []
     for batch_id, examples in _batches(rows, width):
-        model = solver.update(examples, model)
+        model = solver.update(examples, model, rows_seen)
         (result,) = evaluate(examples, [model])
         rows_seen += result.n_used
         trace.append(

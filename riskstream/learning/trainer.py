@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 class Solver(Protocol):
     """An update rule for a model's coefficients."""
 
-    def update(self, examples: DataFrame, start: Coefficients) -> Coefficients:
-        """Continue from ``start`` on the examples; without any, return it unchanged."""
+    def update(self, examples: DataFrame, start: Coefficients, rows_seen: int) -> Coefficients:
+        """Continue from ``start``, learned from ``rows_seen`` rows; no examples change nothing."""
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class IncrementalTrainer:
             prepared = model.with_features(features)
 
         examples = examples_from_records(batch, self.spec, prepared.features)
-        coefficients = self.solver.update(examples, prepared.coefficients)
+        coefficients = self.solver.update(examples, prepared.coefficients, model.rows_seen)
         (result,) = evaluate(examples, [coefficients])
         if self.refit_features and not result.n_used:
             # A refit that nothing was learned with would only rearrange the model.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskstream.functions.literals import typed_literal
 from riskstream.functions.times import utc_day_number
 from riskstream.learning.gradient import GradientSteps
+from riskstream.learning.sgd import OnePassSgd
 from riskstream.learning.trainer import IncrementalTrainer
 from riskstream.loans import FEATURES, TRIGGER_SECONDS
 from riskstream.operators.messages import encode_messages
@@ -60,12 +61,13 @@ def stream_train_frozen_features(
 def stream_train_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the saved versions, and go on training the newest complete one on the stream.
 
-    Its features stay as they are, and ``model_id`` and ``rows_seen`` count on from its own.
+    Its features stay as they are, and ``model_id`` and ``rows_seen`` count on from its own. Those
+    rows were another deployment's and may be unlike this stream's, so they don't slow the solver.
     """
     store = _store(spark)
     store.import_versions(read_saved_versions(spark, data_dir))
     with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
-        train_on_replay(replay, IncrementalTrainer(store, FEATURES))
+        train_on_replay(replay, IncrementalTrainer(store, FEATURES, OnePassSgd(forgetful=True)))
     return _history(store, "n_used", "rows_seen")
 
 

@@ -62,6 +62,22 @@ def test_an_outlier_cannot_throw_the_one_pass_solver_off(spark):
     assert usual.loss(as_point(model)) <= usual.loss(usual.minimum()) + 0.05
 
 
+def test_a_one_sided_batch_overturns_only_a_forgetful_model(spark):
+    rows = clean_records(1_000)
+    fitted = fit(rows)
+    usual = examples_of(rows, fitted)
+    *weights, intercept = best = usual.minimum().tolist()
+    all_default = [row | {"label": 1} for row in rows[:300]]
+    examples = spark_examples(spark, all_default, fitted).coalesce(1)
+
+    def accuracy_after(solver: OnePassSgd) -> float:
+        model = solver.update(examples, Coefficients(weights, intercept), rows_seen=50_000)
+        return usual.accuracy(as_point(model))
+
+    assert accuracy_after(OnePassSgd()) >= usual.accuracy(best) - 0.01
+    assert accuracy_after(OnePassSgd(forgetful=True)) <= usual.accuracy(best) - 0.2
+
+
 @pytest.mark.parametrize("solver", [GradientSteps(), OnePassSgd()])
 def test_no_examples_change_nothing(spark, solver):
     fitted = fit(clean_records(50))

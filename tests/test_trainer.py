@@ -66,9 +66,9 @@ def test_numbers_that_overflow_do_not_poison_the_model(spark, trainer, refit_fea
 
 def test_losing_every_cached_block_changes_no_weight(spark, trainer):
     class AfterCacheLoss(OnePassSgd):
-        def update(self, examples, start):
+        def update(self, *arguments):
             spark.catalog.clearCache()
-            return super().update(examples, start)
+            return super().update(*arguments)
 
     records = records_table(spark, clean_records(200))
 
