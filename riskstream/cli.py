@@ -21,13 +21,14 @@ from riskstream.operators.messages import encode_messages
 from riskstream.operators.requests import draw_requests, to_records
 from riskstream.plans import JOBS
 from riskstream.session import build_session
+from riskstream.sources.files import Folder
 from riskstream.sources.model_store import ModelStore
 from riskstream.sources.tables import REQUESTS
 from riskstream.sources.topics import FolderTopic, KafkaTopic, Topic
 from riskstream.streaming.archive import archive_writer, read_archive
 from riskstream.streaming.decisions import DecisionLog, log_writer
 from riskstream.streaming.runs import run_available, run_live
-from riskstream.streaming.training import training_writer
+from riskstream.streaming.training import StreamLearner, training_writer
 
 SOLVERS = {
     "sgd": OnePassSgd(),
@@ -53,7 +54,7 @@ def generate(spark: SparkSession, options: argparse.Namespace) -> None:
     ticks = spark.readStream.load(format="rate", rowsPerSecond=options.rows_per_second)
     arrivals = ticks.selectExpr("xxhash64(*) AS request_id", "timestamp AS received_at")
     messages = encode_messages(to_records(draw_requests(arrivals)))
-    _run_stream(_topic(options).stream_writer(messages, _checkpoint(options)), options)
+    _run_stream(spark, options, _topic(options).stream_writer(messages))
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,8 +73,8 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
         vocabularies=declared if options.declared_categories else None,
         strict=options.strict,
     )
-    messages = _topic(options).subscribe(spark)
-    _run_stream(training_writer(messages, _checkpoint(options), trainer), options)
+    learner = StreamLearner(trainer, _checkpoint(spark, options))
+    _run_stream(spark, options, training_writer(_topic(options).subscribe(spark), learner))
 
 
 def score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,13 +82,13 @@ def score(spark: SparkSession, options: argparse.Namespace) -> None:
     store = ModelStore(spark, options.output_dir)
     log = DecisionLog(spark, f"{options.output_dir}/decisions")
     messages = _topic(options).subscribe(spark)
-    _run_stream(log_writer(messages, _checkpoint(options), store.load_model, log), options)
+    _run_stream(spark, options, log_writer(messages, store.load_model, log))
 
 
 def archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store every message as a parsed record, in one folder per micro-batch."""
     messages, path = _topic(options).subscribe(spark), f"{options.output_dir}/archive"
-    _run_stream(archive_writer(messages, _checkpoint(options), path), options)
+    _run_stream(spark, options, archive_writer(messages, path))
 
 
 def retrain(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -179,16 +180,17 @@ def _topic(options: argparse.Namespace) -> Topic:
     )
 
 
-def _checkpoint(options: argparse.Namespace) -> str:
-    return f"{options.output_dir}/checkpoints/{options.command}"
+def _checkpoint(spark: SparkSession, options: argparse.Namespace) -> Folder:
+    return Folder(spark, f"{options.output_dir}/checkpoints/{options.command}")
 
 
-def _run_stream(writer: DataStreamWriter, options: argparse.Namespace) -> None:
+def _run_stream(spark: SparkSession, options: argparse.Namespace, writer: DataStreamWriter) -> None:
+    checkpoint = _checkpoint(spark, options)
     if options.once:
-        run_available(writer)
+        run_available(writer, checkpoint)
         return
     with _stop_requests() as stop:
-        run_live(writer, options.batch_interval, until=lambda query: stop.is_set())
+        run_live(writer, checkpoint, options.batch_interval, until=lambda query: stop.is_set())
 
 
 @contextmanager

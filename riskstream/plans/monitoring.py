@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from riskstream.loans import INTENT, TRIGGER_SECONDS
 from riskstream.operators.vocabularies import by_frequency, rank_categories
@@ -53,12 +52,8 @@ def stream_running_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = Folder(spark, fresh_path(spark, "moments"))
     with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
-
-        def make_writer(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
-            moments = monitors.running_moments(stream)
-            return snapshot_writer(moments, folder, checkpoint, replay.key_of)
-
-        replay.play(make_writer)
+        moments = monitors.running_moments(replay.stream)
+        replay.play(snapshot_writer(moments, folder, replay.key_of))
     snapshots = folder.read_table(
         "field_name string, n_rows bigint, mean_value double, stddev_value double, batch_id bigint"
     )
@@ -66,7 +61,8 @@ def stream_running_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_into_table(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-    root = fresh_path(aggregate.sparkSession, "monitor")
-    table = AggregateTable(aggregate, keys, f"{root}/table")
-    run_available(table.writer(f"{root}/checkpoint"))
+    spark = aggregate.sparkSession
+    output = Folder(spark, fresh_path(spark, "monitor"))
+    table = AggregateTable(aggregate, keys, output.path("table"))
+    run_available(table.writer(), output.subfolder("checkpoint"))
     return table.read()

@@ -8,7 +8,7 @@ from riskstream.loans import RATIO, RECORD_COLUMNS, REQUEST_ATTRIBUTES
 from riskstream.operators import requests
 from riskstream.operators.json_objects import field_names
 from riskstream.operators.messages import decode_messages, encode_messages
-from riskstream.sources.files import fresh_path
+from riskstream.sources.files import Folder, fresh_path
 from riskstream.sources.tables import APPLICATIONS, EVENTS, REQUESTS
 from riskstream.sources.topics import FolderTopic
 from riskstream.streaming.replay import play_with_restart
@@ -56,12 +56,12 @@ def stream_generate_applications(
     Returns the published messages. With the same ``output_dir``, a later call publishes only
     for the event files that were added since.
     """
-    root = output_dir or fresh_path(spark, "generated")
-    topic = FolderTopic(f"{root}/topic")
+    output = Folder(spark, output_dir or fresh_path(spark, "generated"))
+    topic = FolderTopic(output.path("topic"))
     arrivals = EVENTS.read_stream(spark, data_dir).toDF("request_id", "received_at")
     records = requests.to_records(requests.draw_requests(arrivals))
     messages = encode_messages(records, F.col("request_id").alias("event_id"))
-    run_available(topic.stream_writer(messages, f"{root}/checkpoint"))
+    run_available(topic.stream_writer(messages), output.subfolder("checkpoint"))
     return topic.read(spark, messages.schema).selectExpr("event_id", _KEY_TEXT, _VALUE_TEXT)
 
 
@@ -86,8 +86,8 @@ def stream_republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic = FolderTopic(fresh_path(spark, "topic"))
 
-    def make_writer(records: DataFrame, checkpoint: str) -> DataStreamWriter:
-        return topic.stream_writer(encode_messages(records, "record_id"), checkpoint)
+    def make_writer(records: DataFrame) -> DataStreamWriter:
+        return topic.stream_writer(encode_messages(records, "record_id"))
 
     play_with_restart(spark, APPLICATIONS, data_dir, make_writer)
     published = topic.read(spark, "record_id bigint, msg_key binary, msg_value binary")

@@ -6,8 +6,6 @@ model has just learned from. ``python -m riskstream train`` runs the same traine
 with folder, source and trigger interval taken from the environment.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,12 @@ from riskstream.streaming.decisions import DecisionLog
 from riskstream.streaming.drills import rehearse_recovery
 from riskstream.streaming.replay import Replay, replay_of
 from riskstream.streaming.runs import has_triggered, run_live
-from riskstream.streaming.training import score_then_train_writer, train_on_replay, training_writer
+from riskstream.streaming.training import (
+    StreamLearner,
+    score_then_train_writer,
+    train_on_replay,
+    training_writer,
+)
 
 
 def stream_train_classifier(
@@ -90,12 +93,10 @@ def stream_score_then_train(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one decision per message, made before the model saw its label, as in production.
     """
     store = _store(spark)
-    trainer = IncrementalTrainer(store, FEATURES)
     log = DecisionLog(spark, store.folder.path("decisions"))
     with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
-        replay.play(
-            partial(score_then_train_writer, trainer=trainer, log=log, batch_id_of=replay.key_of)
-        )
+        learner = StreamLearner(IncrementalTrainer(store, FEATURES), replay.checkpoint)
+        replay.play(score_then_train_writer(replay.stream, learner, log, replay.key_of))
     return log.read()
 
 
@@ -109,9 +110,10 @@ def live_topic_training(
     """
     store = _store(spark, output_dir)
     messages = FolderTopic(MESSAGES.path(data_dir)).subscribe(spark)
-    trainer = IncrementalTrainer(store, FEATURES, refit_features=True)
-    writer = training_writer(messages, store.folder.path("checkpoints/train"), trainer)
-    run_live(writer, f"{TRIGGER_SECONDS} seconds", until=has_triggered)
+    checkpoint = store.folder.subfolder("checkpoints/train")
+    learner = StreamLearner(IncrementalTrainer(store, FEATURES, refit_features=True), checkpoint)
+    writer = training_writer(messages, learner)
+    run_live(writer, checkpoint, f"{TRIGGER_SECONDS} seconds", until=has_triggered)
     return _history(store, "n_rows", "n_used")
 
 
@@ -126,7 +128,7 @@ def publish_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = _store(spark)
     trainer = IncrementalTrainer(store, FEATURES, refit_features=True)
-    topic.play(partial(training_writer, trainer=trainer))
+    topic.play(training_writer(topic.stream, StreamLearner(trainer, topic.checkpoint)))
 
     day = F.get(typed_literal(topic.keys, "array<int>"), F.expr("int(batch_id)"))
     return store.metrics().select(

@@ -26,6 +26,15 @@ class Folder:
         self._fs = self._entry().getFileSystem(self._hadoop_conf)
         self._made: set[str] = set()
 
+    @property
+    def is_local(self) -> bool:
+        """Whether the folder is on a local or mounted disk, rather than on HDFS or the like."""
+        return self._fs.getUri().getScheme() == "file"
+
+    def subfolder(self, name: str) -> "Folder":
+        """A subfolder as a folder of its own; it need not exist yet."""
+        return Folder(self.spark, self.path(name))
+
     def path(self, name: str = "") -> str:
         """The full path of an entry, or of the folder itself."""
         return f"{self.root}/{name}" if name else self.root

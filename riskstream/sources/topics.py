@@ -47,10 +47,9 @@ class KafkaTopic:
         """Send a table of messages."""
         self._outgoing(messages).write.save(format="kafka", **self._sink_options())
 
-    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of messages; a restart may send the last batch again."""
-        writer = self._outgoing(messages).writeStream.format("kafka")
-        return writer.options(**self._sink_options(), checkpointLocation=checkpoint)
+        return self._outgoing(messages).writeStream.format("kafka").options(**self._sink_options())
 
     def _sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
@@ -78,10 +77,9 @@ class FolderTopic:
         """Add a table of messages."""
         splittable_writer(messages).mode("append").parquet(self.path)
 
-    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that stores a stream of messages exactly once, also across restarts."""
-        writer = messages.writeStream.format("parquet")
-        return writer.options(path=self.path, checkpointLocation=checkpoint)
+        return messages.writeStream.format("parquet").option("path", self.path)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """Everything published so far, under the schema that it was published with."""

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Functions named ``*_writer`` return a checkpointed ``DataStreamWriter`` without a trigger. The
-same writer can so run live on a topic, once over a backlog, or on a replayed table.
+Functions named ``*_writer`` return a ``DataStreamWriter`` without checkpoint or trigger. The same
+writer can so run live on a topic or once over a backlog (``runs``), or on a table (``replay``).
 """

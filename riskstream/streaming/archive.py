@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskstream.loans import MESSAGE_FIELDS, RECORD_COLUMNS
 from riskstream.operators.messages import decode_messages
-from riskstream.streaming.sinks import append_writer
 
 _COLUMN_TYPES = {
     "msg_offset": "bigint",
@@ -16,16 +15,17 @@ _COLUMN_TYPES = {
 }
 
 
-def archive_writer(messages: DataFrame, checkpoint: str, path: str) -> DataStreamWriter:
+def archive_writer(messages: DataFrame, path: str) -> DataStreamWriter:
     """Store every message once, as a record in the folder of its ``batch_id``.
 
     Messages from a live topic have no batch id yet. They get their micro-batch's start time in
-    milliseconds, which Spark keeps in the checkpoint and uses again on a retry.
+    milliseconds, which Spark keeps in the checkpoint and uses again on a retry. Spark's file log
+    hides what a failed attempt has left.
     """
     if "batch_id" not in messages.columns:
         messages = messages.withColumn("batch_id", F.unix_millis(F.current_timestamp()))
     records = decode_messages(messages).select(*_COLUMN_TYPES)
-    return append_writer(records, path, checkpoint, partition_by=["batch_id"])
+    return records.writeStream.format("parquet").partitionBy("batch_id").option("path", path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,6 @@ from riskstream.operators.messages import decode_messages
 from riskstream.operators.scoring import score
 from riskstream.sources.files import Folder
 from riskstream.sources.keyed_table import KeyedTable
-from riskstream.streaming.sinks import batch_writer
 
 _LOG_SCHEMA = """msg_offset bigint, application_id string, model_id bigint,
     probability double, prediction int, batch_id bigint"""
@@ -39,7 +38,7 @@ class DecisionLog:
 
 
 def log_writer(
-    messages: DataFrame, checkpoint: str, current_model: Callable[[], Model], log: DecisionLog
+    messages: DataFrame, current_model: Callable[[], Model], log: DecisionLog
 ) -> DataStreamWriter:
     """Log a decision on every message.
 
@@ -50,7 +49,7 @@ def log_writer(
     def decide(records: DataFrame, epoch: int) -> None:
         log.add(records, current_model(), epoch)
 
-    return batch_writer(_decode(messages), decide, checkpoint)
+    return _decode(messages).writeStream.foreachBatch(decide)
 
 
 def current_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -67,15 +66,13 @@ def current_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _CURRENT_SCHEMA, combine)
 
 
-def upsert_writer(
-    messages: DataFrame, checkpoint: str, model: Model, table: KeyedTable
-) -> DataStreamWriter:
+def upsert_writer(messages: DataFrame, model: Model, table: KeyedTable) -> DataStreamWriter:
     """Merge the decisions on messages with an application id into a :func:`current_table`."""
     identified = _decode(messages).where("application_id != ''")
     decisions = score(identified, FEATURES, model).selectExpr(
         "application_id", "1L AS n_messages", "msg_offset", "margin", "prediction"
     )
-    return batch_writer(decisions, table.merge, checkpoint)
+    return decisions.writeStream.foreachBatch(table.merge)
 
 
 def _decode(messages: DataFrame) -> DataFrame:

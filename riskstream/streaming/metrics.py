@@ -8,7 +8,6 @@ from riskstream.operators.deployments import metrics_writes
 from riskstream.sources.batches import cached
 from riskstream.sources.files import Folder
 from riskstream.sources.keyed_table import KeyedTable
-from riskstream.streaming.sinks import batch_writer
 
 _SCHEMA = "run_id bigint, batch_id bigint, write_id bigint, model_id bigint, accuracy double"
 
@@ -26,9 +25,7 @@ def metrics_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _SCHEMA, combine)
 
 
-def metrics_writer(
-    log: DataFrame, checkpoint: str, table: KeyedTable, quarantine: Folder
-) -> DataStreamWriter:
+def metrics_writer(log: DataFrame, table: KeyedTable, quarantine: Folder) -> DataStreamWriter:
     """Merge readable documents into a :func:`metrics_table`, and quarantine the other ones."""
 
     def merge(writes: DataFrame, epoch: int) -> None:
@@ -40,4 +37,4 @@ def metrics_writer(
             )
             table.merge(readable, epoch)
 
-    return batch_writer(metrics_writes(log), merge, checkpoint)
+    return metrics_writes(log).writeStream.foreachBatch(merge)

@@ -1,7 +1,4 @@
-"""Feeding stored tables to streaming jobs, for backfills and for trying a job before it goes live.
-
-A job is given as a function that makes its writer from a stream and a checkpoint folder.
-"""
+"""Feeding stored tables to streaming jobs, for backfills and to try a job before it goes live."""
 
 import math
 from collections.abc import Callable, Iterator
@@ -15,13 +12,11 @@ from riskstream.sources.files import Folder, temporary_folder
 from riskstream.sources.tables import Table
 from riskstream.streaming.runs import has_triggered, run_available, run_live, running
 
-WriterFactory = Callable[[DataFrame, str], DataStreamWriter]
-
 FILES_PER_LONE_FILE = 8
 
 
 class Replay:
-    """Rows played back as a file stream, with one micro-batch per value of an integer column.
+    """Rows played back as a file ``stream``, with one micro-batch per value of an integer column.
 
     The parts are written once and then moved into the watched folder one at a time, each after
     the one before has been processed. Epoch ``n`` of the stream therefore holds ``keys[n]``.
@@ -29,25 +24,25 @@ class Replay:
 
     def __init__(self, rows: DataFrame, by: str, folder: Folder):
         parts = write_parts(rows, by, folder)
+        reader = folder.spark.readStream.schema(rows.schema)
+        self.stream = reader.parquet(folder.make("inbox"), recursiveFileLookup=True)
+        self.checkpoint = folder.subfolder("checkpoint")
         self.keys = list(parts)
         self._parts = list(parts.values())
         self._n_delivered = 0
-        self._schema = rows.schema
         self._folder = folder
 
     def key_of(self, epoch: int) -> int | None:
         """The value that the rows of an epoch have in common."""
         return self.keys[epoch]
 
-    def play(self, make_writer: WriterFactory, until: int | None = None) -> None:
-        """Start a query, feed it the parts before number ``until`` (default all), and stop it.
+    def play(self, writer: DataStreamWriter, until: int | None = None) -> None:
+        """Run a writer of the stream on the parts before number ``until``, by default on all.
 
-        All calls share one checkpoint, so a later call is a restart, which first finishes a
-        micro-batch that had failed.
+        A later call is a restart from the checkpoint, which first finishes a micro-batch that had
+        failed.
         """
-        reader = self._folder.spark.readStream.schema(self._schema)
-        stream = reader.parquet(self._folder.make("inbox"), recursiveFileLookup=True)
-        with running(make_writer(stream, self._folder.path("checkpoint"))) as query:
+        with running(writer, self.checkpoint) as query:
             self._await_delivered(query)
             for part in self._parts[self._n_delivered : until]:
                 self._folder.move(part, f"inbox/{self._n_delivered}")
@@ -56,8 +51,7 @@ class Replay:
 
     def _await_delivered(self, query: StreamingQuery) -> None:
         """Wait for the last part's commit; a listing from before its move can end a wait early."""
-        last_commit = f"checkpoint/commits/{self._n_delivered - 1}"
-        while self._n_delivered and not self._folder.exists(last_commit):
+        while self._n_delivered and not self.checkpoint.exists(f"commits/{self._n_delivered - 1}"):
             query.processAllAvailable()
             if not query.isActive:
                 raise query.exception() or InterruptedError("the replay was stopped from outside")
@@ -71,7 +65,10 @@ def replay_of(rows: DataFrame, by: str = "batch_id") -> Iterator[Replay]:
 
 
 def play_with_restart(
-    spark: SparkSession, table: Table, data_dir: str, make_writer: WriterFactory
+    spark: SparkSession,
+    table: Table,
+    data_dir: str,
+    make_writer: Callable[[DataFrame], DataStreamWriter],
 ) -> None:
     """Stream up to half of a table's files, stop, and restart from the checkpoint for the rest.
 
@@ -83,11 +80,11 @@ def play_with_restart(
             _write_several_files(table.read(spark, data_dir), table.path(scratch.root))
             data_dir = scratch.root
         half = Folder(spark, table.path(data_dir)).size() // 2
-        checkpoint = scratch.path("checkpoint")
+        checkpoint = scratch.subfolder("checkpoint")
 
-        first_life = make_writer(table.read_stream(spark, data_dir, half), checkpoint)
-        run_live(first_life, "1 day", until=has_triggered)
-        run_available(make_writer(table.read_stream(spark, data_dir), checkpoint))
+        first_life = make_writer(table.read_stream(spark, data_dir, batch_bytes=half))
+        run_live(first_life, checkpoint, interval="1 day", until=has_triggered)
+        run_available(make_writer(table.read_stream(spark, data_dir)), checkpoint)
 
 
 def _write_several_files(rows: DataFrame, path: str) -> None:

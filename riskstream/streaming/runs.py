@@ -1,26 +1,34 @@
-"""Ways to run a stream: once over a backlog, or live on a trigger."""
+"""Ways to run a stream from its checkpoint: once over a backlog, or live on a trigger."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskstream.sources.files import Folder
+
 POLL_SECONDS = 0.1
 
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_FILE_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
-def run_available(writer: DataStreamWriter) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: Folder) -> None:
     """Process everything that the source holds now, then stop."""
-    with running(writer.trigger(availableNow=True)) as query:
+    with running(writer.trigger(availableNow=True), checkpoint) as query:
         query.awaitTermination()
 
 
 def run_live(
     writer: DataStreamWriter,
+    checkpoint: Folder,
     interval: str,
     until: Callable[[StreamingQuery], bool] = lambda query: False,
 ) -> None:
     """Process what has arrived every ``interval``, until told to stop, interrupted or failed."""
-    with running(writer.trigger(processingTime=interval)) as query:
+    with running(writer.trigger(processingTime=interval), checkpoint) as query:
         while not (query.awaitTermination(POLL_SECONDS) or until(query)):
             continue
 
@@ -31,10 +39,29 @@ def has_triggered(query: StreamingQuery) -> bool:
 
 
 @contextmanager
-def running(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
-    """A started query that is stopped when the block ends, however it ends."""
-    query = writer.start()
+def running(writer: DataStreamWriter, checkpoint: Folder) -> Iterator[StreamingQuery]:
+    """A query that starts where the checkpoint left off, and stops however the block ends."""
+    with _plain_renames_if_local(checkpoint):
+        query = writer.start(checkpointLocation=checkpoint.root)
+        try:
+            yield query
+        finally:
+            query.stop()
+
+
+@contextmanager
+def _plain_renames_if_local(checkpoint: Folder) -> Iterator[None]:
+    """Use Spark's simpler way of writing checkpoints during the block, unless one has been chosen.
+
+    On a local or mounted disk the default way is no safer, but launches several shell commands
+    for every rename. That nearly doubles the time of a small micro-batch.
+    """
+    conf = checkpoint.spark.conf
+    if not checkpoint.is_local or conf.get(_FILE_MANAGER, None):
+        yield
+        return
+    conf.set(_FILE_MANAGER, _PLAIN_FILE_MANAGER)
     try:
-        yield query
+        yield
     finally:
-        query.stop()
+        conf.unset(_FILE_MANAGER)

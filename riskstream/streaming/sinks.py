@@ -1,4 +1,4 @@
-"""Stream outputs that hold every micro-batch once, however often it is delivered."""
+"""Storing streaming aggregates, with every micro-batch once, however often it is delivered."""
 
 from collections.abc import Callable, Sequence
 
@@ -10,23 +10,8 @@ from riskstream.sources.files import Folder
 from riskstream.sources.keyed_table import KeyedTable
 
 
-def append_writer(
-    stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()
-) -> DataStreamWriter:
-    """Append to a Parquet table. Spark's file log hides what a failed attempt has left."""
-    writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
-    return writer.options(path=path, checkpointLocation=checkpoint)
-
-
-def batch_writer(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
-) -> DataStreamWriter:
-    """Call ``handle`` with each micro-batch and its epoch; after a failure, with the same again."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-
-
 def snapshot_writer(
-    aggregate: DataFrame, folder: Folder, checkpoint: str, batch_id_of: Callable[[int], int]
+    aggregate: DataFrame, folder: Folder, batch_id_of: Callable[[int], int] = lambda epoch: epoch
 ) -> DataStreamWriter:
     """Store a streaming aggregate as it stands after each micro-batch, under ``batch_id=<id>``."""
 
@@ -37,7 +22,7 @@ def snapshot_writer(
         else:
             folder.write_table_once(name, rows)
 
-    return batch_writer(aggregate, store, checkpoint).outputMode("complete")
+    return aggregate.writeStream.outputMode("complete").foreachBatch(store)
 
 
 class AggregateTable:
@@ -46,29 +31,31 @@ class AggregateTable:
     def __init__(self, aggregate: DataFrame, keys: Sequence[str], path: str):
         self._aggregate = aggregate
         self._keys = keys
-        schema = self._stamped(aggregate, 0).schema
+        schema = _stamped(aggregate, 0).schema
         self._table = KeyedTable(aggregate.sparkSession, path, schema, self._keep_latest)
 
-    def writer(self, checkpoint: str) -> DataStreamWriter:
-        return batch_writer(self._aggregate, self._merge, checkpoint).outputMode("update")
+    def writer(self) -> DataStreamWriter:
+        """The writer that keeps the table up to date."""
+        return self._aggregate.writeStream.outputMode("update").foreachBatch(self._merge)
 
     def read(self) -> DataFrame:
+        """The aggregate as of the last finished micro-batch."""
         return self._table.read().drop("_epoch")
 
     def _merge(self, changed: DataFrame, epoch: int) -> None:
         if self._table.has_epoch(epoch):
             _advance_state(changed)
         else:
-            self._table.merge(self._stamped(changed, epoch), epoch)
+            self._table.merge(_stamped(changed, epoch), epoch)
 
     def _keep_latest(self, rows: DataFrame) -> DataFrame:
         values = (name for name in rows.columns if name not in self._keys)
         latest = (F.max_by(name, "_epoch").alias(name) for name in values)
         return rows.groupBy(*self._keys).agg(*latest)
 
-    @staticmethod
-    def _stamped(rows: DataFrame, epoch: int) -> DataFrame:
-        return rows.withColumn("_epoch", F.lit(epoch).cast("bigint"))
+
+def _stamped(rows: DataFrame, epoch: int) -> DataFrame:
+    return rows.withColumn("_epoch", F.lit(epoch).cast("bigint"))
 
 
 def _advance_state(rows: DataFrame) -> None:

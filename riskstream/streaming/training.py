@@ -13,21 +13,21 @@ from riskstream.sources.batches import cached
 from riskstream.sources.files import Folder
 from riskstream.streaming.decisions import DecisionLog
 from riskstream.streaming.replay import Replay
-from riskstream.streaming.sinks import batch_writer
 
 
 class StreamLearner:
-    """One stream's model, which goes on from the newest version in the trainer's store.
+    """The model of the stream with this checkpoint; it goes on from the store's newest version.
 
     Weights, counters and feature state come from storage alone. Each version records the stream
     and batch it came from, so a batch that is delivered again after a crash is recognised and
     skipped, while the batches of a new checkpoint, which count from 0 again, are not.
     """
 
-    def __init__(self, trainer: IncrementalTrainer, checkpoint: str):
+    def __init__(self, trainer: IncrementalTrainer, checkpoint: Folder):
         self._trainer = trainer
+        self.fields = [*trainer.spec.columns, "label"]
         self.model = trainer.store.load_model()
-        stream_id = _stream_id(Folder(trainer.store.folder.spark, checkpoint))
+        stream_id = _stream_id(checkpoint)
         if self.model.stream_id != stream_id:
             self.model = replace(self.model, stream_id=stream_id, batch_id=None)
 
@@ -39,48 +39,40 @@ class StreamLearner:
 
 def training_writer(
     messages: DataFrame,
-    checkpoint: str,
-    trainer: IncrementalTrainer,
+    learner: StreamLearner,
     batch_id_of: Callable[[int], int] = lambda epoch: epoch,
 ) -> DataStreamWriter:
-    """Decode the messages and update the store's newest model on each micro-batch."""
-    learner = StreamLearner(trainer, checkpoint)
+    """Decode the messages and update the learner's model on each micro-batch."""
 
     def learn(records: DataFrame, epoch: int) -> None:
         learner.learn(records, batch_id_of(epoch))
 
-    fields = [*trainer.spec.columns, "label"]
-    records = decode_messages(messages, ["timestamp", *fields]).select("event_timestamp", *fields)
-    return batch_writer(records, learn, checkpoint)
+    decoded = decode_messages(messages, ["timestamp", *learner.fields])
+    return decoded.select("event_timestamp", *learner.fields).writeStream.foreachBatch(learn)
 
 
 def score_then_train_writer(
     messages: DataFrame,
-    checkpoint: str,
-    trainer: IncrementalTrainer,
+    learner: StreamLearner,
     log: DecisionLog,
     batch_id_of: Callable[[int], int] = lambda epoch: epoch,
 ) -> DataStreamWriter:
     """Log the current model's decisions on each micro-batch, and only then learn from it."""
-    learner = StreamLearner(trainer, checkpoint)
 
     def decide_and_learn(records: DataFrame, epoch: int) -> None:
         with cached(records):
             log.add(records, learner.model, batch_id_of(epoch))
             learner.learn(records, batch_id_of(epoch))
 
-    fields = ["application_id", *trainer.spec.columns, "label"]
-    records = decode_messages(messages, fields).select("msg_offset", *fields)
-    return batch_writer(records, decide_and_learn, checkpoint)
+    fields = ["application_id", *learner.fields]
+    decoded = decode_messages(messages, fields)
+    return decoded.select("msg_offset", *fields).writeStream.foreachBatch(decide_and_learn)
 
 
 def train_on_replay(replay: Replay, trainer: IncrementalTrainer, until: int | None = None) -> None:
-    """Train on replayed messages, with the replay's keys as batch ids."""
-
-    def make_writer(messages: DataFrame, checkpoint: str) -> DataStreamWriter:
-        return training_writer(messages, checkpoint, trainer, replay.key_of)
-
-    replay.play(make_writer, until)
+    """Start a trainer on replayed messages, with the replay's keys as batch ids."""
+    learner = StreamLearner(trainer, replay.checkpoint)
+    replay.play(training_writer(replay.stream, learner, replay.key_of), until)
 
 
 def _stream_id(checkpoint: Folder) -> str:

@@ -52,13 +52,13 @@ def test_the_trainer_goes_on_from_a_version_retrained_on_the_archive(spark, awkw
 
 
 def test_the_generator_sends_sound_messages_until_interrupted(spark, monkeypatch, tmp_path):
-    def run_and_interrupt(writer, interval, until):
+    def run_and_interrupt(writer, checkpoint, interval, until):
         def interrupt_after_first_rows(query) -> bool:
             if any(progress["numInputRows"] for progress in query.recentProgress):
                 signal.raise_signal(signal.SIGINT)
             return until(query)
 
-        runs.run_live(writer, interval, interrupt_after_first_rows)
+        runs.run_live(writer, checkpoint, interval, interrupt_after_first_rows)
 
     monkeypatch.setattr(cli, "run_live", run_and_interrupt)
 

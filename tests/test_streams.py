@@ -3,13 +3,16 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from riskstream.operators.deployments import metrics_writes
 from riskstream.sources.files import Folder
-from riskstream.sources.tables import PAYLOADS, read_newest_model, small_table
+from riskstream.sources.tables import OUTPUT_FILES, PAYLOADS, read_newest_model, small_table
 from riskstream.streaming import decisions
+from riskstream.streaming.metrics import metrics_table, metrics_writer
 from riskstream.streaming.replay import Replay, play_with_restart, replay_of
-from riskstream.streaming.sinks import AggregateTable, batch_writer, snapshot_writer
+from riskstream.streaming.sinks import AggregateTable, snapshot_writer
 from tests.support import assert_same_rows, duckdb_rows, spark_rows, statement_of
 
 
@@ -19,13 +22,16 @@ def words(spark):
     return small_table(spark, rows, "batch_id int, word string")
 
 
-def play_with_lost_commit(rows, by: str, folder: Path, make_writer) -> None:
-    """Replay the rows as if the process had died between its second output and that commit."""
-    replay = Replay(rows, by, Folder(rows.sparkSession, str(folder)))
-    replay.play(make_writer, until=2)
+def in_three_arbitrary_parts(rows):
+    return replay_of(rows.withColumn("cut", F.pmod(F.hash(rows.columns[0]), 3)), by="cut")
+
+
+def play_with_lost_commit(replay: Replay, writer) -> None:
+    """Play as if the process had died between its second output and that output's commit."""
+    replay.play(writer, until=2)
     for name in ("1", ".1.crc"):
-        (folder / "checkpoint" / "commits" / name).unlink()
-    replay.play(make_writer)
+        Path(replay.checkpoint.path(f"commits/{name}").removeprefix("file:")).unlink()
+    replay.play(writer)
 
 
 def test_a_replay_delivers_one_micro_batch_per_key_with_null_last(words):
@@ -35,20 +41,31 @@ def test_a_replay_delivers_one_micro_batch_per_key_with_null_last(words):
         seen.append((epoch, sorted(batch.collect())))
 
     with replay_of(words) as replay:
-        replay.play(lambda stream, checkpoint: batch_writer(stream, note, checkpoint))
+        replay.play(replay.stream.writeStream.foreachBatch(note))
 
     assert replay.keys == [-1, 10, None]
     assert seen == [(0, [(-1, "a"), (-1, "b")]), (1, [(10, "a")]), (2, [(None, "a"), (None, "c")])]
 
 
-@pytest.mark.parametrize("layout", ["sample_dir", "awkward_dir"])
-def test_both_lives_of_a_restarted_stream_get_rows(spark, request, layout):
-    data_dir, lives = request.getfixturevalue(layout), []
+def test_a_failed_stream_raises_and_leaves_the_session_as_it_was(spark, words):
+    def fail(batch, epoch):
+        raise ValueError("made to fail")
+
+    settings = spark.conf.getAll
+    with pytest.raises(StreamingQueryException, match="made to fail"), replay_of(words) as replay:
+        replay.play(replay.stream.writeStream.foreachBatch(fail))
+
+    assert spark.streams.active == [] and spark.conf.getAll == settings
+
 
-    def make_writer(stream, checkpoint):
+@pytest.mark.parametrize("is_lone_file", [True, False])
+def test_both_lives_of_a_restarted_stream_get_rows(spark, sample_dir, awkward_dir, is_lone_file):
+    data_dir, lives = sample_dir if is_lone_file else awkward_dir, []
+
+    def make_writer(stream):
         counts = []
         lives.append(counts)
-        return batch_writer(stream, lambda batch, epoch: counts.append(batch.count()), checkpoint)
+        return stream.writeStream.foreachBatch(lambda batch, epoch: counts.append(batch.count()))
 
     play_with_restart(spark, PAYLOADS, data_dir, make_writer)
 
@@ -57,24 +74,18 @@ def test_both_lives_of_a_restarted_stream_get_rows(spark, request, layout):
 
 
 def test_a_stored_aggregate_survives_a_redelivered_batch(words, tmp_path):
-    tables = []
-
-    def make_writer(stream, checkpoint):
-        tables.append(AggregateTable(stream.groupBy("word").count(), ["word"], f"{tmp_path}/out"))
-        return tables[-1].writer(checkpoint)
-
-    play_with_lost_commit(words, "batch_id", tmp_path, make_writer)
+    with replay_of(words) as replay:
+        table = AggregateTable(replay.stream.groupBy("word").count(), ["word"], str(tmp_path))
+        play_with_lost_commit(replay, table.writer())
 
-    assert dict(tables[-1].read().collect()) == {"a": 3, "b": 1, "c": 1}
+    assert dict(table.read().collect()) == {"a": 3, "b": 1, "c": 1}
 
 
 def test_snapshots_survive_a_redelivered_batch(spark, words, tmp_path):
-    folder = Folder(spark, f"{tmp_path}/out")
+    folder = Folder(spark, str(tmp_path))
 
-    def make_writer(stream, checkpoint):
-        return snapshot_writer(stream.groupBy().count(), folder, checkpoint, lambda epoch: epoch)
-
-    play_with_lost_commit(words, "batch_id", tmp_path, make_writer)
+    with replay_of(words) as replay:
+        play_with_lost_commit(replay, snapshot_writer(replay.stream.groupBy().count(), folder))
 
     snapshots = folder.read_table("count bigint, batch_id int")
     assert sorted(snapshots.collect()) == [(2, 0), (3, 1), (5, 2)]
@@ -82,13 +93,25 @@ def test_snapshots_survive_a_redelivered_batch(spark, words, tmp_path):
 
 def test_current_decisions_ignore_order_and_redelivery(spark, awkward_dir, tmp_path):
     model = read_newest_model(spark, awkward_dir)
-    table = decisions.current_table(spark, f"{tmp_path}/out")
-    shuffled = PAYLOADS.read(spark, awkward_dir).withColumn("cut", F.pmod(F.hash("msg_offset"), 3))
+    table = decisions.current_table(spark, str(tmp_path))
 
-    def make_writer(stream, checkpoint):
-        return decisions.upsert_writer(stream, checkpoint, model, table)
-
-    play_with_lost_commit(shuffled, "cut", tmp_path, make_writer)
+    with in_three_arbitrary_parts(PAYLOADS.read(spark, awkward_dir)) as replay:
+        play_with_lost_commit(replay, decisions.upsert_writer(replay.stream, model, table))
 
     expected = duckdb_rows(awkward_dir, statement_of("stream_upsert_decisions"))
     assert_same_rows(spark_rows(table.read()), expected)
+
+
+def test_unreadable_metrics_are_quarantined_once(spark, awkward_dir, tmp_path):
+    log = OUTPUT_FILES.read(spark, awkward_dir)
+    table, quarantine = metrics_table(spark, f"{tmp_path}/table"), Folder(spark, f"{tmp_path}/bad")
+
+    with in_three_arbitrary_parts(log) as replay:
+        play_with_lost_commit(replay, metrics_writer(replay.stream, table, quarantine))
+
+    unreadable = spark_rows(metrics_writes(log).where("NOT is_readable").select(log.columns))
+    quarantined = spark_rows(quarantine.read_table(OUTPUT_FILES.schema).select(log.columns))
+    assert unreadable
+    assert_same_rows(quarantined, unreadable)
+    expected = duckdb_rows(awkward_dir, statement_of("stream_upsert_metrics"))
+    assert_same_rows(spark_rows(table.read()), expected)

@@ -11,6 +11,7 @@ from riskstream.learning.trainer import IncrementalTrainer
 from riskstream.loans import CATEGORY_VALUES, FEATURES, FULL_WIDTH, HOME, RATE, RATIO
 from riskstream.models import Model
 from riskstream.operators.scoring import score
+from riskstream.sources.files import Folder
 from riskstream.sources.model_store import ModelStore
 from riskstream.streaming.training import StreamLearner
 from tests.awkward_tables import clean_records
@@ -92,7 +93,7 @@ def test_a_batch_counts_once_per_checkpoint(spark, trainer, tmp_path):
     records = records_table(spark, clean_records(10))
 
     def model_after_start(checkpoint: str) -> Model:
-        StreamLearner(trainer, str(tmp_path / checkpoint)).learn(records, batch_id=0)
+        StreamLearner(trainer, Folder(spark, f"{tmp_path}/{checkpoint}")).learn(records, batch_id=0)
         return trainer.store.load_model()
 
     first, restarted, fresh = map(model_after_start, ["one", "one", "another"])
