@@ -81,35 +81,39 @@ def _residual_sums(
     The intercept is a slot whose value is always 1. A slot that no example sets may be missing.
     """
     width = len(candidates[0].weights)
-    flags, numbers = flag_columns(examples), number_columns(examples)
-    n_flag_slots = width - len(numbers)
-    terms = {slot: f"residual * {name}" for slot, name in enumerate(numbers, start=n_flag_slots)}
-    terms[INTERCEPT_SLOT] = "residual"
     residuals = with_margins(examples, candidates).withColumn(
         "residual", logistic.residual("margin", "label")
     )
     if width > MAX_SEPARATE_SUMS:
-        terms |= {f"nullif({name}, {NO_SLOT})": "residual" for name in flags}
-        return _sum_by_slot(residuals, ["candidate", *by], terms)
+        return _sum_by_slot(residuals, ["candidate", *by], width)
 
-    for slot in range(n_flag_slots):
-        terms[slot] = f"if({slot} IN ({', '.join(flags)}), residual, 0D)"
-    sums = ", ".join(f"{slot}, sum({term})" for slot, term in terms.items())
+    flags, n_flag_slots = ", ".join(flag_columns(examples)), width - len(number_columns(examples))
+    terms = [(slot, f"if({slot} IN ({flags}), residual, 0D)") for slot in range(n_flag_slots)]
+    sums = ", ".join(f"{slot}, sum({term})" for slot, term in terms + _fixed_terms(examples, width))
     totals = F.expr("count(*) AS n_used"), F.expr(f"map({sums}) AS sums")
     return aggregate_per_candidate(residuals, len(candidates), by, *totals)
 
 
-def _sum_by_slot(rows: DataFrame, keys: Sequence[str], terms: dict[int | str, str]) -> DataFrame:
-    """Add up each row's few ``terms`` under their slots, which may differ from row to row."""
-    entries = ", ".join(f"struct({slot} AS slot, {term} AS term)" for slot, term in terms.items())
+def _sum_by_slot(residuals: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """:func:`_residual_sums` from only the few slots that each example sets."""
+    terms = [(f"nullif({name}, {NO_SLOT})", "residual") for name in flag_columns(residuals)]
+    terms += _fixed_terms(residuals, width)
+    entries = ", ".join(f"struct({slot} AS slot, {term} AS term)" for slot, term in terms)
     return (
-        rows.selectExpr(*keys, f"inline(array({entries}))")
+        residuals.selectExpr(*keys, f"inline(array({entries}))")
         .where("slot IS NOT NULL")
         .groupBy(*keys, "slot")
         .agg(F.expr("count(*) AS n_terms"), F.expr("sum(term) AS total"))
         .groupBy(*keys)
         .agg(
-            F.expr("max(n_terms) AS n_used"),
+            F.expr(f"sum(n_terms) FILTER (WHERE slot = {INTERCEPT_SLOT}) AS n_used"),
             F.expr("map_from_entries(collect_list(struct(slot, total))) AS sums"),
         )
     )
+
+
+def _fixed_terms(examples: DataFrame, width: int) -> list[tuple[int, str]]:
+    """The slots that every example sets, each with SQL for its residual times value."""
+    numbers = number_columns(examples)
+    products = (f"residual * {name}" for name in numbers)
+    return [(INTERCEPT_SLOT, "residual"), *enumerate(products, start=width - len(numbers))]

@@ -17,6 +17,9 @@ from riskstream.models import DEFAULT_PENALTY, Coefficients
 
 ArrowBatches = Iterator[pa.RecordBatch]
 
+# Values are cut off here, so that their squares cannot overflow.
+_HUGE = 1e100
+
 
 @dataclass(frozen=True)
 class OnePassSgd:
@@ -25,8 +28,10 @@ class OnePassSgd:
     Mini-batches begin with ``min_rows``, so that a new model learns quickly. They grow with the
     rows it has seen up to ``max_rows``, which acts as a falling step size: a small or one-sided
     batch cannot undo what many rows have taught. A ``forgetful`` solver begins every batch with
-    ``min_rows`` again, and so follows a changed population at once. Each step is sized by a bound
-    on its mini-batch's curvature, so outliers cannot make it overshoot.
+    ``min_rows`` again, and so follows a changed population at once.
+
+    Each step is sized by a bound on its mini-batch's curvature. An example whose vector is longer
+    than ``outlier_length`` counts for less, so that it can neither derail nor stall a step.
     """
 
     penalty: float = DEFAULT_PENALTY
@@ -34,6 +39,7 @@ class OnePassSgd:
     max_rows: int = 1024
     growth: float = 1 / 32
     forgetful: bool = False
+    outlier_length: float = 20.0
     seed: int = 0
 
     def update(self, examples: DataFrame, start: Coefficients, rows_seen: int = 0) -> Coefficients:
@@ -53,7 +59,7 @@ class OnePassSgd:
         self, start: Coefficients, n_earlier: int, flags: list[str], numbers: list[str]
     ) -> Callable[[ArrowBatches], ArrowBatches]:
         """One partition's descent. It holds only plain values, so executors need no package."""
-        penalty, growth = self.penalty, self.growth
+        penalty, growth, max_square = self.penalty, self.growth, self.outlier_length**2
         min_rows, max_rows = self.min_rows, self.max_rows
         initial = np.array([*start.weights, start.intercept], dtype=float)
         shrinkage = np.append(np.full(len(start.weights), penalty), 0.0)
@@ -65,19 +71,18 @@ class OnePassSgd:
             slots = [np.maximum(slot, 0) for slot in flagged]
             slots.append(np.tile(fixed_slots, (batch.num_rows, 1)))
             values = [slot != NO_SLOT for slot in flagged]
-            values += [batch[name].to_numpy() for name in numbers]
+            values += [batch[name].to_numpy().clip(-_HUGE, _HUGE) for name in numbers]
             values.append(np.ones(batch.num_rows))
             return np.column_stack(slots), np.column_stack(values), batch["label"].to_numpy()
 
         def summed_step(model, slots, values, labels) -> np.ndarray:
             """The gradients of a mini-batch's examples, added up and divided by its curvature."""
-            with np.errstate(over="ignore"):
-                curvature = np.square(values).sum() / (4 * len(labels)) + penalty
-            if np.isinf(curvature):
-                return np.zeros(len(model))
+            squares = np.square(values).sum(axis=1)
+            shares = np.minimum(1, max_square / squares)
             margins = (model[slots] * values).sum(axis=1)
-            residuals = (1 + np.tanh(margins / 2)) / 2 - labels
+            residuals = shares * ((1 + np.tanh(margins / 2)) / 2 - labels)
             slopes = np.bincount(slots.ravel(), (values * residuals[:, None]).ravel(), len(model))
+            curvature = np.mean(shares * squares) / 4 + penalty
             return (slopes + len(labels) * shrinkage * model) / curvature
 
         def descend(batches: ArrowBatches) -> ArrowBatches:

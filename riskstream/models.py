@@ -27,7 +27,7 @@ MAX_MODEL_VALUES = 100_000
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """Which columns are categories and which are numbers, each in slot order."""
+    """Which text columns are categories and which columns are numbers, each in slot order."""
 
     categories: tuple[str, ...]
     numbers: tuple[str, ...]

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from riskstream.functions import logistic
 from riskstream.functions.literals import parameter
 from riskstream.functions.numbers import is_finite
-from riskstream.models import FeatureSpec, Model
-from riskstream.operators.lookups import join_periods
+from riskstream.models import Effects, FeatureSpec, Model
+from riskstream.operators.lookups import broadcast_if_small, join_periods
 from riskstream.operators.versions import current_periods, first_slot
+from riskstream.operators.vocabularies import MAX_INLINE_VALUES
+from riskstream.sources.tables import small_table
 
 # What a scorer holds for a number that has no deviation to be scaled by.
 _WITHOUT_EFFECT = {"mean": 0.0, "slope": 0.0}
@@ -126,7 +128,25 @@ def _margin_terms(scorer: str, spec: FeatureSpec) -> dict[str, str]:
 
 
 def _with_scorer(records: DataFrame, spec: FeatureSpec, model: Model) -> DataFrame:
-    return records.withColumn("_scorer", parameter(as_scorer(model, spec), scorer_type(spec)))
+    """Add ``_scorer``. Spark searches a map entry by entry, so a large one is joined instead."""
+    scorer = as_scorer(model, spec)
+    large = [name for name in spec.categories if len(scorer.get(name, ())) > MAX_INLINE_VALUES]
+    inline = parameter(scorer | dict.fromkeys(large), scorer_type(spec))
+    rows = records.withColumn("_scorer", inline)
+    for name in large:
+        rows = _join_own_effect(rows, name, scorer[name])
+    return rows
+
+
+def _join_own_effect(rows: DataFrame, category: str, effects: Effects) -> DataFrame:
+    """Put into each row's scorer the one effect of a category that this row needs."""
+    table = small_table(rows.sparkSession, list(effects.items()), "_value string, effect double")
+    entries = broadcast_if_small(table.selectExpr("_value", "map(_value, effect) AS _entry"))
+    return (
+        rows.join(entries, F.col(category) == F.col("_value"), "left")
+        .withColumn("_scorer", F.col("_scorer").withField(category, F.col("_entry")))
+        .drop("_value", "_entry")
+    )
 
 
 def _decide(records: DataFrame, spec: FeatureSpec) -> DataFrame:

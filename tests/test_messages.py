@@ -86,7 +86,7 @@ def test_anything_but_one_whole_object_gives_nulls(parsed, payload):
     assert parsed[payload] == {"payload": payload} | dict.fromkeys(FIELDS) | verdicts
 
 
-def test_randomly_damaged_objects_are_judged_as_python_judges_them(spark):
+def test_randomly_damaged_objects_are_read_as_python_reads_them(spark):
     rng = random.Random(5)
     pieces = ["", *'{}[]",:\\ 0.e-', "null", "NaN", '"a":', ',"a":3', ',"k":{}', ',"closed":true']
     texts = []
@@ -99,14 +99,14 @@ def test_randomly_damaged_objects_are_judged_as_python_judges_them(spark):
 
     rows = spark_rows(parse_objects(small_table(spark, texts, "text string"), "text", FIELDS))
 
-    def judge(text: str) -> tuple[bool, int | None]:
+    def in_python(text: str) -> tuple[bool, int | None]:
         try:
             number = json.loads(text).get("a")
         except (ValueError, AttributeError):
             return False, None
         return True, number if type(number) is int and -(2**31) <= number < 2**31 else None
 
-    assert [row for row in rows if (row["is_object"], row["a"]) != judge(row["text"])] == []
+    assert [row for row in rows if (row["is_object"], row["a"]) != in_python(row["text"])] == []
 
 
 def test_field_names_are_distinct_and_top_level(spark):

@@ -62,6 +62,18 @@ def test_an_outlier_cannot_throw_the_one_pass_solver_off(spark):
     assert usual.loss(as_point(model)) <= usual.loss(usual.minimum()) + 0.05
 
 
+def test_outliers_in_every_mini_batch_do_not_stall_learning(spark):
+    rows = clean_records(20_000)
+    fitted = fit(rows)
+    outliers = [row | {AMOUNT: 2**31 - 1} for row in rows[:200]]
+    examples = spark_examples(spark, rows + outliers, fitted).coalesce(1)
+
+    model = OnePassSgd().update(examples, Coefficients.zeros(fitted.width), rows_seen=10_000)
+
+    usual = examples_of(rows, fitted)
+    assert usual.loss(as_point(model)) <= usual.loss(usual.minimum()) + 0.15
+
+
 def test_a_one_sided_batch_overturns_only_a_forgetful_model(spark):
     rows = clean_records(1_000)
     fitted = fit(rows)

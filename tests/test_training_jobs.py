@@ -224,7 +224,7 @@ def test_scores_before_and_after_learning(spark, data_dir, learner_rows):
     assert_same_rows(spark_rows(training.test_then_train_accuracy(spark, data_dir)), expected)
 
 
-def test_penalties_are_judged_on_unseen_batches(spark, data_dir, learner_rows):
+def test_penalties_are_compared_on_unseen_batches(spark, data_dir, learner_rows):
     batches, expected = list(filter(None, map(usable, in_batches(learner_rows).values()))), []
     for alpha in (0.00001, 0.0001, 0.001, 0.01, 0.1):
         point, total = np.zeros(FULL_WIDTH + 1), 0.0
