@@ -16,8 +16,8 @@ from riskstream.functions.numbers import (
 from riskstream.models import FeatureSpec, FeatureState
 from riskstream.operators.aggregates import aggregate_each, for_sketching
 from riskstream.operators.features import fitted_categories
-from riskstream.operators.ordering import with_previous, with_running_totals
-from riskstream.operators.vocabularies import by_frequency, mask_after_first_null
+from riskstream.operators.ordering import with_previous
+from riskstream.operators.vocabularies import by_frequency, mask_after_first_null, rank_categories
 from riskstream.sources.files import materialize
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -146,10 +146,10 @@ def check_batches(records: DataFrame, spec: FeatureSpec, width: int) -> DataFram
 def compare_slot_layouts(records: DataFrame, spec: FeatureSpec) -> DataFrame:
     """What each slot means when every batch is fitted alone, and what it meant a batch before."""
     counts = materialize(fitted_categories(records, spec, ["batch_id"]))
-    # A batch can be fitted if and only if a value of the last category was counted in it.
-    fitted = counts.where(F.col("field_name") == spec.categories[-1]).select("batch_id").distinct()
+    sizes = F.array(*(F.count_if(F.col("field_name") == name) for name in spec.categories))
+    fitted = counts.groupBy("batch_id").agg(sizes.alias("sizes")).where("array_min(sizes) > 0")
     batches = with_previous(fitted, [], "batch_id", ["batch_id"])
-    slots = _name_slots(counts, spec)
+    slots = materialize(_name_slots(counts, fitted, spec))
     earlier = slots.toDF("previous_batch_id", "slot", "previous_name")
     return (
         slots.join(batches, "batch_id")
@@ -164,26 +164,26 @@ def compare_slot_layouts(records: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
 
 
-def _name_slots(counts: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Number each batch's values through all fields, leaving out the last value of each field."""
-    fields = F.lit(list(spec.categories))
-    ordered = counts.withColumns(
-        {"field_number": F.array_position(fields, F.col("field_name")), "one": F.lit(1)}
-    )
-    # Every earlier field has given up one slot, so a field's number is also the shift.
-    values = with_running_totals(
-        ordered, ["batch_id"], ["field_number", *by_frequency()], ["one"]
-    ).selectExpr("*", "int(running_one - field_number) AS slot")
-    ends = values.groupBy("batch_id", "field_number").agg(F.expr("max(slot) AS end_slot"))
+def _name_slots(counts: DataFrame, fitted: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Every ``slot`` and ``slot_name`` of the fitted batches, given their vocabulary ``sizes``."""
+
+    def slots_of_first(n_categories: int | str) -> str:
+        return f"int(aggregate(slice(sizes, 1, {n_categories}), 0L, (n, size) -> n + size - 1))"
+
+    place = F.array_position(F.lit(list(spec.categories)), F.col("field_name")) - 1
     flags = (
-        values.join(ends, ["batch_id", "field_number"])
-        .where("slot < end_slot")
-        .selectExpr("batch_id", "slot", "field_name || '=' || category AS slot_name")
+        rank_categories(counts, by_frequency(), ["batch_id"])
+        .where("category_index < n_categories - 1")
+        .withColumn("place", place.cast("int"))
+        .join(fitted, "batch_id")
+        .selectExpr(
+            "batch_id",
+            f"{slots_of_first('place')} + category_index AS slot",
+            "field_name || '=' || category AS slot_name",
+        )
     )
-    numbers = (
-        ends.where(F.col("field_number") == len(spec.categories))
-        .select("*", F.posexplode(F.lit(list(spec.numbers))).alias("place", "slot_name"))
-        .selectExpr("batch_id", "end_slot + place AS slot", "slot_name")
+    numbers = fitted.select("*", F.posexplode(F.lit(list(spec.numbers)))).selectExpr(
+        "batch_id", f"{slots_of_first(len(spec.categories))} + pos AS slot", "col AS slot_name"
     )
     return flags.unionByName(numbers)
 

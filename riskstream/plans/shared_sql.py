@@ -34,6 +34,7 @@ def json_double(name: str) -> str:
 
 
 def json_object_or_null(text: str) -> str:
+    """The text if it is one whole JSON object."""
     return f"CASE WHEN try(json_type({text})) = 'OBJECT' THEN {text} END"
 
 

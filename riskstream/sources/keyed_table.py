@@ -22,7 +22,8 @@ class KeyedTable:
     Every micro-batch adds one subfolder named after its epoch, which is how a batch that is
     delivered again is recognised. The subfolder holds either the whole merged table or, while a
     rewrite would cost far more than the batch, only the batch's combined changes. Work per
-    micro-batch so stays proportional to the batch on average, not to the table.
+    micro-batch so stays proportional to the batch on average, not to the table. Superseded
+    subfolders are removed by the run that wrote them; those that a stopped run leaves are ignored.
     """
 
     def __init__(
@@ -37,6 +38,7 @@ class KeyedTable:
         self._combine = combine
 
     def has_epoch(self, epoch: int) -> bool:
+        """Whether this micro-batch, or a later one, has been merged."""
         return any(int(name.split("-")[0]) >= epoch for name in self._folder.names())
 
     def merge(self, rows: DataFrame, epoch: int) -> None:
