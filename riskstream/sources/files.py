@@ -39,6 +39,10 @@ class Folder:
         """The full path of an entry, or of the folder itself."""
         return f"{self.root}/{name}" if name else self.root
 
+    def uri(self, name: str = "") -> str:
+        """The path with its scheme and escaped as a URI, for readers that don't go through Hadoop."""
+        return self._fs.makeQualified(self._entry(name)).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is such an entry, or the folder itself."""
         return self._fs.exists(self._entry(name))
