@@ -3,18 +3,20 @@
 ``from_json`` alone ignores whatever follows the first object, and reports a cut-off text and a
 wrongly typed field in the same way. So a payload is parsed inside an envelope::
 
-    {"items": [<payload>], "closed": true}
+    {"<items>": [<payload>, {"<end>": true}]}
 
-A whole object is the only item, and lets the parser reach ``closed``. The few payloads that get
-there but are flawed all the same are parsed a second time with every field as text, which can fail
-only on syntax.
+Both names are random, so no payload can close the envelope and pose as the rest of it. A whole
+object is the only item before the end mark. The few payloads that get so far but are flawed all the
+same are parsed a second time with every field as text, which can fail only on syntax.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ITEMS, _END = (f"{initial}{secrets.token_hex(8)}" for initial in "ie")
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed_text"}
 
 
@@ -25,17 +27,16 @@ def parse_objects(rows: DataFrame, payload: str, fields: Mapping[str, str]) -> D
     last counts. ``is_object`` says whether the payload is one whole UTF-8 JSON object, and all
     fields are null if it isn't. ``has_wrong_type`` says whether a value was lost to its type.
     """
-
-    def both_readings(typed: Column) -> Column:
-        in_doubt = F.when(typed["closed"], typed["flawed_text"])
-        as_text = _read_envelope(in_doubt, dict.fromkeys(fields, "string"))
-        is_whole = typed["closed"] & (F.size(typed["items"]) == 1)
-        return F.struct(F.when(is_whole, typed["items"][0]).alias("_typed"), as_text.alias("_text"))
-
     # Catalyst copies a projection into the filters above it, which would parse the payload once
     # for each mention of a field. It cannot do that to the output of a generator.
     reading = _read_envelope(_enveloped(payload), fields)
-    parsed = rows.select("*", F.inline(F.transform(F.array(reading), both_readings)))
+    is_whole = f"size(_first.{_ITEMS}) = 2 AND get(_first.{_ITEMS}, 1).{_END}"
+    typed = F.expr(f"if({is_whole}, get(_first.{_ITEMS}, 0), NULL) AS _typed")
+    in_doubt = F.expr(f"if({is_whole}, _first.flawed_text, NULL)")
+    as_text = _read_envelope(in_doubt, dict.fromkeys(fields, "string")).alias("_text")
+    parsed = rows.select("*", F.explode(F.array(reading)).alias("_first")).select(
+        "*", F.inline(F.array(F.struct(typed, as_text)))
+    )
 
     is_object = "_typed IS NOT NULL AND _text.flawed_text IS NULL"
     values = {name: _last_value(name, data_type) for name, data_type in fields.items()}
@@ -58,18 +59,18 @@ def field_names(payload: str) -> Column:
 
 def _enveloped(payload: str) -> Column:
     text = f"try_validate_utf8(string({payload}))"
-    return F.expr(f"""concat('{{"items":[', {text}, '],"closed":true}}')""")
+    return F.expr(f"""concat('{{"{_ITEMS}":[', {text}, ',{{"{_END}":true}}]}}')""")
 
 
 def _read_envelope(text: Column, fields: Mapping[str, str]) -> Column:
     item = ", ".join(f"`{name}`: {data_type}" for name, data_type in fields.items())
-    schema = f"items array<struct<{item}>>, closed boolean, flawed_text string"
+    schema = f"{_ITEMS} array<struct<{item}, {_END}: boolean>>, flawed_text string"
     return F.from_json(text, schema, _OPTIONS)
 
 
 def _last_text(name: str) -> str:
     """A field's last value in the text reading; null if the payload needed no such reading."""
-    return f"get(_text.items, 0).`{name}`"
+    return f"get(_text.{_ITEMS}, 0).`{name}`"
 
 
 def _last_value(name: str, data_type: str) -> str:

@@ -53,6 +53,11 @@ NOT_OBJECTS = [
     b"{'a': 1}",
     b'{"a": 1, "b": "\xff"}',
     b'{"a": 1, "b": "\\q"}',
+    b'{"a": 1}],"x":[',
+    b'{"a": 1}],"x":[{}',
+    b'{"a": 1}],"closed":true} any junk',
+    b'],"items":[{"a": 1}',
+    b'{"a": 1},{}]}',
 ]
 
 SOUND_RECORD = {

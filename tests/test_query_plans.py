@@ -32,7 +32,8 @@ def test_scoring_as_of_is_an_equi_join(spark, awkward_dir):
 
 def test_a_filter_on_a_field_does_not_parse_the_payload_again(spark, awkward_dir):
     plan = physical_plan(JOBS["repeated_applications"](spark, awkward_dir))
-    assert sum("from_json" in line for line in plan.splitlines()) == 1
+    # One typed reading, and one as text for the payloads in doubt.
+    assert plan.count("from_json(") == 2
 
 
 @pytest.mark.parametrize(
