@@ -3,9 +3,9 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, chain
-from typing import TypeVar
+from typing import Protocol, TypeVar
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskstream.sources.files import materialize
@@ -15,14 +15,32 @@ Item = TypeVar("Item")
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
+class LookupJoin(Protocol):
+    """A left join of rows to a side table, on the rows' ``key`` and the table's column ``_key``."""
+
+    def __call__(
+        self, rows: DataFrame, table: DataFrame, key: Column, also: Column | bool = True
+    ) -> DataFrame:
+        """The rows with the table's other columns; ``also`` is a further join condition."""
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a join's side once, measure it, and mark it for broadcast only if it is small.
 
     A larger side is shuffled as usual, and adaptive execution splits the partitions of hot keys.
     """
     stored = materialize(table)
-    (n_bytes,) = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
+def prepare_lookup(table: DataFrame) -> tuple[DataFrame, LookupJoin]:
+    """Compute a side table once, and choose by its size how to join it or parts of it.
+
+    This is for keys of which a few hold most rows, such as categories. Where the table is too large
+    to broadcast, those keys are found and salted.
+    """
+    stored = materialize(table)
+    return stored, _join_broadcast if _is_small(stored) else _join_salted
 
 
 def join_periods(rows: DataFrame, time: str, periods: DataFrame) -> DataFrame:
@@ -44,12 +62,10 @@ def join_periods(rows: DataFrame, time: str, periods: DataFrame) -> DataFrame:
         # ``least`` skips a null, which puts the open end into the last bucket.
         return f"least((unix_micros({instant}) - ({first})) DIV {width}, {n_periods - 1})"
 
-    touched = f"explode(sequence({bucket('valid_from')}, {bucket('valid_until')})) AS _bucket"
-    listed = broadcast_if_small(periods.selectExpr("*", touched))
-    covers = F.expr(f"""
-        {bucket(time)} = _bucket
-        AND {time} >= valid_from AND (valid_until IS NULL OR {time} < valid_until)""")
-    return rows.join(listed, covers, "left").drop("_bucket", "valid_from", "valid_until")
+    touched = f"explode(sequence({bucket('valid_from')}, {bucket('valid_until')})) AS _key"
+    listed, join = prepare_lookup(periods.selectExpr("*", touched))
+    covers = F.expr(f"{time} >= valid_from AND (valid_until IS NULL OR {time} < valid_until)")
+    return join(rows, listed, F.expr(bucket(time)), covers).drop("valid_from", "valid_until")
 
 
 def iterate_rows(table: DataFrame, usually_at_most: int) -> Iterator[Row]:
@@ -75,3 +91,37 @@ def apply_in_pages(
         return apply(first)
     stored = (materialize(apply(page)) for page in chain([first, second], pages))
     return merge(reduce(DataFrame.unionByName, stored))
+
+
+def _is_small(stored: DataFrame) -> bool:
+    (n_bytes,) = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
+def _join_broadcast(
+    rows: DataFrame, table: DataFrame, key: Column, also: Column | bool = True
+) -> DataFrame:
+    return rows.join(F.broadcast(table), (key == F.col("_key")) & also, "left").drop("_key")
+
+
+def _join_salted(
+    rows: DataFrame, table: DataFrame, key: Column, also: Column | bool = True
+) -> DataFrame:
+    """Spread a key with several partitions' worth of rows over as many, and copy its side."""
+    matches = (key == F.col("_key")) & also
+    if rows.isStreaming:
+        # A stream's keys can't be counted beforehand, but its micro-batches are bounded.
+        return rows.join(table, matches, "left").drop("_key")
+    counts = materialize(rows.groupBy(key.alias("_hot")).count())
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.ceil(F.col("count") * n_partitions / F.lit(counts.agg(F.sum("count")).first()[0]))
+    hot = broadcast_if_small(counts.select("_hot", n_salts.alias("_n")).where("_n > 1"))
+
+    def salted(side: DataFrame, own_key: Column, salt: str) -> DataFrame:
+        counted = side.join(hot, own_key.eqNullSafe(F.col("_hot")), "left")
+        return counted.selectExpr("* EXCEPT (_hot, _n)", salt)
+
+    spread = salted(rows, key, "pmod(spark_partition_id(), coalesce(_n, 1)) AS _salt")
+    copies = salted(table, F.col("_key"), "explode(sequence(0, coalesce(_n, 1) - 1)) AS _copy")
+    joined = spread.join(copies, matches & F.expr("_salt = _copy"), "left")
+    return joined.drop("_key", "_salt", "_copy")

@@ -23,6 +23,21 @@ def test_only_a_side_measured_as_small_is_broadcast(
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
+def test_a_hot_key_is_spread_when_its_side_is_too_large_to_broadcast(
+    spark, spark_conf, many_partitions, monkeypatch
+):
+    spark_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 1_000)
+    rows = spark.range(0, 4_000, 1, 8).selectExpr("if(id % 4 = 0, id, 7) AS code")
+    side, join = lookups.prepare_lookup(spark.range(3_000).selectExpr("id AS _key", "-id AS value"))
+
+    joined = spark_rows(join(rows, side, rows.code).selectExpr("*", "spark_partition_id() AS task"))
+
+    assert len(joined) == 4_000
+    assert all(row["value"] == (-row["code"] if row["code"] < 3_000 else None) for row in joined)
+    assert len({row["task"] for row in joined if row["code"] == 7}) > 2
+
+
 def test_each_row_meets_the_one_period_that_covers_it(spark):
     def at(second: int | None):
         return None if second is None else START + timedelta(seconds=second)
