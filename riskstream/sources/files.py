@@ -4,11 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark's readers skip names that start with an underscore, so nothing in here is ever read.
 UNFINISHED = "_unfinished"
+# Outputs that a rerun has replaced are kept in here, for whoever runs the job to expire.
+SUPERSEDED = "_superseded"
+
+_REPLACEABLE_MARK = "_replaced_on_rerun"
 
 
 class Folder:
@@ -40,7 +45,7 @@ class Folder:
         return f"{self.root}/{name}" if name else self.root
 
     def uri(self, name: str = "") -> str:
-        """The path with its scheme and escaped as a URI, for readers that don't go through Hadoop."""
+        """The path as an escaped URI with its scheme, for readers that don't go through Hadoop."""
         return self._fs.makeQualified(self._entry(name)).toUri().toASCIIString()
 
     def exists(self, name: str = "") -> bool:
@@ -90,6 +95,16 @@ class Folder:
             )
         else:
             raise FileExistsError(self.path(target))
+        if any(str(parent) in self._made for parent in PurePosixPath(source).parents):
+            self._made.add(target)
+
+    def swap_in(self, draft: str, outdated: Sequence[str]) -> None:
+        """Put a finished draft's entries in place, and keep the outdated ones out of sight."""
+        shelf = f"{SUPERSEDED}/{uuid.uuid4().hex}"
+        for name in outdated:
+            self.move(name, f"{shelf}/{name}")
+        for name in self.names(draft):
+            self.move(f"{draft}/{name}", name)
 
     def read_text(self, name: str) -> str:
         """Read a small document."""
@@ -182,8 +197,18 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
 
 
 def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows as a new Parquet table, and return that table as it is stored."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    """Write the rows as a Parquet table, and return that table as it is stored.
+
+    A table that this function wrote there before is replaced once the new one is whole. A folder
+    with any other content is refused.
+    """
+    folder = Folder(rows.sparkSession, path)
+    earlier, draft = folder.names(), folder.draft_name()
+    if earlier and not folder.exists(_REPLACEABLE_MARK):
+        raise FileExistsError(f"{path} holds files that no earlier run of this job wrote")
+    folder.make(_REPLACEABLE_MARK)
+    rows.write.partitionBy(*partition_by).parquet(folder.path(draft))
+    folder.swap_in(draft, earlier)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
