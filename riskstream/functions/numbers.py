@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # An estimated quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 5_000
 
+# A power of two, so scaling by it is exact; the scaled squares of any doubles have a finite sum.
+_SCALE_DOWN = 2.0**-600
+
 
 def is_finite(*numbers: str) -> Column:
     """True when none of the numbers is null, NaN or infinite; never null itself."""
@@ -44,19 +47,30 @@ def rounded_ratio(numerator: str, denominator: str) -> Column:
 
 def standard_score(number: str, mean: str, deviation: str) -> Column:
     """``(number - mean) / deviation``, or 0 when the deviation is 0 or null."""
-    return F.expr(f"if({deviation} != 0, ({number} - {mean}) / {deviation}, 0D)")
+    # Halving is exact, and keeps the difference of two huge numbers finite.
+    return F.expr(f"if({deviation} != 0, ({number} / 2 - {mean} / 2) / {deviation} * 2, 0D)")
+
+
+def mean_of_finite(number: str) -> Column:
+    """Aggregate: the mean of finite values, even if their sum overflows."""
+    return F.expr(_rescaled_on_overflow("avg", number))
 
 
 def sample_deviation(number: str) -> Column:
-    """Aggregate: the sample deviation; null for fewer than two values.
+    """Aggregate: the sample deviation, even if squares overflow; null for fewer than two values.
 
     Merging partial variances can leave a residue near 1e-16 on a constant column, and dividing
     by it would turn noise into a feature. A constant column therefore gives exactly 0.
     """
     is_constant = f"count({number}) > 1 AND min({number}) = max({number})"
-    return F.expr(f"if({is_constant}, 0D, stddev_samp({number}))")
+    return F.expr(f"if({is_constant}, 0D, {_rescaled_on_overflow('stddev_samp', number)})")
 
 
 def estimated_quantiles(number: str, shares: Iterable[float]) -> Column:
     """Aggregate: one of the values for each share, from a mergeable sketch; null without values."""
     return F.percentile_approx(number, list(shares), QUANTILE_ACCURACY)
+
+
+def _rescaled_on_overflow(aggregate: str, number: str) -> str:
+    plain, scaled = f"{aggregate}({number})", f"{aggregate}({number} * {_SCALE_DOWN}D)"
+    return f"if(abs({plain}) < double('inf'), {plain}, {scaled} / {_SCALE_DOWN}D)"
