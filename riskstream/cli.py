@@ -30,10 +30,11 @@ from riskstream.streaming.decisions import DecisionLog, log_writer
 from riskstream.streaming.runs import run_available, run_live
 from riskstream.streaming.training import StreamLearner, training_writer
 
+# Each solver, given a number of shards or None.
 SOLVERS = {
-    "sgd": OnePassSgd(),
-    "forgetful": OnePassSgd(forgetful=True),
-    "gradient": GradientSteps(),
+    "sgd": lambda n_shards: OnePassSgd(n_shards=n_shards),
+    "forgetful": lambda n_shards: OnePassSgd(n_shards=n_shards, forgetful=True),
+    "gradient": lambda n_shards: GradientSteps(),
 }
 
 
@@ -68,7 +69,7 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
     trainer = IncrementalTrainer(
         ModelStore(spark, options.output_dir),
         FEATURES,
-        solver=SOLVERS[options.solver],
+        solver=SOLVERS[options.solver](options.shards),
         refit_features=not options.freeze_features,
         vocabularies=declared if options.declared_categories else None,
         strict=options.strict,
@@ -140,6 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     training = add_command(train, consumer)
     training.add_argument("--solver", choices=SOLVERS, default="sgd")
+    training.add_argument("--shards", type=int, help="of the SGD solvers; by default one per core")
     training.add_argument("--freeze-features", action="store_true", help="fit them only once")
     training.add_argument("--declared-categories", action="store_true", help="skip other values")
     training.add_argument("--strict", action="store_true", help="fail on a bad number or label")

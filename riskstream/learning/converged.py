@@ -1,17 +1,26 @@
 """The objective's minimum over all examples at once, found by MLlib."""
 
+import math
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskstream.functions.numbers import is_binary
-from riskstream.models import DEFAULT_PENALTY, Coefficients, FeatureSpec, Model
-from riskstream.operators.features import encode, fit_state
+from riskstream.models import DEFAULT_PENALTY, Coefficients, FeatureSpec, FeatureState, Model
+from riskstream.operators.features import fit_state, index_and_scale, vocabulary_sizes
 from riskstream.sources.model_store import ModelStore
 
 MAX_ITERATIONS = 500
 
+# Settles every single weight, where the default tolerance settles the predictions.
+TIGHT_TOLERANCE = 1e-9
+
 # With one label only the best intercept is infinite. This one leaves a loss below 1e-13.
 _CERTAIN = 30.0
 
@@ -19,33 +28,71 @@ _CERTAIN = 30.0
 def fit_converged(
     vectors: DataFrame, penalty: float = DEFAULT_PENALTY, tolerance: float = 1e-6
 ) -> Coefficients:
-    """Minimise the objective over at least one row of ``features`` and ``label``.
+    """Minimise the objective over at least one row of a ``features`` array and a ``label``.
 
-    The penalty applies to the slots as they are given, not to rescaled ones. The default
-    ``tolerance`` settles the predictions; settling every single weight takes a smaller one.
+    The penalty applies to the slots as they are given, not to rescaled ones.
     """
-    regression = LogisticRegression(
-        regParam=penalty, standardization=False, tol=tolerance, maxIter=MAX_ITERATIONS
-    )
-    fitted = regression.fit(vectors.select(array_to_vector("features").alias("features"), "label"))
-    intercept = min(max(fitted.intercept, -_CERTAIN), _CERTAIN)
-    return Coefficients(fitted.coefficients.toArray().tolist(), intercept)
+    dense = vectors.select(array_to_vector("features").alias("features"), "label")
+    weights, intercept = _minimise(dense, penalty, tolerance)
+    return Coefficients(weights.tolist(), intercept)
 
 
-def retrain(records: DataFrame, spec: FeatureSpec, store: ModelStore) -> None:
-    """Fit features and a converged model on all records, and save them as the next version.
+def fit_model(records: DataFrame, spec: FeatureSpec, tolerance: float = 1e-6) -> Model | None:
+    """Fit features on the complete records and a converged model on the labelled ones among them.
 
-    Nothing is saved if there is no complete record to fit the features on.
+    None if no record is complete. Vectors are sparse, so a row's cost doesn't grow with the
+    vocabularies; MLlib's optimiser does hold a few numbers per slot in one process.
     """
     features = fit_state(records, spec)
     if features is None:
-        return
+        return None
     n_used, last_batch_id = records.agg(
         F.count_if(spec.is_complete() & is_binary("label")), F.max("batch_id")
     ).first()
+    sizes = vocabulary_sizes(spec, features)
+    n_flags = sum(sizes.values()) - len(sizes)
+    weights, intercept = np.zeros(n_flags + len(spec.numbers)), 0.0
     if n_used:
-        coefficients = fit_converged(encode(records.where(is_binary("label")), spec, features))
-    else:
-        coefficients = Coefficients.zeros(features.width)
-    model_id = store.load_model().model_id + 1
-    store.save_model(Model(features, coefficients, model_id, last_batch_id, rows_seen=n_used))
+        vectors = _sparse_vectors(records.where(is_binary("label")), spec, features, sizes)
+        weights, intercept = _minimise(vectors, DEFAULT_PENALTY, tolerance)
+
+    table = None
+    if features.table is not None:
+        by_slot = pa.table(
+            {"slot": np.arange(n_flags, dtype=np.int32), "weight": weights[:n_flags]}
+        )
+        table, weights = records.sparkSession.createDataFrame(by_slot), weights[n_flags:]
+    coefficients = Coefficients(weights.tolist(), intercept, table)
+    return Model(features, coefficients, batch_id=last_batch_id, rows_seen=n_used)
+
+
+def retrain(records: DataFrame, spec: FeatureSpec, store: ModelStore) -> None:
+    """Save the records' :func:`fit_model`, if there is one, as the store's next version."""
+    if model := fit_model(records, spec):
+        store.save_model(replace(model, model_id=store.load_model().model_id + 1))
+
+
+def _minimise(vectors: DataFrame, penalty: float, tolerance: float) -> tuple[np.ndarray, float]:
+    fitted = LogisticRegression(
+        regParam=penalty, standardization=False, tol=tolerance, maxIter=MAX_ITERATIONS
+    ).fit(vectors)
+    has_one_label = math.isinf(fitted.intercept)
+    intercept = math.copysign(_CERTAIN, fitted.intercept) if has_one_label else fitted.intercept
+    return fitted.coefficients.toArray(), intercept
+
+
+def _sparse_vectors(
+    records: DataFrame, spec: FeatureSpec, state: FeatureState, sizes: dict[str, int]
+) -> DataFrame:
+    rows = index_and_scale(records.select(*spec.columns, "label"), spec, state)
+    flags = []
+    for name in (name for name in spec.categories if sizes[name] > 1):
+        # Declaring the number of values spares the encoder a pass to find it.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": sizes[name]}}
+        rows = rows.withMetadata(f"{name}_index", nominal)
+        flags.append(f"{name}_flags")
+        encoder = OneHotEncoder(inputCol=f"{name}_index", outputCol=flags[-1])
+        rows = encoder.fit(rows).transform(rows)
+    slots = [*flags, *(f"{name}_scaled" for name in spec.numbers)]
+    assembled = VectorAssembler(inputCols=slots, outputCol="features").transform(rows)
+    return assembled.select("features", "label")

@@ -9,7 +9,6 @@ Its size, and the work that a solver spends on it, so don't grow with the vocabu
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,8 @@ from riskstream.functions.literals import typed_literal
 from riskstream.functions.numbers import is_binary
 from riskstream.functions.vectors import densify, is_finite_vector
 from riskstream.models import Coefficients, Evaluation, FeatureSpec, FeatureState
-from riskstream.operators.features import index_and_scale
+from riskstream.operators.features import has_vector, look_up_and_scale
+from riskstream.operators.lookups import prepare_lookup
 
 # The flag of a category's last value, which sets none of the slots.
 NO_SLOT = -1
@@ -29,6 +29,18 @@ def examples_from_records(
     records: DataFrame, spec: FeatureSpec, state: FeatureState, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The records that have a feature vector and a label of 0 or 1, as examples."""
+    return only_examples(encode_records(records, spec, state, keep))
+
+
+def only_examples(encoded: DataFrame) -> DataFrame:
+    """The examples among the rows of :func:`encode_records`."""
+    return encoded.where("label IS NOT NULL")
+
+
+def encode_records(
+    records: DataFrame, spec: FeatureSpec, state: FeatureState, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every record in the layout of an example; those that make none get a null label."""
     columns, first_slot = [], "0"
     for place, name in enumerate(spec.categories):
         index, n_slots = f"{name}_index", f"{name}_size - 1"
@@ -36,8 +48,9 @@ def examples_from_records(
         columns.append(f"{slot} AS flag_{place}")
         first_slot += f" + {n_slots}"
     columns += [f"{name}_scaled AS number_{place}" for place, name in enumerate(spec.numbers)]
-    labelled = records.where(is_binary("label"))
-    return index_and_scale(labelled, spec, state).selectExpr(*keep, "label", *columns)
+    label = F.when(has_vector(spec) & is_binary("label"), F.col("label"))
+    found = look_up_and_scale(records, spec, state).withColumn("label", label)
+    return found.selectExpr(*keep, "label", *columns)
 
 
 def examples_from_vectors(rows: DataFrame, width: int) -> DataFrame:
@@ -67,20 +80,40 @@ def number_columns(examples: DataFrame) -> list[str]:
     return [name for name in examples.columns if name.startswith("number_")]
 
 
+def with_flag_weights(examples: DataFrame, model: Coefficients) -> DataFrame:
+    """Join each flag's weight to it as ``weight_of_<flag>``, if the model keeps them in a table."""
+    if model.table is None:
+        return examples
+    weights, join = prepare_lookup(model.table)
+    for flag in flag_columns(examples):
+        side = weights.selectExpr("slot AS _key", f"weight AS weight_of_{flag}")
+        examples = join(examples, side, F.col(flag)).fillna({f"weight_of_{flag}": 0.0})
+    return examples
+
+
 def with_margins(examples: DataFrame, candidates: Sequence[Coefficients]) -> DataFrame:
     """Each example once per model, with the model's place as ``candidate`` and its ``margin``.
 
     The weights enter as a generated column rather than as constants in the expression. The
-    generated code is then the same for every step of a solver and is compiled only once.
+    generated code is then the same for every step of a solver and is compiled only once. A wide
+    model must be the only candidate.
     """
     numbers = number_columns(examples)
-    terms = [f"coalesce(get(weights, {name}), 0D)" for name in flag_columns(examples)]
+    if any(model.table is not None for model in candidates):
+        (wide,) = candidates
+        examples = with_flag_weights(examples, wide)
+        terms = [f"weight_of_{name}" for name in flag_columns(examples)]
+    else:
+        terms = [f"coalesce(get(weights, {name}), 0D)" for name in flag_columns(examples)]
     terms += [
         f"element_at(weights, {from_end}) * {name}"
         for from_end, name in enumerate(numbers, start=-len(numbers))
     ]
     models = typed_literal(
-        [{"candidate": place, **asdict(model)} for place, model in enumerate(candidates)],
+        [
+            {"candidate": place, "weights": model.weights, "intercept": model.intercept}
+            for place, model in enumerate(candidates)
+        ],
         "array<struct<candidate: int, weights: array<double>, intercept: double>>",
     )
     paired = examples.select("*", F.inline(models))

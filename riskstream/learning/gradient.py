@@ -1,9 +1,9 @@
 """Whole-batch gradient descent: one aggregate per step, and no dependence on row order."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskstream.functions import logistic
@@ -15,6 +15,7 @@ from riskstream.learning.examples import (
     number_columns,
     with_margins,
 )
+from riskstream.learning.wide import moved_weights
 from riskstream.models import DEFAULT_PENALTY, INTERCEPT_SLOT, Coefficients
 from riskstream.sources.batches import cached
 
@@ -31,9 +32,12 @@ class GradientSteps:
     step_size: float = 1.0
 
     def update(self, examples: DataFrame, start: Coefficients, rows_seen: int = 0) -> Coefficients:
-        """Continue from ``start``, with steps of the same size whatever the ``rows_seen``."""
-        with cached(examples):
+        """Continue from ``start`` on cached examples, with equal steps whatever ``rows_seen``."""
+        if start.table is None:
             return self.descend(examples, [start], [self.penalty])[0]
+        for _ in range(self.n_steps):
+            start = self._wide_step(examples, start)
+        return start
 
     def descend(
         self, examples: DataFrame, starts: Sequence[Coefficients], penalties: Sequence[float]
@@ -49,6 +53,21 @@ class GradientSteps:
                 models[place] = self._step(models[place], row, penalties[place])
         return models
 
+    def _wide_step(self, examples: DataFrame, model: Coefficients) -> Coefficients:
+        """A step whose sums per flag stay a table, as the weights that they change."""
+        residual = logistic.residual("margin", "label").alias("residual")
+        with cached(with_margins(examples, [model]).select(*examples.columns, residual)) as rows:
+            totals = rows.agg(*_totals(_fixed_terms(examples, len(model.weights)))).first()
+            if not totals.n_used:
+                return model
+            changes = (
+                rows.select("residual", F.explode(F.array(*flag_columns(rows))).alias("slot"))
+                .groupBy("slot")
+                .agg((-self.step_size * F.sum("residual") / totals.n_used).alias("change"))
+            )
+            table = moved_weights(model.table, 1 - self.step_size * self.penalty, changes)
+        return replace(self._step(model, totals, self.penalty), table=table)
+
     def _step(self, model: Coefficients, totals: Row, penalty: float) -> Coefficients:
         slopes = {slot: total / totals.n_used for slot, total in totals.sums.items()}
         weights = [
@@ -89,11 +108,15 @@ def _residual_sums(
 
     flags, n_flag_slots = ", ".join(flag_columns(examples)), width - len(number_columns(examples))
     terms = [(slot, f"if({slot} IN ({flags}), residual, 0D)") for slot in range(n_flag_slots)]
-    sums = ", ".join(f"{slot}, sum({term})" for slot, term in terms + _fixed_terms(examples, width))
-    totals = F.expr("count(*) AS n_used"), F.expr(f"map({sums}) AS sums")
+    totals = _totals(terms + _fixed_terms(examples, width))
     return aggregate_per_candidate(residuals, len(candidates), by, *totals)
 
 
+def _totals(terms: Sequence[tuple[int, str]]) -> tuple[Column, Column]:
+    sums = ", ".join(f"{slot}, sum({term})" for slot, term in terms)
+    return F.expr("count(*) AS n_used"), F.expr(f"map({sums}) AS sums")
+
+
 def _sum_by_slot(residuals: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """:func:`_residual_sums` from only the few slots that each example sets."""
     terms = [(f"nullif({name}, {NO_SLOT})", "residual") for name in flag_columns(residuals)]

@@ -1,7 +1,7 @@
-"""Stochastic gradient descent in one pass, run on every partition at once.
+"""Stochastic gradient descent in one pass, run on several shards at once.
 
-Each task continues the model on its own rows, and the results are averaged by row count
-(Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010). No row changes partition.
+The examples are dealt out evenly. Each task continues the model on its shard, and the results are
+averaged by row count (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010).
 """
 
 from collections.abc import Callable, Iterator
@@ -12,91 +12,165 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskstream.learning.examples import NO_SLOT, flag_columns, number_columns
+from riskstream.learning.examples import NO_SLOT, flag_columns, number_columns, with_flag_weights
+from riskstream.learning.wide import moved_weights
 from riskstream.models import DEFAULT_PENALTY, Coefficients
+from riskstream.sources.files import materialize
 
 ArrowBatches = Iterator[pa.RecordBatch]
 
-# Values are cut off here, so that their squares cannot overflow.
-_HUGE = 1e100
-
 
 @dataclass(frozen=True)
 class OnePassSgd:
     """A solver that reads every example once, in shuffled mini-batches.
 
+    A batch of any size is learned in ``n_shards`` shards, by default one per core of the cluster.
+
     Mini-batches begin with ``min_rows``, so that a new model learns quickly. They grow with the
     rows it has seen up to ``max_rows``, which acts as a falling step size: a small or one-sided
     batch cannot undo what many rows have taught. A ``forgetful`` solver begins every batch with
     ``min_rows`` again, and so follows a changed population at once.
 
-    Each step is sized by a bound on its mini-batch's curvature. An example whose vector is longer
-    than ``outlier_length`` counts for less, so that it can neither derail nor stall a step.
+    Every example counts the same in the loss, and stability comes from the step rule alone. A step
+    is sized by a bound on its mini-batch's curvature, with each slot measured by its root mean
+    square, so huge values in one slot neither derail the step nor stall the other slots. A first
+    step has nothing earlier to respect, and is lengthened while the fit is worse than a coin's.
     """
 
     penalty: float = DEFAULT_PENALTY
+    n_shards: int | None = None
     min_rows: int = 8
     max_rows: int = 1024
     growth: float = 1 / 32
     forgetful: bool = False
-    outlier_length: float = 20.0
     seed: int = 0
 
     def update(self, examples: DataFrame, start: Coefficients, rows_seen: int = 0) -> Coefficients:
         """Continue from ``start``, which ``rows_seen`` earlier examples have led to."""
-        n_earlier = 0 if self.forgetful else rows_seen
-        task = self._make_task(start, n_earlier, flag_columns(examples), number_columns(examples))
-        averaged = (
-            examples.sortWithinPartitions(F.rand(self.seed))
-            .mapInArrow(task, "slot bigint, value double, n_rows bigint")
+        n_shards = self.n_shards or examples.sparkSession.sparkContext.defaultParallelism
+        n_earlier = 0 if self.forgetful else rows_seen / n_shards
+        flags, numbers = flag_columns(examples), number_columns(examples)
+        totals = (
+            with_flag_weights(examples, start)
+            .repartition(n_shards)
+            .sortWithinPartitions(F.rand(self.seed))
+            .mapInArrow(self._make_task(start, n_earlier, flags, numbers), "slot int, total double")
             .groupBy("slot")
-            .agg(F.expr("sum(value * n_rows) / sum(n_rows)"))
+            .agg(F.expr("sum(total) AS total"))
+        )
+        is_wide = start.table is not None
+        if is_wide:
+            totals = materialize(totals)
+        sums = dict((totals.where("slot < 0") if is_wide else totals).collect())
+        if not sums:
+            return start
+        n_rows = sums[-1]
+        *number_weights, intercept, decay = (
+            sums[at] / n_rows for at in range(-len(numbers) - 3, -1)
         )
-        values = [value for _, value in sorted(averaged.collect())]
-        return Coefficients(values[:-1], values[-1]) if values else start
+        if is_wide:
+            changes = totals.select("slot", (F.col("total") / n_rows).alias("change"))
+            return Coefficients(
+                number_weights, intercept, moved_weights(start.table, decay, changes)
+            )
+        flag_weights = [
+            decay * weight + sums.get(slot, 0.0) / n_rows
+            for slot, weight in enumerate(start.weights[: -len(numbers)])
+        ]
+        return Coefficients(flag_weights + number_weights, intercept)
 
     def _make_task(
-        self, start: Coefficients, n_earlier: int, flags: list[str], numbers: list[str]
+        self, start: Coefficients, n_earlier: float, flags: list[str], numbers: list[str]
     ) -> Callable[[ArrowBatches], ArrowBatches]:
-        """One partition's descent. It holds only plain values, so executors need no package."""
-        penalty, growth, max_square = self.penalty, self.growth, self.outlier_length**2
-        min_rows, max_rows = self.min_rows, self.max_rows
-        initial = np.array([*start.weights, start.intercept], dtype=float)
-        shrinkage = np.append(np.full(len(start.weights), penalty), 0.0)
-        fixed_slots = np.arange(len(start.weights) - len(numbers), len(initial))
-
-        def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """Each example's slots, the values there, and its label; the intercept comes last."""
-            flagged = [batch[name].to_numpy() for name in flags]
-            slots = [np.maximum(slot, 0) for slot in flagged]
-            slots.append(np.tile(fixed_slots, (batch.num_rows, 1)))
-            values = [slot != NO_SLOT for slot in flagged]
-            values += [batch[name].to_numpy().clip(-_HUGE, _HUGE) for name in numbers]
-            values.append(np.ones(batch.num_rows))
-            return np.column_stack(slots), np.column_stack(values), batch["label"].to_numpy()
-
-        def summed_step(model, slots, values, labels) -> np.ndarray:
-            """The gradients of a mini-batch's examples, added up and divided by its curvature."""
-            squares = np.square(values).sum(axis=1)
-            shares = np.minimum(1, max_square / squares)
-            margins = (model[slots] * values).sum(axis=1)
-            residuals = shares * ((1 + np.tanh(margins / 2)) / 2 - labels)
-            slopes = np.bincount(slots.ravel(), (values * residuals[:, None]).ravel(), len(model))
-            curvature = np.mean(shares * squares) / 4 + penalty
-            return (slopes + len(labels) * shrinkage * model) / curvature
+        """One shard's descent. It holds only plain values, so executors need no package.
+
+        A shard knows only the flags that it meets; the penalty shrinks all others by one decay. It
+        reports, each times its row count: by slot, what it adds to a flag's decayed weight, and
+        under negative slots the numbers' weights, the intercept, the decay and 1.
+        """
+        sweep = self._make_sweep()
+        listed = np.array(start.weights) if start.table is None else None
+        first_dense = np.array([*start.weights[-len(numbers) :], start.intercept])
+
+        def matrix(batch: pa.RecordBatch, names: list[str], kind: type) -> np.ndarray:
+            columns = [batch[name].to_numpy() for name in names]
+            return np.array(columns, kind).reshape(len(names), batch.num_rows).T
 
         def descend(batches: ArrowBatches) -> ArrowBatches:
-            model, n_seen = initial.copy(), 0
+            dense, spreads, decay, n_seen = first_dense, np.zeros(len(numbers)), 1.0, 0
+            changes: dict[int, float] = {}
             for batch in batches:
-                arrays, begin = unpack(batch), 0
-                while begin < batch.num_rows:
-                    size = min(max(int((n_earlier + n_seen + begin) * growth), min_rows), max_rows)
-                    mini_batch = (array[begin : begin + size] for array in arrays)
-                    model -= summed_step(model, *mini_batch) / size
-                    begin += size
-                n_seen += batch.num_rows
+                n_rows, flagged = batch.num_rows, matrix(batch, flags, int)
+                slots, first_use, places = np.unique(flagged.ravel(), True, True)
+                if listed is None:
+                    given = matrix(batch, [f"weight_of_{name}" for name in flags], float)
+                    initial = given.ravel()[first_use]
+                else:
+                    initial = listed[slots]
+                current = decay * initial + [changes.get(slot, 0.0) for slot in slots.tolist()]
+
+                # A standard score beyond the range of doubles stands for the nearest double.
+                scores = np.nan_to_num(matrix(batch, numbers, float))
+                own_part = np.hypot.reduce(scores / np.sqrt(n_seen + n_rows), axis=0, initial=0)
+                spreads = np.hypot(spreads * np.sqrt(n_seen / (n_seen + n_rows)), own_part)
+                dense_places = np.tile(len(slots) + np.arange(len(dense)), (n_rows, 1))
+                model, shrunk = sweep(
+                    model=np.concatenate([current, dense]),
+                    scales=np.concatenate([np.ones(len(slots)), np.maximum(spreads, 1), [1]]),
+                    places=np.hstack([places.reshape(flagged.shape), dense_places]),
+                    values=np.hstack([flagged != NO_SLOT, scores, np.ones((n_rows, 1))]),
+                    labels=batch["label"].to_numpy(),
+                    n_before=n_earlier + n_seen,
+                )
+                dense, decay, n_seen = model[len(slots) :], decay * shrunk, n_seen + n_rows
+                changes = {slot: change * shrunk for slot, change in changes.items()}
+                changes |= zip(slots.tolist(), model[: len(slots)] - decay * initial)
             if n_seen:
-                columns = [np.arange(len(model)), model, np.full(len(model), n_seen)]
-                yield pa.record_batch(columns, names=["slot", "value", "n_rows"])
+                changes.pop(NO_SLOT, None)
+                changes |= enumerate([*dense, decay, 1.0], start=-len(dense) - 2)
+                columns = [
+                    np.array(list(changes), np.int32), n_seen * np.array([*changes.values()])
+                ]
+                yield pa.record_batch(columns, names=["slot", "total"])
 
         return descend
+
+    def _make_sweep(self) -> Callable[..., tuple[np.ndarray, float]]:
+        """The steps over rows in memory. Gives the model, intercept last, and the flags' decay."""
+        penalty, growth = self.penalty, self.growth
+        min_rows, max_rows = self.min_rows, self.max_rows
+
+        def margins(model, places, values) -> np.ndarray:
+            return np.nan_to_num((model[places] * values).sum(axis=1))
+
+        def step(model, scales, places, values, labels, share, is_first):
+            residuals = (1 + np.tanh(margins(model, places, values) / 2)) / 2 - labels
+            scaled = values / scales[places]
+            slopes = np.bincount(places.ravel(), (scaled * residuals[:, None]).ravel(), len(model))
+            shrinkage = np.append(penalty / scales[:-1] / scales[:-1], 0.0)
+
+            def moved(rate: float) -> np.ndarray:
+                return (model - rate * slopes / len(labels) / scales) / (1 + rate * shrinkage)
+
+            def loss(rate: float) -> float:
+                against_label = (1 - 2 * labels) * margins(moved(rate), places, values)
+                return np.logaddexp(0, against_label).mean()
+
+            rate = 4 * share / np.square(scaled).sum(axis=1).mean()
+            while is_first and loss(rate) >= np.log(2) and loss(2 * rate) < loss(rate):
+                rate *= 2
+            return moved(rate), 1 / (1 + rate * penalty)
+
+        def sweep(model, scales, places, values, labels, n_before):
+            begin, decay = 0, 1.0
+            while begin < len(labels):
+                size = min(max(int((n_before + begin) * growth), min_rows), max_rows)
+                rows = [array[begin : begin + size] for array in (places, values, labels)]
+                # A short last mini-batch takes a shorter step, so that its rows count no more.
+                share, is_first = len(rows[0]) / size, n_before + begin == 0
+                with np.errstate(over="ignore", invalid="ignore"):
+                    model, shrunk = step(model, scales, *rows, share, is_first)
+                begin, decay = begin + size, decay * shrunk
+            return model, decay
+
+        return sweep

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskstream.learning.converged import fit_converged
+from riskstream.learning.converged import TIGHT_TOLERANCE, fit_converged
 from riskstream.learning.examples import evaluate, examples_from_vectors
 from riskstream.learning.gradient import GradientSteps
 from riskstream.learning.sgd import OnePassSgd
@@ -86,7 +86,7 @@ def find_minimum(rows: DataFrame, width: int, penalty: float = DEFAULT_PENALTY)
     with cached_batch(rows.where("is_usable").select("features", "label")) as (vectors, n_used):
         result = (n_used, None, None, None)
         if 0 < vectors.where("label = 1").count() < n_used:
-            model = fit_converged(vectors, penalty, tolerance=1e-9)
+            model = fit_converged(vectors, penalty, TIGHT_TOLERANCE)
             (fit,) = evaluate(examples_from_vectors(vectors, width), [model])
             objective = fit.log_loss + penalty / 2 * math.hypot(*model.weights) ** 2
             result = (n_used, objective, model.weights, model.intercept)

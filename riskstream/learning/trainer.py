@@ -7,10 +7,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from riskstream.functions.numbers import is_binary, is_finite
-from riskstream.learning.examples import evaluate, examples_from_records
+from riskstream.learning.examples import encode_records, evaluate, only_examples
 from riskstream.learning.sgd import OnePassSgd
+from riskstream.learning.wide import refit
 from riskstream.models import Coefficients, Evaluation, FeatureSpec, Model, Vocabularies
-from riskstream.operators.features import fit_state
 from riskstream.sources.batches import cached_batch, each_batch
 from riskstream.sources.model_store import ModelStore
 
@@ -44,13 +44,10 @@ class IncrementalTrainer:
 
     def train(self, model: Model, records: DataFrame, batch_id: int) -> Model:
         """Learn from one batch and return the saved version. An empty batch leaves no trace."""
-        with cached_batch(records.select(*self.spec.columns, "label")) as (batch, n_rows):
-            if not n_rows:
-                return model
-            if self.strict:
-                self._refuse_bad_records(batch, batch_id)
-            learned, result = self._learn(model, batch)
-
+        batch = records.select(*self.spec.columns, "label")
+        learned, n_rows, result = self._learn(model, batch, batch_id)
+        if not n_rows:
+            return model
         model_id, rows_seen = model.model_id + 1, model.rows_seen + result.n_used
         version = replace(learned, model_id=model_id, batch_id=batch_id, rows_seen=rows_seen)
         # The version is written last: once it exists, the batch counts as done.
@@ -62,29 +59,34 @@ class IncrementalTrainer:
     def backfill(self, records: DataFrame) -> Model:
         """Train from scratch on a table's batches by ascending ``batch_id``.
 
-        A rerun writes the same names again, so it replaces the outputs and adds none.
+        The new versions and metrics take the place of the store's earlier ones when all are whole.
         """
-        model = Model()
-        for batch_id, batch in each_batch(records.select("batch_id", *self.spec.columns, "label")):
-            model = self.train(model, batch, batch_id)
-        return model
-
-    def _learn(self, model: Model, batch: DataFrame) -> tuple[Model, Evaluation]:
-        """The updated model, and its results on the records that it learned from."""
-        prepared = model
-        if self.refit_features or model.features is None:
-            features = fit_state(batch, self.spec, self.vocabularies)
-            if features is None:
-                return model, Evaluation()
-            prepared = model.with_features(features)
-
-        examples = examples_from_records(batch, self.spec, prepared.features)
-        coefficients = self.solver.update(examples, prepared.coefficients, model.rows_seen)
-        (result,) = evaluate(examples, [coefficients])
-        if self.refit_features and not result.n_used:
-            # A refit that nothing was learned with would only rearrange the model.
-            return model, result
-        return replace(prepared, coefficients=coefficients), result
+        model, needed = Model(), records.select("batch_id", *self.spec.columns, "label")
+        with self.store.new_generation() as draft:
+            for batch_id, batch in each_batch(needed):
+                model = replace(self, store=draft).train(model, batch, batch_id)
+        return self.store.load_model()
+
+    def _learn(
+        self, model: Model, batch: DataFrame, batch_id: int
+    ) -> tuple[Model, int, Evaluation]:
+        """The updated model, the batch's row count, and the results on what was learned from."""
+        needs_fit = self.refit_features or model.features is None
+        if not (needs_fit or self.strict):
+            return self._update(model, batch)
+        with cached_batch(batch) as (held, n_rows):
+            if self.strict:
+                self._refuse_bad_records(held, batch_id)
+            prepared = refit(model, held, self.spec, self.vocabularies) if needs_fit else model
+            return self._update(prepared, held) if prepared else (model, n_rows, Evaluation())
+
+    def _update(self, model: Model, batch: DataFrame) -> tuple[Model, int, Evaluation]:
+        """Read and encode the batch once, for all of the solver's passes and the evaluation."""
+        with cached_batch(encode_records(batch, self.spec, model.features)) as (encoded, n_rows):
+            examples = only_examples(encoded)
+            coefficients = self.solver.update(examples, model.coefficients, model.rows_seen)
+            (result,) = evaluate(examples, [coefficients])
+        return replace(model, coefficients=coefficients), n_rows, result
 
     def _refuse_bad_records(self, batch: DataFrame, batch_id: int) -> None:
         is_sound = is_finite(*self.spec.numbers) & is_binary("label")

@@ -2,12 +2,15 @@
 
 A feature vector holds, category by category, one flag per known value except the last, and then
 each number's standard score. A model has one weight per slot of that vector.
+
+A *wide* model has too many category values to list. It keeps whatever there is one of per value in
+tables instead, and its lists hold only what concerns the numbers.
 """
 
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskstream.functions.numbers import is_finite
@@ -21,9 +24,6 @@ DEFAULT_PENALTY = 1e-4
 # Where weights are listed by slot, the intercept is listed under this one.
 INTERCEPT_SLOT = -1
 
-# A model is saved as one document and sent to every task, which bounds its category values.
-MAX_MODEL_VALUES = 100_000
-
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -52,24 +52,29 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class FeatureState:
-    """What a fit has learned: each category's values, and each number's mean and deviation."""
+    """What a fit has learned: each category's values, and each number's mean and deviation.
+
+    A wide fit has no ``vocabularies`` but a ranked vocabulary ``table`` with each value's ``slot``.
+    """
 
     vocabularies: Vocabularies
     means: list[float]
     stddevs: list[float]
+    table: DataFrame | None = field(default=None, compare=False)
 
     @property
     def width(self) -> int:
-        """The number of slots in a vector."""
+        """The number of slots in a vector, without those that a table holds."""
         return sum(len(values) - 1 for values in self.vocabularies) + len(self.means)
 
 
 @dataclass(frozen=True)
 class Coefficients:
-    """One weight per slot, and the intercept."""
+    """One weight per slot, and the intercept. A wide model's flags have theirs in a ``table``."""
 
     weights: list[float] = field(default_factory=list)
     intercept: float = 0.0
+    table: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
     def zeros(cls, width: int) -> Self:
@@ -118,6 +123,12 @@ class Model:
     rows_seen: int = 0
     stream_id: str | None = None
     resting_effects: list[Effects] = field(default_factory=list)
+    resting_table: DataFrame | None = field(default=None, compare=False)
+
+    @property
+    def is_wide(self) -> bool:
+        """Whether the category values and their weights are kept in tables."""
+        return self.coefficients.table is not None
 
     def category_effects(self) -> list[Effects]:
         """Per category, what each value adds to the margin. The last has no slot and adds 0."""
@@ -127,6 +138,12 @@ class Model:
             for values in self.features.vocabularies
         ]
 
+    def known_effects(self) -> list[Effects]:
+        """Per category, the resting effects followed by the current ones."""
+        current = self.category_effects()
+        resting = self.resting_effects or [{} for _ in current]
+        return [earlier | now for earlier, now in zip(resting, current)]
+
     def number_weights(self) -> list[float]:
         """Per number, what one standard deviation adds to the margin."""
         return self.coefficients.weights[-len(self.features.means) :]
@@ -143,27 +160,28 @@ class Model:
             return replace(self, features=features, coefficients=Coefficients.zeros(features.width))
 
         weights, intercept, resting = [], self.coefficients.intercept, []
-        for values, known in zip(features.vocabularies, self._known_effects()):
+        for values, known in zip(features.vocabularies, self.known_effects()):
             *effects, base = (known.pop(value, 0.0) for value in values)
             intercept += base
             weights += [effect - base for effect in effects]
-            most_recent = list(known.items())[-MAX_MODEL_VALUES:]
-            resting.append({value: effect - base for value, effect in most_recent})
+            resting.append({value: effect - base for value, effect in known.items()})
         coefficients = Coefficients(weights + self.number_weights(), intercept)
         return replace(self, features=features, coefficients=coefficients, resting_effects=resting)
 
     def to_document(self) -> dict:
-        """The model as one flat mapping, fit for JSON."""
-        document = asdict(self)
-        features, coefficients = document.pop("features"), document.pop("coefficients")
-        return document | (features or {}) | coefficients
+        """The model without its tables as one flat mapping, fit for JSON."""
+        fitted = vars(self.features) if self.features else {}
+        fields = vars(self) | fitted | vars(self.coefficients)
+        nested = ("features", "coefficients", "table", "resting_table")
+        return {name: value for name, value in fields.items() if name not in nested}
 
     @classmethod
     def from_document(cls, document: dict) -> Self:
         """The model in a saved document, or in a row of a table of versions."""
         lists = document.get("vocabularies")
+        scaling = document.get("means"), document.get("stddevs")
         return cls(
-            features=FeatureState(lists, document["means"], document["stddevs"]) if lists else None,
+            features=None if lists is None else FeatureState(lists, *scaling),
             coefficients=Coefficients(document["weights"], document["intercept"]),
             model_id=document["model_id"],
             batch_id=document["batch_id"],
@@ -171,9 +189,3 @@ class Model:
             stream_id=document.get("stream_id"),
             resting_effects=document.get("resting_effects", []),
         )
-
-    def _known_effects(self) -> list[Effects]:
-        """Per category, the resting effects followed by the current ones."""
-        current = self.category_effects()
-        resting = self.resting_effects or [{} for _ in current]
-        return [earlier | now for earlier, now in zip(resting, current)]

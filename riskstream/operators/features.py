@@ -3,28 +3,35 @@
 The vectors equal those of a chain of MLlib's ``StringIndexer``, ``OneHotEncoder``,
 ``StandardScaler`` and ``VectorAssembler``. Fitting takes two aggregates instead of one job per
 column: :func:`fitted_categories` and :func:`number_moments`. Their results can stay tables of any
-size, or be collected into the :class:`~riskstream.models.FeatureState` of a model.
+size, or become the :class:`~riskstream.models.FeatureState` of a model.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.functions.literals import parameter
-from riskstream.functions.numbers import is_finite, sample_deviation, standard_score
+from riskstream.functions.literals import parameter, typed_literal
+from riskstream.functions.numbers import is_finite, mean_of_finite, sample_deviation, standard_score
 from riskstream.functions.vectors import one_hot
-from riskstream.models import MAX_MODEL_VALUES, FeatureSpec, FeatureState, Vocabularies
-from riskstream.operators.lookups import broadcast_if_small
+from riskstream.models import FeatureSpec, FeatureState, Vocabularies
+from riskstream.operators.lookups import prepare_lookup
 from riskstream.operators.vocabularies import (
     by_frequency,
     count_categories,
     fetch_vocabularies,
-    index_by_join,
-    index_by_lists,
     index_categories,
+    is_indexed,
+    look_up_by_join,
+    look_up_in_lists,
     rank_categories,
+    rank_lists,
 )
+from riskstream.sources.files import materialize
+
+# A model lists up to this many category values. It keeps more in tables, to the same effect.
+MAX_LISTED_VALUES = 10_000
 
 _SCALING_TYPE = "struct<means: array<double>, stddevs: array<double>>"
 
@@ -37,18 +44,17 @@ def fitted_categories(records: DataFrame, spec: FeatureSpec, by: Sequence[str] =
 def number_moments(records: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()) -> DataFrame:
     """Per ``by`` group: ``n_complete`` records, and their numbers' ``means`` and ``stddevs``.
 
-    The deviation is the sample one, and 0 where that is undefined or overflows. Works on streams.
+    The deviation is the sample one, and 0 where that is undefined. Works on streams.
     """
-    means = ", ".join(f"avg({name})" for name in spec.numbers)
+    stddevs = (F.coalesce(sample_deviation(name), F.lit(0.0)) for name in spec.numbers)
     return (
         records.where(spec.is_complete())
         .groupBy(*by)
         .agg(
             F.expr("count(*) AS n_complete"),
-            F.expr(f"array({means}) AS means"),
-            F.array(*map(sample_deviation, spec.numbers)).alias("stddevs"),
+            F.array(*map(mean_of_finite, spec.numbers)).alias("means"),
+            F.array(*stddevs).alias("stddevs"),
         )
-        .withColumn("stddevs", F.expr("transform(stddevs, s -> if(s < double('inf'), s, 0D))"))
     )
 
 
@@ -62,25 +68,48 @@ def fit_state(
     (moments,) = number_moments(records, spec).collect()
     if not moments.n_complete:
         return None
-    vocabularies = declared or fetch_vocabularies(
-        fitted_categories(records, spec), spec.categories, by_frequency(), MAX_MODEL_VALUES
+    counts = None if declared else fitted_categories(records, spec)
+    lists = declared or fetch_vocabularies(
+        counts, spec.categories, by_frequency(), MAX_LISTED_VALUES
     )
-    if vocabularies is None:
-        raise ValueError(
-            f"{', '.join(spec.categories)} have over {MAX_MODEL_VALUES} values, each of which"
-            " would need a weight; declare the vocabularies instead of learning them"
-        )
-    return FeatureState(vocabularies, moments.means, moments.stddevs)
+    if lists:
+        return FeatureState(lists, moments.means, moments.stddevs)
+    table = _with_slots(spec, rank_categories(counts, by_frequency()))
+    return FeatureState([], moments.means, moments.stddevs, table)
 
 
-def index_and_scale(records: DataFrame, spec: FeatureSpec, state: FeatureState) -> DataFrame:
-    """Add each ``<category>_index`` and ``<category>_size``, and each ``<number>_scaled``.
+def with_lists_as_table(
+    spark: SparkSession, spec: FeatureSpec, state: FeatureState
+) -> FeatureState:
+    """The same fit in the form that a wide model needs."""
+    table = _with_slots(spec, rank_lists(spark, spec.categories, state.vocabularies))
+    return FeatureState([], state.means, state.stddevs, table)
 
-    Records with an unknown category or a number that isn't finite are dropped.
-    """
-    finite = records.where(is_finite(*spec.numbers))
-    indexed = index_by_lists(finite, spec.categories, state.vocabularies)
-    return _scale_by(indexed, spec, state.means, state.stddevs)
+
+def vocabulary_sizes(spec: FeatureSpec, state: FeatureState) -> dict[str, int]:
+    """The number of values of each category."""
+    if state.table is None:
+        return dict(zip(spec.categories, map(len, state.vocabularies)))
+    return _table_sizes(spec, state.table)
+
+
+def look_up_and_scale(records: DataFrame, spec: FeatureSpec, state: FeatureState) -> DataFrame:
+    """Add each ``<category>_index`` and ``<category>_size``, and each ``<number>_scaled``."""
+    if state.table is None:
+        found = look_up_in_lists(records, spec.categories, state.vocabularies)
+    else:
+        found = look_up_by_join(records, spec.categories, state.table)
+    return _scale_by(found, spec, state.means, state.stddevs)
+
+
+def has_vector(spec: FeatureSpec) -> Column:
+    """True for a looked-up record whose categories are known and whose numbers are finite."""
+    return is_indexed(spec.categories) & is_finite(*spec.numbers)
+
+
+def index_and_scale(records: DataFrame, spec: FeatureSpec, state: FeatureState) -> DataFrame:
+    """Like :func:`look_up_and_scale`, for only the records that have a vector."""
+    return look_up_and_scale(records, spec, state).where(has_vector(spec))
 
 
 def encode(records: DataFrame, spec: FeatureSpec, state: FeatureState) -> DataFrame:
@@ -110,10 +139,14 @@ def fit_and_encode_groups(records: DataFrame, spec: FeatureSpec, by: Sequence[st
     The fits stay in tables that are joined back, so the number of groups isn't limited either.
     """
     ranked = rank_categories(fitted_categories(records, spec, by), by_frequency(), by)
-    indexed = index_by_join(records.where(spec.is_complete()), spec.categories, ranked, by)
-    moments = number_moments(records, spec, by)
-    scaling = moments.select(*by, F.struct("means", "stddevs").alias("_scaling"))
-    scaled = _scale(indexed.join(broadcast_if_small(scaling), list(by)), spec)
+    indexed = look_up_by_join(records.where(spec.is_complete()), spec.categories, ranked, by)
+    group = F.struct(*by)
+    scaling, join = prepare_lookup(
+        number_moments(records, spec, by).select(
+            group.alias("_key"), F.struct("means", "stddevs").alias("_scaling")
+        )
+    )
+    scaled = _scale(join(indexed, scaling, group), spec)
     return scaled.select(*records.columns, _feature_vector(spec))
 
 
@@ -123,6 +156,21 @@ def standardize(records: DataFrame, spec: FeatureSpec) -> DataFrame:
     return _scale_by(records.where(spec.is_complete()), spec, moments.means, moments.stddevs)
 
 
+def _table_sizes(spec: FeatureSpec, ranked: DataFrame) -> dict[str, int]:
+    sizes = dict(ranked.where("category_index = 0").select("field_name", "n_categories").collect())
+    return {name: sizes[name] for name in spec.categories}
+
+
+def _with_slots(spec: FeatureSpec, ranked: DataFrame) -> DataFrame:
+    """A ranked vocabulary table with each value's ``slot``, which is null for a field's last."""
+    stored = materialize(ranked.select("field_name", "category", "category_index", "n_categories"))
+    firsts = accumulate((size - 1 for size in _table_sizes(spec, stored).values()), initial=0)
+    first_of = typed_literal(dict(zip(spec.categories, firsts)), "map<string, int>")
+    slot = first_of[F.col("field_name")] + F.col("category_index")
+    has_slot = F.expr("category_index < n_categories - 1")
+    return stored.withColumn("slot", F.when(has_slot, slot))
+
+
 def _scale_by(
     rows: DataFrame, spec: FeatureSpec, means: list[float], stddevs: list[float]
 ) -> DataFrame:

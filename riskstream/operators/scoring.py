@@ -8,14 +8,14 @@ It is null for a record with an unknown category or a number that isn't finite.
 
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskstream.functions import logistic
 from riskstream.functions.literals import parameter
 from riskstream.functions.numbers import is_finite
-from riskstream.models import Effects, FeatureSpec, Model
-from riskstream.operators.lookups import broadcast_if_small, join_periods
+from riskstream.models import FeatureSpec, Model
+from riskstream.operators.lookups import join_periods, prepare_lookup
 from riskstream.operators.versions import current_periods, first_slot
 from riskstream.operators.vocabularies import MAX_INLINE_VALUES
 from riskstream.sources.tables import small_table
@@ -56,9 +56,8 @@ def explain_defaults(
     A field's ``contribution`` is what it adds to the margin beyond a number's mean, or beyond the
     mean effect of a category's values. Only positive ones are reasons. ``reason_rank`` is from 1.
     """
-    scorer = as_scorer(model, spec)
     terms = _margin_terms("_scorer", spec)
-    usual = {name: fmean(scorer[name].values()) for name in spec.categories if name in scorer}
+    usual = _mean_effects(records.sparkSession, model, spec)
     reasons = (
         F.struct((F.expr(term) - usual.get(name, 0.0)).alias("adds"), F.lit(name).alias("field"))
         for name, term in terms.items()
@@ -93,11 +92,14 @@ def scorer_type(spec: FeatureSpec) -> str:
 
 
 def as_scorer(model: Model, spec: FeatureSpec) -> dict:
-    """A model as a value of :func:`scorer_type`. One without features yet scores nothing."""
+    """A model as a value of :func:`scorer_type`. One without features yet scores nothing.
+
+    It covers every listed value that the model has learned about, also those its last batch lacked.
+    """
     if model.features is None:
         return {}
     scorer = {"model_id": model.model_id, "intercept": model.coefficients.intercept}
-    scorer |= zip(spec.categories, model.category_effects())
+    scorer |= zip(spec.categories, model.known_effects())
     for name, weight, mean, stddev in zip(
         spec.numbers, model.number_weights(), model.features.means, model.features.stddevs
     ):
@@ -105,6 +107,25 @@ def as_scorer(model: Model, spec: FeatureSpec) -> dict:
     return scorer
 
 
+def effects_table(spark: SparkSession, model: Model, spec: FeatureSpec) -> DataFrame:
+    """Each ``field_name`` and ``category`` that a model knows, with its ``effect``."""
+    if not model.is_wide:
+        known = zip(spec.categories, model.known_effects() if model.features else [])
+        listed = [(name, *entry) for name, effects in known for entry in effects.items()]
+        return small_table(spark, listed, "field_name string, category string, effect double")
+    current = model.features.table.join(model.coefficients.table, "slot", "left").selectExpr(
+        "field_name", "category", "coalesce(weight, 0D) AS effect"
+    )
+    return current if model.resting_table is None else current.unionByName(model.resting_table)
+
+
+def _mean_effects(spark: SparkSession, model: Model, spec: FeatureSpec) -> dict[str, float]:
+    if model.is_wide:
+        return dict(effects_table(spark, model, spec).groupBy("field_name").avg("effect").collect())
+    scorer = as_scorer(model, spec)
+    return {name: fmean(scorer[name].values()) for name in spec.categories if name in scorer}
+
+
 def _scorer_of_row(spec: FeatureSpec) -> Column:
     """What :func:`as_scorer` does, for each row of a table of versions."""
     fields = ["model_id", "intercept"]
@@ -130,23 +151,23 @@ def _margin_terms(scorer: str, spec: FeatureSpec) -> dict[str, str]:
 def _with_scorer(records: DataFrame, spec: FeatureSpec, model: Model) -> DataFrame:
     """Add ``_scorer``. Spark searches a map entry by entry, so a large one is joined instead."""
     scorer = as_scorer(model, spec)
-    large = [name for name in spec.categories if len(scorer.get(name, ())) > MAX_INLINE_VALUES]
+    large = [
+        name
+        for name in spec.categories
+        if model.is_wide or len(scorer.get(name, ())) > MAX_INLINE_VALUES
+    ]
     inline = parameter(scorer | dict.fromkeys(large), scorer_type(spec))
-    rows = records.withColumn("_scorer", inline)
-    for name in large:
-        rows = _join_own_effect(rows, name, scorer[name])
-    return rows
-
-
-def _join_own_effect(rows: DataFrame, category: str, effects: Effects) -> DataFrame:
-    """Put into each row's scorer the one effect of a category that this row needs."""
-    table = small_table(rows.sparkSession, list(effects.items()), "_value string, effect double")
-    entries = broadcast_if_small(table.selectExpr("_value", "map(_value, effect) AS _entry"))
-    return (
-        rows.join(entries, F.col(category) == F.col("_value"), "left")
-        .withColumn("_scorer", F.col("_scorer").withField(category, F.col("_entry")))
-        .drop("_value", "_entry")
-    )
+    if not large:
+        return records.withColumn("_scorer", inline)
+
+    effects, join = prepare_lookup(effects_table(records.sparkSession, model, spec))
+    completed, entries = F.col("_scorer"), [f"_entry_of_{name}" for name in large]
+    for name, entry in zip(large, entries):
+        own = effects.where(F.col("field_name") == name)
+        side = own.selectExpr("category AS _key", f"map(category, effect) AS {entry}")
+        records = join(records, side, F.col(name))
+        completed = completed.withField(name, F.col(entry))
+    return records.withColumn("_scorer", inline).withColumn("_scorer", completed).drop(*entries)
 
 
 def _decide(records: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -1,18 +1,18 @@
 """Category vocabularies: counting values, numbering them, and replacing values by their numbers.
 
-A vocabulary table has one row per ``field_name`` and ``category``. Indexing adds
-``<field>_index`` and the number of values ``<field>_size`` for each field, and drops the rows
-whose value is null or not in the vocabulary.
+A vocabulary table has one row per ``field_name`` and ``category``. Looking values up adds
+``<field>_index`` and the number of values ``<field>_size`` for each field. The index is null where
+the value is null or not in the vocabulary.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskstream.functions.literals import parameter
 from riskstream.models import Vocabularies
-from riskstream.operators.lookups import broadcast_if_small
+from riskstream.operators.lookups import prepare_lookup
 from riskstream.operators.ordering import Ordering, with_running_totals
 from riskstream.sources.tables import small_table
 
@@ -75,45 +75,55 @@ def fetch_vocabularies(
 def index_categories(
     rows: DataFrame, fields: Sequence[str], table: DataFrame, order: Ordering
 ) -> DataFrame:
-    """Index the rows against a vocabulary table, in the way that suits its size."""
+    """Look the rows up as suits the table's size, and drop those with unknown values."""
     vocabularies = fetch_vocabularies(table, fields, order, MAX_INLINE_VALUES)
     if vocabularies is None:
-        return index_by_join(rows, fields, rank_categories(table, order))
-    return index_by_lists(rows, fields, vocabularies)
+        found = look_up_by_join(rows, fields, rank_categories(table, order))
+    else:
+        found = look_up_in_lists(rows, fields, vocabularies)
+    return found.where(is_indexed(fields))
 
 
-def index_by_lists(rows: DataFrame, fields: Sequence[str], vocabularies: Vocabularies) -> DataFrame:
-    """Index the rows against one list per field; works on streams too."""
+def is_indexed(fields: Sequence[str]) -> Column:
+    """True when every field's value was found."""
+    return F.expr(" AND ".join(f"{name}_index IS NOT NULL" for name in fields))
+
+
+def rank_lists(spark: SparkSession, fields: Sequence[str], vocabularies: Vocabularies) -> DataFrame:
+    """One list per field as a ranked vocabulary table."""
+    ranked = [
+        (name, value, index, len(values))
+        for name, values in zip(fields, vocabularies)
+        for index, value in enumerate(values)
+    ]
+    return small_table(spark, ranked, _RANKED_SCHEMA)
+
+
+def look_up_in_lists(
+    rows: DataFrame, fields: Sequence[str], vocabularies: Vocabularies
+) -> DataFrame:
+    """Look the rows up in one list per field; works on streams too."""
     if sum(map(len, vocabularies)) > MAX_INLINE_VALUES:
-        ranked = [
-            (name, value, index, len(values))
-            for name, values in zip(fields, vocabularies)
-            for index, value in enumerate(values)
-        ]
-        return index_by_join(rows, fields, small_table(rows.sparkSession, ranked, _RANKED_SCHEMA))
+        return look_up_by_join(rows, fields, rank_lists(rows.sparkSession, fields, vocabularies))
 
     added = []
     for place, name in enumerate(fields):
-        added.append(f"int(array_position(_lists[{place}], {name})) - 1 AS {name}_index")
-        added.append(f"size(_lists[{place}]) AS {name}_size")
-    return (
-        rows.withColumn("_lists", parameter(vocabularies, "array<array<string>>"))
-        .selectExpr("* EXCEPT (_lists)", *added)
-        .where(" AND ".join(f"{name}_index >= 0" for name in fields))
-    )
+        position = f"nullif(int(array_position(_lists[{place}], {name})), 0)"
+        added += [f"{position} - 1 AS {name}_index", f"size(_lists[{place}]) AS {name}_size"]
+    listed = rows.withColumn("_lists", parameter(vocabularies, "array<array<string>>"))
+    return listed.selectExpr("* EXCEPT (_lists)", *added)
 
 
-def index_by_join(
+def look_up_by_join(
     rows: DataFrame, fields: Sequence[str], ranked: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Index the rows against a ranked vocabulary table of any size, one per ``by`` group."""
-    lookup = broadcast_if_small(ranked)
+    """Look the rows up in a ranked vocabulary table of any size, one per ``by`` group."""
+    lookup, join = prepare_lookup(ranked)
     for name in fields:
-        indexes = lookup.where(F.col("field_name") == name).selectExpr(
-            *by,
-            f"category AS {name}",
-            f"category_index AS {name}_index",
-            f"n_categories AS {name}_size",
+        indexes = lookup.where(F.col("field_name") == name).select(
+            F.struct(*by, "category").alias("_key"),
+            F.col("category_index").alias(f"{name}_index"),
+            F.col("n_categories").alias(f"{name}_size"),
         )
-        rows = rows.join(indexes, [*by, name])
+        rows = join(rows, indexes, F.struct(*by, F.col(name).alias("category")))
     return rows

@@ -3,6 +3,7 @@
 ::
 
     models/model_<model id>_batch_<batch id>.json    weights, counters and feature state
+    models/_tables/<kind>/tables=<name>/             the Parquet tables of a wide version
     metrics/batch_<batch id>_metrics.json            accuracy, loss and row counts
 
 A document gets its name only once it is whole, so a save that breaks off is never read. Names
@@ -11,8 +12,13 @@ follow from the ids, so saving again leaves one copy.
 
 import json
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from dataclasses import replace
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +35,9 @@ METRICS_SCHEMA = """batch_id bigint, model_id bigint, accuracy double, log_loss
 _METRICS_NAME = "batch_%d_metrics.json"
 _MODEL_NAME = "model_%d_batch_%d.json"
 _MODEL_NAME_PATTERN = re.compile(r"model_(-?\d+)_batch_-?\d+\.json")
+# Names the newest version, so that loading it needn't list them all.
+_POINTER = "models/_newest"
+_TABLES = "models/_tables"
 
 
 class ModelStore:
@@ -54,8 +63,20 @@ class ModelStore:
         """Add a version under its model and batch id; all other versions stay."""
         name = _MODEL_NAME % (model.model_id, model.batch_id)
         document = model.to_document() | {"saved_at": datetime.now(UTC).isoformat()}
+        if model.is_wide:
+            document["tables"] = self._save_tables(model)
+        # The pointer goes first. If the save breaks off, it names nothing and is ignored.
+        self.folder.write_text(_POINTER, max(name, self._newest_name() or name, key=_model_id))
         self.folder.write_text(f"models/{name}", json.dumps(document))
 
+    @contextmanager
+    def new_generation(self) -> Iterator["ModelStore"]:
+        """An empty store whose content replaces all versions and metrics if the block succeeds."""
+        draft = self.folder.draft_name()
+        yield ModelStore(self.folder.spark, self.folder.path(draft))
+        outdated = [name for name in ("models", "metrics") if self.folder.exists(name)]
+        self.folder.swap_in(draft, outdated)
+
     def import_versions(self, versions: DataFrame) -> None:
         """Take over a table of versions, one row each, with an ``is_complete`` flag.
 
@@ -69,6 +90,7 @@ class ModelStore:
             .json(self.folder.path(drafts), timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         )
         complete = f"{drafts}/is_complete=true"
+        self.folder.write_text(_POINTER, "")
         for version in self.folder.names(complete):
             (part,) = self.folder.names(f"{complete}/{version}")
             name = version.removeprefix("name=")
@@ -76,15 +98,29 @@ class ModelStore:
 
     def load_model(self) -> Model:
         """The version with the highest model id, or an untrained model if there is none."""
-        matches = filter(None, map(_MODEL_NAME_PATTERN.fullmatch, self.folder.names("models")))
-        newest = max(matches, key=lambda match: int(match[1]), default=None)
-        if newest is None:
+        name = self._newest_name()
+        if name is None:
             return Model()
-        return Model.from_document(json.loads(self.folder.read_text(f"models/{newest[0]}")))
+        document = json.loads(self.folder.read_text(f"models/{name}"))
+        model = Model.from_document(document)
+        return self._with_tables(model, document["tables"]) if "tables" in document else model
 
     def versions(self) -> DataFrame:
-        """All finished versions as a table."""
-        return self._documents("models", VERSION_SCHEMA)
+        """All finished versions as a table. A wide one has all its weights but no vocabularies."""
+        if not self.folder.exists(f"{_TABLES}/weights"):
+            return self._documents("models", VERSION_SCHEMA)
+        flags = (
+            self.folder.subfolder(f"{_TABLES}/weights")
+            .read_table("slot int, weight double, tables string")
+            .groupBy("tables")
+            .agg(F.expr("sort_array(collect_list(struct(slot, weight))).weight AS flags"))
+        )
+        return (
+            self._documents("models", f"{VERSION_SCHEMA}, tables string")
+            .join(flags, "tables", "left")
+            .withColumn("weights", F.expr("coalesce(flags || weights, weights)"))
+            .drop("tables", "flags")
+        )
 
     def metrics(self) -> DataFrame:
         """All metrics documents as a table."""
@@ -94,9 +130,46 @@ class ModelStore:
         """Each trained batch's metrics beside the version that it produced."""
         return self.metrics().join(self.versions(), ["batch_id", "model_id"])
 
+    def _newest_name(self) -> str | None:
+        # The pointer may be missing, or be replaced by a running trainer just as it is read.
+        with suppress(Py4JJavaError):
+            pointed = self.folder.read_text(_POINTER)
+            if pointed and self.folder.exists(f"models/{pointed}"):
+                return pointed
+        names = filter(_MODEL_NAME_PATTERN.fullmatch, self.folder.names("models"))
+        return max(names, key=_model_id, default=None)
+
+    def _save_tables(self, model: Model) -> str:
+        name = uuid.uuid4().hex
+        tables = {
+            "vocabulary": model.features.table,
+            "weights": model.coefficients.table,
+            "resting": model.resting_table,
+        }
+        for kind, rows in tables.items():
+            if rows is not None:
+                self.folder.write_table_once(f"{_TABLES}/{kind}/tables={name}", rows)
+        return name
+
+    def _with_tables(self, model: Model, name: str) -> Model:
+        def table(kind: str) -> DataFrame | None:
+            stored = self.folder.subfolder(f"{_TABLES}/{kind}/tables={name}")
+            return stored.spark.read.parquet(stored.root) if stored.exists() else None
+
+        return replace(
+            model,
+            features=replace(model.features, table=table("vocabulary")),
+            coefficients=replace(model.coefficients, table=table("weights")),
+            resting_table=table("resting"),
+        )
+
     def _documents(self, subfolder: str, schema: str) -> DataFrame:
         spark = self.folder.spark
         if not self.folder.exists(subfolder):
             return spark.createDataFrame([], schema)
         path = self.folder.path(subfolder)
         return spark.read.json(path, schema, mode="FAILFAST", pathGlobFilter="*.json")
+
+
+def _model_id(name: str) -> int:
+    return int(_MODEL_NAME_PATTERN.fullmatch(name)[1])

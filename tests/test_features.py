@@ -1,6 +1,7 @@
 """The feature preparation against MLlib's own stages, and with very many category values."""
 
 import random
+import statistics
 
 import pytest
 from pyspark.ml import Pipeline
@@ -68,7 +69,12 @@ def test_a_large_vocabulary_is_joined_and_gives_the_same_vectors(spark, as_table
     )
 
 
-def test_a_model_refuses_more_values_than_it_can_hold(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_MODEL_VALUES", 11)
-    with pytest.raises(ValueError, match="declare the vocabularies"):
-        features.fit_state(records_table(spark, clean_records(100)), FEATURES)
+def test_huge_numbers_keep_their_mean_and_deviation(spark):
+    rows = [("a", 1.7e308), ("a", 1.7e308), ("a", -1e308), ("a", 0.0)]
+    records = small_table(spark, rows, "kind string, amount double")
+
+    scaled = features.standardize(records, FeatureSpec(("kind",), ("amount",)))
+
+    shrunk = [amount / 1e308 for _, amount in rows]
+    expected = [(amount - statistics.mean(shrunk)) / statistics.stdev(shrunk) for amount in shrunk]
+    assert [row.amount_scaled for row in scaled.collect()] == pytest.approx(expected)

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from riskstream.loans import FEATURES, HOME, INTENT, RATE
-from riskstream.models import Coefficients, FeatureState, Model
-from riskstream.operators.scoring import score, score_with_status
+from riskstream.models import Coefficients, FeatureSpec, FeatureState, Model
+from riskstream.operators.evaluation import stability_by_batch
+from riskstream.operators.scoring import explain_defaults, score, score_with_status
 from riskstream.operators.vocabularies import MAX_INLINE_VALUES
+from riskstream.sources.tables import small_table
 from tests.awkward_tables import clean_records
 from tests.brute_force import fit
 from tests.support import physical_plan, records_table, spark_rows
@@ -42,3 +44,29 @@ def test_margins_and_statuses(spark, n_intents):
 def test_an_untrained_model_decides_nothing(spark):
     scored = score(records_table(spark, clean_records(1)), FEATURES, Model())
     assert scored.select("model_id", "margin", "prediction").collect() == [(None, None, None)]
+
+
+def test_reasons_are_the_largest_positive_contributions(spark):
+    spec = FeatureSpec(("home",), ("income", "rate"))
+    state = FeatureState([["rent", "own", "other"]], means=[100.0, 10.0], stddevs=[50.0, 2.0])
+    model = Model(state, Coefficients([2.0, -0.5, -1.0, 0.5], intercept=-1.0))
+    rows = [(1, "rent", 0.0, 11.0), (2, "own", 100.0, 18.0), (3, "own", 50.0, 10.0)]
+    records = small_table(spark, rows, "n int, home string, income double, rate double")
+
+    reasons = explain_defaults(records, spec, model, n_reasons=2).drop(*spec.columns)
+
+    # The homes' mean effect is 0.5. The third record's margin is -0.5, so it needs no reason.
+    assert sorted(reasons.collect()) == [
+        (1, 1, "income", 2.0), (1, 2, "home", 1.5), (2, 1, "rate", 2.0)
+    ]
+
+
+def test_stability_compares_each_batch_with_the_first_scored_one(spark):
+    chances = {1: [None], 2: [0.1, 0.2, 0.3, 0.9], 5: [0.5, 0.7, 1.0, 0.6], 9: [0.0, 0.4, 0.1, 0.5]}
+    rows = [(batch_id, chance) for batch_id, own in chances.items() for chance in own]
+
+    result = stability_by_batch(small_table(spark, rows, "batch_id int, probability double"), 2)
+
+    # With half a record added per band, the shares move from 0.7 and 0.3 to 0.1 and 0.9.
+    moved = pytest.approx(0.6 * math.log(7) + 0.6 * math.log(3))
+    assert sorted(result.collect()) == [(2, 4, 0.0), (5, 4, moved), (9, 4, 0.0)]

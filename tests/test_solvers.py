@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from riskstream.learning.converged import fit_converged
+from riskstream.learning.converged import TIGHT_TOLERANCE, fit_converged
 from riskstream.learning.examples import examples_from_records
 from riskstream.learning.gradient import MAX_SEPARATE_SUMS, GradientSteps, objective_gradients
 from riskstream.learning.sgd import OnePassSgd
@@ -11,7 +11,7 @@ from riskstream.loans import AMOUNT, FEATURES, INTENT
 from riskstream.models import Coefficients, FeatureState
 from riskstream.sources.tables import small_table
 from tests.awkward_tables import clean_records
-from tests.brute_force import Fit, examples_of, fit
+from tests.brute_force import Examples, Fit, examples_of, fit
 from tests.support import records_table, spark_rows
 
 
@@ -38,14 +38,14 @@ def test_gradient_steps_are_exact_at_any_width(spark, many_partitions, n_intents
     assert slopes == pytest.approx(plain.gradient(as_point(model)))
 
 
-@pytest.mark.parametrize("n_partitions", [1, 6])
-def test_one_pass_over_sorted_labels_predicts_held_out_records(spark, n_partitions):
+@pytest.mark.parametrize("n_shards", [1, 6])
+def test_one_pass_over_sorted_labels_predicts_held_out_records(spark, n_shards):
     rows = clean_records(5_000)
     training, held_out = sorted(rows[:4_000], key=lambda row: row["label"]), rows[4_000:]
     fitted = fit(training)
-    examples = spark_examples(spark, training, fitted).repartition(n_partitions)
+    examples = spark_examples(spark, training, fitted)
 
-    model = OnePassSgd().update(examples, Coefficients.zeros(fitted.width))
+    model = OnePassSgd(n_shards=n_shards).update(examples, Coefficients.zeros(fitted.width))
 
     unseen, best = examples_of(held_out, fitted), examples_of(training, fitted).minimum()
     assert unseen.accuracy(as_point(model)) >= unseen.accuracy(best) - 0.02
@@ -56,7 +56,7 @@ def test_an_outlier_cannot_throw_the_one_pass_solver_off(spark):
     fitted = fit(rows)
     examples = spark_examples(spark, [*rows, rows[0] | {AMOUNT: 2**31 - 1, "label": 0}], fitted)
 
-    model = OnePassSgd().update(examples.coalesce(1), Coefficients.zeros(fitted.width))
+    model = OnePassSgd(n_shards=1).update(examples, Coefficients.zeros(fitted.width))
 
     usual = examples_of(rows, fitted)
     assert usual.loss(as_point(model)) <= usual.loss(usual.minimum()) + 0.05
@@ -101,3 +101,32 @@ def test_a_converged_fit_on_one_label_stays_finite(spark):
     vectors = small_table(spark, [([1.0], 1), ([2.0], 1)], "features array<double>, label int")
     model = fit_converged(vectors)
     assert model.weights == [0.0] and 20 < model.intercept < np.inf
+
+
+def test_a_converged_fit_takes_whatever_intercept_it_needs(spark):
+    rng = np.random.default_rng(0)
+    pairs = [([50 + x], int(rng.random() < 1 / (1 + np.exp(-x)))) for x in rng.normal(size=500)]
+    vectors = small_table(spark, pairs, "features array<double>, label int")
+
+    model = fit_converged(vectors, tolerance=TIGHT_TOLERANCE)
+
+    assert model.intercept < -30 and np.abs(Examples(pairs).gradient(as_point(model))).max() < 1e-5
+
+
+def test_a_long_vector_counts_as_much_as_any_other(spark):
+    # The two long vectors balance the gradients of all short ones, so zero is the minimum.
+    rows = [(0, 50.0), (1, -50.0), *[(1, 1.0), (0, -1.0)] * 50]
+    examples = small_table(spark, rows, "label int, number_0 double")
+
+    model = OnePassSgd(n_shards=1, min_rows=len(rows)).update(examples, Coefficients.zeros(1))
+
+    assert as_point(model) == pytest.approx([0, 0], abs=1e-9)
+
+
+@pytest.mark.parametrize("number", [0.5, 1e6])
+def test_a_forgetful_solver_overturns_a_wrong_model_on_one_record(spark, number):
+    examples = small_table(spark, [(0, number)], "label int, number_0 double")
+
+    model = OnePassSgd(forgetful=True).update(examples, Coefficients([9.0], 40.0), rows_seen=10**6)
+
+    assert model.weights[0] * number + model.intercept < 0

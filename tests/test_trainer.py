@@ -89,6 +89,38 @@ def test_a_second_backfill_replaces_its_outputs(spark, trainer, tmp_path):
     assert visible_files(tmp_path) == files and len(files) == 4
 
 
+def test_a_backfill_of_a_changed_archive_leaves_only_its_own_versions(spark, trainer):
+    rows = [row | {"batch_id": row["record_id"] % 3} for row in clean_records(60)]
+    trainer.backfill(records_table(spark, rows))
+
+    model = trainer.backfill(records_table(spark, rows).where("batch_id = 2"))
+
+    assert (model.model_id, model.rows_seen) == (1, 20) and trainer.store.load_model() == model
+    assert trainer.store.versions().count() == trainer.store.metrics().count() == 1
+
+
+def test_a_failed_backfill_leaves_the_earlier_versions(spark, trainer):
+    rows = [row | {"batch_id": row["record_id"] % 2} for row in clean_records(20)]
+    before = trainer.backfill(records_table(spark, rows))
+
+    with pytest.raises(ValueError, match="batch 1"):
+        replace(trainer, strict=True).backfill(
+            records_table(spark, [rows[0], rows[1] | {"label": 2}])
+        )
+
+    assert trainer.store.load_model() == before
+
+
+def test_a_value_that_the_last_batch_lacked_is_still_scored(spark, trainer):
+    trainer, records = replace(trainer, refit_features=True), records_table(
+        spark, clean_records(80)
+    )
+
+    trainer.train(trainer.train(Model(), records, 0), records.where(f"{HOME} = 'RENT'"), 1)
+
+    assert score(records, FEATURES, trainer.store.load_model()).where("margin IS NULL").isEmpty()
+
+
 def test_a_batch_counts_once_per_checkpoint(spark, trainer, tmp_path):
     records = records_table(spark, clean_records(10))
 

@@ -71,7 +71,16 @@ def test_classifier_refits_features_on_every_micro_batch(spark, data_dir, messag
         stepwise_history(messages), "batch_id model_id n_rows"
     )
     examples = [examples_of(batch, fit(batch)) for batch in batches.values()]
-    assert_reports_its_own_models(history, examples, start=[0.0])
+    fits = list(map(fit, batches.values()))
+    # A batch with vectors but no label rearranges the slots without learning anything.
+    plain = [n for n, fitted in enumerate(fits) if examples[n] or not fitted]
+    for n, row in enumerate(history):
+        assert not fits[n] or len(row["weights"]) == fits[n].width
+        if n in plain:
+            start = point_of(history[n - 1]) if n else [0.0]
+            assert_reports_its_own_models([row], [examples[n]], start)
+        else:
+            assert (row["n_used"], row["accuracy"]) == (0, 0)
     assert_near_converged(history, examples_of(messages, fit(messages)))
     assert visible_files(tmp_path) == sorted(
         [f"metrics/batch_{batch_id}_metrics.json" for batch_id in batches]
