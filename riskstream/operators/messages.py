@@ -16,6 +16,12 @@ def message_key() -> Column:
     return F.expr("binary(nullif(application_id, ''))")
 
 
+def message_position(messages: DataFrame) -> list[Column]:
+    """``msg_partition`` and ``msg_offset``, which name a message; a plain table is partition 0."""
+    partition = F.col("msg_partition") if "msg_partition" in messages.columns else F.lit(0)
+    return [partition.cast("bigint").alias("msg_partition"), F.col("msg_offset")]
+
+
 def encode_messages(records: DataFrame, *carried: Column | str) -> DataFrame:
     """One message per record, beside the ``carried`` columns. Null fields are written as null."""
     fields = ", ".join(f"{column} AS `{name}`" for name, column in RECORD_COLUMNS.items())

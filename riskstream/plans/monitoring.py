@@ -51,9 +51,10 @@ def stream_running_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     They cover the complete records, and are what a scaler fitted at that point would use.
     """
     folder = Folder(spark, fresh_path(spark, "moments"))
-    with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
-        moments = monitors.running_moments(replay.stream)
-        replay.play(snapshot_writer(moments, folder, replay.key_of))
+    with replay_of(PAYLOADS.read(spark, data_dir), source=PAYLOADS.path(data_dir)) as replay:
+        replay.play(
+            lambda stream: snapshot_writer(monitors.running_moments(stream), folder, replay.key_of)
+        )
     snapshots = folder.read_table(
         "field_name string, n_rows bigint, mean_value double, stddev_value double, batch_id bigint"
     )

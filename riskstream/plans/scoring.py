@@ -98,7 +98,7 @@ def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     log = decisions.DecisionLog(spark, fresh_path(spark, "decision-log"))
     make_writer = partial(decisions.log_writer, current_model=lambda: model, log=log)
     play_with_restart(spark, PAYLOADS, data_dir, make_writer)
-    return log.read().drop("batch_id")
+    return log.read().drop("msg_partition", "stream_id", "batch_id")
 
 
 def stream_upsert_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +110,4 @@ def stream_upsert_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = decisions.current_table(spark, fresh_path(spark, "decisions"))
     make_writer = partial(decisions.upsert_writer, model=model, table=table)
     play_with_restart(spark, PAYLOADS, data_dir, make_writer)
-    return table.read()
+    return table.read().drop("msg_partition")

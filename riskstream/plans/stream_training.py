@@ -1,13 +1,19 @@
 """The streaming trainer in its variants, fed from stored tables.
 
 Each job writes one metrics document and one model version per micro-batch, and continues the
-model that it finds in ``output_dir``. A batch's ``accuracy`` is measured on the records that the
-model has just learned from. ``python -m riskstream train`` runs the same trainer on a live topic,
-with folder, source and trigger interval taken from the environment.
+model that it finds in ``output_dir``. Its position in the stream is kept there too, so a later
+call, after a crash or not, learns only from batches that are still new. A batch's ``accuracy`` is
+measured on the records that the model has just learned from. ``python -m riskstream train`` runs
+the same trainer on a live topic, with folder, source and trigger interval taken from the
+environment.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskstream.functions.literals import typed_literal
 from riskstream.functions.times import utc_day_number
@@ -19,12 +25,18 @@ from riskstream.operators.messages import encode_messages
 from riskstream.operators.requests import to_records
 from riskstream.sources.files import Folder, fresh_path
 from riskstream.sources.model_store import ModelStore
-from riskstream.sources.tables import MESSAGES, PAYLOADS, REQUESTS, read_saved_versions
+from riskstream.sources.tables import (
+    MAX_MICRO_BATCH_BYTES,
+    MESSAGES,
+    PAYLOADS,
+    REQUESTS,
+    read_saved_versions,
+)
 from riskstream.sources.topics import FolderTopic
 from riskstream.streaming.decisions import DecisionLog
 from riskstream.streaming.drills import rehearse_recovery
-from riskstream.streaming.replay import Replay, replay_of
-from riskstream.streaming.runs import has_triggered, run_live
+from riskstream.streaming.replay import Replay
+from riskstream.streaming.runs import has_caught_up, run_available, run_live
 from riskstream.streaming.training import (
     StreamLearner,
     score_then_train_writer,
@@ -42,7 +54,7 @@ def stream_train_classifier(
     that batch's slot order. When a refit reorders the slots, weights follow their category value.
     """
     store = _store(spark, output_dir)
-    with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
+    with _replay(store, data_dir) as replay:
         train_on_replay(replay, IncrementalTrainer(store, FEATURES, refit_features=True))
     return _history(store, "n_rows", "n_used")
 
@@ -56,7 +68,7 @@ def stream_train_frozen_features(
     damaged and unlabelled messages, and those with a category value that came only later.
     """
     store = _store(spark, output_dir)
-    with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
+    with _replay(store, data_dir) as replay:
         train_on_replay(replay, IncrementalTrainer(store, FEATURES))
     return _history(store, "n_used", "n_rows - n_used AS n_skipped")
 
@@ -69,7 +81,7 @@ def stream_train_from_saved_model(spark: SparkSession, data_dir: str) -> DataFra
     """
     store = _store(spark)
     store.import_versions(read_saved_versions(spark, data_dir))
-    with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
+    with _replay(store, data_dir) as replay:
         train_on_replay(replay, IncrementalTrainer(store, FEATURES, OnePassSgd(forgetful=True)))
     return _history(store, "n_used", "rows_seen")
 
@@ -82,7 +94,7 @@ def stream_train_restart(
     It trains by whole-batch gradient steps, whose result is the same in every run.
     """
     store = _store(spark, output_dir)
-    with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
+    with _replay(store, data_dir) as replay:
         rehearse_recovery(replay, IncrementalTrainer(store, FEATURES, GradientSteps()))
     return _history(store, "rows_seen")
 
@@ -94,26 +106,33 @@ def stream_score_then_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = _store(spark)
     log = DecisionLog(spark, store.folder.path("decisions"))
-    with replay_of(PAYLOADS.read(spark, data_dir)) as replay:
+    with _replay(store, data_dir) as replay:
         learner = StreamLearner(IncrementalTrainer(store, FEATURES), replay.checkpoint)
-        replay.play(score_then_train_writer(replay.stream, learner, log, replay.key_of))
-    return log.read()
+        replay.play(lambda stream: score_then_train_writer(stream, learner, log, replay.key_of))
+    return log.read().drop("msg_partition", "stream_id")
 
 
 def live_topic_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str = f"{TRIGGER_SECONDS} seconds",
+    until: Callable[[StreamingQuery], bool] = has_caught_up,
+    max_batch_bytes: int = MAX_MICRO_BATCH_BYTES,
 ) -> DataFrame:
-    """Run the live trainer on its 30-second trigger, and stop it once it has caught up.
+    """Learn a topic's backlog, and then whatever has arrived every ``interval`` until told to stop.
 
-    The message table stands in for the broker, and its backlog arrives as one micro-batch. With
-    the same ``output_dir``, a later call learns only from files added to the table since.
+    The message table stands in for the broker. A micro-batch takes whole files of at most
+    ``max_batch_bytes`` together, and those of the backlog follow each other without a pause.
+    ``until`` is asked again and again; by default the job ends when a trigger finds nothing new.
     """
     store = _store(spark, output_dir)
-    messages = FolderTopic(MESSAGES.path(data_dir)).subscribe(spark)
+    messages = FolderTopic(MESSAGES.path(data_dir), max_batch_bytes).subscribe(spark)
     checkpoint = store.folder.subfolder("checkpoints/train")
     learner = StreamLearner(IncrementalTrainer(store, FEATURES, refit_features=True), checkpoint)
     writer = training_writer(messages, learner)
-    run_live(writer, checkpoint, f"{TRIGGER_SECONDS} seconds", until=has_triggered)
+    run_available(writer, checkpoint)
+    run_live(writer, checkpoint, interval, until)
     return _history(store, "n_rows", "n_used")
 
 
@@ -128,7 +147,8 @@ def publish_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = _store(spark)
     trainer = IncrementalTrainer(store, FEATURES, refit_features=True)
-    topic.play(training_writer(topic.stream, StreamLearner(trainer, topic.checkpoint)))
+    learner = StreamLearner(trainer, topic.checkpoint)
+    topic.play(lambda stream: training_writer(stream, learner))
 
     day = F.get(typed_literal(topic.keys, "array<int>"), F.expr("int(batch_id)"))
     return store.metrics().select(
@@ -140,6 +160,16 @@ def _store(spark: SparkSession, output_dir: str | None = None) -> ModelStore:
     return ModelStore(spark, output_dir or fresh_path(spark, "trainer"))
 
 
+@contextmanager
+def _replay(store: ModelStore, data_dir: str) -> Iterator[Replay]:
+    """The messages as a replay beside the models. A failure leaves it there to be resumed."""
+    messages = PAYLOADS.read(store.folder.spark, data_dir)
+    folder = store.folder.subfolder("_replay")
+    replay = Replay(messages, "batch_id", folder, PAYLOADS.path(data_dir))
+    yield replay
+    replay.discard_played_parts()
+
+
 def _history(store: ModelStore, *counts: str) -> DataFrame:
     return store.history().selectExpr(
         "batch_id", "model_id", *counts, "accuracy", "weights", "intercept"

@@ -1,48 +1,65 @@
 """Cutting a table into batches, and holding one batch at a time for several passes."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskstream.sources.files import Folder, temporary_folder
 
 # A pass over cached rows is so quick that smaller tasks would spend their time on scheduling.
 ROWS_PER_TASK = 100_000
 
-# A task reads whole row groups. With small ones, a batch that lies in one file keeps many busy.
-ROW_GROUP_BYTES = 2 * 2**20
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def splittable_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of Parquet files that several tasks can read at once."""
-    return rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+def files_by_value(rows: DataFrame, by: str) -> dict[int, list[str]]:
+    """Each value's files, ascending, if the rows lie in several files that hold one value each.
+
+    Otherwise there is nothing to gain from the layout, and the result is empty.
+    """
+    if len(rows.inputFiles()) < 2:
+        return {}
+    try:
+        located = rows.select("_metadata.file_path", by)
+    except AnalysisException:
+        return {}
+    sole_value = F.expr(f"if(min({by}) = max({by}) AND count({by}) = count(*), min({by}), NULL)")
+    files = defaultdict(list)
+    for path, value in located.groupBy("file_path").agg(sole_value).collect():
+        files[value].append(path)
+    return {} if None in files else dict(sorted(files.items()))
 
 
 def write_parts(rows: DataFrame, by: str, folder: Folder) -> dict[int | None, str]:
-    """Store the rows in one subfolder per value of an integer column.
+    """Store the rows in one new, hidden subfolder per value of an integer column.
 
     Returns each value's subfolder, by ascending value with null last. There is no shuffle: every
     task writes its own share of each part, so a huge part stays spread over many files.
     """
-    writer = splittable_writer(rows.withColumn("part", rows[by]))
-    writer.partitionBy("part").parquet(folder.path("parts"))
+    draft = folder.draft_name()
+    writer = rows.withColumn("part", rows[by]).write.partitionBy("part")
+    writer.parquet(f"{folder.make(draft)}/parts")
     parts = {}
-    for name in folder.names("parts"):
+    for name in folder.names(f"{draft}/parts"):
         value = name.removeprefix("part=")
-        parts[None if value == _NULL_PARTITION else int(value)] = f"parts/{name}"
+        parts[None if value == _NULL_PARTITION else int(value)] = f"{draft}/parts/{name}"
     return dict(sorted(parts.items(), key=lambda part: (part[0] is None, part[0])))
 
 
 def each_batch(rows: DataFrame, by: str = "batch_id") -> Iterator[tuple[int, DataFrame]]:
     """Yield every batch by ascending id; a batch is readable until the iteration ends.
 
-    Filtering the source once per batch would scan all of it each time unless it happened to be
-    clustered by batch. Staging it costs one pass, however many batches there are.
+    A source whose files are cut by batch is filtered where it lies, which reads each file once.
+    Filtering any other would scan all of it for each batch, so that is staged in one pass.
     """
+    if values := files_by_value(rows, by):
+        yield from ((batch_id, rows.where(rows[by] == batch_id)) for batch_id in values)
+        return
     spark = rows.sparkSession
     with temporary_folder(spark, "batches") as folder:
         for batch_id, part in write_parts(rows, by, folder).items():
@@ -60,7 +77,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def cached_batch(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Cache and count the rows, and yield them in no more tasks than that count calls for."""
+    """Cache and count the rows, and yield them in no more tasks than aggregating them calls for.
+
+    This sizes tasks only. The solver whose result depends on how rows are split deals them anew.
+    """
     with cached(rows):
         n_rows = rows.count()
         yield rows.coalesce(max(1, math.ceil(n_rows / ROWS_PER_TASK))), n_rows

@@ -19,8 +19,8 @@ class KeyedTable:
     ``combine`` reduces rows of ``schema`` to one per key. It must give the same answer however
     the rows are grouped and in whichever order they come, as sums and maxima do.
 
-    Every micro-batch adds one subfolder named after its epoch, which is how a batch that is
-    delivered again is recognised. The subfolder holds either the whole merged table or, while a
+    Every micro-batch adds one subfolder named after its stream and epoch, which is how a batch that
+    is delivered again is recognised. The subfolder holds either the whole merged table or, while a
     rewrite would cost far more than the batch, only the batch's combined changes. Work per
     micro-batch so stays proportional to the batch on average, not to the table. Superseded
     subfolders are removed by the run that wrote them; those that a stopped run leaves are ignored.
@@ -37,22 +37,27 @@ class KeyedTable:
         self._schema = schema
         self._combine = combine
 
-    def has_epoch(self, epoch: int) -> bool:
-        """Whether this micro-batch, or a later one, has been merged."""
-        return any(int(name.split("-")[0]) >= epoch for name in self._folder.names())
+    def has_epoch(self, epoch: int, stream_id: str = "") -> bool:
+        """Whether this micro-batch, or a later one of the same stream, has been merged."""
+        merged = (name.rpartition("-")[0].split("-", 2) for name in self._folder.names())
+        return any(stream == stream_id and int(other) >= epoch for _, other, stream in merged)
 
-    def merge(self, rows: DataFrame, epoch: int) -> None:
+    def n_merged(self) -> int:
+        """How many micro-batches have been merged, over all streams."""
+        return max((int(name.split("-")[0]) + 1 for name in self._folder.names()), default=0)
+
+    def merge(self, rows: DataFrame, epoch: int, stream_id: str = "") -> None:
         """Merge one micro-batch, unless the table has it already."""
-        if self.has_epoch(epoch):
+        if self.has_epoch(epoch, stream_id):
             return
-        current = self._current_parts()
+        current, stem = self._current_parts(), f"{self.n_merged():012d}-{epoch}-{stream_id}"
         if not self._is_worth_rewriting(current):
-            self._folder.write_table_once(f"{epoch:012d}-changes", self._combine(rows))
+            self._folder.write_table_once(f"{stem}-changes", self._combine(rows))
             return
         if current:
             rows = rows.unionByName(self._scan(rows.sparkSession, current))
         superseded = [name for name in self._folder.names() if name not in current]
-        self._folder.write_table_once(f"{epoch:012d}-table", self._combine(rows))
+        self._folder.write_table_once(f"{stem}-table", self._combine(rows))
         # The parts just merged stay until the next rewrite, for readers that are still on them.
         for name in superseded:
             self._folder.discard_own(name)

@@ -1,7 +1,8 @@
 """Topics of keyed messages: a Kafka topic, or a folder that stands in for one.
 
-A message is a row with the binary columns ``msg_key`` and ``msg_value``. Subscribers also get
-``msg_offset`` and ``broker_time``, and always begin with the earliest message.
+A message is a row with the binary columns ``msg_key`` and ``msg_value``. Subscribers also get its
+``broker_time``, and the ``msg_partition`` and ``msg_offset`` that name it. They always begin with
+the earliest message.
 """
 
 from dataclasses import dataclass
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from riskstream.sources.batches import splittable_writer
 from riskstream.sources.files import Folder, watch_parquet
+from riskstream.sources.tables import MAX_MICRO_BATCH_BYTES
 
 _DELIVERED = "msg_offset bigint, broker_time timestamp, msg_key binary, msg_value binary"
+# Where a stream lists the files that it has written. Readers of its folder see only those.
+_STREAM_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -61,24 +64,40 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """An append-only folder of Parquet files, filled by batch jobs or by one stream.
+    """An append-only folder of Parquet files, filled either by batch jobs or by one stream.
 
-    Columns beside key and value are stored with them. There is no broker to assign offsets and
-    times, so subscribers see them as null unless the publisher supplied them.
+    Columns beside key and value are stored with them. Offsets that the publisher supplied count in
+    partition 0. Otherwise each file is a partition, numbered by a hash of its name, and a message's
+    offset is its row in that file.
     """
 
     path: str
+    max_bytes_per_trigger: int = MAX_MICRO_BATCH_BYTES
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The stream of messages. A subscriber may start before anything is published."""
-        return watch_parquet(spark, Folder(spark, self.path).make(), _DELIVERED)
+        path, limit = Folder(spark, self.path).make(), self.max_bytes_per_trigger
+        return watch_parquet(spark, path, _DELIVERED, maxBytesPerTrigger=limit).selectExpr(
+            "if(msg_offset IS NULL, xxhash64(_metadata.file_name), 0) AS msg_partition",
+            "coalesce(msg_offset, _metadata.row_index) AS msg_offset",
+            "coalesce(broker_time, _metadata.file_modification_time) AS broker_time",
+            "msg_key",
+            "msg_value",
+        )
 
     def publish(self, messages: DataFrame) -> None:
         """Add a table of messages."""
-        splittable_writer(messages).mode("append").parquet(self.path)
+        if Folder(messages.sparkSession, self.path).exists(_STREAM_LOG):
+            raise ValueError(f"{self.path} is filled by a stream; no reader would see other files")
+        messages.write.mode("append").parquet(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that stores a stream of messages exactly once, also across restarts."""
+        folder = Folder(messages.sparkSession, self.path)
+        if not folder.exists(_STREAM_LOG) and folder.names():
+            raise ValueError(
+                f"{self.path} is filled by batch jobs; a stream would hide their files"
+            )
         return messages.writeStream.format("parquet").option("path", self.path)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskstream.loans import MESSAGE_FIELDS, RECORD_COLUMNS
-from riskstream.operators.messages import decode_messages
+from riskstream.operators.messages import decode_messages, message_position
 
 _COLUMN_TYPES = {
-    "msg_offset": "bigint",
     **{RECORD_COLUMNS[name]: data_type for name, data_type in MESSAGE_FIELDS.items()},
     "event_timestamp": "timestamp",
     "batch_id": "bigint",
@@ -24,11 +23,11 @@ def archive_writer(messages: DataFrame, path: str) -> DataStreamWriter:
     """
     if "batch_id" not in messages.columns:
         messages = messages.withColumn("batch_id", F.unix_millis(F.current_timestamp()))
-    records = decode_messages(messages).select(*_COLUMN_TYPES)
+    records = decode_messages(messages).select(*message_position(messages), *_COLUMN_TYPES)
     return records.writeStream.format("parquet").partitionBy("batch_id").option("path", path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records that completed micro-batches have stored."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMN_TYPES.items())
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(f"msg_partition bigint, msg_offset bigint, {schema}").parquet(path)

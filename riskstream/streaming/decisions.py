@@ -8,19 +8,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskstream.loans import FEATURES
 from riskstream.models import Model
-from riskstream.operators.messages import decode_messages
+from riskstream.operators.messages import decode_messages, message_position
 from riskstream.operators.scoring import score
 from riskstream.sources.files import Folder
 from riskstream.sources.keyed_table import KeyedTable
+from riskstream.streaming.runs import running_stream_id
 
-_LOG_SCHEMA = """msg_offset bigint, application_id string, model_id bigint,
-    probability double, prediction int, batch_id bigint"""
+_LOG_SCHEMA = """msg_partition bigint, msg_offset bigint, application_id string, model_id bigint,
+    probability double, prediction int, stream_id string, batch_id bigint"""
 _CURRENT_SCHEMA = """application_id string, n_messages bigint, msg_offset bigint,
-    margin double, prediction int"""
+    msg_partition bigint, margin double, prediction int"""
 
 
 class DecisionLog:
-    """A Parquet table with one decision per message, in one partition per micro-batch."""
+    """A Parquet table with one decision per message and stream, in one folder per micro-batch.
+
+    A stream with a new checkpoint logs all that it reads under its own ``stream_id``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
@@ -28,9 +32,10 @@ class DecisionLog:
     def add(self, records: DataFrame, model: Model, batch_id: int) -> None:
         """Append a batch's decisions. Those of a batch that comes again stay as they were made."""
         decisions = score(records, FEATURES, model).select(
-            "msg_offset", "application_id", "model_id", "probability", "prediction"
+            "msg_partition", "msg_offset", "application_id", "model_id", "probability", "prediction"
         )
-        self._folder.write_table_once(f"batch_id={batch_id}", decisions)
+        name = f"stream_id={running_stream_id(records)}/batch_id={batch_id}"
+        self._folder.write_table_once(name, decisions)
 
     def read(self) -> DataFrame:
         """All decisions so far; they are null where the model could not score the record."""
@@ -56,12 +61,11 @@ def current_table(spark: SparkSession, path: str) -> KeyedTable:
     """Per application id: its number of messages and the decision at its highest offset."""
 
     def combine(decisions: DataFrame) -> DataFrame:
-        return decisions.groupBy("application_id").agg(
+        merged = decisions.groupBy("application_id").agg(
             F.expr("sum(n_messages) AS n_messages"),
-            F.expr("max(msg_offset) AS msg_offset"),
-            F.expr("max_by(margin, msg_offset) AS margin"),
-            F.expr("max_by(prediction, msg_offset) AS prediction"),
+            F.expr("max(struct(msg_offset, msg_partition, margin, prediction)) AS latest"),
         )
+        return merged.select("application_id", "n_messages", "latest.*")
 
     return KeyedTable(spark, path, _CURRENT_SCHEMA, combine)
 
@@ -70,11 +74,13 @@ def upsert_writer(messages: DataFrame, model: Model, table: KeyedTable) -> DataS
     """Merge the decisions on messages with an application id into a :func:`current_table`."""
     identified = _decode(messages).where("application_id != ''")
     decisions = score(identified, FEATURES, model).selectExpr(
-        "application_id", "1L AS n_messages", "msg_offset", "margin", "prediction"
+        "application_id", "1L AS n_messages", "msg_partition", "msg_offset", "margin", "prediction"
+    )
+    return decisions.writeStream.foreachBatch(
+        lambda batch, epoch: table.merge(batch, epoch, running_stream_id(batch))
     )
-    return decisions.writeStream.foreachBatch(table.merge)
 
 
 def _decode(messages: DataFrame) -> DataFrame:
     fields = ["application_id", *FEATURES.columns]
-    return decode_messages(messages, fields).select("msg_offset", *fields)
+    return decode_messages(messages, fields).select(*message_position(messages), *fields)

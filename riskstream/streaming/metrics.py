@@ -8,6 +8,7 @@ from riskstream.operators.deployments import metrics_writes
 from riskstream.sources.batches import cached
 from riskstream.sources.files import Folder
 from riskstream.sources.keyed_table import KeyedTable
+from riskstream.streaming.runs import running_stream_id
 
 _SCHEMA = "run_id bigint, batch_id bigint, write_id bigint, model_id bigint, accuracy double"
 
@@ -29,12 +30,13 @@ def metrics_writer(log: DataFrame, table: KeyedTable, quarantine: Folder) -> Dat
     """Merge readable documents into a :func:`metrics_table`, and quarantine the other ones."""
 
     def merge(writes: DataFrame, epoch: int) -> None:
+        stream_id = running_stream_id(writes)
         with cached(writes):
             unreadable = writes.where("NOT is_readable").select(*log.columns)
-            quarantine.write_table_once(f"epoch={epoch}", unreadable)
+            quarantine.write_table_once(f"stream_id={stream_id}/epoch={epoch}", unreadable)
             readable = writes.where("is_readable").select(
                 "run_id", "batch_id", "write_id", "model_id", "accuracy"
             )
-            table.merge(readable, epoch)
+            table.merge(readable, epoch, stream_id)
 
     return metrics_writes(log).writeStream.foreachBatch(merge)

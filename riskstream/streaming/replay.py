@@ -1,74 +1,123 @@
 """Feeding stored tables to streaming jobs, for backfills and to try a job before it goes live."""
 
+import json
 import math
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskstream.sources.batches import splittable_writer, write_parts
+from riskstream.sources.batches import files_by_value, write_parts
 from riskstream.sources.files import Folder, temporary_folder
 from riskstream.sources.tables import Table
 from riskstream.streaming.runs import has_triggered, run_available, run_live, running
 
+MakeWriter = Callable[[DataFrame], DataStreamWriter]
+
 FILES_PER_LONE_FILE = 8
 
+_PLAN = "plan.json"
+_GLOB_SYNTAX = re.compile(r"[][{}*?,\\]")
+# A listing from before a part's arrival can end a wait early, but not twice in a row.
+_WAITS_PER_PART = 3
+
 
 class Replay:
-    """Rows played back as a file ``stream``, with one micro-batch per value of an integer column.
+    """Rows played back as a file stream, with one micro-batch per value of an integer column.
 
-    The parts are written once and then moved into the watched folder one at a time, each after
-    the one before has been processed. Epoch ``n`` of the stream therefore holds ``keys[n]``.
+    Epoch ``n`` of the stream holds ``keys[n]``. The plan and the checkpoint lie in ``folder``, so a
+    new replay there goes on where an earlier one stopped or crashed, and adds only greater keys.
+
+    If the rows are the table at ``source`` and its files are cut by the column already, they are
+    streamed where they lie. Otherwise they are staged once, and the parts are moved into a watched
+    folder one at a time, each after the one before has been processed.
     """
 
-    def __init__(self, rows: DataFrame, by: str, folder: Folder):
-        parts = write_parts(rows, by, folder)
-        reader = folder.spark.readStream.schema(rows.schema)
-        self.stream = reader.parquet(folder.make("inbox"), recursiveFileLookup=True)
+    def __init__(self, rows: DataFrame, by: str, folder: Folder, source: str | None = None):
         self.checkpoint = folder.subfolder("checkpoint")
-        self.keys = list(parts)
-        self._parts = list(parts.values())
-        self._n_delivered = 0
-        self._folder = folder
+        self._folder, self._schema, self._source = folder, rows.schema, source
+        self._plan = json.loads(folder.read_text(_PLAN)) if folder.exists(_PLAN) else []
+        if added := self._further_steps(rows, by):
+            self._plan += added
+            folder.write_text(_PLAN, json.dumps(self._plan))
+
+    @property
+    def keys(self) -> list[int | None]:
+        """The values in the order of their epochs: ascending, with null last."""
+        return [step["key"] for step in self._plan]
 
     def key_of(self, epoch: int) -> int | None:
         """The value that the rows of an epoch have in common."""
-        return self.keys[epoch]
-
-    def play(self, writer: DataStreamWriter, until: int | None = None) -> None:
-        """Run a writer of the stream on the parts before number ``until``, by default on all.
-
-        A later call is a restart from the checkpoint, which first finishes a micro-batch that had
-        failed.
-        """
-        with running(writer, self.checkpoint) as query:
-            self._await_delivered(query)
-            for part in self._parts[self._n_delivered : until]:
-                self._folder.move(part, f"inbox/{self._n_delivered}")
-                self._n_delivered += 1
-                self._await_delivered(query)
-
-    def _await_delivered(self, query: StreamingQuery) -> None:
-        """Wait for the last part's commit; a listing from before its move can end a wait early."""
-        while self._n_delivered and not self.checkpoint.exists(f"commits/{self._n_delivered - 1}"):
+        return self._plan[epoch]["key"]
+
+    def play(self, make_writer: MakeWriter, until: int | None = None) -> None:
+        """Run a writer of the stream on all uncommitted epochs, or on those before ``until``."""
+        n_committed = max(map(int, self.checkpoint.names("commits")), default=-1) + 1
+        pending = range(len(self._plan))[n_committed:until]
+        for is_staged, epochs in groupby(pending, lambda epoch: "part" in self._plan[epoch]):
+            if is_staged:
+                self._play_staged(make_writer, epochs)
+            else:
+                for epoch in epochs:
+                    run_available(make_writer(self._stream_in_place(epoch)), self.checkpoint)
+
+    def discard_played_parts(self) -> None:
+        """Remove what this replay has staged and delivered; call it when all is committed."""
+        for epoch in range(len(self._plan)):
+            self._folder.discard_own(f"inbox/{epoch}")
+
+    def _further_steps(self, rows: DataFrame, by: str) -> list[dict]:
+        if None in self.keys:
+            return []
+        last = max(self.keys, default=-math.inf)
+        if files := self._source and files_by_value(rows, by):
+            return [{"key": key, "files": paths} for key, paths in files.items() if key > last]
+        parts = write_parts(rows.where(rows[by] > last) if self._plan else rows, by, self._folder)
+        return [{"key": key, "part": part} for key, part in parts.items()]
+
+    def _stream_in_place(self, epoch: int) -> DataFrame:
+        """The source with only this epoch's files showing, however old they are."""
+        source = Folder(self._folder.spark, self._source)
+        uris = [source.uri(), *self._plan[epoch]["files"]]
+        root, *paths = (unquote(urlsplit(uri).path) for uri in uris)
+        names = (_GLOB_SYNTAX.sub(r"\\\g<0>", path.removeprefix(f"{root}/")) for path in paths)
+        reader = source.spark.readStream.schema(self._schema)
+        reader = reader.options(basePath=source.root, maxFileAge="36500d")
+        return reader.parquet(source.path(f"{{{','.join(names)}}}"))
+
+    def _play_staged(self, make_writer: MakeWriter, epochs: Iterable[int]) -> None:
+        reader = self._folder.spark.readStream.schema(self._schema)
+        stream = reader.parquet(self._folder.make("inbox"), recursiveFileLookup=True)
+        with running(make_writer(stream), self.checkpoint) as query:
+            for epoch in epochs:
+                # A part is gone from its place if it was delivered just before a crash.
+                if self._folder.exists(part := self._plan[epoch]["part"]):
+                    self._folder.move(part, f"inbox/{epoch}")
+                self._await_commit(query, epoch)
+
+    def _await_commit(self, query: StreamingQuery, epoch: int) -> None:
+        for _ in range(_WAITS_PER_PART):
             query.processAllAvailable()
             if not query.isActive:
                 raise query.exception() or InterruptedError("the replay was stopped from outside")
+            if self.checkpoint.exists(f"commits/{epoch}"):
+                return
+        raise RuntimeError(f"{self._folder.root} lacks the rows or the checkpoint of epoch {epoch}")
 
 
 @contextmanager
-def replay_of(rows: DataFrame, by: str = "batch_id") -> Iterator[Replay]:
-    """A replay whose copy of the rows and checkpoint are removed when the block ends."""
+def replay_of(rows: DataFrame, by: str = "batch_id", source: str | None = None) -> Iterator[Replay]:
+    """A replay for one use, whose staged rows and checkpoint are removed when the block ends."""
     with temporary_folder(rows.sparkSession, "replay") as folder:
-        yield Replay(rows, by, folder)
+        yield Replay(rows, by, folder, source)
 
 
 def play_with_restart(
-    spark: SparkSession,
-    table: Table,
-    data_dir: str,
-    make_writer: Callable[[DataFrame], DataStreamWriter],
+    spark: SparkSession, table: Table, data_dir: str, make_writer: MakeWriter
 ) -> None:
     """Stream up to half of a table's files, stop, and restart from the checkpoint for the rest.
 
@@ -89,4 +138,4 @@ def play_with_restart(
 
 def _write_several_files(rows: DataFrame, path: str) -> None:
     rows_per_file = math.ceil(rows.count() / FILES_PER_LONE_FILE)
-    splittable_writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)

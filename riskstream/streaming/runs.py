@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskstream.sources.files import Folder
@@ -38,6 +39,21 @@ def has_triggered(query: StreamingQuery) -> bool:
     return query.lastProgress is not None
 
 
+def has_caught_up(query: StreamingQuery) -> bool:
+    """Whether a query's last reported trigger found nothing new."""
+    progress = query.lastProgress
+    return bool(progress) and all(one.startOffset == one.endOffset for one in progress.sources)
+
+
+def running_stream_id(micro_batch: DataFrame) -> str:
+    """Inside ``foreachBatch``: the id that Spark keeps in the checkpoint of the calling stream.
+
+    A new checkpoint has a new id and counts its epochs from 0 again, so only the two together tell
+    whether a micro-batch has been written before.
+    """
+    return micro_batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
 @contextmanager
 def running(writer: DataStreamWriter, checkpoint: Folder) -> Iterator[StreamingQuery]:
     """A query that starts where the checkpoint left off, and stops however the block ends."""

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskstream.sources.files import Folder
 from riskstream.sources.keyed_table import KeyedTable
+from riskstream.streaming.runs import running_stream_id
 
 
 def snapshot_writer(
@@ -40,22 +41,23 @@ class AggregateTable:
 
     def read(self) -> DataFrame:
         """The aggregate as of the last finished micro-batch."""
-        return self._table.read().drop("_epoch")
+        return self._table.read().drop("_merge")
 
     def _merge(self, changed: DataFrame, epoch: int) -> None:
-        if self._table.has_epoch(epoch):
+        stream_id = running_stream_id(changed)
+        if self._table.has_epoch(epoch, stream_id):
             _advance_state(changed)
         else:
-            self._table.merge(_stamped(changed, epoch), epoch)
+            self._table.merge(_stamped(changed, self._table.n_merged()), epoch, stream_id)
 
     def _keep_latest(self, rows: DataFrame) -> DataFrame:
         values = (name for name in rows.columns if name not in self._keys)
-        latest = (F.max_by(name, "_epoch").alias(name) for name in values)
+        latest = (F.max_by(name, "_merge").alias(name) for name in values)
         return rows.groupBy(*self._keys).agg(*latest)
 
 
-def _stamped(rows: DataFrame, epoch: int) -> DataFrame:
-    return rows.withColumn("_epoch", F.lit(epoch).cast("bigint"))
+def _stamped(rows: DataFrame, merge_number: int) -> DataFrame:
+    return rows.withColumn("_merge", F.lit(merge_number).cast("bigint"))
 
 
 def _advance_state(rows: DataFrame) -> None:

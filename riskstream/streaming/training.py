@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskstream.learning.trainer import IncrementalTrainer
-from riskstream.operators.messages import decode_messages
+from riskstream.operators.messages import decode_messages, message_position
 from riskstream.sources.batches import cached
 from riskstream.sources.files import Folder
 from riskstream.streaming.decisions import DecisionLog
@@ -65,14 +65,14 @@ def score_then_train_writer(
             learner.learn(records, batch_id_of(epoch))
 
     fields = ["application_id", *learner.fields]
-    decoded = decode_messages(messages, fields)
-    return decoded.select("msg_offset", *fields).writeStream.foreachBatch(decide_and_learn)
+    decoded = decode_messages(messages, fields).select(*message_position(messages), *fields)
+    return decoded.writeStream.foreachBatch(decide_and_learn)
 
 
 def train_on_replay(replay: Replay, trainer: IncrementalTrainer, until: int | None = None) -> None:
     """Start a trainer on replayed messages, with the replay's keys as batch ids."""
     learner = StreamLearner(trainer, replay.checkpoint)
-    replay.play(training_writer(replay.stream, learner, replay.key_of), until)
+    replay.play(lambda messages: training_writer(messages, learner, replay.key_of), until)
 
 
 def _stream_id(checkpoint: Folder) -> str:

@@ -34,7 +34,11 @@ def test_the_scorer_follows_the_trainer_from_run_to_run(spark, awkward_dir, tmp_
     decided = DecisionLog(spark, f"{tmp_path}/out/decisions").read().groupBy("model_id").count()
     assert dict(metrics.collect()) == {1: n_requests, 2: n_requests}
     assert dict(decided.collect()) == {None: n_requests, 2: n_requests}
-    assert read_archive(spark, f"{tmp_path}/out/archive").count() == 2 * n_requests
+    archived = read_archive(spark, f"{tmp_path}/out/archive").select("msg_partition", "msg_offset")
+    logged = DecisionLog(spark, f"{tmp_path}/out/decisions").read().select(archived.columns)
+    assert archived.count() == archived.dropna().intersect(logged).count() == 2 * n_requests
+    with pytest.raises(ValueError, match="filled by batch jobs"):
+        cli.main(["generate"])
 
 
 def test_the_trainer_goes_on_from_a_version_retrained_on_the_archive(spark, awkward_dir, tmp_path):
@@ -51,7 +55,9 @@ def test_the_trainer_goes_on_from_a_version_retrained_on_the_archive(spark, awkw
     assert continued.rows_seen == 2 * retrained.rows_seen > 0
 
 
-def test_the_generator_sends_sound_messages_until_interrupted(spark, monkeypatch, tmp_path):
+def test_the_generator_sends_sound_messages_until_interrupted(
+    spark, awkward_dir, monkeypatch, tmp_path
+):
     def run_and_interrupt(writer, checkpoint, interval, until):
         def interrupt_after_first_rows(query) -> bool:
             if any(progress["numInputRows"] for progress in query.recentProgress):
@@ -68,6 +74,8 @@ def test_the_generator_sends_sound_messages_until_interrupted(spark, monkeypatch
     triaged = triage_messages(spark.read.parquet(f"{tmp_path}/topic")).collect()
     assert {row.verdict for row in triaged} == {"accepted"}
     assert len({row.application_id for row in triaged}) == len(triaged)
+    with pytest.raises(ValueError, match="filled by a stream"):
+        cli.main(["publish", awkward_dir])
 
 
 def test_options_beat_the_environment_which_beats_the_defaults(monkeypatch):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskstream.models import Coefficients, Evaluation, FeatureState, Model
 from riskstream.sources import batches, keyed_table
-from riskstream.sources.files import Folder, shared_root, temporary_folder
+from riskstream.sources.files import Folder, shared_root, temporary_folder, write_and_read
 from riskstream.sources.model_store import ModelStore
 from riskstream.sources.tables import read_newest_model, read_saved_versions, small_table
 from tests.support import visible_files
@@ -62,17 +62,29 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_batch_in_one_file_is_read_by_several_tasks(spark, spark_conf, monkeypatch):
-    monkeypatch.setattr(batches, "ROW_GROUP_BYTES", 50_000)
-    spark_conf("spark.sql.files.maxPartitionBytes", "50000")
-    rows = spark.range(0, 10_000, numPartitions=1).selectExpr("7 AS batch_id", "md5(string(id)) x")
+@pytest.mark.parametrize("is_cut_by_batch", [True, False])
+def test_batches_are_staged_only_if_their_files_mix_them(spark, tmp_path, is_cut_by_batch):
+    rows = spark.range(0, 12, 1, 2).selectExpr("id", "id % 3 AS batch_id")
+    rows.write.partitionBy(["batch_id"] if is_cut_by_batch else []).parquet(f"{tmp_path}/table")
 
-    n_tasks = {
-        batch_id: batch.select(F.spark_partition_id()).distinct().count()
-        for batch_id, batch in batches.each_batch(rows)
-    }
+    seen = [
+        (batch_id, batch.count(), str(tmp_path) in batch.inputFiles()[0])
+        for batch_id, batch in batches.each_batch(
+            spark.read.parquet(f"{tmp_path}/table").select("*")
+        )
+    ]
+
+    assert seen == [(batch_id, 4, is_cut_by_batch) for batch_id in range(3)]
+
+
+def test_a_table_replaces_its_earlier_self_and_nothing_else(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
 
-    assert list(n_tasks) == [7] and n_tasks[7] > 3
+    write_and_read(spark.range(9), f"{tmp_path}/table")
+
+    assert write_and_read(spark.range(1), f"{tmp_path}/table").collect() == [(0,)]
+    with pytest.raises(FileExistsError):
+        write_and_read(spark.range(1), str(tmp_path))
 
 
 @pytest.mark.parametrize("always_rewrite_bytes", [keyed_table.ALWAYS_REWRITE_BYTES, 0])
@@ -109,6 +121,18 @@ def test_the_store_loads_the_highest_finished_version(spark, tmp_path):
     assert sorted(row.model_id for row in store.versions().collect()) == [9, 10]
 
 
+def test_loading_lists_the_versions_only_after_a_broken_save(spark, tmp_path, monkeypatch):
+    store = ModelStore(spark, str(tmp_path))
+    store.save_model(MODEL)
+
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        assert store.load_model() == MODEL
+    # The pointer of a save that broke off, made up for the test.
+    store.folder.write_text("models/_newest", "model_10_batch_5.json")
+    assert store.load_model() == MODEL
+
+
 def test_later_metrics_replace_those_of_the_same_batch(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
 

@@ -26,12 +26,12 @@ def in_three_arbitrary_parts(rows):
     return replay_of(rows.withColumn("cut", F.pmod(F.hash(rows.columns[0]), 3)), by="cut")
 
 
-def play_with_lost_commit(replay: Replay, writer) -> None:
+def play_with_lost_commit(replay: Replay, make_writer) -> None:
     """Play as if the process had died between its second output and that output's commit."""
-    replay.play(writer, until=2)
+    replay.play(make_writer, until=2)
     for name in ("1", ".1.crc"):
         Path(replay.checkpoint.path(f"commits/{name}").removeprefix("file:")).unlink()
-    replay.play(writer)
+    replay.play(make_writer)
 
 
 def test_a_replay_delivers_one_micro_batch_per_key_with_null_last(words):
@@ -41,7 +41,7 @@ def test_a_replay_delivers_one_micro_batch_per_key_with_null_last(words):
         seen.append((epoch, sorted(batch.collect())))
 
     with replay_of(words) as replay:
-        replay.play(replay.stream.writeStream.foreachBatch(note))
+        replay.play(lambda stream: stream.writeStream.foreachBatch(note))
 
     assert replay.keys == [-1, 10, None]
     assert seen == [(0, [(-1, "a"), (-1, "b")]), (1, [(10, "a")]), (2, [(None, "a"), (None, "c")])]
@@ -53,7 +53,7 @@ def test_a_failed_stream_raises_and_leaves_the_session_as_it_was(spark, words):
 
     settings = spark.conf.getAll
     with pytest.raises(StreamingQueryException, match="made to fail"), replay_of(words) as replay:
-        replay.play(replay.stream.writeStream.foreachBatch(fail))
+        replay.play(lambda stream: stream.writeStream.foreachBatch(fail))
 
     assert spark.streams.active == [] and spark.conf.getAll == settings
 
@@ -74,18 +74,20 @@ def test_both_lives_of_a_restarted_stream_get_rows(spark, sample_dir, awkward_di
 
 
 def test_a_stored_aggregate_survives_a_redelivered_batch(words, tmp_path):
+    def table_of(rows) -> AggregateTable:
+        return AggregateTable(rows.groupBy("word").count(), ["word"], str(tmp_path))
+
     with replay_of(words) as replay:
-        table = AggregateTable(replay.stream.groupBy("word").count(), ["word"], str(tmp_path))
-        play_with_lost_commit(replay, table.writer())
+        play_with_lost_commit(replay, lambda stream: table_of(stream).writer())
 
-    assert dict(table.read().collect()) == {"a": 3, "b": 1, "c": 1}
+    assert dict(table_of(words).read().collect()) == {"a": 3, "b": 1, "c": 1}
 
 
 def test_snapshots_survive_a_redelivered_batch(spark, words, tmp_path):
     folder = Folder(spark, str(tmp_path))
 
     with replay_of(words) as replay:
-        play_with_lost_commit(replay, snapshot_writer(replay.stream.groupBy().count(), folder))
+        play_with_lost_commit(replay, lambda rows: snapshot_writer(rows.groupBy().count(), folder))
 
     snapshots = folder.read_table("count bigint, batch_id int")
     assert sorted(snapshots.collect()) == [(2, 0), (3, 1), (5, 2)]
@@ -96,10 +98,51 @@ def test_current_decisions_ignore_order_and_redelivery(spark, awkward_dir, tmp_p
     table = decisions.current_table(spark, str(tmp_path))
 
     with in_three_arbitrary_parts(PAYLOADS.read(spark, awkward_dir)) as replay:
-        play_with_lost_commit(replay, decisions.upsert_writer(replay.stream, model, table))
+        play_with_lost_commit(replay, lambda stream: decisions.upsert_writer(stream, model, table))
 
     expected = duckdb_rows(awkward_dir, statement_of("stream_upsert_decisions"))
-    assert_same_rows(spark_rows(table.read()), expected)
+    assert_same_rows(spark_rows(table.read().drop("msg_partition")), expected)
+
+
+def test_a_new_checkpoint_loses_no_decision(spark, awkward_dir, tmp_path):
+    model, messages = read_newest_model(spark, awkward_dir), PAYLOADS.read(spark, awkward_dir)
+    log = decisions.DecisionLog(spark, f"{tmp_path}/log")
+    table = decisions.current_table(spark, f"{tmp_path}/table")
+
+    for half in ("msg_offset % 2 = 0", "msg_offset % 2 != 0"):
+        with replay_of(messages.where(half).withColumn("batch_id", F.lit(0))) as replay:
+            replay.play(lambda stream: decisions.log_writer(stream, lambda: model, log))
+        with replay_of(messages.where(half).withColumn("batch_id", F.lit(0))) as replay:
+            replay.play(lambda stream: decisions.upsert_writer(stream, model, table))
+
+    assert log.read().count() == messages.count()
+    expected = duckdb_rows(awkward_dir, statement_of("stream_upsert_decisions"))
+    assert_same_rows(spark_rows(table.read().drop("msg_partition")), expected)
+
+
+@pytest.mark.parametrize("in_subfolders", [True, False])
+def test_files_that_are_cut_by_batch_are_played_where_they_lie(spark, tmp_path, in_subfolders):
+    source, seen = f"{tmp_path}/a source", []
+
+    def add_batch(batch_id: int) -> None:
+        writer = spark.range(0, 4, 1, 2).withColumn("batch_id", F.lit(batch_id)).write.mode(
+            "append"
+        )
+        writer.partitionBy(["batch_id"] if in_subfolders else []).parquet(source)
+
+    def note(batch, epoch):
+        seen.append((epoch, [row.batch_id for row in batch.collect()]))
+
+    for batch_ids in ([7, 3], [9]):
+        for batch_id in batch_ids:
+            add_batch(batch_id)
+        replay = Replay(
+            spark.read.parquet(source), "batch_id", Folder(spark, f"{tmp_path}/out"), source
+        )
+        replay.play(lambda stream: stream.writeStream.foreachBatch(note))
+
+    assert seen == [(0, [3] * 4), (1, [7] * 4), (2, [9] * 4)]
+    assert not list(Path(tmp_path, "out").rglob("*.parquet"))
 
 
 def test_unreadable_metrics_are_quarantined_once(spark, awkward_dir, tmp_path):
@@ -107,7 +150,7 @@ def test_unreadable_metrics_are_quarantined_once(spark, awkward_dir, tmp_path):
     table, quarantine = metrics_table(spark, f"{tmp_path}/table"), Folder(spark, f"{tmp_path}/bad")
 
     with in_three_arbitrary_parts(log) as replay:
-        play_with_lost_commit(replay, metrics_writer(replay.stream, table, quarantine))
+        play_with_lost_commit(replay, lambda stream: metrics_writer(stream, table, quarantine))
 
     unreadable = spark_rows(metrics_writes(log).where("NOT is_readable").select(log.columns))
     quarantined = spark_rows(quarantine.read_table(OUTPUT_FILES.schema).select(log.columns))
