@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskstream.functions.numbers import is_binary
-from riskstream.learning import studies
+from riskstream.learning import studies, validation
 from riskstream.learning.converged import retrain
 from riskstream.learning.examples import expand_vectors
 from riskstream.learning.gradient import GradientSteps
@@ -13,9 +13,15 @@ from riskstream.loans import FEATURES, FULL_WIDTH
 from riskstream.operators.scoring import score
 from riskstream.sources.files import fresh_path
 from riskstream.sources.model_store import ModelStore
-from riskstream.sources.tables import APPLICATIONS, LEARNER_ROWS
+from riskstream.sources.tables import (
+    APPLICATIONS,
+    LEARNER_ROWS,
+    read_newest_model,
+    read_saved_versions,
+)
 
 TRIAL_PENALTIES = (1e-5, 1e-4, 1e-3, 1e-2, 1e-1)
+N_FOLDS = 5
 
 
 def backfill_train_batches(
@@ -52,6 +58,31 @@ def retrain_full_history(
     )
 
 
+def promote_retrained_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retrain on the archive, and release the result only if it beats the newest saved model.
+
+    The latest batch with usable records is held out to compare the two. The output folder gets the
+    saved versions as they are and the challenger if it wins, so its newest version is the one that
+    ``is_serving``. A rerun adds nothing.
+    """
+    saved, champion = read_saved_versions(spark, data_dir), read_newest_model(spark, data_dir)
+    store = ModelStore(spark, output_dir or fresh_path(spark, "released"))
+    store.import_versions(saved)
+    (last_id,) = saved.agg(F.max("model_id")).first()
+    records = APPLICATIONS.read(spark, data_dir)
+    return validation.promote_if_better(records, FEATURES, champion, last_id + 1, store)
+
+
+def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate loss and accuracy on unseen applications from five folds of the archive.
+
+    ``n_skipped`` counts a fold's records with a category value that the other folds lack.
+    """
+    return validation.cross_validate(APPLICATIONS.read(spark, data_dir), FEATURES, N_FOLDS)
+
+
 def one_pass_incremental_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a model that reads each batch of encoded examples once.
 
