@@ -36,7 +36,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row with the least id of each class of copies; null and empty texts are one class."""
+    """Keep one row, with the least id, of each class of copies; null and empty texts are copies."""
     return drop_near_duplicates(docs.select(*_COLUMNS))
 
 
