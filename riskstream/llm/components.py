@@ -9,7 +9,7 @@ from riskstream.llm.staging import Store, join_side
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """Each ``node`` of a stored table of long pairs ``a, b``, with one of its component as ``label``.
+    """Each ``node`` of stored long pairs ``a, b``, with one node of its component as ``label``.
 
     In every pass each node merges into the least of itself and its neighbours, which collapses a
     star of any size at once. Every third pass compares nodes by a fresh hash instead, so that even

@@ -11,7 +11,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskstream.llm.columns import document_key, document_text, let, record, with_fields, with_lookup
+from riskstream.llm.columns import (
+    document_key,
+    document_text,
+    let,
+    record,
+    with_fields,
+    with_lookup,
+)
 from riskstream.llm.words import ascii_folded_words, following, shingle_hashes
 from riskstream.operators.lookups import broadcast_if_small
 
@@ -26,9 +33,9 @@ def find_contamination(
     window. A document's word is hit if it lies in any occurrence of any window. ``gram_words``
     affects only the cost.
 
-    Adds ``n_words``, ``n_hit``, ``hit_spans`` (maximal half-open ranges of word numbers), the sorted
-    ``item_ids`` and ``contaminated``. A null text has no words. Items that share an id are listed
-    once, and an item without an id hits words but isn't listed.
+    Adds ``n_words``, ``n_hit``, ``hit_spans`` (maximal half-open ranges of word numbers), the
+    sorted ``item_ids`` and ``contaminated``. A null text has no words. Items that share an id are
+    listed once, and an item without an id hits words but isn't listed.
     """
     item_words = with_fields(items, record(words=ascii_folded_words(document_text())))
     windows = _windows(item_words.where(F.size("words") > 0), window_words)

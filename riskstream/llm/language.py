@@ -87,8 +87,8 @@ def identify_languages(
     by the probability that the span is in that language. ``lang_pred`` has the most, and ``score``
     is their share of all letters. Ties go to the language with more training words.
 
-    A null text or one without a letter is ``und`` with score 0 and no spans, as is every text if the
-    model knows no language. Words of a script that no language uses may be of any language.
+    A null text or one without a letter is ``und`` with score 0 and no spans, as is every text if
+    the model knows no language. Words of a script that no language uses may be of any language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     penalty = round(switch_penalty * _STEPS_PER_NAT)

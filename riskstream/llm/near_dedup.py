@@ -103,7 +103,9 @@ def _classes(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
         # Stored, so that the join below is free to split the digest of a much-copied text.
         digests = store(relabel(nodes.select("digest", "node"), labels, "node"))
         documents = store(
-            sketched.join(digests, "digest").groupBy("node", "key").agg(F.count("*").alias("n_rows"))
+            sketched.join(digests, "digest").groupBy("node", "key").agg(
+                F.count("*").alias("n_rows")
+            )
         )
         first = F.min(record(is_nameless=F.isnull("key.doc_id"), key=F.col("key"))).key
         summaries = store(

@@ -66,7 +66,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Of the text as given: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
     word that equal an earlier line), ``n_repeat_words`` and ``base_failed`` (too short or too
     repetitive). Of the cleaning: ``clean_text``, ``removed_lines`` (zero-based ``line_no`` and
-    ``rule``), ``lost_share`` and ``kept``. A null or empty text counts 0 throughout and is rejected.
+    ``rule``), ``lost_share`` and ``kept``. A null or empty text counts 0 throughout and is
+    rejected.
     """
     text = document_text()
     measured = with_fields(docs, let(spaced_words(text), lambda w: _statistics(text, w, rules)))
@@ -131,7 +132,7 @@ def _n_repeats(items: Column) -> Column:
 
 
 def _n_repeat_words(words: Column, width: int) -> Column:
-    """Sorting the windows puts equal ones side by side; their starts then give the words covered."""
+    """Sorting the windows puts equal ones side by side; their starts give the words covered."""
 
     def window(first: Column, start: Column) -> Column:
         return record(text=F.concat_ws(" ", first, *following(words, start, width - 1)), at=start)

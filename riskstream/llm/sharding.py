@@ -26,9 +26,9 @@ def assign_shards(rows: DataFrame, n_shards: int, group: str, size: str, order:
     """Add each row's ``shard``, from 0, and its ``slot`` in the shard, gapless from 0.
 
     Rows that are equal in the column ``group``, or null there, stay in one shard, where they take
-    consecutive slots by the column ``order``; tied rows take theirs in any order. A null or negative
-    ``size`` counts 0. With fewer groups than shards, some shards are empty. The rows are shuffled
-    once, by ranges that spread even one huge group over many tasks.
+    consecutive slots by the column ``order``; tied rows take theirs in any order. A null or
+    negative ``size`` counts 0. With fewer groups than shards, some shards are empty. The rows are
+    shuffled once, by ranges that spread even one huge group over many tasks.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from riskstream.llm.columns import record, with_lookup
 from riskstream.llm.staging import Store, keep, staging
-from riskstream.llm.warc_files import BLANK_LINE, chain_ends, find_candidates, read_chain, write_file
+from riskstream.llm.warc_files import (
+    BLANK_LINE,
+    chain_ends,
+    find_candidates,
+    read_chain,
+    write_file,
+)
 from riskstream.operators.lookups import broadcast_if_small
 from riskstream.sources.files import UNFINISHED, Folder
 
@@ -73,7 +79,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
     off or corrupt, one row of type ``damaged`` gives the offset; what follows can't be verified and
     isn't returned. ``range_bytes`` affects only the cost.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     with staging(spark, "warc") as store:
         files = store(
             listing.where("length > 0").selectExpr(
@@ -102,7 +108,9 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
     fields = F.col("fields")
     return (
         as_tasks(verified)
-        .mapInArrow(_read_ranges, "file string, offset long, fields map<string,string>, payload binary")
+        .mapInArrow(
+            _read_ranges, "file string, offset long, fields map<string,string>, payload binary"
+        )
         .select(
             "file",
             "offset",
@@ -120,15 +128,17 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
 def index_payloads(records: DataFrame) -> DataFrame:
     """Per record read: ``page_id, payload_bytes, payload_digest, record_type, refers_to``.
 
-    Size and SHA-256 are measured on the stored bytes, for a revisit on those of the response that it
-    refers to, whose page is ``refers_to``. All three are null if that response is missing.
+    Size and SHA-256 are measured on the stored bytes, for a revisit on those of the response that
+    it refers to, whose page is ``refers_to``. All three are null if that response is missing.
     """
     measures = record(
         page_id=F.col("page_id"),
         n_bytes=F.octet_length("payload").cast("long"),
         digest=F.sha2("payload", 256),
     )
-    index = keep(records.select("record_type", "record_id", "refers_to_record", measures.alias("own")))
+    index = keep(
+        records.select("record_type", "record_id", "refers_to_record", measures.alias("own"))
+    )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = index.where(is_revisit)
     responses = keep(
@@ -150,7 +160,7 @@ def index_payloads(records: DataFrame) -> DataFrame:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each ``page`` with ``payload`` and ``digest``, and the ``original`` page if it is a revisit."""
+    """Each ``page`` with ``payload`` and ``digest``, and for a revisit the ``original`` page."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     page = record(is_nameless=F.isnull("page_id"), id=F.col("page_id"), url=F.col("url"))
     captures = pages.select(page.alias("page"), payload.alias("payload"))
@@ -221,7 +231,7 @@ def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _reachable(origins: DataFrame, links: DataFrame, longest: int, store: Store) -> DataFrame:
-    """The offsets on chains of at most ``longest`` from the origins; each pass doubles the links."""
+    """The offsets on chains of at most ``longest`` from the origins, by doubling the links."""
     at = ["file_no", "offset"]
     # Most candidates lie in the middle of a range, where no link from another range arrives.
     arrivals = origins.union(links.select("file_no", "target")).distinct()

@@ -31,7 +31,7 @@ def write_file(uri: str, records: Iterable[bytes]) -> None:
 
 
 def find_candidates(uri: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each offset in a range at which something looks like a record, and where its successor starts.
+    """Each offset in a range at which something looks like a record, and its successor's.
 
     A payload may itself hold well-formed records, so no task can tell which candidates are real.
     """
@@ -47,7 +47,7 @@ def find_candidates(uri: str, start: int, end: int) -> tuple[np.ndarray, np.ndar
 
 
 def chain_ends(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
-    """For each candidate, by pointer jumping: the first offset on its chain that isn't one of them."""
+    """By pointer jumping: the first offset on each candidate's chain that isn't a candidate."""
     following = np.minimum(np.searchsorted(offsets, successors), len(offsets) - 1)
     last = np.where(offsets[following] == successors, following, np.arange(len(offsets)))
     while (last[last] != last).any():
@@ -63,11 +63,12 @@ def read_chain(uri: str, start: int, end: int) -> Iterator[tuple[int, dict | Non
     with _open(uri) as stream:
         while start < end:
             data, successor = _read_record(stream, start, uri.endswith(".gz"))
-            fields = _read_fields(content := io.BytesIO(data))
-            if fields is None or data[content.tell() + int(fields["content-length"]) :] != BLANK_LINE:
+            content = io.BytesIO(data)
+            fields = _read_fields(content)
+            block = content.read(int(fields["content-length"])) if fields else None
+            if block is None or content.read() != BLANK_LINE:
                 yield start, None, None
                 return
-            block = data[content.tell() : -len(BLANK_LINE)]
             is_http = fields.get("content-type", "").startswith("application/http")
             yield start, fields, block.partition(BLANK_LINE)[2] if is_http else block
             start = successor
