@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from riskstream.plans import JOBS
-from riskstream.sources.tables import ALL_TABLES, APPLICATIONS, small_table
+from riskstream.sources.tables import APPLICATIONS, small_table
 
 
 def statement_of(name: str) -> str | None:
@@ -39,10 +39,9 @@ def physical_plan(result: DataFrame) -> str:
 
 def duckdb_table(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            if (path := Path(table.path(data_dir))).exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
