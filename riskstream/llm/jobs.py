@@ -15,11 +15,10 @@ from riskstream.llm.quality import judge_quality
 from riskstream.llm.sharding import assign_shards
 from riskstream.llm.staging import keep
 from riskstream.llm.tables import BENCHMARK, DOCUMENTS, PAGES
-from riskstream.llm.urls import RULES_SCHEMA, filter_urls
+from riskstream.llm.urls import filter_urls, rule_table
 from riskstream.llm.vocabulary import Vocabulary
 from riskstream.llm.warc import index_payloads, read_warc, write_warc
 from riskstream.sources.files import fresh_path
-from riskstream.sources.tables import small_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -62,7 +61,7 @@ def url_verdicts(
     spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str, str]] = URL_RULES
 ) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
-    judged = filter_urls(PAGES.read(spark, data_dir), small_table(spark, rules, RULES_SCHEMA))
+    judged = filter_urls(PAGES.read(spark, data_dir), rule_table(spark, rules))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -5,16 +5,26 @@ They meet the rules on the first four bytes of their SHA-256, and the full diges
 """
 
 import string
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskstream.functions.literals import typed_literal
 from riskstream.llm.columns import record, with_lookup
 from riskstream.operators.lookups import broadcast_if_small
 
 RULES_SCHEMA = "host string, path string, verdict string"
 
 
+def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """A short list of host, path and verdict as a table of rules."""
+    listed = [dict(zip(("host", "path", "verdict"), rule)) for rule in rules]
+    return spark.range(0, 1, 1, 1).select(
+        F.inline(typed_literal(listed, f"array<struct<{RULES_SCHEMA}>>"))
+    )
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case."""
     return _lower_ascii(_url_part(url, 1))
