@@ -7,6 +7,7 @@ To meet them, a document travels as the row numbers of its frequent words: under
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from riskstream.llm.vocabulary import WORD_PATTERN, Vocabulary
 # A frequent word has at most this many bytes, and so ids, which bounds the broadcast table.
 _FREQUENT_WORD_BYTES = 24
 _PORTION_WORDS = 2**19
-_PORTION_PIECES = 2**19
+_PORTION_PIECES = 2**20
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, n_frequent: int = 2**18) -> DataFrame:
@@ -78,30 +79,21 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``text`` that ``token_ids`` spell, special tokens included.
 
     Null and unknown ids spell nothing, and neither does a null list. Bytes that aren't valid UTF-8
-    become U+FFFD. Each id is joined to its piece in the task that holds the document, so the pieces
-    stay in order and nothing is shuffled. The vocabulary bounds what is broadcast.
+    become U+FFFD. The table of ids and pieces, which the vocabulary bounds, is broadcast and joined
+    to whole Arrow batches of ids. That keeps the pieces in order, so nothing is shuffled.
     """
     known = vocabulary.pieces()
-    pieces = encoded.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(list(known), pa.int32()), "piece": list(known.values())})
+    pieces = encoded.sparkSession.sparkContext.broadcast(
+        pa.record_batch({"id": pa.array(list(known), pa.int32()), "piece": list(known.values())})
     )
-    rows = encoded.drop("text")
-    plain_names = [f"column_{number}" for number in range(len(rows.columns))]
-    packed = (
-        rows.select("*", "token_ids")
-        .toDF(*plain_names, "ids")
-        .select(F.struct(*plain_names).alias("row"), "ids")
-    )
-    position = F.coalesce("position", F.lit(0))
-    spelled = (
-        packed.select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .select(F.when(position == 0, F.array("row")), position, "piece")
-        .toDF("row", "position", "piece")
-    )
-    schema = packed.select("row", F.lit("").alias("text")).schema.toNullable()
-    texts = spelled.mapInArrow(_join_pieces, schema)
-    return texts.select("row.*", "text").toDF(*rows.columns, "text")
+
+    @F.arrow_udf("string")
+    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for portion in portions(batch, _PORTION_PIECES):
+                yield _join_pieces(batch[portion], pieces.value)
+
+    return encoded.withColumn("text", spell("token_ids"))
 
 
 def _encode_words(counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -165,29 +157,9 @@ def _assemble(packed: pa.Array, rare_ids: pa.ListArray, frequent_ids: pa.ListArr
     return as_lists(id_offsets[np.searchsorted(starts, byte_offsets)], per_word.flatten())
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate the pieces of each document; its first piece brings its other columns along."""
-    rows, texts, n_pieces, expected = [], [], 0, 0
-    for batch in batches:
-        positions = batch["position"].to_numpy()
-        if np.any((positions != 0) & (positions != np.append(expected, positions[:-1] + 1))):
-            raise RuntimeError("the pieces of a document arrived out of order")
-        expected = positions[-1] + 1
-        data, offsets = bytes_of(batch["piece"])
-        continued, *begun = np.split(data, offsets[np.flatnonzero(positions == 0)])
-        if len(continued):
-            texts[-1].extend(continued.data)
-        texts += map(bytearray, begun)
-        rows.append(batch["row"].flatten())
-        n_pieces += len(batch)
-        if n_pieces >= _PORTION_PIECES and len(texts) > 1:
-            gathered = pa.concat_arrays(rows)
-            yield _decoded(gathered[:-1], texts[:-1])
-            rows, texts, n_pieces = [gathered[-1:]], texts[-1:], 0
-    if texts:
-        yield _decoded(pa.concat_arrays(rows), texts)
-
-
-def _decoded(rows: pa.Array, texts: list[bytearray]) -> pa.RecordBatch:
-    strings = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-    return pa.record_batch([rows, strings], ["row", "text"])
+def _join_pieces(id_lists: pa.ListArray, pieces: pa.RecordBatch) -> pa.Array:
+    """Per list: the pieces of its ids end to end, as text."""
+    matching_rows = pc.index_in(id_lists.flatten(), pieces["id"])
+    data, piece_offsets = bytes_of(pieces["piece"].take(matching_rows))
+    bounds = pairwise(piece_offsets[offsets_of(lengths_of(id_lists))])
+    return pa.array([str(data[start:end], errors="replace") for start, end in bounds], pa.string())

@@ -133,7 +133,7 @@ def tokenize_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     decode to, so it equals that of the document unless encoding lost something.
     """
     encoded = encode_texts(docs.select("doc_id", "text"), vocabulary)
-    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    listed = F.btrim(F.to_json("token_ids"), F.lit("[]"))
     return decode_tokens(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
