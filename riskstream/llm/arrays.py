@@ -40,3 +40,30 @@ def portions(values: pa.Array, size: int) -> Iterator[slice]:
 def as_lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     """The values cut into lists at the offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def pack_numbers(numbers: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of non-negative integers as binary values of base-128 digits, the least one first."""
+    starts = offsets_of(1 + sum((numbers >> shift > 0).view(np.int8) for shift in (7, 14, 21, 28)))
+    digits, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(at):
+        goes_on = numbers > 127
+        digits[at] = numbers.astype(np.uint8) & 127 | goes_on.view(np.uint8) << 7
+        at, numbers = at.compress(goes_on) + 1, numbers.compress(goes_on) >> 7
+    buffers = [
+        None, pa.py_buffer(starts[offsets_of(lengths)].astype(np.int32)), pa.py_buffer(digits)
+    ]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def unpack_numbers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The integers of packed values end to end, and the offsets of the values in them."""
+    digits, byte_offsets = bytes_of(packed)
+    starts = np.append(0, np.flatnonzero(digits < 128) + 1)
+    numbers = (digits[starts[:-1]] & 127).astype(np.int32)
+    longer, place = np.flatnonzero(np.diff(starts) > 1), 1
+    while len(longer):
+        digit = digits[starts[longer] + place].astype(np.int32)
+        numbers[longer] |= (digit & 127) << 7 * place
+        longer, place = longer.compress(digit > 127), place + 1
+    return numbers, np.searchsorted(starts, byte_offsets)

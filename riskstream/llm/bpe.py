@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskstream.llm.arrays import as_lists, bytes_of, lengths_of, offsets_of, portions
+from riskstream.llm.arrays import (
+    as_lists,
+    bytes_of,
+    lengths_of,
+    offsets_of,
+    pack_numbers,
+    portions,
+    unpack_numbers,
+)
 from riskstream.llm.columns import document_key, document_text, private_name, with_lookup
 from riskstream.llm.staging import keep, staging
 from riskstream.llm.vocabulary import WORD_PATTERN, Vocabulary
@@ -39,7 +47,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, n_frequent: int = 2**1
     placed = docs.select(document_key().alias("key"), "text").select(
         "key", F.posexplode(words).alias("position", "word")
     )
-    with staging(spark, "bpe") as store:
+    with staging(spark, "bpe", compression="zstd") as store:
         table = store(_encode_words(placed.groupBy("word").count(), vocabulary))
         is_frequent = _among_most_frequent(table, n_frequent)
         frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
@@ -48,15 +56,15 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, n_frequent: int = 2**1
             .join(table.where(~is_frequent).select("word", "ids"), "word")
             .groupBy("key")
             .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("ids"))
+            .withColumn("ids", F.array_join(F.col("ids").cast("array<string>"), "").cast("binary"))
         )
-    spellings, encodings = (
-        spark.sparkContext.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids")
-    )
+    spellings = spark.sparkContext.broadcast(frequent["word"].combine_chunks())
+    encodings = spark.sparkContext.broadcast(_ids_per_word(frequent["ids"].combine_chunks()))
 
     @F.arrow_udf("binary")
     def number_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for portion in portions(batch, 2 * _PORTION_WORDS):
+            for portion in portions(batch, 4 * _PORTION_WORDS):
                 yield _number_words(batch[portion], spellings.value)
 
     @F.arrow_udf("array<int>")
@@ -97,16 +105,18 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encode_words(counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add each word's packed ``ids``: counted from 1, with a 0 where the word ends."""
     definition = counted.sparkSession.sparkContext.broadcast(vocabulary.definition)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for words in batches:
             encoded = (tokenizer.encode(one, add_special_tokens=False) for one in words.to_pylist())
-            yield pa.array([word.ids for word in encoded], pa.list_(pa.int32()))
+            ids = pa.array([[*word.ids, -1] for word in encoded], pa.list_(pa.int32()))
+            yield pack_numbers(ids.flatten().to_numpy() + 1, lengths_of(ids))
 
     return counted.withColumn("ids", encode("word"))
 
@@ -124,37 +134,24 @@ def _among_most_frequent(table: DataFrame, limit: int) -> Column:
 
 
 def _number_words(texts: pa.ListArray, frequent: pa.Array) -> pa.Array:
-    """Per text: each word's row among the frequent ones, from 1, or 0, as base-128 digits."""
+    """Per text, packed: each word's row among the frequent ones, from 1, or 0 if it is rare."""
     rows = pc.index_in(texts.flatten(), frequent).fill_null(-1).to_numpy() + 1
-    n_digits = 1 + sum((rows >> shift > 0).astype(np.int8) for shift in (7, 14, 21, 28))
-    starts = offsets_of(n_digits)
-    digits = np.empty(starts[-1], np.uint8)
-    at = starts[:-1]
-    while len(at):
-        goes_on = rows > 127
-        digits[at] = rows & 127 | goes_on << 7
-        at, rows = at[goes_on] + 1, rows[goes_on] >> 7
-    text_offsets = starts[offsets_of(lengths_of(texts))].astype(np.int32)
-    buffers = [None, pa.py_buffer(text_offsets), pa.py_buffer(digits)]
-    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
-
-
-def _assemble(packed: pa.Array, rare_ids: pa.ListArray, frequent_ids: pa.ListArray) -> pa.Array:
+    return pack_numbers(rows, lengths_of(texts))
+
+
+def _ids_per_word(packed_words: pa.Array) -> pa.ListArray:
+    numbers, _ = unpack_numbers(packed_words)
+    ends = np.flatnonzero(numbers == 0)
+    return as_lists(np.append(0, ends - np.arange(len(ends))), numbers[numbers > 0] - 1)
+
+
+def _assemble(packed: pa.Array, rare_ids: pa.Array, frequent_ids: pa.ListArray) -> pa.Array:
     """Per text: the ids of its numbered words, with its rare words' ids in place of the zeros."""
-    digits, byte_offsets = bytes_of(packed)
-    starts = np.concatenate([[0], np.flatnonzero(digits < 128) + 1])
-    rows = np.zeros(len(starts) - 1, np.int64)
-    unfinished, place = np.arange(len(rows)), 0
-    while len(unfinished):
-        digit = digits[starts[unfinished] + place].astype(np.int64)
-        rows[unfinished] |= (digit & 127) << 7 * place
-        unfinished, place = unfinished[digit > 127], place + 1
+    rows, word_offsets = unpack_numbers(packed)
     is_rare = rows == 0
     rows[is_rare] = len(frequent_ids) + 1 + np.arange(np.count_nonzero(is_rare))
-    table = pa.concat_arrays([frequent_ids, rare_ids.flatten().cast(frequent_ids.type)])
-    per_word = table.take(rows - 1)
-    id_offsets = offsets_of(lengths_of(per_word))
-    return as_lists(id_offsets[np.searchsorted(starts, byte_offsets)], per_word.flatten())
+    per_word = pa.concat_arrays([frequent_ids, _ids_per_word(rare_ids)]).take(rows - 1)
+    return as_lists(per_word.offsets.to_numpy()[word_offsets], per_word.values)
 
 
 def _join_pieces(id_lists: pa.ListArray, pieces: pa.RecordBatch) -> pa.Array:

@@ -21,7 +21,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def staging(spark: SparkSession, purpose: str) -> Iterator[Store]:
+def staging(spark: SparkSession, purpose: str, compression: str = "snappy") -> Iterator[Store]:
     """Gives a function that stores a table and returns it as stored, until the block ends."""
     with temporary_folder(spark, purpose) as folder:
         numbers = count()
@@ -29,8 +29,9 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Store]:
         def store(rows: DataFrame) -> DataFrame:
             path = folder.path(f"step-{next(numbers)}")
             with _releasing_shuffles(spark):
-                # These tables are mostly hashes, for which a dictionary only costs time.
-                rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+                # Most values in these tables are distinct, so a dictionary would only cost time.
+                writer = rows.write.option("parquet.enable.dictionary", "false")
+                writer.parquet(path, compression=compression)
             return spark.read.schema(rows.schema).parquet(path)
 
         yield store
