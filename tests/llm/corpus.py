@@ -72,7 +72,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         article,
         article,
         edited(article, 1, 2).replace("\n", " "),
-        f"{prose(4, 40)} {item.upper()} {prose(5, 40)}",
+        f"{prose(4, 40)} {item.upper().replace('É', 'é')} {prose(5, 40)}",
         f"{prose(6, 40)}\nHome | News | Contact\n{refrain}\nAll rights reserved.",
         f"{refrain}\n{prose(7, 90)}\n{refrain}",
         "again " * 50,
