@@ -19,6 +19,11 @@ from riskstream.sources.files import materialize
 
 ArrowBatches = Iterator[pa.RecordBatch]
 
+# The pull on a new model, what each row seen adds, and the most, which keeps old models adapting.
+_FIRST_PULL, _PULL_PER_ROW, _MAX_PULL = 0.25, 1 / 16, 2048
+_NEWTON_ITERATIONS = 8
+_GRADIENT_ITERATIONS = 8
+
 
 @dataclass(frozen=True)
 class OnePassSgd:
@@ -26,22 +31,19 @@ class OnePassSgd:
 
     A batch of any size is learned in ``n_shards`` shards, by default one per core of the cluster.
 
-    Mini-batches begin with ``min_rows``, so that a new model learns quickly. They grow with the
-    rows it has seen up to ``max_rows``, which acts as a falling step size: a small or one-sided
-    batch cannot undo what many rows have taught. A ``forgetful`` solver begins every batch with
-    ``min_rows`` again, and so follows a changed population at once.
-
-    Every example counts the same in the loss, and stability comes from the step rule alone. A step
-    is sized by a bound on its mini-batch's curvature, with each slot measured by its root mean
-    square, so huge values in one slot neither derail the step nor stall the other slots. A first
-    step has nothing earlier to respect, and is lengthened while the fit is worse than a coin's.
+    Steps are implicit: each minimises its mini-batch's penalised loss plus a pull towards the model
+    so far. Every example counts the same in that loss, and none can make a step overshoot, however
+    long its vector. The pull grows with the rows seen, which acts as a falling step size: a small
+    or one-sided batch cannot undo what many rows have taught. A ``forgetful`` solver begins every
+    batch as if it had seen none, and so follows a changed population at once. A first step has
+    nothing to respect, and its pull is eased while the fit is worse than a coin's.
     """
 
     penalty: float = DEFAULT_PENALTY
     n_shards: int | None = None
-    min_rows: int = 8
+    min_rows: int = 32
     max_rows: int = 1024
-    growth: float = 1 / 32
+    growth: float = 1 / 4
     forgetful: bool = False
     seed: int = 0
 
@@ -97,7 +99,7 @@ class OnePassSgd:
             return np.array(columns, kind).reshape(len(names), batch.num_rows).T
 
         def descend(batches: ArrowBatches) -> ArrowBatches:
-            dense, spreads, decay, n_seen = first_dense, np.zeros(len(numbers)), 1.0, 0
+            dense, decay, n_seen = first_dense, 1.0, 0
             changes: dict[int, float] = {}
             for batch in batches:
                 n_rows, flagged = batch.num_rows, matrix(batch, flags, int)
@@ -111,12 +113,9 @@ class OnePassSgd:
 
                 # A standard score beyond the range of doubles stands for the nearest double.
                 scores = np.nan_to_num(matrix(batch, numbers, float))
-                own_part = np.hypot.reduce(scores / np.sqrt(n_seen + n_rows), axis=0, initial=0)
-                spreads = np.hypot(spreads * np.sqrt(n_seen / (n_seen + n_rows)), own_part)
                 dense_places = np.tile(len(slots) + np.arange(len(dense)), (n_rows, 1))
                 model, shrunk = sweep(
                     model=np.concatenate([current, dense]),
-                    scales=np.concatenate([np.ones(len(slots)), np.maximum(spreads, 1), [1]]),
                     places=np.hstack([places.reshape(flagged.shape), dense_places]),
                     values=np.hstack([flagged != NO_SLOT, scores, np.ones((n_rows, 1))]),
                     labels=batch["label"].to_numpy(),
@@ -139,38 +138,87 @@ class OnePassSgd:
         """The steps over rows in memory. Gives the model, intercept last, and the flags' decay."""
         penalty, growth = self.penalty, self.growth
         min_rows, max_rows = self.min_rows, self.max_rows
+        minimise = _make_minimiser()
 
-        def margins(model, places, values) -> np.ndarray:
-            return np.nan_to_num((model[places] * values).sum(axis=1))
-
-        def step(model, scales, places, values, labels, share, is_first):
-            residuals = (1 + np.tanh(margins(model, places, values) / 2)) / 2 - labels
-            scaled = values / scales[places]
-            slopes = np.bincount(places.ravel(), (scaled * residuals[:, None]).ravel(), len(model))
-            shrinkage = np.append(penalty / scales[:-1] / scales[:-1], 0.0)
-
-            def moved(rate: float) -> np.ndarray:
-                return (model - rate * slopes / len(labels) / scales) / (1 + rate * shrinkage)
-
-            def loss(rate: float) -> float:
-                against_label = (1 - 2 * labels) * margins(moved(rate), places, values)
-                return np.logaddexp(0, against_label).mean()
-
-            rate = 4 * share / np.square(scaled).sum(axis=1).mean()
-            while is_first and loss(rate) >= np.log(2) and loss(2 * rate) < loss(rate):
-                rate *= 2
-            return moved(rate), 1 / (1 + rate * penalty)
+        def step(model, places, values, labels, pull):
+            # Penalty and pull together are one pull towards a slightly shrunk model.
+            pulls = np.append(np.full(len(model) - 1, pull + len(labels) * penalty), pull)
+            return *minimise(model * pull / pulls, pulls, places, values, labels), pull / pulls[0]
 
-        def sweep(model, scales, places, values, labels, n_before):
+        def sweep(model, places, values, labels, n_before):
             begin, decay = 0, 1.0
             while begin < len(labels):
-                size = min(max(int((n_before + begin) * growth), min_rows), max_rows)
+                n_seen = n_before + begin
+                size = min(max(int(n_seen * growth), min_rows), max_rows)
                 rows = [array[begin : begin + size] for array in (places, values, labels)]
-                # A short last mini-batch takes a shorter step, so that its rows count no more.
-                share, is_first = len(rows[0]) / size, n_before + begin == 0
-                with np.errstate(over="ignore", invalid="ignore"):
-                    model, shrunk = step(model, scales, *rows, share, is_first)
-                begin, decay = begin + size, decay * shrunk
+                pull = min(_FIRST_PULL + n_seen * _PULL_PER_ROW, _MAX_PULL)
+                while True:
+                    with np.errstate(over="ignore", invalid="ignore"):
+                        moved, mean_loss, shrunk = step(model, *rows, pull)
+                    if n_seen or mean_loss < np.log(2) or pull < 1e-9:
+                        break
+                    pull /= 4
+                model, begin, decay = moved, begin + size, decay * shrunk
             return model, decay
 
         return sweep
+
+
+def _make_minimiser() -> Callable[..., tuple[np.ndarray, float]]:
+    """Truncated Newton steps with backtracking, as closures that travel with the task.
+
+    The function minimises the rows' summed loss plus ``pulls / 2`` times the squared distance from
+    ``centre``. It returns that point and the rows' mean loss there.
+    """
+
+    def newton_step(slopes, pulls, places, values, bends):
+        """By preconditioned conjugate gradients, which need no matrix over the slots."""
+
+        def by_slot(terms: np.ndarray) -> np.ndarray:
+            return np.bincount(places.ravel(), terms.ravel(), len(slopes))
+
+        bent = values * bends[:, None]
+        diagonal = by_slot(bent * values) + pulls
+        step, rest, direction = np.zeros(len(slopes)), -slopes, -slopes / diagonal
+        first = size = rest @ direction
+        for _ in range(_GRADIENT_ITERATIONS):
+            if not size > 1e-6 * first:
+                break
+            along = (direction[places] * values).sum(axis=1)
+            curved = by_slot(bent * along[:, None]) + pulls * direction
+            length = size / (direction @ curved)
+            step, rest, before = step + length * direction, rest - length * curved, size
+            size = rest @ (rest / diagonal)
+            direction = rest / diagonal + size / before * direction
+        return step
+
+    def minimise(centre, pulls, places, values, labels):
+        signs = 2 * labels - 1
+        # Slots are measured by their largest value, so that no square overflows.
+        scales = np.ones(len(centre))
+        np.maximum.at(scales, places, np.abs(values))
+        scaled = values / scales[places]
+
+        def assess(point: np.ndarray) -> tuple[np.ndarray, float]:
+            agreement = signs * np.nan_to_num((point[places] * values).sum(axis=1))
+            return agreement, np.logaddexp(0, -agreement).sum() + pulls @ (point - centre) ** 2 / 2
+
+        point = centre
+        agreement, objective = assess(point)
+        for _ in range(_NEWTON_ITERATIONS):
+            misses = (1 - np.tanh(agreement / 2)) / 2
+            terms = scaled * (-signs * misses)[:, None]
+            slopes = np.bincount(places.ravel(), terms.ravel(), len(point))
+            slopes += pulls * (point - centre) / scales
+            # Far on the wrong side the loss has no curvature; this aims just past the boundary.
+            bends = np.where(agreement < 0, 1 / (4 + np.abs(agreement)), misses * (1 - misses))
+            step = newton_step(slopes, pulls / scales / scales + 1e-200, places, scaled, bends)
+            if not -(slopes @ step) > 1e-3:
+                break
+            for shortened in (point + step / scales / 2**halvings for halvings in range(20)):
+                if (trial := assess(shortened))[1] < objective:
+                    point, (agreement, objective) = shortened, trial
+                    break
+        return point, np.logaddexp(0, -agreement).mean()
+
+    return minimise
