@@ -1,9 +1,10 @@
 """Classes of near-duplicate documents: Order MinHash proposes, banded alignment decides.
 
 Equal texts are one node from the start. Texts that share a sketch lie in one bucket, and the
-classes are those that comparing all pairs of every bucket would give. Few of those pairs are made:
-a bucket's texts first meet one pivot, then growing waves of pivots, but only while they are in
-different classes and share enough shingles with other classes to match at all.
+classes are those that comparing all pairs of every bucket would give. Few of those pairs are made.
+A bucket's texts first meet its most central one, which settles nearly all of them. Where a bucket
+still holds several classes, its texts meet only those that an exact prefix filter leaves, in
+growing waves that end as soon as the classes have merged.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskstream.llm.alignment import within_edit_distance
@@ -146,106 +147,121 @@ def _link_texts(
     texts: DataFrame, nodes: DataFrame, rule: NearDuplicateRule, store: Store
 ) -> DataFrame:
     """A stored ``label`` for each ``node`` that shares a bucket; equal labels mean one class."""
-    listed = nodes.select("node", F.explode("sketches").alias("bucket"))
-    buckets = store(
-        listed.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.min("node").alias("first"))
-        .where("n > 1")
-    )
-    # A text is a pivot in the wave that covers its lot; the bucket's first text alone has lot 0.
-    lot = F.when(F.col("node") == F.col("first"), 0).otherwise(1 + F.pmod(F.xxhash64("node"), "n"))
-    members = store(
-        listed.join(join_side(buckets), "bucket").select(
-            "bucket", "node", F.col("node").alias("label"), lot.alias("lot")
-        )
-    )
-    labels = store(members.select("node", "label").distinct())
-    wanted = nodes.join(join_side(labels), "node", "semi").select("key", "node")
+    members = store(_bucket_members(nodes, store))
+    labels = store(members.select("node", F.col("node").alias("label")).distinct())
+    sharing = nodes.join(join_side(labels), "node", "semi")
     sequences = store(
-        texts.join(broadcast_if_small(wanted), "key")
+        texts.join(broadcast_if_small(sharing.select("key", "node")), "key")
         .dropDuplicates(["node"])
-        .select("node", _shingles(rule).alias("shingles"))
+        .join(sharing.select("node", "sketches"), "node")
+        .select("node", "sketches", _shingles(rule).alias("shingles"))
     )
 
-    wave = 1
-    while not members.isEmpty():
-        links = store(_matching_labels(members, wave, sequences, rule))
-        members = members.where(F.col("lot") >= wave)
-        if not links.isEmpty():
-            merged = connected_components(links, store)
-            labels = store(relabel(labels, merged, "label"))
-            members = relabel(members, merged, "label")
-        members = _in_mixed_buckets(members, store)
-        if not members.isEmpty():
-            hopeful = store(_able_to_match(members, sequences, rule, store))
-            members = _in_mixed_buckets(members.join(join_side(hopeful), "node", "semi"), store)
-        wave *= WAVE_GROWTH
+    def merged_by(pairs: DataFrame) -> DataFrame:
+        links = store(relabel(_matching(pairs, sequences, rule), labels, "a", "b"))
+        if links.isEmpty():
+            return labels
+        return store(relabel(labels, connected_components(links, store), "label"))
+
+    labels = merged_by(members.where("node != centre").select("node", "centre"))
+    unsettled = _in_mixed_buckets(members.where("node != centre"), labels, store)
+    if unsettled.isEmpty():
+        return labels
+    open_texts = sequences.join(join_side(store(unsettled.select("node").distinct())), "node")
+    entries = store(_prefix_entries(open_texts.join(join_side(labels), "node"), rule, store))
+    wave = WAVE_GROWTH
+    while not (entries := _in_mixed_buckets(entries, labels, store)).isEmpty():
+        labels = merged_by(_pairs_with_pivots(entries, entries.where(F.col("lot") < wave)))
+        entries, wave = entries.where(F.col("lot") >= wave).drop("label"), wave * WAVE_GROWTH
     return labels
 
 
-def _matching_labels(
-    members: DataFrame, wave: int, sequences: DataFrame, rule: NearDuplicateRule
-) -> DataFrame:
-    """The labels ``a, b`` of each pivot of this wave and each text of another class it matches."""
+def _bucket_members(nodes: DataFrame, store: Store) -> DataFrame:
+    """Each ``node`` in each ``bucket`` that it shares, with the bucket's ``centre``.
+
+    That is the text which shares most sketches with others. It is the likely original, and matches
+    copies that are too far apart to match each other.
+    """
+    listed = nodes.select("node", F.explode("sketches").alias("bucket"))
+    buckets = store(listed.groupBy("bucket").count().where("count > 1"))
+    members = store(listed.join(join_side(buckets), "bucket"))
+    company = store(members.groupBy("node").agg(F.sum(F.col("count") - 1).alias("company")))
+    centres = store(
+        members.join(join_side(company), "node")
+        .groupBy("bucket")
+        .agg(F.max_by("node", "company").alias("centre"))
+    )
+    return members.join(join_side(centres), "bucket").drop("count")
+
+
+def _prefix_entries(texts: DataFrame, rule: NearDuplicateRule, store: Store) -> DataFrame:
+    """New buckets, named by shingles, in which any two matching texts of different classes meet.
+
+    With shingles ordered from rare to common, the first that two texts share must leave both enough
+    others to align. So a text is listed only under its rarest, with the ``reach`` or greatest
+    ``length`` that it can match from there. Shingles of a single class come first and need no
+    bucket, which lists nowhere the many texts that merely quote the same passage.
+    """
+    share = exact_share(rule.similarity)
+    postings = texts.select(
+        "node", "label", F.size("shingles").alias("length"), F.explode("shingles").alias("bucket")
+    )
+    from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("bucket"))
+    remaining = F.count("*").over(from_the_end)
+    # A text is a pivot in the wave that covers its lot, and draws alike in all its buckets.
+    lot = F.pmod(F.xxhash64("node"), 2**30) / 2**30 * F.col("count")
+    return (
+        postings.join(join_side(store(_mixed_buckets(postings))), "bucket")
+        .withColumn("reach", F.floor(remaining * share.denominator / share.numerator))
+        .where("reach >= length")
+        .select("bucket", "node", "length", "reach", lot.alias("lot"))
+        .distinct()
+    )
+
+
+def _pairs_with_pivots(entries: DataFrame, pivots: DataFrame) -> DataFrame:
+    return (
+        entries.alias("one")
+        .join(pivots.alias("other"), "bucket")
+        .where("one.label != other.label")
+        .where("one.length <= other.reach AND other.length <= one.reach")
+        .select("one.node", "other.node")
+    )
+
+
+def _matching(pairs: DataFrame, sequences: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Of some pairs of nodes, as ``a, b``: those that share a sketch and can be aligned."""
     tolerance = 1 - exact_share(rule.similarity)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             verdicts = []
-            for left, right in zip(batch["left"], batch["right"]):
+            for left, right in zip(batch["a_shingles"], batch["b_shingles"]):
                 one, other = left.values.to_numpy(), right.values.to_numpy()
                 limit = int(tolerance * max(len(one), len(other)))
                 verdicts.append(within_edit_distance(one, other, limit))
             yield batch.select(["a", "b"]).filter(pa.array(verdicts, pa.bool_()))
 
-    member = F.struct("node", "label")
-    pivots = members.where(F.col("lot") < wave).select("bucket", member.alias("pivot"))
-    low, high = F.least(member, "pivot"), F.greatest(member, "pivot")
     return (
-        members.join(pivots, "bucket")
-        .where("label != pivot.label")
-        .select(low.node, low.label, high.node, high.label)
-        .toDF("left_node", "a", "right_node", "b")
+        pairs.toDF("a", "b")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         .distinct()
-        .join(sequences.toDF("left_node", "left"), "left_node")
-        .join(sequences.toDF("right_node", "right"), "right_node")
-        .select("a", "b", "left", "right")
+        .join(sequences.toDF("a", "a_sketches", "a_shingles"), "a")
+        .join(sequences.toDF("b", "b_sketches", "b_shingles"), "b")
+        .where(F.arrays_overlap("a_sketches", "b_sketches"))
+        .select("a", "b", "a_shingles", "b_shingles")
         .mapInArrow(verify, "a long, b long")
     )
 
 
-def _in_mixed_buckets(members: DataFrame, store: Store) -> DataFrame:
-    """The members of the buckets that still hold more than one class, stored."""
-    mixed = store(_seen_in_several_classes(members, "bucket"))
-    return store(members.join(join_side(mixed), "bucket", "semi"))
-
-
-def _able_to_match(
-    members: DataFrame, sequences: DataFrame, rule: NearDuplicateRule, store: Store
-) -> DataFrame:
-    """Each ``node`` of the members that may yet match a member of another class.
-
-    Every shingle that no other class has costs a text an edit. That settles, without any pair, the
-    many texts that meet in a bucket only because they quote the same passage.
-    """
-    share = exact_share(rule.similarity)
-    open_nodes = join_side(store(members.select("node", "label").distinct()))
-    postings = sequences.join(open_nodes, "node").select(
-        "node",
-        "label",
-        F.size("shingles").cast("long").alias("length"),
-        F.explode("shingles").alias("shingle"),
-    )
-    common = store(_seen_in_several_classes(postings, "shingle"))
-    return (
-        postings.join(join_side(common), "shingle", "semi")
-        .groupBy("node", "length")
-        .count()
-        .where(F.col("count") * share.denominator >= F.col("length") * share.numerator)
-        .select("node")
-    )
+def _in_mixed_buckets(members: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
+    """The members of the buckets that hold more than one class, stored with their ``label``."""
+    labelled = members.join(join_side(labels), "node")
+    return store(labelled.join(join_side(store(_mixed_buckets(labelled))), "bucket", "semi"))
 
 
-def _seen_in_several_classes(rows: DataFrame, column: str) -> DataFrame:
-    spread = rows.groupBy(column).agg((F.min("label") != F.max("label")).alias("is_mixed"))
-    return spread.where("is_mixed").select(column)
+def _mixed_buckets(labelled: DataFrame) -> DataFrame:
+    """Each ``bucket`` with more than one ``label``, and its ``count`` of rows."""
+    is_mixed = (F.min("label") != F.max("label")).alias("is_mixed")
+    spread = labelled.groupBy("bucket").agg(is_mixed, F.count("*").alias("count"))
+    return spread.where("is_mixed").drop("is_mixed")

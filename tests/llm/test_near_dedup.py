@@ -128,3 +128,20 @@ def test_one_row_of_each_class_stays_among_odd_and_repeated_rows(spark):
         "0", "10", "11", "2", "3", "4", "5", "None"
     ]
     assert_clashes_survive(kept)
+
+
+def test_crowds_of_copies_and_of_quoters_need_few_comparisons(spark, monkeypatch):
+    n_pairs, matching = [], near_dedup._matching
+
+    def counting(pairs, *arguments):
+        n_pairs.append(pairs.distinct().count())
+        return matching(pairs, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_matching", counting)
+    copies = [f"{prose(0, 100)} visit{n}" for n in range(500)]
+    quoters = [f"{prose(1, 100)} {prose(2 + n, 40)}" for n in range(500)]
+
+    found = class_ids(near_duplicate_classes(documents(spark, list(enumerate(copies + quoters)))))
+
+    assert found == {n: 0 if n < 500 else n for n in range(1_000)}
+    assert sum(n_pairs) < 10 * len(found)
