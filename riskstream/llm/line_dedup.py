@@ -1,7 +1,7 @@
 """Removing lines that repeat or nearly repeat an earlier line, with DataFrame operations alone.
 
-Lines with equal token sets are settled by an aggregate, so a line on a third of all pages enters
-the similarity join once. Lines that can match no other line don't enter it at all.
+Equal lines are settled by an aggregate, so a line on a third of all pages enters the similarity
+join once. Lines that can match no other line don't enter it at all.
 """
 
 from fractions import Fraction
@@ -9,12 +9,25 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskstream.llm.columns import document_key, document_text, let, record, with_fields, with_lookup
+from riskstream.llm.columns import (
+    document_key,
+    document_text,
+    let,
+    record,
+    with_fields,
+    with_lookup,
+)
 from riskstream.llm.set_join import exact_share, later_matches, prefix_length
 from riskstream.llm.staging import Store, join_side, staging
-from riskstream.llm.words import shingle_hashes, spaced_words
+from riskstream.llm.words import following, padded_shingle_hashes, spaced_words
 from riskstream.operators.lookups import broadcast_if_small
 
+# Two 64-bit hashes of a line, which together identify it.
+_IDENTITY = ["digest", "second_digest"]
+# A line's prefix in hash order is lengthened by two tokens, and by one more for every so many.
+_TOKENS_PER_EXTRA = 32
+_HOT_TOKEN_SAMPLE = 0.01
+
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """Remove from ``text`` each line that resembles an earlier line anywhere in the corpus.
@@ -31,59 +44,102 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5)
     share = exact_share(threshold)
     texts = docs.select(document_key().alias("key"), document_text().alias("text"))
     with staging(docs.sparkSession, "line-dedup") as store:
-        lines = store(_outlines(texts, share, shingle_words))
-        suspects = join_side(store(_suspects(lines, store)))
-        identity = ["digest", "least_token"]
-        repeated = join_side(store(lines.groupBy(*identity).count().where("count > 1")))
-
-        copies = lines.join(repeated, identity, "semi").select(*identity, "place")
-        originals = store(copies.groupBy(*identity).agg(F.min("place").alias("first")))
-        later_copies = copies.join(originals, identity).where("place != first").select("place")
-
-        distinct = lines.join(suspects, "digest", "semi").groupBy(*identity)
-        numbered = store(_numbered(store(distinct.agg(F.min("place").alias("place")))))
+        places = store(_lines(texts).drop("line"))
+        repeated = join_side(store(places.groupBy(_IDENTITY).count().where("count > 1")))
+        copies = store(places.join(repeated, _IDENTITY, "semi"))
+        originals = broadcast_if_small(copies.groupBy(_IDENTITY).agg(F.min("place").alias("first")))
+        later_copies = copies.join(originals, _IDENTITY).where("place != first")
+
+        def without_later_copies(lines: DataFrame) -> DataFrame:
+            marked = lines.join(originals, _IDENTITY, "left")
+            return marked.where("first IS NULL OR place = first").drop("first")
+
+        def postings_of(some: DataFrame) -> DataFrame:
+            return _prefix_postings(without_later_copies(_lines(some)), share, shingle_words)
+
+        hot = store(_hot_tokens(postings_of(texts.sample(_HOT_TOKEN_SAMPLE, seed=0)), store))
+        suspects = join_side(store(_suspects(postings_of(texts), hot)))
+        entering = without_later_copies(places.join(suspects, "digest", "semi"))
+        numbered = store(_numbered(entering.select("place").distinct()))
         sets = store(_token_sets(texts, numbered, shingle_words))
         near_copies = numbered.join(later_matches(sets, share, store), "id").select("place")
 
         removals = broadcast_if_small(
-            later_copies.unionByName(near_copies)
+            later_copies.select("place")
+            .unionByName(near_copies)
             .groupBy("place.key")
             .agg(F.sort_array(F.collect_set("place.line_no")).alias("numbers"))
         )
     return with_lookup(docs, document_key(), removals, _without_lines)
 
 
-def _tokens(line: Column, shingle_words: int) -> Column:
-    return F.array_distinct(shingle_hashes(spaced_words(line), shingle_words))
-
-
-def _outlines(texts: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
-    """Per line with a word: its ``place``, what identifies its set, and its prefix by hash order."""
-    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    tokens = F.col("tokens")
+def _lines(texts: DataFrame) -> DataFrame:
+    """Each ``line`` with a word, its ``place`` and its identity."""
     return (
-        with_fields(lines, record(tokens=_tokens(F.col("line"), shingle_words)))
-        .where(F.size(tokens) > 0)
-        .withColumn("tokens", F.sort_array(tokens))
+        texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.ltrim("line", F.lit(" \t\v\f\r")) != "")
         .select(
             F.struct("key", "line_no").alias("place"),
-            F.xxhash64(tokens).alias("digest"),
-            tokens[0].alias("least_token"),
-            F.slice(tokens, 1, prefix_length(F.size(tokens), threshold)).alias("prefix"),
+            F.xxhash64("line").alias("digest"),
+            F.xxhash64(F.lit(1), "line").alias("second_digest"),
+            "line",
         )
     )
 
 
-def _suspects(lines: DataFrame, store: Store) -> DataFrame:
-    """The ``digest`` of each set that may resemble a different set.
+def _prefix_postings(lines: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
+    """Each line's ``digest`` under every ``token`` of a prefix that needs no counts.
 
-    The prefix filter holds for any order of tokens. Ordering by hash needs no counts, so it rules
-    out most lines at a fifth of the cost of counting their tokens, and never one with a match.
+    The prefix filter holds for any order of tokens, here that of their first words' hashes, and
+    prefixes that are both k tokens longer must share k more. So a line can have a match only if
+    ``n_needed`` of these tokens are in other prefixes too. That rules out most lines for a fraction
+    of the cost of counting all their tokens.
     """
-    postings = lines.select("digest", F.explode("prefix").alias("token"))
-    spread = postings.groupBy("token").agg((F.min("digest") != F.max("digest")).alias("is_shared"))
-    shared = store(spread.where("is_shared").select("token"))
-    return postings.join(join_side(shared), "token", "semi").select("digest").distinct()
+
+    def extra(size: Column) -> Column:
+        return 2 + F.floor(size / _TOKENS_PER_EXTRA).cast("int")
+
+    hashes = F.transform(spaced_words(F.col("line")), lambda word: F.xxhash64(word))
+    # A line has at most as many tokens as shingles, and at least as many as distinct first words.
+    at_most = F.greatest(F.size("hashes") - (shingle_words - 1), F.lit(1))
+    at_least = F.size("firsts")
+    length = F.least(prefix_length(at_most, threshold) + extra(at_most), at_least)
+    least_overlap = at_least - prefix_length(at_least, threshold) + 1
+    token = F.xxhash64("first", *following(F.col("hashes"), F.col("start"), shingle_words - 1))
+    return (
+        with_fields(lines, record(hashes=hashes))
+        .withColumn("firsts", F.sort_array(F.array_distinct(F.slice("hashes", 1, at_most))))
+        .withColumn("last_first", F.element_at("firsts", length))
+        .withColumn("n_needed", F.least(least_overlap, 1 + extra(least_overlap)))
+        .select("*", F.posexplode("hashes").alias("start", "first"))
+        .where((F.col("first") <= F.col("last_first")) & (F.col("start") < at_most))
+        .select(token.alias("token"), "digest", "n_needed")
+    )
+
+
+def _hot_tokens(sampled: DataFrame, store: Store) -> DataFrame:
+    """The tokens that would fill a shuffle partition alone; this estimate affects only the cost."""
+    counts = store(sampled.groupBy("token").count())
+    n_partitions = int(sampled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition_rows = counts.select(F.sum("count") / n_partitions).scalar()
+    return counts.where(F.col("count") > F.greatest(partition_rows, F.lit(1))).select("token")
+
+
+def _suspects(postings: DataFrame, hot: DataFrame) -> DataFrame:
+    """The ``digest`` of each line with enough prefix tokens that other lines have too.
+
+    Hot tokens count as shared without a look, which can only let more lines into the join. The
+    others are then even enough for one shuffle to serve both the aggregate and the join back; Spark
+    reuses it because both read all its columns.
+    """
+    by_token = postings.join(join_side(hot), "token", "anti").repartition("token")
+    line = F.xxhash64("digest", "n_needed")
+    spread = by_token.groupBy("token").agg((F.min(line) != F.max(line)).alias("is_shared"))
+    shared = by_token.join(spread.where("is_shared").select("token").hint("shuffle_hash"), "token")
+    if not hot.isEmpty():
+        shared = shared.unionByName(postings.join(join_side(hot), "token", "semi"))
+    has_enough = (F.count("*") >= F.min("n_needed")).alias("has_enough")
+    return shared.groupBy("digest").agg(has_enough).where("has_enough").select("digest")
 
 
 def _numbered(places: DataFrame) -> DataFrame:
@@ -100,12 +156,10 @@ def _token_sets(texts: DataFrame, numbered: DataFrame, shingle_words: int) -> Da
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda one: record(id=one.id, line=lines[one.line_no]))
 
-    return (
-        texts.join(broadcast_if_small(wanted), "key")
-        .select(F.inline(let(F.split("text", "\n"), picked)))
-        .distinct()
-        .select("id", _tokens(F.col("line"), shingle_words).alias("tokens"))
-    )
+    holding = texts.join(broadcast_if_small(wanted), "key")
+    lines = holding.select(F.inline(let(F.split("text", "\n"), picked))).distinct()
+    shingles = padded_shingle_hashes(spaced_words(F.col("line")), shingle_words)
+    return lines.select("id", F.array_distinct(shingles).alias("tokens"))
 
 
 def _without_lines(removal: Column) -> dict[str, Column]:

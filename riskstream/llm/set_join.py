@@ -81,7 +81,7 @@ def _prefix_index(sets: DataFrame, threshold: Fraction, store: Store) -> DataFra
     top, bottom = threshold.as_integer_ratio()
     remaining, size = F.col("remaining"), F.col("size")
     return (
-        postings.join(join_side(frequencies), "token")
+        postings.join(frequencies.hint("shuffle_hash"), "token")
         .withColumn("remaining", F.row_number().over(from_the_end).cast("long"))
         .where(size - remaining < prefix_length(size, threshold))
         .select("token", "id", "size", (F.floor(remaining * (top + bottom) / top) - size))

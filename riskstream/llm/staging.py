@@ -18,6 +18,8 @@ from riskstream.sources.files import materialize, temporary_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# About what a broadcast hash table spends on a row beside its values.
+_HASH_ENTRY_BYTES = 48
 
 
 @contextmanager
@@ -51,7 +53,7 @@ def join_side(stored: DataFrame) -> DataFrame:
     """
     if not all(isinstance(field.dataType, IntegralType) for field in stored.schema):
         raise TypeError("only the size of a table of integers follows from its row count")
-    row_bytes = 8 * (len(stored.columns) + 2)
+    row_bytes = 8 * len(stored.columns) + _HASH_ENTRY_BYTES
     return F.broadcast(stored) if stored.count() * row_bytes <= MAX_BROADCAST_BYTES else stored
 
 

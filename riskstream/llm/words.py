@@ -2,6 +2,7 @@
 
 import string
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ _ASCII_SEPARATORS = "".join(filter(lambda char: not char.isalnum(), map(chr, ran
 def spaced_words(text: Column) -> Column:
     """The runs of characters between ASCII white space, as they are written."""
     # Splitting at one plain character is more than twice as fast as splitting at a pattern.
-    for blank in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    has_other_blanks = reduce(or_, map(text.contains, "\t\n\v\f\r"))
+    parts = F.when(has_other_blanks, F.split(text, r"\s")).otherwise(F.split(text, " "))
+    return F.array_remove(parts, "")
 
 
 def ascii_folded_words(text: Column) -> Column:
@@ -40,10 +41,18 @@ def following(items: Column, index: Column, count: int) -> list[Column]:
 
 
 def shingle_hashes(words: Column, length: int) -> Column:
-    """A 64-bit hash of every ``length`` consecutive words, in text order.
+    """A 64-bit hash of every ``length`` consecutive words; fewer, but not none, are one shingle."""
+    return let(
+        padded_shingle_hashes(words, length),
+        lambda padded: F.slice(padded, 1, F.greatest(F.size(padded) - (length - 1), F.lit(1))),
+    )
+
+
+def padded_shingle_hashes(words: Column, length: int) -> Column:
+    """The :func:`shingle_hashes`, with the first repeated at the end to give one per word.
 
-    Fewer words, but not none, make one shingle. Each word is hashed once, and a shingle combines
-    its words' hashes shifted by their places, so that their order counts.
+    Each word is hashed once. A shingle combines its words' hashes shifted by their places, so that
+    their order counts.
     """
     if not 1 <= length <= 16:
         raise ValueError("a shingle has 1 to 16 words")
@@ -53,11 +62,7 @@ def shingle_hashes(words: Column, length: int) -> Column:
             rest = enumerate(following(hashes, index, length - 1), 1)
             return reduce(Column.bitwiseXOR, (F.shiftleft(word, by) for by, word in rest), first)
 
-        count = F.size(hashes) - (length - 1)
-        return (
-            F.when(count > 0, F.slice(F.transform(hashes, starting_at), 1, count))
-            .when(F.size(hashes) > 0, F.array(F.xxhash64(hashes)))
-            .otherwise(hashes)
-        )
+        opening = F.coalesce(starting_at(hashes[0], F.lit(0)), F.xxhash64(hashes))
+        return F.transform(hashes, lambda word, at: F.coalesce(starting_at(word, at), opening))
 
     return let(F.transform(words, lambda word: F.xxhash64(word)), combine)

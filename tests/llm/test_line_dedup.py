@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from riskstream.llm import set_join
+from riskstream.llm import line_dedup, set_join
 from riskstream.llm.jobs import deduplicated_lines
 from riskstream.llm.line_dedup import dedup_lines
 from tests.llm.corpus import (
@@ -69,6 +69,15 @@ def test_word_sets_in_which_every_token_is_common(spark, monkeypatch):
     assert outcome(result) == by_all_pairs(rows, "0.6", 1)
 
 
+def test_lines_that_meet_under_a_hot_token(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_HOT_TOKEN_SAMPLE", 1.0)
+    rows = [(n, f"hot own{n}" if n % 3 else f"own{n} alone{n}") for n in range(60)]
+
+    result = dedup_lines(documents(spark, rows), threshold=0.3, shingle_words=1)
+
+    assert outcome(result) == by_all_pairs(rows, "0.3", 1)
+
+
 def test_a_crowd_of_near_copies_needs_about_one_comparison_each(spark, monkeypatch):
     n_pairs, verify = [], set_join._verified
 
