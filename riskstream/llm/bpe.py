@@ -4,6 +4,7 @@ Spark splits the texts into words, and each distinct word of the corpus is encod
 come back to their positions in two ways. The frequent words, which would be hot join keys, are a
 broadcast table of bounded size. All other words are joined by a shuffle and gathered per document.
 To meet them, a document travels as the row numbers of its frequent words: under two bytes a word.
+The words are numbered in short passages, so an Arrow batch stays small even where texts are long.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from riskstream.llm.arrays import (
@@ -27,7 +29,7 @@ from riskstream.llm.arrays import (
 )
 from riskstream.llm.columns import document_key, document_text, private_name, with_lookup
 from riskstream.llm.staging import keep, staging
-from riskstream.llm.vocabulary import WORD_PATTERN, Vocabulary
+from riskstream.llm.vocabulary import PASSAGE_PATTERN, WORD_PATTERN, Vocabulary
 
 # A frequent word has at most this many bytes, and so ids, which bounds the broadcast table.
 _FREQUENT_WORD_BYTES = 24
@@ -43,10 +45,10 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, n_frequent: int = 2**1
     number affects only the cost.
     """
     spark = docs.sparkSession
-    words = F.regexp_extract_all(document_text(), F.lit(WORD_PATTERN), 0)
-    placed = docs.select(document_key().alias("key"), "text").select(
-        "key", F.posexplode(words).alias("position", "word")
-    )
+    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
+    passages = F.regexp_extract_all("text", F.lit(PASSAGE_PATTERN), 0)
+    texts = docs.select(document_key().alias("key"), document_text().alias("text"))
+    placed = texts.select("key", F.posexplode(words).alias("position", "word"))
     with staging(spark, "bpe", compression="zstd") as store:
         table = store(_encode_words(placed.groupBy("word").count(), vocabulary))
         is_frequent = _among_most_frequent(table, n_frequent)
@@ -54,9 +56,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, n_frequent: int = 2**1
         rare = keep(
             placed.join(F.broadcast(table.where(is_frequent).select("word")), "word", "anti")
             .join(table.where(~is_frequent).select("word", "ids"), "word")
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("ids"))
-            .withColumn("ids", F.array_join(F.col("ids").cast("array<string>"), "").cast("binary"))
+            .transform(_gather, "ids")
         )
     spellings = spark.sparkContext.broadcast(frequent["word"].combine_chunks())
     encodings = spark.sparkContext.broadcast(_ids_per_word(frequent["ids"].combine_chunks()))
@@ -73,14 +73,18 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, n_frequent: int = 2**1
             for portion in portions(packed, _PORTION_WORDS):
                 yield _assemble(packed[portion], rare_ids[portion], encodings.value)
 
-    key, numbers = private_name(), private_name()
-    compact = docs.withColumn(key, document_key()).withColumn(numbers, number_words(words))
+    numbered = (
+        texts.select("key", F.posexplode(passages).alias("position", "text"))
+        .select("key", "position", number_words(words).alias("numbers"))
+        .transform(_gather, "numbers")
+    )
+    key = private_name()
     return with_lookup(
-        compact.drop("text"),
+        docs.withColumn(key, document_key()).drop("text"),
         F.col(key),
-        rare,
-        lambda found: {"token_ids": assemble(numbers, found.ids)},
-    ).drop(key, numbers)
+        numbered.join(rare, "key", "left"),
+        lambda found: {"token_ids": assemble(found.numbers, found.ids)},
+    ).drop(key)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -89,19 +93,25 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids spell nothing, and neither does a null list. Bytes that aren't valid UTF-8
     become U+FFFD. The table of ids and pieces, which the vocabulary bounds, is broadcast and joined
     to whole Arrow batches of ids. That keeps the pieces in order, so nothing is shuffled.
+
+    The ids come back from Python beside their text. Decoding is then their only reader, so Spark
+    runs it in the Python worker that has just encoded them and starts no second one for the task.
     """
     known = vocabulary.pieces()
     pieces = encoded.sparkSession.sparkContext.broadcast(
         pa.record_batch({"id": pa.array(list(known), pa.int32()), "piece": list(known.values())})
     )
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(StructType([*encoded.select("token_ids").schema]).add("text", "string"))
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for portion in portions(batch, _PORTION_PIECES):
-                yield _join_pieces(batch[portion], pieces.value)
+                fields = [batch[portion], _join_pieces(batch[portion], pieces.value)]
+                yield pa.StructArray.from_arrays(fields, ["token_ids", "text"])
 
-    return encoded.withColumn("text", spell("token_ids"))
+    name = private_name()
+    fields = {field: F.col(name)[field] for field in ("token_ids", "text")}
+    return encoded.withColumn(name, spell("token_ids")).withColumns(fields).drop(name)
 
 
 def _encode_words(counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -110,9 +120,7 @@ def _encode_words(counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _word_tokenizer(definition.value)
         for words in batches:
             encoded = (tokenizer.encode(one, add_special_tokens=False) for one in words.to_pylist())
             ids = pa.array([[*word.ids, -1] for word in encoded], pa.list_(pa.int32()))
@@ -121,6 +129,16 @@ def _encode_words(counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return counted.withColumn("ids", encode("word"))
 
 
+def _word_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # Distinct words gain little from the word cache, and it outlives its tokenizer: a reused
+    # worker would keep one for every task that it has run.
+    tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def _among_most_frequent(table: DataFrame, limit: int) -> Column:
     """A condition that holds for at most ``limit`` short words, from a histogram of the counts."""
     level = F.floor(8 * F.log2("count"))
@@ -133,6 +151,13 @@ def _among_most_frequent(table: DataFrame, limit: int) -> Column:
     return is_short
 
 
+def _gather(parts: DataFrame, name: str) -> DataFrame:
+    """Per ``key``: the named binary values end to end, once for each ``position`` in its order."""
+    ordered = F.sort_array(F.collect_set(F.struct("position", name)))[name]
+    joined = F.array_join(ordered.cast("array<string>"), "").cast("binary")
+    return parts.groupBy("key").agg(joined.alias(name))
+
+
 def _number_words(texts: pa.ListArray, frequent: pa.Array) -> pa.Array:
     """Per text, packed: each word's row among the frequent ones, from 1, or 0 if it is rare."""
     rows = pc.index_in(texts.flatten(), frequent).fill_null(-1).to_numpy() + 1

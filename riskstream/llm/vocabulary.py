@@ -11,7 +11,12 @@ _BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Cuts a text only where the byte-level pre-tokenizer cuts it too, whichever Unicode versions Java
 # and the tokenizer know: before white space, and between leading letters and an ASCII non-letter.
-WORD_PATTERN = rf" ?\p{{L}}++(?![^\x00-\x7f])|[{_BLANKS}]*+[^{_BLANKS}]++|[{_BLANKS}]++"
+# Under (?U), Java's \s is White_Space, which it matches much faster than a list of characters.
+WORD_PATTERN = r"(?U) ?\p{L}++(?![^\x00-\x7f])|\s*+\S++|\s++"
+
+# Takes 512 characters and goes on to where white space next begins. A word always ends there, so
+# the passages of a text hold the same words as the whole text.
+PASSAGE_PATTERN = r"(?sU).{1,512}+\s*+\S*+"
 
 
 @dataclass(frozen=True)

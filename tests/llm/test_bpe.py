@@ -1,13 +1,15 @@
 """Encoding and decoding against the tokenizers library on whole texts, which are made up."""
 
 import json
+import mmap
 import random
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
 
 from riskstream.llm import bpe
-from riskstream.llm.jobs import VOCABULARY_FILE, token_digests
+from riskstream.llm.jobs import VOCABULARY_FILE, token_digests, tokenize_and_verify
 from riskstream.llm.vocabulary import Vocabulary
 from riskstream.sources.tables import small_table
 from tests.llm.corpus import (
@@ -71,6 +73,50 @@ def test_ids_do_not_depend_on_where_words_are_cut_or_joined(
     assert_clashes_survive(encoded)
 
 
+def test_long_texts_reach_python_in_short_rows(spark, monkeypatch, vocabulary, tokenizer):
+    number_words = bpe._number_words
+
+    def number_few_words(rows, frequent):
+        if max(map(len, rows)) > 1_000:
+            raise MemoryError("a batch of such rows grows with the length of the texts")
+        return number_words(rows, frequent)
+
+    monkeypatch.setattr(bpe, "_number_words", number_few_words)
+    parts = [*" " * 6, *"\n\t\xa0\u3000'.,a1é漢😀", "'s", "the", "<|endoftext|>"]
+    texts = [prose(0, 5_000), "".join(random.Random(0).choices(parts, k=200_000))]
+    docs = documents(spark, [*enumerate(texts)] * 2)
+
+    encoded = spark_rows(bpe.encode_texts(docs, vocabulary, 300), "doc_id")
+
+    assert [row["doc_id"] for row in encoded] == [0, 0, 1, 1]
+    for row in encoded:
+        expected = tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+        assert row["token_ids"] == expected
+
+
+@pytest.mark.parametrize("dropped", [[], ["token_ids"]])
+def test_a_round_trip_takes_one_python_worker_per_task(spark, no_broadcasts, vocabulary, dropped):
+    result = tokenize_and_verify(documents(spark, [(1, prose(0, 20))]), vocabulary).drop(*dropped)
+
+    last_stage = physical_plan(result).split("Exchange")[0]
+
+    assert last_stage.count("ArrowEvalPython") == 1
+
+
+def test_a_worker_does_not_grow_with_the_tasks_it_has_encoded(vocabulary):
+    words = prose(0, 10_000).split()
+
+    def resident_bytes_after(n_tasks: int) -> int:
+        for _ in range(n_tasks):
+            encode = bpe._word_tokenizer(vocabulary.definition).encode
+            assert all(encode(word).ids for word in words)
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    warm = resident_bytes_after(5)
+
+    assert resident_bytes_after(25) - warm < 25 * 2**20
+
+
 def test_any_ids_decode_as_in_the_library(spark, spark_conf, monkeypatch, vocabulary, tokenizer):
     spark_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     monkeypatch.setattr(bpe, "_PORTION_PIECES", 500)
